@@ -13,14 +13,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from trendmart.operators.skew import MIN_INPUT_BYTES_SETTING
 from trendmart.sources.tables import SCHEMAS
 
 # Under these settings small inputs take the same paths as huge ones: nothing is broadcast, hot keys are salted.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    MIN_INPUT_BYTES_SETTING: "0",
 }
 
 _ARROW_TYPES = {
@@ -86,9 +84,10 @@ def assert_same_rows(actual: object, expected: object) -> None:
     assert not differing, f"{len(differing)} rows differ (actual, expected): {differing[:3]}"
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, query: str) -> None:
     """Compare column names, types and rows with the result of DuckDB SQL."""
-    found, expected = actual.toArrow(), sql_result(data_dir, query)
+    found = actual.toArrow() if isinstance(actual, DataFrame) else actual
+    expected = sql_result(data_dir, query)
     assert _columns(found) == _columns(expected)
     assert_same_rows(found, expected)
 

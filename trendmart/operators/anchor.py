@@ -14,7 +14,7 @@ from trendmart.functions.columns import as_text, encode
 from trendmart.functions.times import load_stamp
 from trendmart.model import MODEL, Model, Table
 from trendmart.operators.frames import union_all
-from trendmart.operators.skew import skew_join
+from trendmart.operators.skew import many_to_many_join
 
 LOAD_DATE = "load_date"
 
@@ -37,7 +37,7 @@ def resolve(pairs: DataFrame, attribute: DataFrame, carry: Sequence[str] = ()) -
     """
     shared = [name for name in pairs.columns if name in attribute.columns]
     kept = [name for name in pairs.columns + attribute.columns if name not in shared]
-    return skew_join(attribute, pairs, shared).select(*kept, *carry)
+    return many_to_many_join(attribute, pairs, shared).select(*kept, *carry)
 
 
 def source_datasets(tables: Iterable[str], model: Model = MODEL) -> list[str]:

@@ -9,21 +9,19 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
 from trendmart.session import shuffle_partitions
 
-# Inputs below this size fit one task comfortably, so looking for hot keys would cost more than it saves.
-MIN_INPUT_BYTES_SETTING = "spark.trendmart.skew.minInputBytes"
-DEFAULT_MIN_INPUT_BYTES = 16 << 20
-
 _MIN_SAMPLE_BYTES = 4 << 20
 _SAMPLE_BYTES_PER_PARTITION = 8 << 10
 _UNKNOWN_SIZE = 1 << 62
 _FRACTION_FOR_UNKNOWN_SIZE = 0.01
 _SALT = "_salt"
+# Floating-point sums are not among these: their last digits may differ when a task is run again.
+_REPRODUCIBLE_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -34,8 +32,12 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= _broadcast_threshold(rows.sparkSession)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 class HotKeys:
@@ -52,6 +54,12 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self._shares)
 
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row has a hot key. Keys are cast first, because the hash depends on their type."""
+        key = [F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on]
+        return F.xxhash64(*key).isin(list(self._shares))
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -78,20 +86,15 @@ class HotKeys:
         The salt comes from the row's values and input partition rather than from a random number: a task
         that is run again sends its rows to the same places, and exact copies are still spread out.
         """
-        plain = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *plain), F.lit(self._salts))
-        return rows.withColumn(_SALT, F.when(self._is_hot, salt).otherwise(0))
+        stable = [field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self._salts))
+        return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row with a hot key once for every salt."""
-        last_salt = F.when(self._is_hot, self._salts - 1).otherwise(0)
+        last_salt = F.when(self.is_hot, self._salts - 1).otherwise(0)
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
-    @property
-    def _is_hot(self) -> Column:
-        key = [F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on]
-        return F.xxhash64(*key).isin(list(self._shares))
-
     @property
     def _salts(self) -> int:
         """Enough to cut the hottest key into pieces of an eighth of an average partition."""
@@ -103,8 +106,8 @@ class HotKeys:
 
     @property
     def _is_small(self) -> bool:
-        setting = self._rows.sparkSession.conf.get(MIN_INPUT_BYTES_SETTING, str(DEFAULT_MIN_INPUT_BYTES))
-        return self._size <= int(setting)
+        """Input that is small enough to broadcast also fits one task, however skewed it is."""
+        return self._size <= max(_broadcast_threshold(self._rows.sparkSession), 0)
 
     @cached_property
     def _shares(self) -> dict[int, float]:
@@ -129,3 +132,13 @@ def skew_join(
     If ``rows`` is costly to compute, pass as ``like`` a plain scan with the same hot keys to sample instead.
     """
     return HotKeys(rows if like is None else like, on).join(rows, lookup, how)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join whose sides may both have hot keys. Each key is spread on a side where it is hot."""
+    in_right = HotKeys(right, on)
+    if not in_right:
+        return skew_join(left, right, on)
+    is_hot = in_right.is_hot
+    others = skew_join(left.where(~is_hot), right.where(~is_hot), on)
+    return others.unionByName(in_right.join(right.where(is_hot), left.where(is_hot)))

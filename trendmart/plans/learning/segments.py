@@ -18,7 +18,7 @@ def assign_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Add ``segment``, by k-means, numbered from 1 in the order of each segment's smallest user id."""
     profiles, size = materialize_and_count(profiles)
     if not size:
-        return profiles.withColumn("segment", F.lit(1))
+        return materialize(profiles.withColumn("segment", F.lit(1)))
     features = TrendAxes.fit(profiles).with_features(profiles)
     model = KMeans(k=k, seed=0, maxIter=15, tol=1e-3, predictionCol="cluster").fit(features)
     clustered, order = _use_all_clusters(materialize(model.transform(features).drop("features")), k)

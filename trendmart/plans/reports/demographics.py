@@ -44,14 +44,17 @@ def top_texts_per_gender(spark: SparkSession, data_dir: str, k: int = TOP_TEXTS)
 def distinct_cube(facts: DataFrame, dimensions: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
     """Exact distinct counts of id columns for every subset of the non-null ``dimensions``; null means all.
 
-    ``cube`` with ``count_distinct`` would shuffle each fact once per subset. Here an id's few distinct cells
-    are brought together first, and are widened to subtotals and deduplicated where they lie.
+    ``cube`` with ``count_distinct`` would shuffle each fact once per subset. Here each id gets the set of its
+    cells, which the size of the result bounds. Most ids share their set with many others, so only the distinct
+    sets are widened to subtotals.
     """
-    ids = F.posexplode(F.array(*counts.values())).alias("measure", "id")
-    cells = facts.select(*dimensions, ids).distinct().repartition("id")
+    ids = facts.select(F.struct(*dimensions).alias("cell"), F.posexplode(F.array(*counts.values())).alias("measure", "id"))
+    cell_sets = ids.groupBy("measure", "id").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    shared = cell_sets.groupBy("measure", "cells").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("ids"))
+    cells = shared.repartition("id").select("measure", "id", "ids", F.inline("cells"))
     for name in dimensions:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    measures = [F.count_if(F.col("measure") == index).alias(name) for index, name in enumerate(counts)]
+    measures = [F.sum(F.when(F.col("measure") == index, F.col("ids"))).alias(name) for index, name in enumerate(counts)]
     return cells.distinct().groupBy(*dimensions).agg(*measures)
 
 

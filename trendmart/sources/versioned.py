@@ -12,6 +12,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.frames import values_frame
 from trendmart.storage import StoragePath
 
 _PARTITION = "part"
@@ -26,7 +27,7 @@ class VersionedTable:
 
     def __init__(self, folder: StoragePath, schema: str, partition: Column | None = None):
         self._folder = folder
-        self._empty = folder.spark.read.schema(schema).parquet()
+        self._empty = values_frame(folder.spark, [], schema).limit(0)
         self._is_partitioned = partition is not None
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
 
@@ -54,7 +55,7 @@ class VersionedTable:
         wanted = stored if partitions is None else partitions
         folders = [str(self._folder / folder) for name in wanted for folder in stored.get(name, [])]
         reader = self._folder.spark.read.schema(self._empty.schema)
-        return reader.option("recursiveFileLookup", True).parquet(*folders)
+        return reader.option("recursiveFileLookup", True).parquet(*folders) if folders else self._empty
 
     def commit(self, batch: object, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Drop the partitions in ``replacing`` and add ``rows``, in one step. A known batch is skipped."""
