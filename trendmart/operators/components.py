@@ -1,34 +1,47 @@
 """Connected components by randomised contraction.
 
-In each pass every node picks a leader among itself and its neighbours, by a hash that changes from pass to
-pass, and the links are rewritten to run between leaders. The graph shrinks by a constant factor each time, so
-even a long chain takes a logarithmic number of passes, and a hub is only ever aggregated or salted. See
-Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass, every task joins up the links in a block of its own and offers each node the best node that it
+reaches there, by a hash that changes from pass to pass. A node takes its best offer as its leader, and the
+links are rewritten to run between leaders. The graph shrinks by at least a constant factor each time, so even
+a long chain takes a logarithmic number of passes, and a hub is only ever aggregated or salted. See Bögeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.skew import skew_join
 from trendmart.scratch import materialize, materialize_and_count
 
+# Ship the functions below with each task, so that executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+LINKS_PER_BLOCK = 1_000_000
+
 
 def with_component_summary(nodes: DataFrame, key: str, links: DataFrame, *summary: Column) -> DataFrame:
     """Add to each node the ``summary`` aggregates over all nodes of its component.
 
-    ``key`` is the nodes' unique integer id, and ``links`` has two columns of such ids, in either direction.
+    ``key`` is the nodes' unique ``bigint`` id, and ``links`` has two columns of such ids, in either direction.
     """
     found = components(links).withColumnRenamed("node", key)
     members = materialize(nodes.join(found, key, "left").withColumn("component", F.coalesce("component", key)))
     return skew_join(members, members.groupBy("component").agg(*summary), "component").drop("component")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """``node, component`` for the nodes linked to another; ``component`` is some node of the component."""
     links, remaining = materialize_and_count(_simple(links.toDF("a", "b")))
     passes = []
     while remaining or not passes:
-        leaders = materialize(_choose_leaders(links, seed=len(passes)))
+        leaders = materialize(_choose_leaders(links, len(passes), links_per_block))
         passes.append(leaders)
         links, remaining = materialize_and_count(_contract(links, leaders))
 
@@ -45,12 +58,12 @@ def _simple(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, seed: int, links_per_block: int) -> DataFrame:
     def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    better_end = F.when(priority("a") <= priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("leader"))
+    ranked = links.select("a", "b", priority("a").alias("priority_a"), priority("b").alias("priority_b"))
+    offers = ranked.mapInArrow(partial(_offers, links_per_block=links_per_block), "node bigint, leader bigint")
     return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 
@@ -59,3 +72,32 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         moved = skew_join(moved, leaders.toDF(end, f"leader_{end}"), end, like=links)
     return _simple(moved.select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
+
+
+def _offers(batches: Iterator[pa.RecordBatch], links_per_block: int) -> Iterator[pa.RecordBatch]:
+    block, size = [], 0
+    for batch in batches:
+        block.append(batch)
+        size += len(batch)
+        if size >= links_per_block:
+            yield _best_reachable(block)
+            block, size = [], 0
+    if block:
+        yield _best_reachable(block)
+
+
+def _best_reachable(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Union-find on arrays: hook every tree onto its best neighbouring tree, flatten, and repeat."""
+    a, b, priority_a, priority_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+    nodes, first_use, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    best_first = np.argsort(np.concatenate([priority_a, priority_b])[first_use])
+    nodes, ends = nodes[best_first], np.argsort(best_first)[ends].reshape(2, -1)
+
+    parent = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch([nodes, nodes[parent]], names=["node", "leader"])

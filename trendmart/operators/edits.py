@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendmart.session import shuffle_partitions
+
 # Ship the functions below with each task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -30,7 +32,9 @@ _CODE_POINTS_PER_STEP = 200_000
 def edit_patterns(texts: DataFrame) -> DataFrame:
     """From ``text_id, text`` to one row per pattern: ``text_id`` and the two halves of the fingerprint."""
     schema = "text_id bigint, pattern_high bigint, pattern_low bigint"
-    return texts.select("text_id", "text").mapInArrow(_pattern_batches, schema)
+    # Each text gives dozens of rows, so the texts are spread more thinly than a scan would.
+    spread = texts.select("text_id", "text").repartition(shuffle_partitions(texts.sparkSession), "text_id")
+    return spread.mapInArrow(_pattern_batches, schema)
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from trendmart.operators.frames import smallest_row, union_all
 from trendmart.operators.screening import RAW_RECORD, REJECT_REASON, accepted, record_as_json
 from trendmart.operators.searches import distinct_rows
 from trendmart.operators.skew import skew_join
-from trendmart.scratch import materialize, output_folder
+from trendmart.scratch import output_folder
 from trendmart.sources.tables import STAGED_DAY, read_staged
 from trendmart.sources.warehouse import Warehouse
 
@@ -73,7 +73,7 @@ def graph_from_snapshot(
 ) -> DataFrame:
     """Store the staged snapshot as node and edge tables, and return every node's degrees."""
     staged = {name: read_staged(spark, data_dir, dataset) for name, dataset in MODEL.datasets.items()}
-    edges = materialize(union_all(rebuild_edges(staged, spec) for spec in MODEL.datasets.values() if spec.ends))
+    edges = union_all(rebuild_edges(staged, dataset) for dataset in MODEL.datasets.values() if dataset.ends)
     loose = edges.where(not_null(REJECT_REASON)).select("edge_type", RAW_RECORD, REJECT_REASON)
     warehouse = Warehouse(output_folder(spark, output_root))
     warehouse.replace_tables({NODES: rebuild_nodes(staged), EDGES: accepted(edges), LOOSE_ROWS: loose}, snapshot_date)
@@ -87,5 +87,4 @@ def _node_id(label: str, key: str) -> Column:
 def _properties(rows: DataFrame, fields: Sequence[Field]) -> Column:
     names = F.lit([field.name for field in fields])
     values = F.array(*(as_text(field.column, rows.schema[field.column].dataType) for field in fields))
-    properties = F.map_from_arrays(names.cast("array<string>"), values.cast("array<string>"))
-    return F.map_filter(properties, lambda _, value: value.isNotNull()).alias("props")
+    return F.map_from_arrays(names.cast("array<string>"), values.cast("array<string>")).alias("props")

@@ -10,25 +10,24 @@ _OWNER_NOTE = "Registered by trendmart"
 
 
 def register_tables(warehouse: Warehouse, load: object) -> None:
-    """Point the session catalog's entries for the warehouse tables at one load.
+    """Make one load of the warehouse's tables visible in the session catalog, in place of any earlier one.
 
-    The entries are external tables, so they never own the files. An entry of the same name that somebody
-    else made is left alone and raises an error.
+    The entries are external tables, so dropping them removes no files. Tables that somebody else made are left
+    alone, and a clash of names with one of those raises an error.
     """
     spark = warehouse.spark
-    stored = [table for namespace in NAMESPACES for table in warehouse.tables(namespace)]
-    if not any(warehouse.has_load(table, load) for table in stored):
+    tables = [table for name in NAMESPACES for table in warehouse.tables(name) if warehouse.has_load(table, load)]
+    if not tables:
         raise FileNotFoundError(f"Load {load} is missing from the warehouse at {warehouse.root}")
     for namespace in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    for table in stored:
-        if spark.catalog.tableExists(table):
-            if spark.catalog.getTable(table).description != _OWNER_NOTE:
-                raise ValueError(f"The catalog already has another table named {table}")
-            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": table})
-        if warehouse.has_load(table, load):
-            folder = str(warehouse.location(table, load))
-            spark.catalog.createTable(table, folder, "parquet", warehouse.schema(table), _OWNER_NOTE)
+        for entry in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect():
+            name = f"{namespace}.{entry.tableName}"
+            if spark.catalog.getTable(name).description == _OWNER_NOTE:
+                spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+    for table in tables:
+        folder = str(warehouse.location(table, load))
+        spark.catalog.createTable(table, folder, "parquet", warehouse.schema(table), _OWNER_NOTE)
 
 
 def run_sql(warehouse: Warehouse, load: object, query: str, parameters: dict | None = None) -> DataFrame:
