@@ -18,8 +18,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             # Thousands of tiny stages never repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-                f"-Dderby.system.home={scratch}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                f"-Duser.timezone=UTC -Dderby.system.home={scratch}"
             ),
         },
     )

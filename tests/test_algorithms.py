@@ -121,5 +121,5 @@ def test_fractions_too_close_for_doubles_are_ordered(spark):
 
 
 def test_the_normal_form_folds_case_space_and_composition_only(spark):
-    forms = {"　Café \x85 NOIR!\n": "café noir!", "ΟΔΟΣ I": "οδος i", "a\x1fb​ﬁ": "a\x1fb​ﬁ", None: ""}
+    forms = {"\u3000Cafe\u0301\u00a0\x85 NOIR!\n": "café noir!", "ΟΔΟΣ I": "οδος i", "a\x1fb\u200bﬁ": "a\x1fb\u200bﬁ", None: ""}
     assert dict(rows_of(frame(spark, [(text,) for text in forms], "text string").select("text", normal_form("text")))) == forms

@@ -26,7 +26,7 @@ def document(**genders):
     return json.dumps(members, ensure_ascii=False, separators=(",", ":"))
 
 
-# User 1 is 25 by calendar years; means are per request and 24.5 rounds up; "e" loses the tie for fifth place.
+# User 1 is 25 by calendar years; means are per request and 24.5 becomes 25; "e" loses the tie for fifth place.
 TINY_MART = [
     ("sport", "Москва", 8, 25, 29.0, 30, document(male=(7, dict(f=2, a=1, b=1, c=1, d=1)), female=(1, {"a": 1}))),
     ("food", "Москва", 3, 25, 28.0, 30, document(male=(2, {"f": 2}), female=(1, {"чай": 1}))),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.samples import AWKWARD_TEXTS
 from tests.support import assert_same_rows, frame, rows_of, sql_result
-from trendmart.plans.etl.warehouse_tools import table_preview, table_row_counts
+from trendmart.plans.etl.load import load_staged
+from trendmart.plans.etl.warehouse_tools import copy_to_database, table_preview, table_row_counts
 from trendmart.scratch import materialize, scratch_folder
 from trendmart.sources.jdbc import SqlDatabase
 from trendmart.sources.sql_access import run_sql
@@ -84,6 +85,14 @@ def test_the_database_returns_any_text_unchanged(spark, notes, batch_size):
     assert_same_rows(database.read("notes", split_by="id"), rows * 2)
 
 
+def test_a_snapshot_is_copied_to_the_database_under_its_own_names(spark, tiny_dir, root):
+    warehouse, database, day = Warehouse(root), SqlDatabase(spark), date(2025, 1, 1)
+    load_staged(warehouse, tiny_dir, day)
+    copy_to_database(warehouse, day, database)
+    for table in warehouse.tables("anchor_model"):
+        assert_same_rows(database.read(database.quote(table)), warehouse.read(table, day))
+
+
 def test_a_failed_commit_leaves_the_earlier_version_whole(root, notes):
     table = VersionedTable(root, SCHEMA)
     table.commit("first", notes((1, "a"), (2, "b")))

@@ -28,8 +28,8 @@ def all_jobs() -> dict[str, Job]:
 
 
 def summary(job: Job) -> str:
-    """The first line of a job's docstring."""
-    return inspect.getdoc(job).splitlines()[0]
+    """The first paragraph of a job's docstring."""
+    return inspect.getdoc(job).split("\n\n")[0].replace("\n", " ")
 
 
 def _is_job(function: Callable) -> bool:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmart.catalog import Job, all_jobs, summary
 from trendmart.model import Model, load_model
 from trendmart.plans.etl.daily import STAGES, run_daily
+from trendmart.plans.etl.warehouse_tools import copy_to_database
 from trendmart.session import build_session
+from trendmart.sources.jdbc import SqlDatabase
 from trendmart.sources.sql_access import run_sql
 from trendmart.sources.warehouse import Warehouse
 from trendmart.storage import StoragePath
@@ -59,6 +61,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_result_options(sql)
     sql.set_defaults(run=_run_sql)
 
+    copy = commands.add_parser("to-database", help="Append one snapshot of the warehouse to an SQL database.")
+    copy.add_argument("root", help="folder of the warehouse")
+    copy.add_argument("url", help="JDBC URL")
+    copy.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
+    copy.set_defaults(run=_run_copy)
+
     for name, job in all_jobs().items():
         _add_job(commands.add_parser(name, help=summary(job), description=inspect.getdoc(job)), job)
     return parser
@@ -95,3 +103,8 @@ def _run_daily(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(StoragePath(spark, arguments.root))
     return run_sql(warehouse, arguments.date, arguments.query, dict(arguments.param))
+
+
+def _run_copy(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(StoragePath(spark, arguments.root))
+    copy_to_database(warehouse, arguments.date, SqlDatabase(spark, arguments.url))

@@ -20,7 +20,7 @@ def epoch_micros(time: ColumnLike) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, without a detour through floating point."""
+    """Integer division towards minus infinity, without a detour through floating point."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -2,6 +2,7 @@
 
 import tomllib
 from dataclasses import dataclass
+from importlib import resources
 from pathlib import Path
 
 SQL_TYPES = {"id": "bigint", "text": "string", "code": "string", "date": "date", "time": "timestamp_ntz"}
@@ -66,7 +67,11 @@ class Model:
 
 def load_model(path: str | Path) -> Model:
     """Read and check a model file."""
-    spec = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    return _parse(Path(path).read_text(encoding="utf-8"))
+
+
+def _parse(text: str) -> Model:
+    spec = tomllib.loads(text)
     codes = spec.get("codes", {})
     datasets = {name: _dataset(name, entry, codes) for name, entry in spec["datasets"].items()}
     tables = {name: _table(name, entry, datasets) for name, entry in spec["tables"].items()}
@@ -95,4 +100,4 @@ def _table(name: str, entry: dict, datasets: dict[str, Dataset]) -> Table:
     return Table(name, dataset, tuple(entry["columns"]), entry.get("rename", {}), entry.get("through"))
 
 
-MODEL = load_model(Path(__file__).with_name("model.toml"))
+MODEL = _parse(resources.files("trendmart").joinpath("model.toml").read_text(encoding="utf-8"))

@@ -7,21 +7,19 @@ a long chain takes a logarithmic number of passes, and a hub is only ever aggreg
 Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.skew import skew_join
 from trendmart.scratch import materialize, materialize_and_count
+from trendmart.session import ship_with_tasks
 
-# Ship the functions below with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 LINKS_PER_BLOCK = 1_000_000
 

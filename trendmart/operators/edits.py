@@ -9,19 +9,16 @@ Patterns are never spelled out. Their 128-bit fingerprints are sums of per-posit
 a text's fingerprints in time linear in its length.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.session import shuffle_partitions
+from trendmart.session import ship_with_tasks, shuffle_partitions
 
-# Ship the functions below with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 PATTERN = ["pattern_high", "pattern_low"]
 _SEEDS = (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03)

@@ -5,18 +5,17 @@ whose product with itself counts all item pairs at once. Only these partial coun
 items that come from a catalogue, such as trends, which also bounds the size of a basket.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship the functions below with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from trendmart.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MAX_MATRIX_ROWS = 10_000
 _MAX_MATRIX_COLUMNS = 1_024

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
 from trendmart.operators.frames import first_per_group, union_all
-from trendmart.operators.skew import HotKeys
+from trendmart.operators.skew import HotKeys, input_bytes
 from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure
+from trendmart.session import shuffle_partitions
+
+# Spark does not coalesce the partitions of a cached frame, so a small graph is given few from the start.
+_MIN_PARTITION_BYTES = 1 << 20
 
 
 def pagerank(nodes: DataFrame, key: str, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -28,7 +32,9 @@ def pagerank(nodes: DataFrame, key: str, edges: DataFrame, iterations: int = 20,
     weighed = hubs.join(edges, edges.groupBy("src").agg(F.sum("weight").alias("total")))
     shares = weighed.select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
     # The edges are shuffled once and stay put; each iteration brings the much smaller scores to them.
-    shares = hubs.scatter(shares).repartition(*hubs.salted_key).sortWithinPartitions(*hubs.salted_key).persist()
+    partitions = min(shuffle_partitions(edges.sparkSession), input_bytes(edges) // _MIN_PARTITION_BYTES + 1)
+    shares = hubs.scatter(shares).repartition(partitions, *hubs.salted_key)
+    shares = shares.sortWithinPartitions(*hubs.salted_key).persist()
     try:
         base, received = 1 / node_count, edges.select("src", F.lit(0.0).alias("received")).limit(0)
         for _ in range(iterations):

@@ -4,13 +4,12 @@ A candidate's score is the mean, over the user's trends, of the share of that tr
 searched the candidate.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +18,9 @@ from trendmart.operators.itemsets import count_itemsets
 from trendmart.operators.ordering import number_rows
 from trendmart.operators.skew import skew_join
 from trendmart.scratch import materialize
+from trendmart.session import ship_with_tasks
 
-# Ship the functions below with each task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)
 
 # Audiences are taken to be this much larger, which discounts the evidence of very small ones.
 SHRINKAGE = 10

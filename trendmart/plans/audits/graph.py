@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.columns import any_of, first_match, not_null, or_zero
 from trendmart.functions.parsing import has_shape
-from trendmart.model import MODEL
-from trendmart.operators.graph import has_label
+from trendmart.model import MODEL, Dataset
+from trendmart.operators.frames import union_all
+from trendmart.operators.graph import has_label, scan_dataset
+from trendmart.operators.screening import accepted, screen_text, screen_typed
 from trendmart.operators.skew import skew_join
-from trendmart.sources.tables import read_tables
+from trendmart.sources.tables import read_staged, read_tables
 
 
 def property_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,3 +70,29 @@ def invalid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def graph_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the edges that the export silently skips, with the reason."""
     return invalid_edges(*read_tables(spark, data_dir, "graph_nodes", "graph_edges"))
+
+
+def compare_bags(snapshot: DataFrame, graph: DataFrame) -> DataFrame:
+    """One row: how many rows are in both frames, only in the snapshot and only in the graph, repeats included."""
+    tagged = snapshot.withColumn("in_graph", F.lit(False)).unionByName(graph.withColumn("in_graph", F.lit(True)))
+    copies = tagged.groupBy(*snapshot.columns).agg(
+        F.count_if(~F.col("in_graph")).alias("old"), F.count_if("in_graph").alias("new")
+    )
+    shared = F.least("old", "new")
+    return copies.agg(
+        or_zero(F.sum(shared)).alias("shared_rows"),
+        or_zero(F.sum(F.col("old") - shared)).alias("snapshot_only_rows"),
+        or_zero(F.sum(F.col("new") - shared)).alias("graph_only_rows"),
+    )
+
+
+def graph_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconcile the loadable rows of the graph with the staged snapshot, to see what the next load would change."""
+    nodes, edges = read_tables(spark, data_dir, "graph_nodes", "graph_edges")
+
+    def drift(dataset: Dataset) -> DataFrame:
+        staged = accepted(screen_typed(read_staged(spark, data_dir, dataset), dataset))
+        current = accepted(screen_text(scan_dataset(nodes, edges, dataset), dataset))
+        return compare_bags(staged, current).select(F.lit(dataset.name).alias("dataset"), "*")
+
+    return union_all(map(drift, MODEL.datasets.values()))

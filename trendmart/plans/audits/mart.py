@@ -1,4 +1,4 @@
-"""Explaining the mart's counts: which searches never arrive, and which are counted several times."""
+"""Explaining the mart's counts: searches that never arrive, count several times, or come from robots."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from trendmart.functions.people import gender_code
 from trendmart.model import MODEL
 from trendmart.operators import mart
 from trendmart.operators.bags import WEIGHT
-from trendmart.operators.searches import distinct_rows
+from trendmart.operators.searches import distinct_rows, user_trend_counts
+from trendmart.operators.sequences import sessions
 from trendmart.operators.skew import skew_join
 from trendmart.plans.marts.trends import unstored_tables
 from trendmart.sources.tables import STAGED_DAY, read_table, read_tables
@@ -42,7 +43,8 @@ def loss_funnel(searches: DataFrame, texts: DataFrame, users: DataFrame) -> Data
         "counted": F.lit(True),
     }
     judged = skew_join(searches.select("user_id", "request_id", "text"), texts, "text", "left")
-    judged = skew_join(judged.select("user_id", first_match(by_text).alias("outcome")), users, "user_id", "left", searches)
+    judged = judged.select("user_id", first_match(by_text).alias("outcome"))
+    judged = skew_join(judged, users, "user_id", "left", like=searches)
     judged = judged.select(F.coalesce("outcome", first_match(by_user)).alias("outcome"))
 
     outcomes = [*by_text, *by_user]
@@ -77,6 +79,26 @@ def mart_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inflation(unstored_tables(spark, data_dir, mart.AGE_TABLES))
 
 
+def robot_shares(searches: DataFrame, listings: DataFrame, min_rate: int) -> DataFrame:
+    """Per trend, the searches of identified users, and the part made by users who ever reached ``min_rate``."""
+    rushed = sessions(searches).where(F.col("peak_per_minute") >= min_rate)
+    robots = distinct_rows(rushed, "user_id").withColumn("is_robot", F.lit(True))
+    counts = user_trend_counts(searches, listings).join(robots, "user_id", "left")
+    by_robots = or_zero(F.sum(F.when(F.col("is_robot"), F.col("search_count"))))
+    return counts.groupBy("trend_id").agg(
+        F.sum("search_count").alias("search_count"),
+        F.count("is_robot").alias("robot_count"),
+        by_robots.alias("robot_searches"),
+        (by_robots / F.sum("search_count")).alias("robot_share"),
+    )
+
+
+def robot_traffic_audit(spark: SparkSession, data_dir: str, min_searches_per_minute: int = 10) -> DataFrame:
+    """Show how much of each trend's volume comes from accounts that search faster than people do."""
+    searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
+    return robot_shares(searches, listings, min_searches_per_minute)
+
+
 def _reaches_any(ties: DataFrame, source: str, targets: DataFrame, key: str, flag: str) -> DataFrame:
     """Per ``source`` with a tie, whether any of its ties leads to one of ``targets``."""
     known = distinct_rows(targets, key).withColumn(flag, F.lit(True))

@@ -3,18 +3,21 @@
 All matching runs on distinct texts, so a popular text costs no more than a rare one.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.functions.columns import not_null
+from trendmart.functions.columns import not_null, or_zero
 from trendmart.functions.text import normal_form, words
+from trendmart.functions.times import day_of
 from trendmart.operators.edits import one_edit_pairs
 from trendmart.operators.frames import first_per_group
 from trendmart.operators.ordering import with_unique_ids
 from trendmart.operators.phrases import find_phrases
 from trendmart.operators.searches import distinct_rows, listed_texts, text_demand, unlisted_demand
 from trendmart.operators.skew import skew_join
-from trendmart.sources.tables import read_tables
+from trendmart.sources.tables import STAGED_DAY, read_tables
 
 TABLES = ("staged_requested", "staged_contains")
 # In shorter texts a single edit usually makes another word, not a typing error.
@@ -37,6 +40,19 @@ def unlisted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmet_demand(*read_tables(spark, data_dir, *TABLES))
 
 
+def unused_listings(searches: DataFrame, listings: DataFrame, since: date) -> DataFrame:
+    """The listings whose text has no search on or after ``since``, with its searches before."""
+    usage = searches.groupBy("text").agg(F.count(F.lit(1)).alias("search_count"), F.max("request_date").alias("last_seen"))
+    listed = distinct_rows(listings, "trend_id", "text").join(usage, "text", "left")
+    idle = listed.where(F.isnull("last_seen") | (day_of("last_seen") < since))
+    return idle.select("trend_id", "text", or_zero("search_count").alias("search_count"), "last_seen")
+
+
+def idle_listings(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY, idle_days: int = 30) -> DataFrame:
+    """List the listings that nobody has searched lately, as candidates for removal."""
+    return unused_listings(*read_tables(spark, data_dir, *TABLES), as_of - timedelta(days=idle_days))
+
+
 def normal_form_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """Searched texts with the trends that list their normal form but not the text itself."""
     pairs = distinct_rows(listings, "trend_id", "text")

@@ -76,6 +76,27 @@ def residence_history(spark: SparkSession, data_dir: str, output_root: str | Non
     return Warehouse(output_folder(spark, output_root)).publish("history.Lives", history)
 
 
+def moves_between_regions(residences: DataFrame) -> DataFrame:
+    """From residence periods: the users who left one region and entered another in the same snapshot."""
+    left = residences.select("user_id", F.col("valid_to").alias(SNAPSHOT), F.col("region_id").alias("from_region_id"))
+    entered = residences.select("user_id", F.col("valid_from").alias(SNAPSHOT), F.col("region_id").alias("to_region_id"))
+    moves = left.join(entered, ["user_id", SNAPSHOT])
+    return moves.groupBy(SNAPSHOT, "from_region_id", "to_region_id").agg(F.count(F.lit(1)).alias("user_count"))
+
+
+def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the users who moved between each two regions, which explains shifts in the regional figures."""
+    return moves_between_regions(residence_periods(read_table(spark, data_dir, "past_lives_in")))
+
+
+def listing_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Compact the repeated listing exports into stored periods in which each trend listed each text."""
+    past = read_table(spark, data_dir, "past_contains")
+    listed = distinct_rows(past, "trend_id", "text", SNAPSHOT)
+    history = periods(listed, ["trend_id", "text"], SnapshotCalendar.of(past))
+    return Warehouse(output_folder(spark, output_root)).publish("history.Listings", history)
+
+
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive inserts, updates and deletes from consecutive user exports, for consumers that want changes only."""
     past = read_table(spark, data_dir, "past_users")

@@ -1,10 +1,11 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 import re
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Every job gives the same results without these; they suit the many short, skewed stages of this workload.
@@ -14,24 +15,33 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine all tasks share a JVM, where throughput matters more than pauses and tasks are small.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.buffer.pageSize": "4m",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 MAX_CONCURRENT_ACTIONS = 8
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
-    builder = SparkSession.builder.appName("trendmart").config(map=RECOMMENDED_SETTINGS | (settings or {}))
+    builder = SparkSession.builder.appName("trendmart").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master) else {})
+    return builder.config(map=settings or {}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+    return _LOCAL_MASTER.fullmatch(spark.sparkContext.master) is not None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -47,3 +57,8 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need not import this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -9,6 +9,15 @@ NAMESPACES = ("anchor_model", "data_mart")
 _OWNER_NOTE = "Registered by trendmart"
 
 
+def published_tables(warehouse: Warehouse, load: object) -> list[str]:
+    """The anchor and mart tables that hold a load. If there is none, the error names the load."""
+    stored = [table for namespace in NAMESPACES for table in warehouse.tables(namespace)]
+    tables = [table for table in stored if warehouse.has_load(table, load)]
+    if not tables:
+        raise FileNotFoundError(f"Load {load} is missing from the warehouse at {warehouse.root}")
+    return tables
+
+
 def register_tables(warehouse: Warehouse, load: object) -> None:
     """Make one load of the warehouse's tables visible in the session catalog, in place of any earlier one.
 
@@ -16,9 +25,7 @@ def register_tables(warehouse: Warehouse, load: object) -> None:
     alone, and a clash of names with one of those raises an error.
     """
     spark = warehouse.spark
-    tables = [table for name in NAMESPACES for table in warehouse.tables(name) if warehouse.has_load(table, load)]
-    if not tables:
-        raise FileNotFoundError(f"Load {load} is missing from the warehouse at {warehouse.root}")
+    tables = published_tables(warehouse, load)
     for namespace in NAMESPACES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         for entry in spark.sql(f"SHOW TABLES IN {namespace}").where("NOT isTemporary").collect():
