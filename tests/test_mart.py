@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import assert_same_rows, frame, rows_of, sample_dir, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sample_dir, write_tables
+from trendmart.definitions import definition
 from trendmart.functions.people import gender_name
 from trendmart.model import MODEL
 from trendmart.operators import mart
@@ -42,7 +43,7 @@ def tables(spark):
 
 
 def mart_row(tables, trend_id, region_id):
-    (row,) = mart.mart_with_ids(tables, AS_OF).where(f"trend_id = {trend_id} AND region_id = {region_id}").collect()
+    (row,) = mart.TrendsMart(tables).rows_with_ids(AS_OF).where(f"trend_id = {trend_id} AND region_id = {region_id}").collect()
     return row
 
 
@@ -51,7 +52,7 @@ def repeat(rows, times):
 
 
 def test_mart_matches_the_hand_calculation_in_id_order(tables):
-    assert rows_of(mart.mart_rows(tables, AS_OF)) == TINY_MART
+    assert rows_of(mart.TrendsMart(tables).rows(AS_OF)) == TINY_MART
 
 
 def test_a_rerun_replaces_only_its_own_snapshot(spark, tiny_dir, root, tmp_path):
@@ -99,6 +100,15 @@ def test_repeats_multiply_without_being_spelled_out(tables):
     assert json.loads(row.gender_stats)["male"]["popular_keys"] == {"чай": 100**5}
 
 
+def test_heavily_reused_request_ids_give_the_same_mart_as_the_plain_joins(spark, tmp_path):
+    staged = samples.awkward()
+    searches = staged["staged_requested"][:150]
+    reused = [(1, 1, 2, None, None, None)[n % 6] for n in range(len(searches))]
+    staged["staged_requested"] = [(user, new or old, *rest) for new, (user, old, *rest) in zip(reused, searches)]
+    data_dir = write_tables(tmp_path, staged)
+    assert_matches_sql(trends_mart(spark, data_dir), data_dir, definition("trends_mart"))
+
+
 @pytest.mark.parametrize("job, keys", [(trend_region_stats, ["trend_id"]), (request_text_counts, ["gender_id", "region_id"])])
 def test_aggregates_come_sorted_and_never_read_request_dates(spark, job, keys):
     result = job(spark, sample_dir("sf0.001"))

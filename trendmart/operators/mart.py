@@ -5,9 +5,9 @@ Two branches meet in the mart, and they join different tables on purpose:
 * ages: Trend_Name, Contains, Requested, User_Birthdate, User_Gender, Lives and Region_Name;
 * texts: Contains, Request_Text, Requested, User_Gender and Lives.
 
-Both count combinations of rows, so repeats multiply. They are computed on weighted bags, and users are
-reduced to regions, ages and genders before requests meet trends. A request id that is reused by millions of
-rows therefore costs no more than the groups it falls into.
+Both count combinations of rows, so repeats multiply. They are computed on weighted bags, and users
+are reduced to regions, ages and genders before requests meet trends. A request id that is reused by
+millions of rows therefore never pairs its users with its trends or texts.
 """
 
 from collections.abc import Mapping
@@ -16,15 +16,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.functions.columns import not_null, or_zero
 from trendmart.functions.people import calendar_age, gender_name, rounded_mean
 from trendmart.operators.bags import WEIGHT, join_bags, tally
 from trendmart.operators.frames import smallest_row, top_per_group
-from trendmart.operators.skew import HotKeys
+from trendmart.operators.skew import HotKeys, skew_join
+from trendmart.scratch import materialize
 
-Tables = Mapping[str, DataFrame]
-
-AGE_TABLES = ("Trend_Name", "Contains", "Requested", "User_Birthdate", "User_Gender", "Lives", "Region_Name")
 TEXT_TABLES = ("Contains", "Request_Text", "Requested", "User_Gender", "Lives")
+AGE_TABLES = ("Trend_Name", "Contains", "Requested", "User_Birthdate", "User_Gender", "Lives", "Region_Name")
 MART_TABLES = (*AGE_TABLES, "Request_Text")
 
 GROUP = ["trend_id", "region_id"]
@@ -32,66 +32,133 @@ GENDER_GROUP = [*GROUP, "gender"]
 TOP_TEXTS = 5
 
 
-def age_facts(tables: Tables, as_of: date) -> DataFrame:
-    """The age branch before names: a bag of ``trend_id, region_id, request_id, age``.
-
-    User_Gender adds no column, but it filters and multiplies like every other table.
-    """
-    ages = tally(tables["User_Birthdate"], "user_id", calendar_age("birthdate", as_of).alias("age"))
-    users = join_bags(ages, tally(tables["User_Gender"], "user_id"), "user_id")
-    return _request_groups(tables, users, "age", HotKeys(tables["Requested"], "request_id"))
-
-
-def text_facts(tables: Tables) -> DataFrame:
-    """The text branch: a bag of ``trend_id, region_id, request_id, gender_id, text``."""
-    reused_ids = HotKeys(tables["Requested"], "request_id")
-    users = tally(tables["User_Gender"], "user_id", "gender_id")
-    texts = tally(reused_ids.colocate(tables["Request_Text"]), "request_id", "text")
-    return join_bags(texts, _request_groups(tables, users, "gender_id", reused_ids), reused_ids)
-
-
-def with_names(facts: DataFrame, tables: Tables) -> DataFrame:
-    """Join a bag to every ``trend_name`` and ``region`` name of its ids."""
-    trends = tally(tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name"))
-    regions = tally(tables["Region_Name"], "region_id", F.col("name").alias("region"))
-    return join_bags(join_bags(facts, trends, "trend_id"), regions, "region_id")
-
-
-def age_statistics(tables: Tables, as_of: date) -> DataFrame:
-    """Request count and youngest, mean and oldest age per trend, region and pair of their names.
-
-    The mean is over requests, not users. Names scale a group's count but not its ages, so they are joined
-    after aggregating.
-    """
-    weight, age = F.col(WEIGHT), F.col("age")
-    groups = age_facts(tables, as_of).groupBy(*GROUP).agg(
-        F.sum(weight).alias(WEIGHT),
-        F.min(age).alias("min_age"),
-        rounded_mean(F.sum(weight.cast("double") * age), F.sum(F.when(age.isNotNull(), weight))).alias("avg_age"),
-        F.max(age).alias("max_age"),
-    )
-    return with_names(groups, tables).select(
-        "trend_id", "trend_name", weight.alias("request_count"), "min_age", "avg_age", "max_age", "region_id", "region"
-    )
-
-
-def text_counts(tables: Tables) -> DataFrame:
-    """How often each text was requested per gender code, region and trend."""
-    counts = tally(text_facts(tables), "text", "gender_id", *GROUP)
-    return counts.select(
-        F.col("text").alias("request_text"), F.col(WEIGHT).alias("request_count"), "gender_id", "region_id", "trend_id"
-    )
+class TrendsMart:
+    """The mart over one snapshot's tables, and each step on the way to it."""
+
+    def __init__(self, tables: Mapping[str, DataFrame]):
+        self._tables = tables
+        self._busy_users = HotKeys(tables["Requested"], "user_id")
+        self._reused_ids = HotKeys(tables["Requested"], "request_id", even_if_small=True)
+
+    def rows(self, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
+        """The mart as it is stored: in the order of the ids, but without them."""
+        return self.rows_with_ids(as_of, k).orderBy(*GROUP).drop(*GROUP)
+
+    def rows_with_ids(self, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
+        """The mart's rows with their ids. A group without stored texts gets ``{}``."""
+        ages = first_names_only(self.age_statistics(as_of))
+        return ages.join(self.gender_statistics(k), GROUP, "left").select(
+            *GROUP,
+            F.col("trend_name").alias("trend"),
+            "region",
+            "request_count",
+            "min_age",
+            "avg_age",
+            "max_age",
+            F.coalesce("gender_stats", F.lit("{}")).alias("gender_stats"),
+        )
+
+    def age_facts(self, as_of: date) -> DataFrame:
+        """The age branch before names: a bag of ``trend_id, region_id, request_id, age``.
+
+        User_Gender adds no column, but it filters and multiplies like every other table.
+        """
+        age = calendar_age("birthdate", as_of).alias("age")
+        ages = tally(self._tables["User_Birthdate"], "user_id", age)
+        users = join_bags(ages, tally(self._tables["User_Gender"], "user_id"), "user_id")
+        return self._request_groups(users, "age")
+
+    def with_names(self, facts: DataFrame) -> DataFrame:
+        """Join a bag to every ``trend_name`` and ``region`` name of its ids."""
+        trends = tally(self._tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name"))
+        regions = tally(self._tables["Region_Name"], "region_id", F.col("name").alias("region"))
+        return join_bags(join_bags(facts, trends, "trend_id"), regions, "region_id")
+
+    def age_statistics(self, as_of: date) -> DataFrame:
+        """Request count and youngest, mean and oldest age per trend, region and pair of names.
+
+        The mean is over requests, not users. Names scale a group's count but not its ages, so they
+        are joined after aggregating.
+        """
+        weight, age = F.col(WEIGHT), F.col("age")
+        age_total = F.sum(weight.cast("double") * age)
+        known_ages = F.sum(F.when(age.isNotNull(), weight))
+        groups = self.age_facts(as_of).groupBy(*GROUP).agg(
+            F.sum(weight).alias(WEIGHT),
+            F.min(age).alias("min_age"),
+            rounded_mean(age_total, known_ages).alias("avg_age"),
+            F.max(age).alias("max_age"),
+        )
+        measures = weight.alias("request_count"), "min_age", "avg_age", "max_age"
+        return self.with_names(groups).select("trend_id", "trend_name", *measures, "region_id", "region")
+
+    def text_facts(self) -> DataFrame:
+        """The text branch: a bag of ``trend_id, region_id, request_id, gender_id, text``."""
+        return join_bags(self._request_texts(), self._gender_groups(), self._reused_ids)
+
+    def text_counts(self) -> DataFrame:
+        """How often each text was requested per gender code, region and trend."""
+        return tally(self.text_facts(), "text", "gender_id", *GROUP).select(
+            F.col("text").alias("request_text"),
+            F.col(WEIGHT).alias("request_count"),
+            "gender_id",
+            "region_id",
+            "trend_id",
+        )
+
+    def gender_statistics(self, k: int = TOP_TEXTS) -> DataFrame:
+        """Per trend and region, ``gender_stats``: JSON of each gender's total and top texts."""
+        if not self._reused_ids:
+            return gender_documents(top_texts(texts_by_gender(self.text_facts()), k))
+        texts, groups = materialize(self._request_texts()), materialize(self._gender_groups())
+        sizes = join_bags(tally(texts, "request_id"), groups, "request_id")
+        totals = _tally_by_gender(sizes).withColumnRenamed(WEIGHT, "gender_total")
+        return gender_documents(top_texts(self._contenders(texts, groups, k), k, totals))
+
+    def _contenders(self, texts: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+        """Exact counts of just those texts that can reach a group's top ``k``.
+
+        The most reused request id would pair each of its texts with each of its groups. But a text
+        that no other request brings to a group can only lead there if it is among that id's own top
+        ``k``, so the id's share is added to those and to the texts already present.
+        """
+        is_hottest = self._reused_ids.is_hottest
+        own_texts, own_groups = texts.where(is_hottest), groups.where(is_hottest)
+        leaders = top_per_group(own_texts, ["request_id"], _most_first(WEIGHT), k, "rank")
+        entrants = texts.where(~is_hottest).unionByName(leaders.withColumn(WEIGHT, F.lit(0)).drop("rank"))
+        present = texts_by_gender(join_bags(entrants, groups, self._reused_ids))
+
+        per_text = own_texts.select("text", F.col(WEIGHT).alias("text_weight"))
+        per_group = _tally_by_gender(own_groups).withColumnRenamed(WEIGHT, "group_weight")
+        weighed = skew_join(present.join(per_text, "text", "left"), per_group, GENDER_GROUP, "left")
+        share = or_zero(F.col("text_weight") * F.col("group_weight"))
+        return weighed.withColumn("request_count", F.col("request_count") + share)
+
+    def _request_texts(self) -> DataFrame:
+        return tally(self._reused_ids.colocate(self._tables["Request_Text"]), "request_id", "text")
+
+    def _gender_groups(self) -> DataFrame:
+        genders = tally(self._tables["User_Gender"], "user_id", "gender_id")
+        return self._request_groups(genders, "gender_id")
+
+    def _request_groups(self, users: DataFrame, trait: str) -> DataFrame:
+        """A bag of ``request_id, trend_id, region_id`` and one ``trait`` of the requester."""
+        homes = tally(self._tables["Lives"], "user_id", "region_id")
+        requested = self._tables["Requested"].select("user_id", "request_id")
+        requesters = join_bags(requested, join_bags(users, homes, "user_id"), self._busy_users)
+        requesters = tally(self._reused_ids.colocate(requesters), "request_id", "region_id", trait)
+        trends = tally(self._tables["Contains"], "request_id", "trend_id")
+        return join_bags(requesters, trends, "request_id")
 
 
 def first_names_only(statistics: DataFrame) -> DataFrame:
-    """One row per trend and region: that of its smallest pair of names, when an id has several."""
+    """One row per trend and region: that of its smallest pair of names, if an id has several."""
     return smallest_row(statistics, GROUP, ["trend_name", "region"])
 
 
 def texts_by_gender(facts: DataFrame) -> DataFrame:
-    """Count text facts per trend, region, gender label and text, merging codes that share a label."""
-    counts = tally(facts, *GROUP, gender_name("gender_id").alias("gender"), "text")
-    return counts.withColumnRenamed(WEIGHT, "request_count")
+    """Count text facts per trend, region, gender label and text, merging codes with one label."""
+    return _tally_by_gender(facts, "text").withColumnRenamed(WEIGHT, "request_count")
 
 
 def totals_by_gender(gender_texts: DataFrame) -> DataFrame:
@@ -99,58 +166,38 @@ def totals_by_gender(gender_texts: DataFrame) -> DataFrame:
     return gender_texts.groupBy(*GENDER_GROUP).agg(F.sum("request_count").alias("gender_total"))
 
 
-def top_texts(gender_texts: DataFrame, k: int = TOP_TEXTS) -> DataFrame:
-    """Each gender's ``k`` most requested texts, ties going to the smaller, with the total before the cut.
+def top_texts(gender_texts: DataFrame, k: int, totals: DataFrame | None = None) -> DataFrame:
+    """Each gender's ``k`` most requested texts, with the total before the cut.
 
-    A null text ranks last, so it never displaces a real one.
+    Give ``totals`` if ``gender_texts`` does not hold all texts.
     """
-    order = [F.col("text").isNull(), F.desc("request_count"), "text"]
-    ranked = top_per_group(gender_texts, GENDER_GROUP, order, k, "text_rank")
-    return ranked.join(totals_by_gender(gender_texts), GENDER_GROUP)
+    ranked = top_per_group(gender_texts, GENDER_GROUP, _most_first("request_count"), k, "text_rank")
+    return ranked.join(totals_by_gender(gender_texts) if totals is None else totals, GENDER_GROUP)
 
 
-def gender_statistics(gender_texts: DataFrame, k: int = TOP_TEXTS) -> DataFrame:
-    """Per trend and region, ``gender_stats``: compact JSON of each gender's total and top texts.
+def gender_documents(ranked: DataFrame) -> DataFrame:
+    """Ranked texts as one compact JSON document per trend and region, without absent genders.
 
-    ``{"male":{"request_count":7,"popular_keys":{"tea":2}},"female":{...}}``; absent genders are left out.
+    For example: ``{"male":{"request_count":7,"popular_keys":{"tea":2}},"female":{...}}``.
     """
     entry = F.struct("text_rank", F.struct("text", "request_count").alias("pair"))
 
     def summary(gender: str) -> Column:
         own = F.col("gender") == gender
         total = F.max(F.when(own, F.col("gender_total")))
-        entries = F.sort_array(F.collect_list(F.when(own & F.col("text").isNotNull(), entry)))
-        body = F.struct(total.alias("request_count"), F.map_from_entries(entries["pair"]).alias("popular_keys"))
+        entries = F.sort_array(F.collect_list(F.when(own & not_null("text"), entry)))
+        popular = F.map_from_entries(entries["pair"])
+        body = F.struct(total.alias("request_count"), popular.alias("popular_keys"))
         return F.when(total.isNotNull(), body).alias(gender)
 
     document = F.to_json(F.struct(summary("male"), summary("female")), {"ignoreNullFields": "true"})
-    return top_texts(gender_texts, k).groupBy(*GROUP).agg(document.alias("gender_stats"))
-
-
-def mart_with_ids(tables: Tables, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
-    """The mart's rows with their trend and region ids. A group without stored texts gets ``{}``."""
-    genders = gender_statistics(texts_by_gender(text_facts(tables)), k)
-    return first_names_only(age_statistics(tables, as_of)).join(genders, GROUP, "left").select(
-        *GROUP,
-        F.col("trend_name").alias("trend"),
-        "region",
-        "request_count",
-        "min_age",
-        "avg_age",
-        "max_age",
-        F.coalesce("gender_stats", F.lit("{}")).alias("gender_stats"),
-    )
-
-
-def mart_rows(tables: Tables, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
-    """The mart as it is stored: in the order of the ids, but without them."""
-    return mart_with_ids(tables, as_of, k).orderBy(*GROUP).drop(*GROUP)
-
-
-def _request_groups(tables: Tables, users: DataFrame, trait: str, reused_ids: HotKeys) -> DataFrame:
-    """A bag of ``request_id, trend_id, region_id`` and one ``trait`` of the requester."""
-    residents = join_bags(users, tally(tables["Lives"], "user_id", "region_id"), "user_id")
-    requested = tables["Requested"].select("user_id", "request_id")
-    requesters = reused_ids.colocate(join_bags(requested, residents, HotKeys(requested, "user_id")))
-    trends = tally(tables["Contains"], "request_id", "trend_id")
-    return join_bags(tally(requesters, "request_id", "region_id", trait), trends, "request_id")
+    return ranked.groupBy(*GROUP).agg(document.alias("gender_stats"))
+
+
+def _most_first(count: str) -> list[Column]:
+    """Ties go to the smaller text. A null text ranks last, so it never displaces a real one."""
+    return [F.isnull("text"), F.desc(count), F.asc("text")]
+
+
+def _tally_by_gender(bag: DataFrame, *also: str) -> DataFrame:
+    return tally(bag, *GROUP, gender_name("gender_id").alias("gender"), *also)

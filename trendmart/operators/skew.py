@@ -43,11 +43,14 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 class HotKeys:
     """The values of the columns ``on`` that would each fill a good part of a shuffle partition.
 
-    They are looked for once, when first needed, so one instance can serve several joins or iterations.
+    They are looked for once, when first needed, so one instance can serve several joins or iterations. Input
+    that is small enough to broadcast fits one task however skewed it is, and counts as having none, unless
+    ``even_if_small`` says that a hot key would multiply it.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], even_if_small: bool = False):
         self._rows = rows
+        self._small_bytes = 0 if even_if_small else max(_broadcast_threshold(rows.sparkSession), 0)
         self._on = [on] if isinstance(on, str) else list(on)
         self._partitions = shuffle_partitions(rows.sparkSession)
 
@@ -56,9 +59,13 @@ class HotKeys:
 
     @property
     def is_hot(self) -> Column:
-        """Whether a row has a hot key. Keys are cast first, because the hash depends on their type."""
-        key = [F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on]
-        return F.xxhash64(*key).isin(list(self._shares))
+        """Whether a row has a hot key."""
+        return self._key_hash.isin(list(self._shares))
+
+    @property
+    def is_hottest(self) -> Column:
+        """Whether a row has the hottest key. There must be one."""
+        return self._key_hash == max(self._shares, key=self._shares.get)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key."""
@@ -95,6 +102,11 @@ class HotKeys:
         last_salt = F.when(self.is_hot, self._salts - 1).otherwise(0)
         return lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
+    @property
+    def _key_hash(self) -> Column:
+        """Keys are cast first, because the hash depends on their type."""
+        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on))
+
     @property
     def _salts(self) -> int:
         """Enough to cut the hottest key into pieces of an eighth of an average partition."""
@@ -106,8 +118,7 @@ class HotKeys:
 
     @property
     def _is_small(self) -> bool:
-        """Input that is small enough to broadcast also fits one task, however skewed it is."""
-        return self._size <= max(_broadcast_threshold(self._rows.sparkSession), 0)
+        return self._size <= self._small_bytes
 
     @cached_property
     def _shares(self) -> dict[int, float]:

@@ -11,7 +11,7 @@ from trendmart.operators.bags import WEIGHT
 from trendmart.operators.searches import distinct_rows, user_trend_counts
 from trendmart.operators.sequences import sessions
 from trendmart.operators.skew import skew_join
-from trendmart.plans.marts.trends import unstored_tables
+from trendmart.plans.marts.trends import staged_mart
 from trendmart.sources.tables import STAGED_DAY, read_table, read_tables
 
 
@@ -62,12 +62,12 @@ def mart_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss_funnel(read_table(spark, data_dir, "staged_requested"), texts, users)
 
 
-def inflation(tables: mart.Tables) -> DataFrame:
+def inflation(source: mart.TrendsMart) -> DataFrame:
     """Per trend and region, the joined facts against the distinct requests behind them."""
-    groups = mart.age_facts(tables, STAGED_DAY).groupBy(*mart.GROUP).agg(
+    groups = source.age_facts(STAGED_DAY).groupBy(*mart.GROUP).agg(
         F.sum(WEIGHT).alias(WEIGHT), F.count_distinct("request_id").alias("requests")
     )
-    return mart.with_names(groups, tables).groupBy(*mart.GROUP).agg(
+    return source.with_names(groups).groupBy(*mart.GROUP).agg(
         F.sum(WEIGHT).alias("fact_count"),
         F.max("requests").alias("request_count"),
         (F.sum(WEIGHT) / F.max("requests")).alias("inflation"),
@@ -76,7 +76,7 @@ def inflation(tables: mart.Tables) -> DataFrame:
 
 def mart_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far repeated rows and reused ids inflate the request count of each trend and region."""
-    return inflation(unstored_tables(spark, data_dir, mart.AGE_TABLES))
+    return inflation(staged_mart(spark, data_dir, mart.AGE_TABLES))
 
 
 def robot_shares(searches: DataFrame, listings: DataFrame, min_rate: int) -> DataFrame:

@@ -15,10 +15,32 @@ tenures AS (
     FROM anchor_model.User_Regdate
     WHERE reg_date IS NOT NULL
 ),
+-- The searches of the busiest users are joined in several pieces. The limit only bounds the
+-- broadcast: any other user has at most a ten-thousandth of all searches and stays in one piece.
+busy_users AS (
+    SELECT user_id, count(*) AS searches, least(ceil(count(*) / 1000), 10000) AS pieces
+    FROM anchor_model.Requested
+    GROUP BY user_id
+    HAVING searches > 1000
+    ORDER BY searches DESC, user_id
+    LIMIT 10000
+),
+search_pieces AS (
+    SELECT /*+ BROADCAST(busy_users) */
+           user_id, request_id, pmod(hash(request_id), coalesce(pieces, 1)) AS piece
+    FROM (SELECT DISTINCT user_id, request_id FROM anchor_model.Requested)
+    LEFT JOIN busy_users USING (user_id)
+),
+tenure_pieces AS (
+    SELECT /*+ BROADCAST(busy_users) */
+           user_id, tenure_years, explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+    FROM tenures
+    LEFT JOIN busy_users USING (user_id)
+),
 requesters AS (
     SELECT request_id, user_id, tenure_years
-    FROM anchor_model.Requested
-    JOIN tenures USING (user_id)
+    FROM search_pieces
+    JOIN tenure_pieces USING (user_id, piece)
 ),
 request_counts AS (
     SELECT request_month, status_id, tenure_years,

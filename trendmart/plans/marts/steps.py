@@ -6,31 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.operators import mart
 from trendmart.operators.bags import WEIGHT
-from trendmart.plans.marts.trends import unstored_tables
+from trendmart.plans.marts.trends import staged_mart
 from trendmart.sources.tables import STAGED_DAY
 
 
 def join_trend_facts(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
     """The seven-table join behind the age statistics; ``weight`` is how often each row occurs in it."""
-    tables = unstored_tables(spark, data_dir, mart.AGE_TABLES)
-    facts = mart.with_names(mart.age_facts(tables, as_of), tables)
+    source = staged_mart(spark, data_dir, mart.AGE_TABLES)
+    facts = source.with_names(source.age_facts(as_of))
     return facts.select("trend_id", "trend_name", "region_id", "region", "request_id", "age", WEIGHT)
 
 
 def join_request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-table join behind the text counts; ``weight`` is how often each row occurs in it."""
-    facts = mart.text_facts(unstored_tables(spark, data_dir, mart.TEXT_TABLES))
+    facts = staged_mart(spark, data_dir, mart.TEXT_TABLES).text_facts()
     return facts.select("trend_id", "region_id", "request_id", "gender_id", "text", WEIGHT)
 
 
 def first_per_trend_region(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
     """The age statistics after choosing one pair of names for each trend and region."""
-    return mart.first_names_only(mart.age_statistics(unstored_tables(spark, data_dir, mart.AGE_TABLES), as_of))
+    return mart.first_names_only(staged_mart(spark, data_dir, mart.AGE_TABLES).age_statistics(as_of))
 
 
 def gender_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per trend, region, gender label and text."""
-    return mart.texts_by_gender(mart.text_facts(unstored_tables(spark, data_dir, mart.TEXT_TABLES)))
+    return mart.texts_by_gender(staged_mart(spark, data_dir, mart.TEXT_TABLES).text_facts())
 
 
 def gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_stats_json(spark: SparkSession, data_dir: str, k: int = mart.TOP_TEXTS) -> DataFrame:
     """The gender JSON of every trend and region with texts, also of those that lack a name and miss the mart."""
-    return mart.gender_statistics(gender_text_totals(spark, data_dir), k)
+    return staged_mart(spark, data_dir, mart.TEXT_TABLES).gender_statistics(k)
 
 
 def attach_gender_stats(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
     """The mart's rows in their order, still with the trend and region ids that the stored table drops."""
-    return mart.mart_with_ids(unstored_tables(spark, data_dir, mart.MART_TABLES), as_of).orderBy(*mart.GROUP)
+    return staged_mart(spark, data_dir, mart.MART_TABLES).rows_with_ids(as_of).orderBy(*mart.GROUP)
