@@ -1,4 +1,7 @@
-"""Input tables for tests, as lists of tuples by table name. All names, texts and dirt are made up."""
+"""Input tables for tests, as lists of tuples by table name.
+
+All names, texts and dirt are made up.
+"""
 
 import csv
 import io
@@ -7,7 +10,8 @@ from datetime import date, datetime, timedelta
 
 from trendmart.model import MODEL
 
-# Made up for the tests: texts that break naive quoting, trimming, null handling or SQL built from strings.
+# Made up for the tests: texts that break naive quoting, trimming, null handling or SQL built from
+# strings.
 AWKWARD_TEXTS = [
     "o'k",
     'a,"b"',
@@ -39,11 +43,25 @@ def tiny() -> dict[str, list[tuple]]:
     ]
     staged = {
         "staged_regions": [(1, "Москва"), (2, "Казань"), (3, "Empty")],
-        "staged_trends": [(10, "sport", "active"), (20, "food", "inactive"), (30, "idle", "active")],
-        "staged_users": [(user, f"u{user}", born, date(2020, 1, 1), gender) for user, born, gender in people],
+        "staged_trends": [
+            (10, "sport", "active"),
+            (20, "food", "inactive"),
+            (30, "idle", "active"),
+        ],
+        "staged_users": [
+            (user, f"u{user}", born, date(2020, 1, 1), gender) for user, born, gender in people
+        ],
         "staged_lives_in": [(1, 1), (2, 1), (3, 2), (4, 2)],
-        "staged_contains": [*((10, text) for text in "abcdef"), (20, "f"), (20, "чай"), (30, "never")],
-        "staged_requested": [(user, 101 + n, text, datetime(2024, 12, 1, 12)) for n, (user, text) in enumerate(searches)],
+        "staged_contains": [
+            *((10, text) for text in "abcdef"),
+            (20, "f"),
+            (20, "чай"),
+            (30, "never"),
+        ],
+        "staged_requested": [
+            (user, 101 + n, text, datetime(2024, 12, 1, 12))
+            for n, (user, text) in enumerate(searches)
+        ],
     }
     return staged | as_graph(staged)
 
@@ -57,7 +75,11 @@ def as_graph(staged: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
         nodes.append((len(nodes), [label], properties))
 
     def properties(fields, row, holder=None) -> dict:
-        return {f.name: str(value) for f, value in zip(fields, row) if value is not None and f.holder == holder}
+        return {
+            f.name: str(value)
+            for f, value in zip(fields, row)
+            if value is not None and f.holder == holder
+        }
 
     for name, dataset in MODEL.datasets.items():
         for row in staged.get(dataset.staged_table, []):
@@ -67,7 +89,9 @@ def as_graph(staged: dict[str, list[tuple]]) -> dict[str, list[tuple]]:
             keys = {field.holder: value for field, value in zip(dataset.fields, row)}
             if dataset.ends[1] == "Request" and ("Request", keys["dst"]) not in ids:
                 add_node("Request", keys["dst"], properties(dataset.fields, row, "dst"))
-            src, dst = (ids.get((label, keys[end]), -1) for label, end in zip(dataset.ends, ("src", "dst")))
+            src, dst = (
+                ids.get((label, keys[end]), -1) for label, end in zip(dataset.ends, ("src", "dst"))
+            )
             edges.append((len(edges), src, dst, name, properties(dataset.fields, row, "edge")))
     return {"graph_nodes": nodes, "graph_edges": edges}
 
@@ -80,10 +104,12 @@ def csv_line(fields) -> str:
 
 
 def awkward(seed: int = 0) -> dict[str, list[tuple]]:
-    """All input tables, full of nulls, repeats, hot keys, extreme ids, boundary times and broken records."""
+    """All input tables, with nulls, repeats, hot keys, boundary times and broken records."""
     dice = random.Random(seed)
     typed = _typed_tables(dice)
-    return typed | _damaged_graph(as_graph(typed), dice) | {"csv_records": _damaged_files(typed, dice)}
+    return (
+        typed | _damaged_graph(as_graph(typed), dice) | {"csv_records": _damaged_files(typed, dice)}
+    )
 
 
 def _typed_tables(dice: random.Random) -> dict[str, list[tuple]]:
@@ -99,20 +125,92 @@ def _typed_tables(dice: random.Random) -> dict[str, list[tuple]]:
         return rows
 
     users, regions, trends = [*range(28), -7, 2**63 - 1], [1, 2, 3, -4], [9, 10, 11, 100, -1, 2**40]
-    listed = ["green tea", "зелёный чай", "café noir", "tea", "big green tea pot", "aaaaa", "", " ", "ｚ wide", *AWKWARD_TEXTS]
-    variants = ["Green  Tea", "green\u00a0tea\t", "gren tea", "green teas", "green tee", "grene tea", "cafe\u0301 noir"]
-    variants += ["aaaaaa", "aabaa", "my big green tea pot lid", " tea ", "tea 🍶", "long text " * 500 + "x", "\t", "other"]
-    births = [date(1900, 1, 1), date(2030, 5, 5), date(2000, 12, 31), date(2001, 1, 1), date(1988, 2, 29)]
+    listed = [
+        "green tea",
+        "зелёный чай",
+        "café noir",
+        "tea",
+        "big green tea pot",
+        "aaaaa",
+        "",
+        " ",
+        "ｚ wide",
+        *AWKWARD_TEXTS,
+    ]
+    variants = [
+        "Green  Tea",
+        "green\u00a0tea\t",
+        "gren tea",
+        "green teas",
+        "green tee",
+        "grene tea",
+        "cafe\u0301 noir",
+    ]
+    variants += [
+        "aaaaaa",
+        "aabaa",
+        "my big green tea pot lid",
+        " tea ",
+        "tea 🍶",
+        "long text " * 500 + "x",
+        "\t",
+        "other",
+    ]
+    births = [
+        date(1900, 1, 1),
+        date(2030, 5, 5),
+        date(2000, 12, 31),
+        date(2001, 1, 1),
+        date(1988, 2, 29),
+    ]
     registrations = [date(1970, 1, 1), date(2024, 10, 31), date(2024, 11, 3), date(2023, 1, 15)]
-    snapshots = [date(2024, 10, 15), date(2024, 10, 21), date(2024, 11, 3), date(2024, 11, 20), date(2024, 12, 1)]
-    # Week, month and snapshot boundaries, both daylight-saving changes of New York, and the Unix epoch.
-    moments = [datetime(2024, 11, 4), datetime(2024, 12, 1), datetime(2024, 11, 3, 1, 30), datetime(2024, 10, 29)]
+    snapshots = [
+        date(2024, 10, 15),
+        date(2024, 10, 21),
+        date(2024, 11, 3),
+        date(2024, 11, 20),
+        date(2024, 12, 1),
+    ]
+    # Week, month and snapshot boundaries, both daylight-saving changes of New York, and the Unix
+    # epoch.
+    moments = [
+        datetime(2024, 11, 4),
+        datetime(2024, 12, 1),
+        datetime(2024, 11, 3, 1, 30),
+        datetime(2024, 10, 29),
+    ]
     moments += [datetime(2024, 11, 17), datetime(2024, 12, 20), datetime(2024, 3, 10, 2, 30)]
-    seconds = [0, 0, -0.5, 0.25, 1, -1, 59, 60, 61, -60, -90, 119.75, 120, 900, 1800, -1800, 1920, 3720.5, 7200]
+    seconds = [
+        0,
+        0,
+        -0.5,
+        0.25,
+        1,
+        -1,
+        59,
+        60,
+        61,
+        -60,
+        -90,
+        119.75,
+        120,
+        900,
+        1800,
+        -1800,
+        1920,
+        3720.5,
+        7200,
+    ]
 
     def user() -> tuple:
         name = pick(["guest", "Guest", *(f"name{n}" for n in range(60))], hot=True)
-        return pick(users), name, pick(births), pick(registrations), pick(["Male", "Female"] * 5 + ["male", " Female"])
+        return (
+            pick(users),
+            name,
+            pick(births),
+            pick(registrations),
+            pick(["Male", "Female"] * 5 + ["male", " Female"]),
+        )
 
     def search() -> tuple:
         moment = pick(moments, hot=True) if dice.random() < 0.99 else datetime(1970, 1, 1)
@@ -131,10 +229,17 @@ def _typed_tables(dice: random.Random) -> dict[str, list[tuple]]:
 
     return {
         "staged_regions": table(9, lambda: (pick(regions), pick(["North", 'a,"b"', "Юг"]))),
-        "staged_trends": table(12, lambda: (pick(trends), pick(["x", "y"]), pick(["active", "inactive"] * 3 + ["Active"]))),
+        "staged_trends": table(
+            12,
+            lambda: (pick(trends), pick(["x", "y"]), pick(["active", "inactive"] * 3 + ["Active"])),
+        ),
         "staged_users": table(40, user),
         "staged_lives_in": table(50, residence),
-        "staged_contains": table(45, listing) + [(9, "green tea"), (10, "green tea"), (9, "green  tea")],
+        "staged_contains": table(45, listing) + [
+            (9, "green tea"),
+            (10, "green tea"),
+            (9, "green  tea"),
+        ],
         "staged_requested": table(900, search),
         "past_users": history(table(45, user)),
         "past_lives_in": history(table(40, residence)),
@@ -143,26 +248,61 @@ def _typed_tables(dice: random.Random) -> dict[str, list[tuple]]:
 
 
 # Made up for the tests: values that are nearly, but not quite, ids, dates or times.
-_NEAR_MISSES = ["", "12.0", "+5", " 5", "5\n", "٣", "9223372036854775808", "007", "2023-02-29", "2024-1-5", "NA"]
-_NEAR_MISSES += ["2024-02-29", "2024-02-29T23:59:59", "2024-02-29 24:00:00", "2024-02-29 10:00", "17.03.1988"]
+_NEAR_MISSES = [
+    "",
+    "12.0",
+    "+5",
+    " 5",
+    "5\n",
+    "٣",
+    "9223372036854775808",
+    "007",
+    "2023-02-29",
+    "2024-1-5",
+    "NA",
+]
+_NEAR_MISSES += [
+    "2024-02-29",
+    "2024-02-29T23:59:59",
+    "2024-02-29 24:00:00",
+    "2024-02-29 10:00",
+    "17.03.1988",
+]
 
 
 def _damaged_graph(graph: dict[str, list[tuple]], dice: random.Random) -> dict[str, list[tuple]]:
     def damage(properties: dict) -> dict:
-        spoiled = {key: dice.choice([None, *_NEAR_MISSES]) for key in properties if dice.random() < 0.06}
-        extra = {dice.choice(["Name", "USERID", "odd, `name`.\n", ""]): "x"} if dice.random() < 0.2 else {}
+        spoiled = {
+            key: dice.choice([None, *_NEAR_MISSES]) for key in properties if dice.random() < 0.06
+        }
+        extra = (
+            {dice.choice(["Name", "USERID", "odd, `name`.\n", ""]): "x"}
+            if dice.random() < 0.2
+            else {}
+        )
         return properties | spoiled | extra
 
     def relabel(labels: list[str]) -> list:
-        return dice.choice([labels] * 12 + [[], [labels[0].lower()], [None, *labels, *labels], [*labels, "User"]])
+        return dice.choice(
+            [labels] * 12 + [[], [labels[0].lower()], [None, *labels, *labels], [*labels, "User"]]
+        )
 
     def rewire(src: int, dst: int, edge_type: str) -> tuple:
-        faults = [(dst, src, edge_type), (src, src, edge_type), (src, dst, edge_type.lower()), (src, dst, "LIVES_IN")]
+        faults = [
+            (dst, src, edge_type),
+            (src, src, edge_type),
+            (src, dst, edge_type.lower()),
+            (src, dst, "LIVES_IN"),
+        ]
         return dice.choice(faults) if dice.random() < 0.1 else (src, dst, edge_type)
 
     return {
-        "graph_nodes": [(node, relabel(labels), damage(props)) for node, labels, props in graph["graph_nodes"]],
-        "graph_edges": [(edge, *rewire(*link), damage(props)) for edge, *link, props in graph["graph_edges"]],
+        "graph_nodes": [
+            (node, relabel(labels), damage(props)) for node, labels, props in graph["graph_nodes"]
+        ],
+        "graph_edges": [
+            (edge, *rewire(*link), damage(props)) for edge, *link, props in graph["graph_edges"]
+        ],
     }
 
 
@@ -170,19 +310,43 @@ def _damaged_files(typed: dict[str, list[tuple]], dice: random.Random) -> list[t
     def file(dataset: str, size: int) -> list[str]:
         spec = MODEL.datasets[dataset]
         header = dice.sample([*spec.header, "extra"], len(spec.header) + (dice.random() < 0.8))
-        lines = [csv_line(header) if dice.random() < 0.7 else ",".join(f'"{name}"' for name in header)]
+        lines = [
+            csv_line(header) if dice.random() < 0.7 else ",".join(f'"{name}"' for name in header)
+        ]
         for row in dice.choices(typed[spec.staged_table], k=size):
             values = dict(zip(spec.header, row))
-            line = csv_line(dice.choice(_NEAR_MISSES) if dice.random() < 0.06 else values.get(name) for name in header)
-            lines.append(dice.choice([line] * 30 + [line + ",", line + '"', f'"{line}', line.partition(",")[2], ""]))
+            line = csv_line(
+                dice.choice(_NEAR_MISSES) if dice.random() < 0.06 else values.get(name)
+                for name in header
+            )
+            lines.append(
+                dice.choice(
+                    [line] * 30 + [line + ",", line + '"', f'"{line}', line.partition(",")[2], ""]
+                )
+            )
         return lines
 
-    files = {("2024-10-06", "Region-x.csv"): file("Region", 3), ("2024-10-08", "notes.txt"): ["nothing"]}
+    files = {
+        ("2024-10-06", "Region-x.csv"): file("Region", 3),
+        ("2024-10-08", "notes.txt"): ["nothing"],
+    }
     for bucket in ("2024-10-05", "2024-10-07", "odd: 50%/x"):
         for name, spec in MODEL.datasets.items():
-            files[bucket, f"{spec.file_prefix}1.csv"] = file(name, 30 if bucket.startswith("2024") else 0)
-    for name in ("REQUESTED_4.csv", "REQUESTED_04.csv", "REQUESTED_0.csv", "REQUESTED_x", "old_REQUESTED_9.csv"):
+            files[bucket, f"{spec.file_prefix}1.csv"] = file(
+                name, 30 if bucket.startswith("2024") else 0
+            )
+    for name in (
+        "REQUESTED_4.csv",
+        "REQUESTED_04.csv",
+        "REQUESTED_0.csv",
+        "REQUESTED_x",
+        "old_REQUESTED_9.csv",
+    ):
         files["2024-10-07", name] = file("REQUESTED", 25)
     files["2024-10-07", "User-2.csv"] = file("User", 60)
-    records = [(*place, number, line) for place, lines in files.items() for number, line in enumerate(lines)]
+    records = [
+        (*place, number, line)
+        for place, lines in files.items()
+        for number, line in enumerate(lines)
+    ]
     return [*records, ("2024-10-05", "User-headless.csv", 1, "1,x,,,Male")]

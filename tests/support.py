@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.sources.tables import SCHEMAS
 
-# Under these settings small inputs take the same paths as huge ones: nothing is broadcast, hot keys are salted.
+# Under these settings small inputs take the same paths as huge ones: nothing is broadcast, hot keys
+# are salted.
 AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -39,7 +40,12 @@ def sample_dir(scale: str) -> str:
 
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     columns = [column.split() for column in schema.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    return pa.table(
+        {
+            name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind])
+            for i, (name, kind) in enumerate(columns)
+        }
+    )
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
@@ -70,16 +76,25 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         result = result.toArrow()
     if not isinstance(result, pa.Table):
         return [tuple(row) for row in result]
-    columns = [column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in result.columns]
+    columns = [
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
+        for column in result.columns
+    ]
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def assert_same_rows(actual: object, expected: object) -> None:
     """Compare as bags. Floats may differ by summation order."""
     actual, expected = Counter(rows_of(actual)), Counter(rows_of(expected))
-    extra, missing = (sorted(bag.elements(), key=_sort_key) for bag in (actual - expected, expected - actual))
-    differing = [(left, right) for left, right in zip(extra, missing) if not all(map(_is_close, left, right))]
-    assert len(extra) == len(missing), f"{len(extra)} extra rows {extra[:3]}, {len(missing)} missing rows {missing[:3]}"
+    extra, missing = (
+        sorted(bag.elements(), key=_sort_key) for bag in (actual - expected, expected - actual)
+    )
+    differing = [
+        (left, right) for left, right in zip(extra, missing) if not all(map(_is_close, left, right))
+    ]
+    assert len(extra) == len(missing), (
+        f"{len(extra)} extra rows {extra[:3]}, {len(missing)} missing rows {missing[:3]}"
+    )
     assert not differing, f"{len(differing)} rows differ (actual, expected): {differing[:3]}"
 
 
@@ -108,11 +123,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
+        for field in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:
-    return repr([value for value in row if not isinstance(value, float)]), [v for v in row if isinstance(v, float)]
+    return (
+        repr([value for value in row if not isinstance(value, float)]),
+        [v for v in row if isinstance(v, float)],
+    )
 
 
 def _is_close(left: object, right: object) -> bool:

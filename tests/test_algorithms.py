@@ -35,23 +35,44 @@ def is_one_edit(a, b):
 
 
 def test_one_edit_pairs_are_exactly_those(spark, dice):
-    texts = list(enumerate(sorted({"".join(dice.choices("aб🍵\0", k=dice.randint(0, 5))) for _ in range(500)})))
+    texts = list(
+        enumerate(
+            sorted({"".join(dice.choices("aб🍵\0", k=dice.randint(0, 5))) for _ in range(500)})
+        )
+    )
     left, right = texts[::2], texts[1::2]
     expected = [(i, j) for i, a in left for j, b in right if is_one_edit(a, b)]
-    assert_same_rows(one_edit_pairs(frame(spark, left, TEXTS), frame(spark, right, TEXTS)), expected)
+    assert_same_rows(
+        one_edit_pairs(frame(spark, left, TEXTS), frame(spark, right, TEXTS)), expected
+    )
 
 
 def test_an_edit_is_found_at_the_far_end_of_a_huge_text(spark, dice):
     stem = "".join(dice.choices("ab", k=210_000))
     typed = [(1, stem + "x"), (2, stem + "yx"), (3, stem + "xz"), (4, "z" + stem + "x")]
-    assert_same_rows(one_edit_pairs(frame(spark, typed, TEXTS), frame(spark, [(9, stem + "xy")], TEXTS)), [(1, 9), (3, 9)])
+    assert_same_rows(
+        one_edit_pairs(frame(spark, typed, TEXTS), frame(spark, [(9, stem + "xy")], TEXTS)),
+        [(1, 9), (3, 9)],
+    )
 
 
 def test_phrases_are_found_at_any_position_and_length(spark, dice):
-    texts = list(enumerate(" ".join(dice.choices(["a", "b", "ab", ""], k=dice.randint(0, 12))) for _ in range(80)))
+    texts = list(
+        enumerate(
+            " ".join(dice.choices(["a", "b", "ab", ""], k=dice.randint(0, 12))) for _ in range(80)
+        )
+    )
     phrases = {tuple(dice.choices(["a", "b", "ab"], k=dice.randint(0, 6))) for _ in range(60)}
-    found = find_phrases(frame(spark, texts, TEXTS), frame(spark, [(phrase,) for phrase in phrases], "words array<string>"))
-    expected = [(i, " ".join(p)) for i, text in texts for p in phrases if p and f" {' '.join(p)} " in f" {' '.join(text.split())} "]
+    found = find_phrases(
+        frame(spark, texts, TEXTS),
+        frame(spark, [(phrase,) for phrase in phrases], "words array<string>"),
+    )
+    expected = [
+        (i, " ".join(p))
+        for i, text in texts
+        for p in phrases
+        if p and f" {' '.join(p)} " in f" {' '.join(text.split())} "
+    ]
     assert_same_rows(found.select("text_id", F.array_join("words", " ")), expected)
 
 
@@ -63,35 +84,72 @@ def test_components_of_a_long_chain_a_hub_and_small_pieces(spark, dice, at_scale
     # Tiny blocks force the work across tasks and passes, as on a graph far larger than one block.
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         found = components(frame(spark, links, "a bigint, b bigint"), links_per_block=100)
-    pieces = {frozenset(nodes) for _, nodes in rows_of(found.groupBy("component").agg(F.collect_list("node")))}
+    pieces = {
+        frozenset(nodes)
+        for _, nodes in rows_of(found.groupBy("component").agg(F.collect_list("node")))
+    }
     assert pieces == set(map(frozenset, [chain, star, *pairs]))
 
 
 def test_labels_spread_by_weight_and_never_change(spark):
-    links = [("a", "x", 2), ("b", "x", 1), ("c", "x", 1), ("x", "y", 1), ("y", "z", 50), ("lost", "too", 1)]
-    edges = frame(spark, links + [(b, a, weight) for a, b, weight in links], "src string, dst string, weight bigint")
-    labelled = spread_labels(frame(spark, [("a", 9), ("b", 4), ("c", 4)], "node string, label bigint"), edges)
+    links = [
+        ("a", "x", 2),
+        ("b", "x", 1),
+        ("c", "x", 1),
+        ("x", "y", 1),
+        ("y", "z", 50),
+        ("lost", "too", 1),
+    ]
+    edges = frame(
+        spark,
+        links + [(b, a, weight) for a, b, weight in links],
+        "src string, dst string, weight bigint",
+    )
+    labelled = spread_labels(
+        frame(spark, [("a", 9), ("b", 4), ("c", 4)], "node string, label bigint"), edges
+    )
     assert_same_rows(labelled.where("step > 0"), [("x", 4, 1, 2), ("y", 4, 2, 1), ("z", 4, 3, 50)])
 
 
 @pytest.mark.parametrize("catalogue", [12, 50_000])
 def test_itemsets_are_counted_exactly(spark, dice, catalogue):
     baskets = [sorted(dice.sample(range(-2, catalogue), dice.randint(1, 7))) for _ in range(400)]
-    expected = Counter(items for basket in baskets for size in range(4) for items in combinations(basket, size))
-    memberships = frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket bigint, item bigint")
-    assert {tuple(items): count for items, count in rows_of(count_itemsets(memberships, "basket", "item", 3))} == expected
+    expected = Counter(
+        items for basket in baskets for size in range(4) for items in combinations(basket, size)
+    )
+    memberships = frame(
+        spark,
+        [(n, item) for n, basket in enumerate(baskets) for item in basket],
+        "basket bigint, item bigint",
+    )
+    assert (
+        {
+            tuple(items): count
+            for items, count in rows_of(count_itemsets(memberships, "basket", "item", 3))
+        }
+        == expected
+    )
 
 
 @pytest.mark.parametrize("max_bucket_size", [1, 50])
 def test_similar_sets_are_exact_and_nearly_complete(spark, dice, max_bucket_size):
     sets = [{"hot", *map(str, dice.sample(range(400), dice.randint(3, 30)))} for _ in range(60)]
-    sets += [{item for item in sorted(base) if dice.random() < 0.8} | {f"own{n}"} for n, base in enumerate(sets * 3)]
+    sets += [
+        {item for item in sorted(base) if dice.random() < 0.8} | {f"own{n}"}
+        for n, base in enumerate(sets * 3)
+    ]
     sets += [sets[0]] * 4
     large = [(n, items) for n, items in enumerate(sets) if len(items) >= 8]
-    pairs = {(i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(large, 2)}
+    pairs = {
+        (i, j, len(a & b), len(a & b) / len(a | b)) for (i, a), (j, b) in combinations(large, 2)
+    }
     expected = {pair for pair in pairs if pair[3] >= 0.5}
 
-    members = frame(spark, [(n, item) for n, items in enumerate(sets) for item in items] * 2, "owner bigint, item string")
+    members = frame(
+        spark,
+        [(n, item) for n, items in enumerate(sets) for item in items] * 2,
+        "owner bigint, item string",
+    )
     found = rows_of(similar_sets(members, 0.5, 8, max_bucket_size=max_bucket_size))
     assert len(found) == len(set(found)) and set(found) <= expected
     assert len(found) >= 0.98 * len(expected)
@@ -99,7 +157,10 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, dice, max_bucket_size
 
 @pytest.mark.parametrize("max_matrix_trends", [0, 100])
 def test_both_ways_of_scoring_recommend_the_best_candidates(spark, dice, max_matrix_trends):
-    baskets = [set(dice.sample(range(10), dice.randint(1, 4))) for _ in range(40)] + [{20}, {*range(10), 21}]
+    baskets = (
+        [set(dice.sample(range(10), dice.randint(1, 4))) for _ in range(40)]
+        + [{20}, {*range(10), 21}]
+    )
     trends = set().union(*baskets)
 
     def audience(*wanted):
@@ -107,19 +168,44 @@ def test_both_ways_of_scoring_recommend_the_best_candidates(spark, dice, max_mat
 
     expected = []
     for user, own in enumerate(baskets):
-        scores = {new: sum(Fraction(audience(t, new), audience(t) + SHRINKAGE) for t in own) / len(own) for new in trends - own}
+        scores = {
+            new: sum(Fraction(audience(t, new), audience(t) + SHRINKAGE) for t in own) / len(own)
+            for new in trends - own
+        }
         best = sorted(scores, key=lambda trend: (-scores[trend], trend))[:5]
-        expected += [(user, rank, trend, float(scores[trend])) for rank, trend in enumerate(best, start=1)]
-    history = frame(spark, [(user, t) for user, own in enumerate(baskets) for t in own], "user_id bigint, trend_id bigint")
+        expected += [
+            (user, rank, trend, float(scores[trend])) for rank, trend in enumerate(best, start=1)
+        ]
+    history = frame(
+        spark,
+        [(user, t) for user, own in enumerate(baskets) for t in own],
+        "user_id bigint, trend_id bigint",
+    )
     assert_same_rows(recommend(history, 5, max_matrix_trends), expected)
 
 
 def test_fractions_too_close_for_doubles_are_ordered(spark):
     fractions = [(10**15 + n + 1, 10**15 + n) for n in (2, 0, 1)] + [(1, 3), (7, 2)]
-    ordered = frame(spark, fractions, "a bigint, b bigint").orderBy(*fraction_digits(F.col("a"), F.col("b")))
+    ordered = frame(spark, fractions, "a bigint, b bigint").orderBy(
+        *fraction_digits(F.col("a"), F.col("b"))
+    )
     assert rows_of(ordered) == sorted(fractions, key=lambda pair: Fraction(*pair))
 
 
 def test_the_normal_form_folds_case_space_and_composition_only(spark):
-    forms = {"\u3000Cafe\u0301\u00a0\x85 NOIR!\n": "café noir!", "ΟΔΟΣ I": "οδος i", "a\x1fb\u200bﬁ": "a\x1fb\u200bﬁ", None: ""}
-    assert dict(rows_of(frame(spark, [(text,) for text in forms], "text string").select("text", normal_form("text")))) == forms
+    forms = {
+        "\u3000Cafe\u0301\u00a0\x85 NOIR!\n": "café noir!",
+        "ΟΔΟΣ I": "οδος i",
+        "a\x1fb\u200bﬁ": "a\x1fb\u200bﬁ",
+        None: "",
+    }
+    assert (
+        dict(
+            rows_of(
+                frame(spark, [(text,) for text in forms], "text string").select(
+                    "text", normal_form("text")
+                )
+            )
+        )
+        == forms
+    )

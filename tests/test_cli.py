@@ -14,12 +14,23 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_takes_its_parameters_as_options(spark, tiny_dir, root):
-    main(["table_row_counts", tiny_dir, "--tables", "staged_users,staged_trends", "--save", str(root)])
+    main(
+        [
+            "table_row_counts",
+            tiny_dir,
+            "--tables",
+            "staged_users,staged_trends",
+            "--save",
+            str(root),
+        ]
+    )
     assert dict(rows_of(spark.read.parquet(str(root)))) == {"staged_users": 5, "staged_trends": 3}
 
 
 def test_the_daily_job_fills_a_warehouse_that_sql_can_query(tiny_dir, root, capsys):
     main(["daily", str(root), "--graph", tiny_dir, "--date", "2025-01-01"])
-    query = "SELECT sum(request_count) AS requests FROM data_mart.Trends_Aggregate WHERE trend = :trend"
+    query = (
+        "SELECT sum(request_count) AS requests FROM data_mart.Trends_Aggregate WHERE trend = :trend"
+    )
     main(["sql", str(root), query, "--date", "2025-01-01", "--param", "trend", "food"])
     assert "|       5|" in capsys.readouterr().out

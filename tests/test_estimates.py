@@ -7,7 +7,11 @@ import pytest
 from tests.support import rows_of, sample_dir, sql_result
 from trendmart.definitions import definition
 from trendmart.plans.estimates.similar_users import approx_similar_users
-from trendmart.plans.estimates.sketches import approx_heavy_texts, approx_search_gap_quantiles, approx_trend_reach
+from trendmart.plans.estimates.sketches import (
+    approx_heavy_texts,
+    approx_search_gap_quantiles,
+    approx_trend_reach,
+)
 
 
 @pytest.fixture(params=["sf0.1", "awkward"])
@@ -30,7 +34,11 @@ def test_heavy_texts_keep_their_bounds(spark, data_dir):
     for trend, text, count, total in exact(data_dir, "exact_text_shares"):
         if (trend, text) in reported:
             estimate, reported_total = reported.pop((trend, text))
-            assert reported_total == total and 200 * count >= total and 200 * abs(estimate - count) <= total
+            assert (
+                reported_total == total
+                and 200 * count >= total
+                and 200 * abs(estimate - count) <= total
+            )
         else:
             assert 100 * count < total
     assert not reported
@@ -43,10 +51,15 @@ def test_gap_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     for day, (count, *quantiles) in estimates.items():
         assert count == len(truth[day]) and quantiles == sorted(quantiles)
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in truth[day][max(math.floor((q - 0.005) * count) - 1, 0) : math.ceil((q + 0.005) * count)]
+            assert value in truth[day][
+                max(math.floor((q - 0.005) * count) - 1, 0) : math.ceil((q + 0.005) * count)
+            ]
 
 
 def test_similar_users_are_right_and_few_are_missed(spark, data_dir):
-    found, truth = set(rows_of(approx_similar_users(spark, data_dir))), set(exact(data_dir, "exact_similar_users"))
+    found, truth = (
+        set(rows_of(approx_similar_users(spark, data_dir))),
+        set(exact(data_dir, "exact_similar_users")),
+    )
     assert found <= truth
     assert len(truth - found) <= max(1, len(truth) // 10)

@@ -1,4 +1,4 @@
-"""Every job against its SQL definition: on the sample tables, on awkward ones, and on empty ones."""
+"""Every job against its SQL definition, on sample, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -14,16 +14,21 @@ UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalP
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark, awkward_dir, tmp_path_factory):
-    """A data folder, and the selected jobs running on it side by side, because each leaves most cores idle.
+    """A data folder, and the selected jobs running on it side by side to save time.
 
     The awkward tables are processed as if they were huge, in a time zone with daylight saving.
     """
     data_dir, changed = {
         "sample": lambda: (sample_dir("sf0.01"), {}),
-        "awkward": lambda: (awkward_dir, AT_SCALE | {"spark.sql.session.timeZone": "America/New_York"}),
+        "awkward": lambda: (
+            awkward_dir,
+            AT_SCALE | {"spark.sql.session.timeZone": "America/New_York"},
+        ),
         "empty": lambda: (write_tables(tmp_path_factory.mktemp("empty"), {}), {}),
     }[request.param]()
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
 
     def run(name):
         result = JOBS[name](spark, data_dir)
@@ -31,7 +36,14 @@ def results(request, spark, awkward_dir, tmp_path_factory):
 
     with settings(spark, changed):
         pool = ThreadPoolExecutor(6)
-        yield data_dir, {case["name"]: pool.submit(run, case["name"]) for case in selected if case["results"] == request.param}
+        yield (
+            data_dir,
+            {
+                case["name"]: pool.submit(run, case["name"])
+                for case in selected
+                if case["results"] == request.param
+            },
+        )
         pool.shutdown(cancel_futures=True)
 
 

@@ -41,13 +41,27 @@ def as_sets(pairs):
 
 
 def test_genders_of_held_out_users(spark, data_dir, root):
-    known = dict(select(data_dir, "SELECT user_id, if(min(gender) = 'male', 1, 2) FROM genders GROUP BY 1 HAVING count(*) = 1"))
+    known = dict(
+        select(
+            data_dir,
+            "SELECT user_id, if(min(gender) = 'male', 1, 2) FROM genders "
+            "GROUP BY 1 HAVING count(*) = 1",
+        )
+    )
     rows = impute_user_gender(spark, data_dir, str(root)).collect()
-    searchers = select(data_dir, "SELECT DISTINCT user_id FROM staged_users SEMI JOIN trend_searches USING (user_id)")
-    groups = [(user, "unlabelled" if user not in known else "train" if user % 5 else "test") for (user,) in searchers]
+    searchers = select(
+        data_dir,
+        "SELECT DISTINCT user_id FROM staged_users SEMI JOIN trend_searches USING (user_id)",
+    )
+    groups = [
+        (user, "unlabelled" if user not in known else "train" if user % 5 else "test")
+        for (user,) in searchers
+    ]
     assert_same_rows([row[:2] for row in rows], groups)
     assert all(row.predicted_gender_id == (1 if row.male_probability >= 0.5 else 2) for row in rows)
-    accuracy = np.mean([row.predicted_gender_id == known[row.user_id] for row in rows if row.user_group == "test"])
+    accuracy = np.mean(
+        [row.predicted_gender_id == known[row.user_id] for row in rows if row.user_group == "test"]
+    )
     assert accuracy >= 0.65
     assert metrics(root, "gender")["accuracy"] == pytest.approx(accuracy)
 
@@ -57,7 +71,10 @@ def test_ages_of_held_out_users(spark, data_dir, root):
     train, test = (users[users.user_group == group] for group in ("train", "test"))
     assert users.predicted_age.between(10, 100).all()
     assert (users.known_age.between(10, 100) == (users.user_group != "unlabelled")).all()
-    error, baseline = ((test.known_age - guess).abs().mean() for guess in (test.predicted_age, train.known_age.mean()))
+    error, baseline = (
+        (test.known_age - guess).abs().mean()
+        for guess in (test.predicted_age, train.known_age.mean())
+    )
     assert error <= 0.93 * baseline
     expected = {"test_users": len(test), "mean_absolute_error": error, "baseline_error": baseline}
     assert metrics(root, "age") == pytest.approx(expected)
@@ -67,42 +84,84 @@ def test_trends_of_held_out_texts(spark, data_dir, root):
     listed = as_sets(select(data_dir, "SELECT text, trend_id FROM listings"))
     rows = classify_text_trend(spark, data_dir, str(root)).collect()
     held_out = [(text, "test") for text in listed if len(text) % 5 == 0]
-    assert_same_rows([row[:2] for row in rows], held_out + select(data_dir, "SELECT text, 'unlisted' FROM unlisted"))
+    assert_same_rows(
+        [row[:2] for row in rows],
+        held_out + select(data_dir, "SELECT text, 'unlisted' FROM unlisted"),
+    )
     assert all(row.predicted_trend_id is not None and 0 <= row.confidence <= 1 for row in rows)
-    accuracy = np.mean([row.predicted_trend_id in listed[row.text] for row in rows if row.text_group == "test"])
+    accuracy = np.mean(
+        [row.predicted_trend_id in listed[row.text] for row in rows if row.text_group == "test"]
+    )
     assert accuracy >= 0.5
     assert metrics(root, "text_trend")["accuracy"] == pytest.approx(accuracy)
 
 
 def test_recommendations_hit_later_searches(spark, data_dir, root):
-    query = "SELECT user_id, trend_id FROM trend_searches WHERE user_id IS NOT NULL AND request_date {} '2024-12-01'"
+    query = (
+        "SELECT user_id, trend_id FROM trend_searches "
+        "WHERE user_id IS NOT NULL AND request_date {} '2024-12-01'"
+    )
     history, later = (as_sets(select(data_dir, query.format(side))) for side in ("<", ">="))
     candidates = {user: set().union(*history.values()) - own for user, own in history.items()}
-    recommended = as_sets(rows_of(recommend_trends(spark, data_dir, str(root)).select("user_id", "trend_id")))
-    assert all(recommended[user] <= new and len(recommended[user]) == min(5, len(new)) for user, new in candidates.items())
-    hit_rate = np.mean([bool(later[user] & recommended[user]) for user, new in candidates.items() if later[user] & new])
+    recommended = as_sets(
+        rows_of(recommend_trends(spark, data_dir, str(root)).select("user_id", "trend_id"))
+    )
+    assert all(
+        recommended[user] <= new and len(recommended[user]) == min(5, len(new))
+        for user, new in candidates.items()
+    )
+    hit_rate = np.mean(
+        [
+            bool(later[user] & recommended[user])
+            for user, new in candidates.items()
+            if later[user] & new
+        ]
+    )
     assert hit_rate >= 0.25
     assert metrics(root, "recommendations")["hit_rate"] == pytest.approx(hit_rate)
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir, root):
     days = forecast_trend_volume(spark, data_dir, str(root)).toPandas()
-    counts = Counter(select(data_dir, "SELECT trend_id, request_date::DATE FROM trend_searches WHERE request_date IS NOT NULL"))
+    counts = Counter(
+        select(
+            data_dir,
+            "SELECT trend_id, request_date::DATE FROM trend_searches "
+            "WHERE request_date IS NOT NULL",
+        )
+    )
     trends = {trend for trend, day in counts if day < date(2024, 12, 18)}
     expected = [
-        (trend, date(2024, 12, 18 + n), counts[trend, date(2024, 12, 18 + n)], counts[trend, date(2024, 12, 11 + n % 7)])
+        (
+            trend,
+            date(2024, 12, 18 + n),
+            counts[trend, date(2024, 12, 18 + n)],
+            counts[trend, date(2024, 12, 11 + n % 7)],
+        )
         for trend in trends
         for n in range(14)
     ]
     assert_same_rows(days.drop(columns="forecast").itertuples(index=False), expected)
-    error, baseline = ((days[name] - days.actual_count).abs().sum() for name in ("forecast", "baseline_count"))
+    error, baseline = (
+        (days[name] - days.actual_count).abs().sum() for name in ("forecast", "baseline_count")
+    )
     assert (days.forecast >= 0).all() and error < baseline
-    assert metrics(root, "forecast") == pytest.approx({"forecast_error": error, "baseline_error": baseline})
+    assert metrics(root, "forecast") == pytest.approx(
+        {"forecast_error": error, "baseline_error": baseline}
+    )
 
 
 def test_segments_are_tighter_than_one_and_distances_exact(spark, data_dir):
-    counts = sql_result(data_dir, f"WITH {definition('distinct_ties')} FROM trend_searches WHERE user_id IS NOT NULL")
-    profiles = counts.to_pandas().groupby("user_id").trend_id.value_counts(normalize=True).unstack(fill_value=0)
+    counts = sql_result(
+        data_dir,
+        f"WITH {definition('distinct_ties')} FROM trend_searches WHERE user_id IS NOT NULL",
+    )
+    profiles = (
+        counts.to_pandas()
+        .groupby("user_id")
+        .trend_id.value_counts(normalize=True)
+        .unstack(fill_value=0)
+    )
     users = user_interest_segments(spark, data_dir).toPandas().set_index("user_id").sort_index()
     assert list(users.segment.unique()) == list(range(1, 9))
     distances = np.linalg.norm(profiles - profiles.groupby(users.segment).transform("mean"), axis=1)
@@ -114,8 +173,13 @@ def test_segments_are_tighter_than_one_and_distances_exact(spark, data_dir):
 def test_few_distinct_profiles_get_a_segment_each(spark, distinct):
     searches = [(user, None, str(max(user - 200, 0)), None) for user in range(200 + distinct)]
     listings = frame(spark, [(trend, str(trend)) for trend in range(distinct)], "staged_contains")
-    segmented = assign_segments(interest_profiles(frame(spark, searches, "staged_requested"), listings))
-    assert_same_rows(segmented.select("user_id", "segment"), [(user, int(text) + 1) for user, _, text, _ in searches])
+    segmented = assign_segments(
+        interest_profiles(frame(spark, searches, "staged_requested"), listings)
+    )
+    assert_same_rows(
+        segmented.select("user_id", "segment"),
+        [(user, int(text) + 1) for user, _, text, _ in searches],
+    )
 
 
 @pytest.mark.parametrize(
@@ -131,13 +195,23 @@ def test_few_distinct_profiles_get_a_segment_each(spark, distinct):
 def test_held_out_data_has_no_influence(spark, awkward_dir, tmp_path, job, columns):
     tables = samples.awkward()
     if job in (impute_user_gender, impute_user_age):
-        is_held_out = {row[0] for row in tables["staged_users"] if row[0] is not None and row[0] % 5 == 0}
+        is_held_out = {
+            row[0] for row in tables["staged_users"] if row[0] is not None and row[0] % 5 == 0
+        }
         others = [row for row in tables["staged_users"] if row[0] not in is_held_out]
-        tables["staged_users"] = others + [(user, None, date(1950, 1, 1), None, "Male") for user in is_held_out]
+        tables["staged_users"] = others + [
+            (user, None, date(1950, 1, 1), None, "Male") for user in is_held_out
+        ]
     elif job is classify_text_trend:
-        tables["staged_contains"] += [(55, text) for trend, text in tables["staged_contains"] * 9 if trend and text and len(text) % 5 == 0]
+        tables["staged_contains"] += [
+            (55, text)
+            for trend, text in tables["staged_contains"] * 9
+            if trend and text and len(text) % 5 == 0
+        ]
     else:
-        tables["staged_requested"] += [(user, 1, "green tea", datetime(2024, 12, 18)) for user in range(50)]
+        tables["staged_requested"] += [
+            (user, 1, "green tea", datetime(2024, 12, 18)) for user in range(50)
+        ]
     changed = job(spark, write_tables(tmp_path / "in", tables))
     assert_same_rows(changed.selectExpr(*columns), job(spark, awkward_dir).selectExpr(*columns))
 
@@ -145,15 +219,29 @@ def test_held_out_data_has_no_influence(spark, awkward_dir, tmp_path, job, colum
 def test_related_texts_mostly_share_a_trend_that_the_model_never_saw(spark, data_dir):
     listed = as_sets(select(data_dir, "SELECT text, trend_id FROM listings"))
     rows = related_text_vectors(spark, data_dir).collect()
-    assert all(row.text != row.related_text and 1 <= row.related_rank <= 5 and abs(row.similarity) <= 1 for row in rows)
+    assert all(
+        row.text != row.related_text and 1 <= row.related_rank <= 5 and abs(row.similarity) <= 1
+        for row in rows
+    )
     judged = [row for row in rows if row.text in listed and row.related_text in listed]
     assert np.mean([bool(listed[row.text] & listed[row.related_text]) for row in judged]) >= 0.6
 
 
 def test_trends_are_rediscovered_after_their_listings_are_hidden(spark, data_dir):
-    hidden = [trend for (trend,) in select(data_dir, "SELECT trend_id FROM listings GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 6")]
+    hidden = [
+        trend
+        for (trend,) in select(
+            data_dir, "SELECT trend_id FROM listings GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 6"
+        )
+    ]
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     candidates = candidate_trends(searches, listings.where(~listings.trend_id.isin(hidden)))
-    found = candidates.join(listings.where(listings.trend_id.isin(hidden)).distinct(), "text").toPandas()
-    purity = found.groupby("candidate_id").trend_id.agg(lambda trends: trends.value_counts().max()).sum() / len(found)
+    found = (
+        candidates.join(listings.where(listings.trend_id.isin(hidden)).distinct(), "text")
+        .toPandas()
+    )
+    purity = (
+        found.groupby("candidate_id").trend_id.agg(lambda trends: trends.value_counts().max()).sum()
+        / len(found)
+    )
     assert purity >= 0.8 and found.keywords.notna().all()

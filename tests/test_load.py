@@ -30,14 +30,26 @@ def test_tables_are_typed_and_stamped_and_bad_rows_quarantined(spark, root, tmp_
     staged = samples.tiny()
     staged["staged_users"] += [(None, "x", None, None, "Male"), (6, "y", None, None, "male")]
     staged["staged_trends"].append((40, None, "paused"))
-    load_anchor_model(spark, write_tables(tmp_path / "in", staged), str(root), load_time=datetime(2025, 1, 2, 3, 4, 5, 678))
+    load_anchor_model(
+        spark,
+        write_tables(tmp_path / "in", staged),
+        str(root),
+        load_time=datetime(2025, 1, 2, 3, 4, 5, 678),
+    )
 
     warehouse = Warehouse(root)
     assert len(warehouse.tables("anchor_model")) == 16
     dates = warehouse.read("anchor_model.Request_Date", DAY)
-    assert dates.dtypes == [("request_id", "bigint"), ("date", "timestamp_ntz"), ("load_date", "timestamp")]
+    assert dates.dtypes == [
+        ("request_id", "bigint"),
+        ("date", "timestamp_ntz"),
+        ("load_date", "timestamp"),
+    ]
     assert set(rows_of(dates.select("load_date"))) == {(datetime(2025, 1, 2, 3, 4, 5),)}
-    rejects = {row.reject_reason: json.loads(row.raw_record) for row in warehouse.read(QUARANTINE, DAY).collect()}
+    rejects = {
+        row.reject_reason: json.loads(row.raw_record)
+        for row in warehouse.read(QUARANTINE, DAY).collect()
+    }
     assert rejects.keys() == {"bad_id", "bad_gender", "bad_status"}
     assert rejects["bad_status"] == {"trend_id": 40, "name": None, "status": "paused"}
 
@@ -52,7 +64,9 @@ def test_a_missing_dataset_is_named_before_anything_is_written(spark, root, tmp_
 
 def test_codes_and_renames_come_from_the_model_file(tiny_dir, root, tmp_path):
     file = tmp_path / "model.toml"
-    file.write_text(MODEL_TEXT.replace("inactive = 2", "inactive = 7").replace("status_id", "state"))
+    file.write_text(
+        MODEL_TEXT.replace("inactive = 2", "inactive = 7").replace("status_id", "state")
+    )
     load_staged(Warehouse(root), tiny_dir, DAY, tables=["Trend_Status"], model=load_model(file))
     stored = Warehouse(root).read("anchor_model.Trend_Status", DAY)
     assert_same_rows(stored.select("trend_id", "state"), [(10, 1), (20, 7), (30, 1)])
@@ -60,7 +74,11 @@ def test_codes_and_renames_come_from_the_model_file(tiny_dir, root, tmp_path):
 
 @pytest.mark.parametrize(
     "old, new, message",
-    [('"time"', '"clock"', "unknown kind"), ("\ngender =", "\nsex =", "code list"), ('["region_id"]', '["id"]', "lacks")],
+    [
+        ('"time"', '"clock"', "unknown kind"),
+        ("\ngender =", "\nsex =", "code list"),
+        ('["region_id"]', '["id"]', "lacks"),
+    ],
 )
 def test_a_faulty_model_file_is_refused(tmp_path, old, new, message):
     file = tmp_path / "model.toml"
@@ -70,7 +88,9 @@ def test_a_faulty_model_file_is_refused(tmp_path, old, new, message):
 
 
 @pytest.mark.parametrize("stop_after_writes, finished_chunks", [(1, 0), (9, 1)])
-def test_a_chunk_load_resumes_wherever_it_stopped(spark, awkward_dir, root, stop_after_writes, finished_chunks):
+def test_a_chunk_load_resumes_wherever_it_stopped(
+    spark, awkward_dir, root, stop_after_writes, finished_chunks
+):
     searches, listings = read_tables(spark, awkward_dir, "staged_requested", "staged_contains")
     load = ChunkLoad(root, datetime(2025, 1, 1))
     load.stage(searches, chunks=4)
@@ -103,7 +123,10 @@ def test_the_daily_job_keeps_finished_stages(spark, tiny_dir, root, monkeypatch)
     assert daily.run_daily(root, DAY) == ["aggregate"]
 
 
-@pytest.mark.parametrize("stage, missing", [("extract", "graph_nodes"), ("load", "Snapshot 2025-01-01"), ("aggregate", "Trend_Name")])
+@pytest.mark.parametrize(
+    "stage, missing",
+    [("extract", "graph_nodes"), ("load", "Snapshot 2025-01-01"), ("aggregate", "Trend_Name")],
+)
 def test_a_stage_names_its_missing_input(root, stage, missing):
     with pytest.raises(FileNotFoundError, match=missing):
         daily.run_daily(root, DAY, str(root / "nowhere"), stages=[stage])

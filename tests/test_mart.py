@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, sample_dir, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    sample_dir,
+    write_tables,
+)
 from trendmart.definitions import definition
 from trendmart.functions.people import gender_name
 from trendmart.model import MODEL
@@ -15,7 +22,12 @@ from trendmart.operators import mart
 from trendmart.operators.age_summaries import aged_residents
 from trendmart.operators.anchor import decompose
 from trendmart.plans.marts.refresh import RunningStatistics, mart_backfill
-from trendmart.plans.marts.trends import MART_TABLE, request_text_counts, trend_region_stats, trends_mart
+from trendmart.plans.marts.trends import (
+    MART_TABLE,
+    request_text_counts,
+    trend_region_stats,
+    trends_mart,
+)
 from trendmart.sources.tables import read_tables
 from trendmart.sources.warehouse import Warehouse
 
@@ -23,13 +35,25 @@ AS_OF = date(2025, 1, 1)
 
 
 def document(**genders):
-    members = {name: {"request_count": total, "popular_keys": top} for name, (total, top) in genders.items()}
+    members = {
+        name: {"request_count": total, "popular_keys": top}
+        for name, (total, top) in genders.items()
+    }
     return json.dumps(members, ensure_ascii=False, separators=(",", ":"))
 
 
-# User 1 is 25 by calendar years; means are per request and 24.5 becomes 25; "e" loses the tie for fifth place.
+# User 1 is 25 by calendar years; means are per request and 24.5 becomes 25; "e" loses the tie for
+# fifth place.
 TINY_MART = [
-    ("sport", "Москва", 8, 25, 29.0, 30, document(male=(7, dict(f=2, a=1, b=1, c=1, d=1)), female=(1, {"a": 1}))),
+    (
+        "sport",
+        "Москва",
+        8,
+        25,
+        29.0,
+        30,
+        document(male=(7, dict(f=2, a=1, b=1, c=1, d=1)), female=(1, {"a": 1})),
+    ),
     ("food", "Москва", 3, 25, 28.0, 30, document(male=(2, {"f": 2}), female=(1, {"чай": 1}))),
     ("food", "Казань", 2, 24, 25.0, 25, document(male=(1, {"чай": 1}), female=(1, {"чай": 1}))),
 ]
@@ -38,12 +62,20 @@ TINY_MART = [
 @pytest.fixture
 def tables(spark):
     staged = samples.tiny()
-    datasets = {name: frame(spark, staged[spec.staged_table], spec.schema) for name, spec in MODEL.datasets.items()}
+    datasets = {
+        name: frame(spark, staged[spec.staged_table], spec.schema)
+        for name, spec in MODEL.datasets.items()
+    }
     return decompose(datasets, mart.MART_TABLES)
 
 
 def mart_row(tables, trend_id, region_id):
-    (row,) = mart.TrendsMart(tables).rows_with_ids(AS_OF).where(f"trend_id = {trend_id} AND region_id = {region_id}").collect()
+    (row,) = (
+        mart.TrendsMart(tables)
+        .rows_with_ids(AS_OF)
+        .where(f"trend_id = {trend_id} AND region_id = {region_id}")
+        .collect()
+    )
     return row
 
 
@@ -62,7 +94,15 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, tiny_dir, root, tmp_path)
     no_searches = write_tables(tmp_path / "in", samples.tiny() | {"staged_requested": []})
     emptied = trends_mart(spark, no_searches, str(root))
     assert emptied.count() == 0
-    assert emptied.columns == ["trend", "region", "request_count", "min_age", "avg_age", "max_age", "gender_stats"]
+    assert emptied.columns == [
+        "trend",
+        "region",
+        "request_count",
+        "min_age",
+        "avg_age",
+        "max_age",
+        "gender_stats",
+    ]
     assert_same_rows(Warehouse(root).read(MART_TABLE, "2024-12-31"), TINY_MART)
 
 
@@ -73,24 +113,35 @@ def test_a_trend_with_several_names_gets_one_row_under_the_smallest(spark, table
 
 
 def test_gender_totals_do_not_need_a_birthdate_row(tables):
-    row = mart_row(tables | {"User_Birthdate": tables["User_Birthdate"].where("user_id <> 1")}, 10, 1)
+    row = mart_row(
+        tables | {"User_Birthdate": tables["User_Birthdate"].where("user_id <> 1")}, 10, 1
+    )
     assert row.request_count == 7
     assert sum(part["request_count"] for part in json.loads(row.gender_stats).values()) == 8
 
 
 def test_a_group_without_stored_texts_gets_an_empty_document(tables):
-    row = mart_row(tables | {"Request_Text": tables["Request_Text"].where("request_id < 111")}, 20, 2)
+    row = mart_row(
+        tables | {"Request_Text": tables["Request_Text"].where("request_id < 111")}, 20, 2
+    )
     assert (row.request_count, row.gender_stats) == (2, "{}")
 
 
 def test_null_texts_count_but_are_never_popular(tables):
     blanked = tables["Request_Text"].withColumn("text", F.nullif("text", F.lit("чай")))
-    assert mart_row(tables | {"Request_Text": blanked}, 20, 2).gender_stats == document(male=(1, {}), female=(1, {}))
+    assert mart_row(tables | {"Request_Text": blanked}, 20, 2).gender_stats == document(
+        male=(1, {}), female=(1, {})
+    )
 
 
 def test_every_gender_code_but_the_male_one_is_female(spark):
     codes = frame(spark, [(1,), (2,), (3,), (None,)], "gender_id int")
-    assert rows_of(codes.select(gender_name("gender_id"))) == [("male",), ("female",), ("female",), ("female",)]
+    assert rows_of(codes.select(gender_name("gender_id"))) == [
+        ("male",),
+        ("female",),
+        ("female",),
+        ("female",),
+    ]
 
 
 def test_repeats_multiply_without_being_spelled_out(tables):
@@ -104,12 +155,17 @@ def test_heavily_reused_request_ids_give_the_same_mart_as_the_plain_joins(spark,
     staged = samples.awkward()
     searches = staged["staged_requested"][:150]
     reused = [(1, 1, 2, None, None, None)[n % 6] for n in range(len(searches))]
-    staged["staged_requested"] = [(user, new or old, *rest) for new, (user, old, *rest) in zip(reused, searches)]
+    staged["staged_requested"] = [
+        (user, new or old, *rest) for new, (user, old, *rest) in zip(reused, searches)
+    ]
     data_dir = write_tables(tmp_path, staged)
     assert_matches_sql(trends_mart(spark, data_dir), data_dir, definition("trends_mart"))
 
 
-@pytest.mark.parametrize("job, keys", [(trend_region_stats, ["trend_id"]), (request_text_counts, ["gender_id", "region_id"])])
+@pytest.mark.parametrize(
+    "job, keys",
+    [(trend_region_stats, ["trend_id"]), (request_text_counts, ["gender_id", "region_id"])],
+)
 def test_aggregates_come_sorted_and_never_read_request_dates(spark, job, keys):
     result = job(spark, sample_dir("sf0.001"))
     order = rows_of(result.toArrow().select(keys))
@@ -125,7 +181,11 @@ def test_a_batch_delivered_twice_is_folded_in_once(spark, tiny_dir, root):
     statistics.add(searches.where("request_id < 105"), "first")
     for _ in range(2):
         statistics.add(searches.where("request_id >= 105"), "second")
-    expected = [(10, 1, 8, 6, 25, 29.0, 30), (20, 1, 3, 1, 25, 28.0, 30), (20, 2, 2, 2, 24, 25.0, 25)]
+    expected = [
+        (10, 1, 8, 6, 25, 29.0, 30),
+        (20, 1, 3, 1, 25, 28.0, 30),
+        (20, 2, 2, 2, 24, 25.0, 25),
+    ]
     assert_same_rows(statistics.read().drop("last_request"), expected)
 
 

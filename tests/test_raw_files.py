@@ -16,7 +16,12 @@ from trendmart.sources.warehouse import Warehouse
 
 
 def parsed(spark, parser, texts):
-    return [value for (value,) in rows_of(frame(spark, [(text,) for text in texts], "text string").select(parser(F.col("text"))))]
+    return [
+        value
+        for (value,) in rows_of(
+            frame(spark, [(text,) for text in texts], "text string").select(parser(F.col("text")))
+        )
+    ]
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -26,7 +31,10 @@ def test_fields_come_back_as_a_csv_writer_was_given_them(spark, records):
 
 
 def test_broken_quoting_gives_null(spark):
-    assert parsed(spark, csv_fields, ['"open', 'a"b', '"a"b', '"a" ,b', 'a,"""', "bare\nbreak"]) == [None] * 6
+    assert (
+        parsed(spark, csv_fields, ['"open', 'a"b', '"a"b', '"a" ,b', 'a,"""', "bare\nbreak"])
+        == [None] * 6
+    )
 
 
 def test_a_huge_field_of_quotes_parses(spark):
@@ -37,12 +45,28 @@ def test_a_huge_field_of_quotes_parses(spark):
 @pytest.mark.parametrize(
     "parser, good, bad",
     [
-        (parse_id, {"007": 7, str(2**63 - 1): 2**63 - 1}, ["1.0", "-1", "+1", " 1", "1\n", "٣", str(2**63), ""]),
-        (parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "0000-01-01", "2024-02-29 "]),
+        (
+            parse_id,
+            {"007": 7, str(2**63 - 1): 2**63 - 1},
+            ["1.0", "-1", "+1", " 1", "1\n", "٣", str(2**63), ""],
+        ),
+        (
+            parse_date,
+            {"2024-02-29": date(2024, 2, 29)},
+            ["2023-02-29", "2024-2-9", "2024", "0000-01-01", "2024-02-29 "],
+        ),
         (
             parse_time,
-            {"2024-02-29": datetime(2024, 2, 29), "2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59)},
-            ["2024-02-29 24:00:00", "2024-02-29 10:00:60", "2024-02-29 10:00", "2024-02-29T10:00:00Z"],
+            {
+                "2024-02-29": datetime(2024, 2, 29),
+                "2024-02-29T23:59:59": datetime(2024, 2, 29, 23, 59, 59),
+            },
+            [
+                "2024-02-29 24:00:00",
+                "2024-02-29 10:00:60",
+                "2024-02-29 10:00",
+                "2024-02-29T10:00:00Z",
+            ],
         ),
     ],
 )
@@ -55,7 +79,9 @@ def test_rejected_records_are_quarantined_with_their_raw_text(spark, awkward_dir
     raw = {record[:3]: record[3] for record in samples.awkward()["csv_records"]}
     expected = [(*row[:3], raw[row[:3]], row[-1]) for row in rows_of(flagged)]
     assert {row[-1] for row in expected} == {"malformed", "bad_id", "bad_date", "bad_gender"}
-    assert_same_rows(Warehouse(root).read_all("quarantine.Unreadable_Records").drop("dataset", "load"), expected)
+    assert_same_rows(
+        Warehouse(root).read_all("quarantine.Unreadable_Records").drop("dataset", "load"), expected
+    )
 
 
 def test_a_missing_bucket_or_file_is_named(spark, awkward_dir):
@@ -66,18 +92,33 @@ def test_a_missing_bucket_or_file_is_named(spark, awkward_dir):
 
 
 def test_the_chunk_prefix_is_a_parameter(spark, awkward_dir):
-    stale, nothing = (read_request_chunks(spark, awkward_dir, prefix=prefix) for prefix in ("old_", "REQUESTED%"))
+    stale, nothing = (
+        read_request_chunks(spark, awkward_dir, prefix=prefix) for prefix in ("old_", "REQUESTED%")
+    )
     assert (stale.count(), nothing.count()) == (25, 0)
     assert nothing.dtypes == stale.dtypes
 
 
-def test_incomplete_buckets_are_reported_and_a_reload_replaces_one_bucket(spark, awkward_dir, root, tmp_path, caplog):
+def test_incomplete_buckets_are_reported_and_a_reload_replaces_one_bucket(
+    spark, awkward_dir, root, tmp_path, caplog
+):
     counts = {row[:2]: row[2] for row in rows_of(load_csv_snapshots(spark, awkward_dir, str(root)))}
-    assert "Skipping bucket 2024-10-06, which lacks Trend, User, LIVES_IN, CONTAINS, REQUESTED" in caplog.messages
+    assert (
+        "Skipping bucket 2024-10-06, which lacks Trend, User, LIVES_IN, CONTAINS, REQUESTED"
+        in caplog.messages
+    )
     assert counts["2024-10-05", "User"] > 0
 
     headers_only = [record for record in samples.awkward()["csv_records"] if record[2] == 0]
     data_dir = write_tables(tmp_path / "in", {"csv_records": headers_only})
-    assert {row[2] for row in rows_of(load_csv_snapshots(spark, data_dir, str(root), bucket="2024-10-05"))} == {0}
+    assert (
+        {
+            row[2]
+            for row in rows_of(load_csv_snapshots(spark, data_dir, str(root), bucket="2024-10-05"))
+        }
+        == {0}
+    )
     for name, table in [("User", "anchor_model.User"), ("Quarantine", QUARANTINE)]:
-        assert rows_of(Warehouse(root).read_all(table).groupBy("load").count()) == [("2024-10-07", counts["2024-10-07", name])]
+        assert rows_of(Warehouse(root).read_all(table).groupBy("load").count()) == [
+            ("2024-10-07", counts["2024-10-07", name])
+        ]

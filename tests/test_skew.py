@@ -17,7 +17,9 @@ ROWS = 30_000
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the rows have key 7, and another third a null key."""
-    return materialize(spark.range(ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"))
+    return materialize(
+        spark.range(ROWS).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key")
+    )
 
 
 def largest_task_share(rows):
@@ -60,22 +62,36 @@ def test_a_robots_timeline_is_spread_and_stitched_together(skewed):
     )
     linked = with_previous(searches)
     assert largest_task_share(linked) < 0.25
-    plain = searches.selectExpr("text", "lag(text) OVER (PARTITION BY user_id ORDER BY request_id)").dropna()
+    plain = (
+        searches.selectExpr("text", "lag(text) OVER (PARTITION BY user_id ORDER BY request_id)")
+        .dropna()
+    )
     assert_same_rows(linked.select("text", "previous_text"), plain)
 
 
 def test_top_rows_are_cut_before_the_shuffle(skewed):
-    plan = top_per_group(skewed, ["key"], ["id"], 5, "rank")._jdf.queryExecution().executedPlan().toString()
+    plan = (
+        top_per_group(skewed, ["key"], ["id"], 5, "rank")
+        ._jdf.queryExecution()
+        .executedPlan()
+        .toString()
+    )
     assert "row_number(), 5, Partial" in plan.split("Exchange")[1]
 
 
 def test_rows_are_numbered_across_slices(skewed):
-    numbered, total = number_rows(skewed.selectExpr("string(id) AS text"), "n", order=["text"], start=5)
+    numbered, total = number_rows(
+        skewed.selectExpr("string(id) AS text"), "n", order=["text"], start=5
+    )
     assert total == ROWS
-    assert_same_rows(numbered.select("n", "text"), enumerate(sorted(map(str, range(ROWS))), start=5))
+    assert_same_rows(
+        numbered.select("n", "text"), enumerate(sorted(map(str, range(ROWS))), start=5)
+    )
 
 
 def test_a_running_maximum_carries_across_slices(skewed):
-    values = skewed.withColumn("value", F.when(F.col("id") == 10, 20_000).otherwise(F.col("id") - 5))
+    values = skewed.withColumn(
+        "value", F.when(F.col("id") == 10, 20_000).otherwise(F.col("id") - 5)
+    )
     tracked = dict(rows_of(with_running_max(values, "peak", "value", ["id"]).select("id", "peak")))
     assert tracked == {n: n - 5 if n < 10 else max(n - 5, 20_000) for n in range(ROWS)}

@@ -17,7 +17,7 @@ STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("str
 
 @pytest.fixture
 def crash_in_second_batch(monkeypatch):
-    """Fail once, right after the second batch has stored its first table and before the stream records it."""
+    """Fail once, after the second batch has stored a table but before the stream records it."""
     crashes = [ConnectionError("made-up crash")]
 
     def crash_after(owner, method, is_second_batch):
@@ -35,14 +35,20 @@ def crash_in_second_batch(monkeypatch):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_batch_replayed_after_a_crash_is_stored_once(spark, awkward_dir, root, crash_in_second_batch, name):
+def test_a_batch_replayed_after_a_crash_is_stored_once(
+    spark, awkward_dir, root, crash_in_second_batch, name
+):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         STREAMS[name](spark, awkward_dir, str(root))
     assert_matches_sql(STREAMS[name](spark, awkward_dir, str(root)), awkward_dir, definition(name))
 
 
 def searches(spark, *made):
-    return frame(spark, [(1, None, text, datetime.fromisoformat(time)) for text, time in made], "staged_requested")
+    return frame(
+        spark,
+        [(1, None, text, datetime.fromisoformat(time)) for text, time in made],
+        "staged_requested",
+    )
 
 
 def test_a_late_search_merges_two_sessions_across_a_week_boundary(spark, root):
@@ -50,11 +56,15 @@ def test_a_late_search_merges_two_sessions_across_a_week_boundary(spark, root):
     sink.apply(searches(spark, ("tea", "2024-11-03 23:40"), ("tea", "2024-11-04 00:40")), 0)
     assert sink.read().count() == 2
     sink.apply(searches(spark, ("tea", "2024-11-04 00:10")), 1)
-    assert_same_rows(sink.read(), [(1, 7, datetime(2024, 11, 3, 23, 40), datetime(2024, 11, 4, 0, 40), 3)])
+    assert_same_rows(
+        sink.read(), [(1, 7, datetime(2024, 11, 3, 23, 40), datetime(2024, 11, 4, 0, 40), 3)]
+    )
 
 
 def test_a_text_that_fell_off_the_board_returns_with_its_full_count(spark, root):
     sink = TopTextBoard(root, frame(spark, [(1, 5)], "staged_lives_in"), k=1)
-    for batch_id, (text, leader) in enumerate([("tea", ("tea", 2)), ("ale", ("ale", 2)), ("tea", ("tea", 4))]):
+    for batch_id, (text, leader) in enumerate(
+        [("tea", ("tea", 2)), ("ale", ("ale", 2)), ("tea", ("tea", 4))]
+    ):
         sink.apply(searches(spark, *[(text, "2024-11-04")] * 2), batch_id)
         assert_same_rows(sink.read().select("text", "search_count"), [leader])

@@ -29,8 +29,13 @@ def test_retired_users_keep_their_date_until_they_return(spark):
     left, today = date(2024, 1, 1), date(2024, 2, 1)
     retired = [(user, "name", None, None, None, "retired", left) for user in (1, 2)]
     stored = frame(spark, retired, f"{SCHEMAS['staged_users']}, action string, changed_on date")
-    merged = merges.merge_users(stored, frame(spark, [(2, "name", None, None, None)], "staged_users"), today)
-    assert_same_rows(merged.select("user_id", "action", "changed_on"), [(1, "retired", left), (2, "inserted", today)])
+    merged = merges.merge_users(
+        stored, frame(spark, [(2, "name", None, None, None)], "staged_users"), today
+    )
+    assert_same_rows(
+        merged.select("user_id", "action", "changed_on"),
+        [(1, "retired", left), (2, "inserted", today)],
+    )
 
 
 def test_tie_changes_turn_the_old_tie_into_the_new_one(spark, awkward_dir, root):
@@ -52,11 +57,15 @@ def test_extending_a_stored_history_equals_a_full_rebuild(spark, awkward_dir, ro
 
 
 def test_erasure_removes_the_departed_from_every_file_and_nobody_else(spark, awkward_dir, root):
-    departed = {row.user_id for row in erasure.erase_departed_users(spark, awkward_dir, str(root)).collect()}
+    departed = {
+        row.user_id for row in erasure.erase_departed_users(spark, awkward_dir, str(root)).collect()
+    }
     assert departed
     for table in erasure.COPIES:
         original = samples.awkward()[table.removeprefix("staging.")]
-        on_disk = spark.read.option("recursiveFileLookup", True).parquet(str(Warehouse(root).location(table)))
+        on_disk = spark.read.option("recursiveFileLookup", True).parquet(
+            str(Warehouse(root).location(table))
+        )
         assert_same_rows(on_disk, [row for row in original if row[0] not in departed])
 
 
@@ -76,16 +85,24 @@ def test_encoded_searches_decode_exactly_and_ids_never_change(spark, awkward_dir
     dictionary.extend(frame(spark, [("!first",), ("tea",)], "text string"), load=3)
     assert_same_rows(dictionary.read(), [*before, ("!first", len(before) + 1, 3)])
     decoded = dictionary.decode(Warehouse(root).read_all(ENCODED_SEARCHES))
-    assert_same_rows(decoded.select(MODEL.datasets["REQUESTED"].columns), samples.awkward()["staged_requested"])
+    assert_same_rows(
+        decoded.select(MODEL.datasets["REQUESTED"].columns), samples.awkward()["staged_requested"]
+    )
 
 
 def test_scanning_the_rebuilt_graph_gives_the_snapshot_back(spark, root, tmp_path):
     staged = samples.tiny()
     with_loose_rows = staged | {"staged_lives_in": [*staged["staged_lives_in"], (1, 99), (None, 1)]}
-    graph_rebuild.graph_from_snapshot(spark, write_tables(tmp_path / "in", with_loose_rows), str(root))
+    graph_rebuild.graph_from_snapshot(
+        spark, write_tables(tmp_path / "in", with_loose_rows), str(root)
+    )
     nodes, edges, loose = (
-        Warehouse(root).read(table, STAGED_DAY) for table in (graph_rebuild.NODES, graph_rebuild.EDGES, graph_rebuild.LOOSE_ROWS)
+        Warehouse(root).read(table, STAGED_DAY)
+        for table in (graph_rebuild.NODES, graph_rebuild.EDGES, graph_rebuild.LOOSE_ROWS)
     )
     for dataset in MODEL.datasets.values():
-        assert_same_rows(accepted(screen_text(scan_dataset(nodes, edges, dataset), dataset)), staged[dataset.staged_table])
+        assert_same_rows(
+            accepted(screen_text(scan_dataset(nodes, edges, dataset), dataset)),
+            staged[dataset.staged_table],
+        )
     assert_same_rows(loose.select("reject_reason"), [("missing_dst",), ("missing_src",)])

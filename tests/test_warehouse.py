@@ -96,7 +96,9 @@ def test_a_snapshot_is_copied_to_the_database_under_its_own_names(spark, tiny_di
 def test_a_failed_commit_leaves_the_earlier_version_whole(root, notes):
     table = VersionedTable(root, SCHEMA)
     table.commit("first", notes((1, "a"), (2, "b")))
-    failing = table.read().withColumn("text", F.when(F.col("id") == 2, F.raise_error("disk full")).otherwise("new"))
+    failing = table.read().withColumn(
+        "text", F.when(F.col("id") == 2, F.raise_error("disk full")).otherwise("new")
+    )
     with pytest.raises(Exception, match="disk full"):
         table.commit("second", failing, replacing=table.partitions())
     assert table.batches() == ["first"]
@@ -109,14 +111,23 @@ def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, root):
     table.commit("first", frame(spark, [(monday, 1), (tuesday, 1), (None, 1)], schema))
     for _ in range(2):
         changes = frame(spark, [(tuesday, 5), (None, 2)], schema)
-        table.merge("second", changes, lambda old, new: old.union(new).groupBy("day").agg(F.sum("n").alias("n")))
+        table.merge(
+            "second",
+            changes,
+            lambda old, new: old.union(new).groupBy("day").agg(F.sum("n").alias("n")),
+        )
     assert_same_rows(table.read(), [(monday, 1), (tuesday, 6), (None, 3)])
-    assert [folder.name for folder in table.superseded_folders()] == ["part=2024-01-02", "part=none"]
+    assert [folder.name for folder in table.superseded_folders()] == [
+        "part=2024-01-02",
+        "part=none",
+    ]
 
 
 def test_a_preview_shows_rows_of_the_table(spark, awkward_dir):
     shown = Counter(rows_of(table_preview(spark, awkward_dir)))
-    assert shown.total() == 10 and shown <= Counter(rows_of(sql_result(awkward_dir, "FROM staged_requested")))
+    assert shown.total() == 10 and shown <= Counter(
+        rows_of(sql_result(awkward_dir, "FROM staged_requested"))
+    )
 
 
 def test_counting_an_unknown_table_names_it(spark, tiny_dir):
@@ -131,7 +142,9 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
 
 
 def test_a_cluster_gets_no_machine_local_fallbacks():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock(
+        **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}
+    )
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)

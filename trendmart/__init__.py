@@ -1,3 +1,3 @@
-"""A search-trend warehouse on Apache Spark: from a property graph to snapshots, anchor tables and marts."""
+"""A search-trend warehouse on Apache Spark."""
 
 __version__ = "0.1.0"

@@ -1,4 +1,7 @@
-"""The list of jobs: every public function in ``plans`` and ``streaming`` that needs only ``(spark, data_dir)``."""
+"""The list of jobs.
+
+A job is a public function in ``plans`` or ``streaming`` that needs only ``(spark, data_dir)``.
+"""
 
 import importlib
 import inspect

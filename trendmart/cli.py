@@ -45,26 +45,45 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    daily = commands.add_parser("daily", help="Extract, load and aggregate one day, resuming after a stop.")
+    daily = commands.add_parser(
+        "daily", help="Extract, load and aggregate one day, resuming after a stop."
+    )
     daily.add_argument("root", help="folder of the snapshots and the warehouse")
     daily.add_argument("--graph", help="folder of graph_nodes.parquet and graph_edges.parquet")
-    daily.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
-    daily.add_argument("--stage", choices=STAGES, action="append", help="run only this stage; may be repeated")
-    daily.add_argument("--redo", action="store_true", help="run stages again even if they have finished")
+    daily.add_argument(
+        "--date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
+    daily.add_argument(
+        "--stage", choices=STAGES, action="append", help="run only this stage; may be repeated"
+    )
+    daily.add_argument(
+        "--redo", action="store_true", help="run stages again even if they have finished"
+    )
     daily.set_defaults(run=_run_daily)
 
     sql = commands.add_parser("sql", help="Run Spark SQL over one snapshot of the warehouse.")
     sql.add_argument("root", help="folder of the warehouse")
     sql.add_argument("query", help="SQL text or the path of a .sql file")
     sql.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
-    sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
+    sql.add_argument(
+        "--param",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="binds :NAME",
+    )
     _add_result_options(sql)
     sql.set_defaults(run=_run_sql)
 
-    copy = commands.add_parser("to-database", help="Append one snapshot of the warehouse to an SQL database.")
+    copy = commands.add_parser(
+        "to-database", help="Append one snapshot of the warehouse to an SQL database."
+    )
     copy.add_argument("root", help="folder of the warehouse")
     copy.add_argument("url", help="JDBC URL")
-    copy.add_argument("--date", type=date.fromisoformat, default=date.today(), help="default: today")
+    copy.add_argument(
+        "--date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
     copy.set_defaults(run=_run_copy)
 
     for name, job in all_jobs().items():
@@ -81,18 +100,28 @@ def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
         kind = typing.get_args(kind)[0] if isinstance(kind, types.UnionType) else kind
         shown = "the packaged model.toml" if kind is Model else option.default
         flag = "--" + option.name.replace("_", "-")
-        command.add_argument(flag, type=_CONVERTERS.get(kind, kind), default=option.default, help=f"default: {shown}")
+        command.add_argument(
+            flag, type=_CONVERTERS.get(kind, kind), default=option.default, help=f"default: {shown}"
+        )
     _add_result_options(command)
 
     def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-        return job(spark, arguments.data_dir, **{option.name: getattr(arguments, option.name) for option in options})
+        return job(
+            spark,
+            arguments.data_dir,
+            **{option.name: getattr(arguments, option.name) for option in options},
+        )
 
     command.set_defaults(run=run)
 
 
 def _add_result_options(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20")
-    command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead of printing")
+    command.add_argument(
+        "--show", type=int, default=20, metavar="ROWS", help="rows to print; default: 20"
+    )
+    command.add_argument(
+        "--save", metavar="FOLDER", help="write the whole result as Parquet instead of printing"
+    )
 
 
 def _run_daily(spark: SparkSession, arguments: argparse.Namespace) -> None:

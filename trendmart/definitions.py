@@ -1,8 +1,8 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder, one file per job. They are written for clarity, not for
-scale, and the test suite compares the jobs with them. A line ``-- include A B`` stands for the contents of
-``A.sql`` and ``B.sql``, which mostly hold common table expressions, joined by commas.
+Each package keeps them in its ``sql`` folder, one file per job. They are written for clarity, not
+for scale, and the test suite compares the jobs with them. A line ``-- include A B`` stands for the
+contents of ``A.sql`` and ``B.sql``, which mostly hold common table expressions, joined by commas.
 """
 
 import re

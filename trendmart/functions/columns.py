@@ -44,7 +44,9 @@ def first_match(labels: dict[str, Column]) -> Column:
 
 def all_matches(labels: dict[str, Column]) -> Column:
     """The labels whose conditions hold, in the given order, joined by commas."""
-    return F.concat_ws(",", *(F.when(condition, F.lit(label)) for label, condition in labels.items()))
+    return F.concat_ws(
+        ",", *(F.when(condition, F.lit(label)) for label, condition in labels.items())
+    )
 
 
 def encode(label: ColumnLike, codes: dict[str, int]) -> Column:
@@ -59,7 +61,7 @@ def as_text(column: ColumnLike, data_type: DataType) -> Column:
 
 
 def constant_array(values: Sequence, element_type: str) -> Column:
-    """A list as one array constant, however long it is; ``lit`` would build an expression per element."""
+    """A list as one array constant; ``lit`` would build an expression per element."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
 
 
@@ -71,5 +73,7 @@ def fraction_digits(numerator: Column, denominator: Column) -> list[Column]:
     digits = []
     for _ in range(3):
         digits.append(F.call_function("div", numerator, denominator))
-        numerator = (numerator % denominator).cast("decimal(18,0)") * F.lit(10**18).cast("decimal(19,0)")
+        numerator = (
+            (numerator % denominator).cast("decimal(18,0)") * F.lit(10**18).cast("decimal(19,0)")
+        )
     return digits

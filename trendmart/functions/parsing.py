@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
-# An RFC 4180 field. Possessive quantifiers keep matching linear, and off the stack, for very long fields.
+# An RFC 4180 field. Possessive quantifiers keep matching linear, and off the stack, for very long
+# fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
 
@@ -32,7 +33,10 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_time(text: Column) -> Column:
-    """A real date, optionally followed by a space or ``T`` and ``HH:mm:ss``. A bare date is midnight."""
+    """A real date, optionally followed by a space or ``T`` and ``HH:mm:ss``.
+
+    A bare date is midnight.
+    """
     return F.when(has_shape(text, f"{_DAY}(?:[ T]{_CLOCK})?"), text.try_cast("timestamp_ntz"))
 
 

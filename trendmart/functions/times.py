@@ -65,5 +65,8 @@ def utc_midnight(day: ColumnLike) -> Column:
 
 
 def load_stamp(load_time: datetime) -> Column:
-    """The ``load_date`` of a load: its time in whole seconds. A time without zone is taken as UTC."""
+    """The ``load_date`` of a load: its time in whole seconds.
+
+    A time without zone is taken as UTC.
+    """
     return F.lit(load_time.replace(microsecond=0, tzinfo=load_time.tzinfo or UTC))

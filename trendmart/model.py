@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from importlib import resources
 from pathlib import Path
 
-SQL_TYPES = {"id": "bigint", "text": "string", "code": "string", "date": "date", "time": "timestamp_ntz"}
+SQL_TYPES = {
+    "id": "bigint",
+    "text": "string",
+    "code": "string",
+    "date": "date",
+    "time": "timestamp_ntz",
+}
 
 
 @dataclass(frozen=True)
 class Field:
-    """One field of a dataset: ``name`` in the graph and in CSV headers, ``column`` once it is read."""
+    """A field: ``name`` in the graph and in CSV headers, ``column`` once it is read."""
 
     name: str
     column: str
@@ -80,7 +86,9 @@ def _parse(text: str) -> Model:
 
 def _dataset(name: str, entry: dict, codes: dict) -> Dataset:
     fields = tuple(_field(field, codes) for field in entry["fields"])
-    return Dataset(name, entry["file_prefix"], entry["staged_table"], tuple(entry.get("ends", ())), fields)
+    return Dataset(
+        name, entry["file_prefix"], entry["staged_table"], tuple(entry.get("ends", ())), fields
+    )
 
 
 def _field(entry: dict, codes: dict) -> Field:
@@ -97,7 +105,9 @@ def _table(name: str, entry: dict, datasets: dict[str, Dataset]) -> Table:
     unknown = set(entry["columns"]) - set(dataset.columns)
     if unknown:
         raise ValueError(f"Table {name} uses columns that {dataset.name} lacks: {sorted(unknown)}")
-    return Table(name, dataset, tuple(entry["columns"]), entry.get("rename", {}), entry.get("through"))
+    return Table(
+        name, dataset, tuple(entry["columns"]), entry.get("rename", {}), entry.get("through")
+    )
 
 
 MODEL = _parse(resources.files("trendmart").joinpath("model.toml").read_text(encoding="utf-8"))

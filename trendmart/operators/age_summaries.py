@@ -1,4 +1,4 @@
-"""Request counts and requester ages per trend and region, in a form that can be added up batch by batch."""
+"""Request counts and ages per trend and region, in a form that adds up batch by batch."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -19,33 +19,48 @@ GROUP = ["trend_id", "region_id"]
 def aged_residents(
     users: DataFrame, residences: DataFrame, as_of: date | Column, per: Sequence[str] = ()
 ) -> DataFrame:
-    """``user_id, region_id, age`` of the users with a valid gender, from their earliest such birthdate."""
+    """``user_id, region_id, age`` of the users with a valid gender.
+
+    The age comes from the earliest birthdate among their rows with such a gender.
+    """
     births = earliest(users.where(gender_code("gender").isNotNull()), "birthdate", *per)
     ages = births.select("user_id", *per, calendar_age("birthdate", as_of).alias("age"))
     return ages.join(distinct_rows(residences, "user_id", "region_id", *per), ["user_id", *per])
 
 
-def summarize(trend_searches: DataFrame, residents: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def summarize(
+    trend_searches: DataFrame, residents: DataFrame, per: Sequence[str] = ()
+) -> DataFrame:
     """Summarise searches that already have their ``trend_id``.
 
-    They are counted per user and trend first, so that even a robot meets its residences in a few rows.
+    They are counted per user and trend first, so that even a robot meets its residences in a few
+    rows.
     """
     per_user = trend_searches.groupBy("user_id", "trend_id", *per).agg(
         F.count(F.lit(1)).alias("request_count"), F.max("request_date").alias("last_request")
     )
     count, age = F.col("request_count"), F.col("age")
     parts = per_user.join(residents, ["user_id", *per]).withColumns(
-        {"age_count": F.when(age.isNotNull(), count), "age_sum": count * age, "min_age": age, "max_age": age}
+        {
+            "age_count": F.when(age.isNotNull(), count),
+            "age_sum": count * age,
+            "min_age": age,
+            "max_age": age,
+        }
     )
     return add_up(parts, per)
 
 
 def summarize_searches(searches: DataFrame, listings: DataFrame, residents: DataFrame) -> DataFrame:
     """Summarise one batch of searches."""
-    return summarize(with_trends(searches.select("user_id", "text", "request_date"), listings), residents)
+    return summarize(
+        with_trends(searches.select("user_id", "text", "request_date"), listings), residents
+    )
 
 
-def add_up(summaries: DataFrame, per: Sequence[str] = (), also_sum: Sequence[str] = ()) -> DataFrame:
+def add_up(
+    summaries: DataFrame, per: Sequence[str] = (), also_sum: Sequence[str] = ()
+) -> DataFrame:
     """Combine summaries of the same trend and region."""
     return summaries.groupBy(*per, *GROUP).agg(
         *(F.sum(name).alias(name) for name in ("request_count", "age_count", "age_sum", *also_sum)),
@@ -57,4 +72,8 @@ def add_up(summaries: DataFrame, per: Sequence[str] = (), also_sum: Sequence[str
 
 def age_columns() -> list[Column]:
     """``min_age, avg_age, max_age`` of a summary."""
-    return [F.col("min_age"), rounded_mean("age_sum", "age_count").alias("avg_age"), F.col("max_age")]
+    return [
+        F.col("min_age"),
+        rounded_mean("age_sum", "age_count").alias("avg_age"),
+        F.col("max_age"),
+    ]

@@ -1,7 +1,7 @@
-"""Anchor modelling: splitting datasets into one narrow table per identity, attribute and relationship.
+"""Anchor modelling: one narrow table per identity, attribute and relationship.
 
-The terms are those of Rönnbäck et al., "Anchor modeling", Data & Knowledge Engineering 69(12), 2010.
-The tables are bags: nothing here removes repeated rows or checks that a tie's ids exist.
+The terms are those of Rönnbäck et al., "Anchor modeling", Data & Knowledge Engineering 69(12),
+2010. The tables are bags: nothing here removes repeated rows or checks that a tie's ids exist.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,7 +23,9 @@ def project(rows: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFra
     """Pick a table's columns from its dataset, encoding labels and applying the renames."""
     codes = {field.column: field.codes for field in table.dataset.fields_of_kind("code")}
     columns = [
-        (encode(name, codes[name]) if name in codes else F.col(name)).alias(table.rename.get(name, name))
+        (encode(name, codes[name]) if name in codes else F.col(name)).alias(
+            table.rename.get(name, name)
+        )
         for name in table.columns
     ]
     return rows.select(*columns, *carry)
@@ -32,8 +34,9 @@ def project(rows: DataFrame, table: Table, carry: Sequence[str] = ()) -> DataFra
 def resolve(pairs: DataFrame, attribute: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Swap a natural key in ``pairs`` for the id of every ``attribute`` row with that exact value.
 
-    The key is what the two frames share. ``carry`` columns must match too, and are kept. This is how
-    ``(trend_id, text)`` listings become ``(trend_id, request_id)`` ties; a popular text is a hot key.
+    The key is what the two frames share. ``carry`` columns must match too, and are kept. This is
+    how ``(trend_id, text)`` listings become ``(trend_id, request_id)`` ties; a popular text is a
+    hot key.
     """
     shared = [name for name in pairs.columns if name in attribute.columns]
     kept = [name for name in pairs.columns + attribute.columns if name not in shared]
@@ -48,7 +51,10 @@ def source_datasets(tables: Iterable[str], model: Model = MODEL) -> list[str]:
 
 
 def decompose(
-    datasets: Mapping[str, DataFrame], tables: Iterable[str], model: Model = MODEL, carry: Sequence[str] = ()
+    datasets: Mapping[str, DataFrame],
+    tables: Iterable[str],
+    model: Model = MODEL,
+    carry: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
     """Build the named tables from accepted dataset rows.
 

@@ -1,10 +1,11 @@
 """Connected components by randomised contraction.
 
-In each pass, every task joins up the links in a block of its own and offers each node the best node that it
-reaches there, by a hash that changes from pass to pass. A node takes its best offer as its leader, and the
-links are rewritten to run between leaders. The graph shrinks by at least a constant factor each time, so even
-a long chain takes a logarithmic number of passes, and a hub is only ever aggregated or salted. See Bögeholz,
-Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass, every task joins up the links in a block of its own and offers each node the best node
+that it reaches there, by a hash that changes from pass to pass. A node takes its best offer as its
+leader, and the links are rewritten to run between leaders. The graph shrinks by at least a constant
+factor each time, so even a long chain takes a logarithmic number of passes, and a hub is only ever
+aggregated or salted. See Bögeholz, Brand and Todor, "In-database connected component analysis",
+ICDE 2020.
 """
 
 from collections.abc import Iterator
@@ -24,18 +25,26 @@ ship_with_tasks(__name__)
 LINKS_PER_BLOCK = 1_000_000
 
 
-def with_component_summary(nodes: DataFrame, key: str, links: DataFrame, *summary: Column) -> DataFrame:
+def with_component_summary(
+    nodes: DataFrame, key: str, links: DataFrame, *summary: Column
+) -> DataFrame:
     """Add to each node the ``summary`` aggregates over all nodes of its component.
 
-    ``key`` is the nodes' unique ``bigint`` id, and ``links`` has two columns of such ids, in either direction.
+    ``key`` is the nodes' unique ``bigint`` id, and ``links`` has two columns of such ids, in either
+    direction.
     """
     found = components(links).withColumnRenamed("node", key)
-    members = materialize(nodes.join(found, key, "left").withColumn("component", F.coalesce("component", key)))
-    return skew_join(members, members.groupBy("component").agg(*summary), "component").drop("component")
+    members = materialize(
+        nodes.join(found, key, "left").withColumn("component", F.coalesce("component", key))
+    )
+    return (
+        skew_join(members, members.groupBy("component").agg(*summary), "component")
+        .drop("component")
+    )
 
 
 def components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """``node, component`` for the nodes linked to another; ``component`` is some node of the component."""
+    """``node, component`` for the linked nodes; ``component`` is some node of the component."""
     links, remaining = materialize_and_count(_simple(links.toDF("a", "b")))
     passes = []
     while remaining or not passes:
@@ -60,8 +69,12 @@ def _choose_leaders(links: DataFrame, seed: int, links_per_block: int) -> DataFr
     def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
-    ranked = links.select("a", "b", priority("a").alias("priority_a"), priority("b").alias("priority_b"))
-    offers = ranked.mapInArrow(partial(_offers, links_per_block=links_per_block), "node bigint, leader bigint")
+    ranked = links.select(
+        "a", "b", priority("a").alias("priority_a"), priority("b").alias("priority_b")
+    )
+    offers = ranked.mapInArrow(
+        partial(_offers, links_per_block=links_per_block), "node bigint, leader bigint"
+    )
     return offers.groupBy("node").agg(F.min_by("leader", priority("leader")).alias("leader"))
 
 
@@ -85,9 +98,13 @@ def _offers(batches: Iterator[pa.RecordBatch], links_per_block: int) -> Iterator
 
 
 def _best_reachable(block: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Union-find on arrays: hook every tree onto its best neighbouring tree, flatten, and repeat."""
-    a, b, priority_a, priority_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
-    nodes, first_use, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+    """Union-find on arrays: hook each tree onto its best neighbour, flatten, and repeat."""
+    a, b, priority_a, priority_b = (
+        column.to_numpy() for column in pa.Table.from_batches(block).columns
+    )
+    nodes, first_use, ends = np.unique(
+        np.concatenate([a, b]), return_index=True, return_inverse=True
+    )
     best_first = np.argsort(np.concatenate([priority_a, priority_b])[first_use])
     nodes, ends = nodes[best_first], np.argsort(best_first)[ends].reshape(2, -1)
 

@@ -1,12 +1,12 @@
 """Finding texts that are one edit apart, without comparing texts with each other.
 
-A text's *patterns* are the text with a wildcard in place of one code point, or inserted at one position.
-Two different texts share a pattern exactly if one insertion, deletion or replacement separates them, so a
-plain equi-join finds all such pairs and no others. At most one text per code point shares a pattern, so there
-are no hot keys.
+A text's *patterns* are the text with a wildcard in place of one code point, or inserted at one
+position. Two different texts share a pattern exactly if one insertion, deletion or replacement
+separates them, so a plain equi-join finds all such pairs and no others. At most one text per code
+point shares a pattern, so there are no hot keys.
 
-Patterns are never spelled out. Their 128-bit fingerprints are sums of per-position hashes, which gives all of
-a text's fingerprints in time linear in its length.
+Patterns are never spelled out. Their 128-bit fingerprints are sums of per-position hashes, which
+gives all of a text's fingerprints in time linear in its length.
 """
 
 from collections.abc import Iterator
@@ -27,10 +27,12 @@ _CODE_POINTS_PER_STEP = 200_000
 
 
 def edit_patterns(texts: DataFrame) -> DataFrame:
-    """From ``text_id, text`` to one row per pattern: ``text_id`` and the two halves of the fingerprint."""
+    """From ``text_id, text`` to one row per pattern: ``text_id`` and the fingerprint."""
     schema = "text_id bigint, pattern_high bigint, pattern_low bigint"
     # Each text gives dozens of rows, so the texts are spread more thinly than a scan would.
-    spread = texts.select("text_id", "text").repartition(shuffle_partitions(texts.sparkSession), "text_id")
+    spread = texts.select("text_id", "text").repartition(
+        shuffle_partitions(texts.sparkSession), "text_id"
+    )
     return spread.mapInArrow(_pattern_batches, schema)
 
 
@@ -38,14 +40,23 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """``left_id, right_id`` for all texts one edit apart. No text may be on both sides."""
     left_patterns = edit_patterns(left).withColumnRenamed("text_id", "left_id")
     right_patterns = edit_patterns(right).withColumnRenamed("text_id", "right_id")
-    # Spark's size estimate misses that each text gives dozens of rows, so it must not choose to broadcast.
-    return left_patterns.join(right_patterns.hint("merge"), PATTERN).select("left_id", "right_id").distinct()
+    # Spark's size estimate misses that each text gives dozens of rows, so it must not choose to
+    # broadcast.
+    return (
+        left_patterns.join(right_patterns.hint("merge"), PATTERN)
+        .select("left_id", "right_id")
+        .distinct()
+    )
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
-    """Pairs of ids that connect the same distinct texts as all one-edit pairs do: a star per pattern."""
+    """Links that connect the same texts as all one-edit pairs do: a star per pattern."""
     hub = F.min("text_id").over(Window.partitionBy(*PATTERN))
-    return edit_patterns(texts).select("text_id", hub.alias("hub")).where(F.col("text_id") != F.col("hub"))
+    return (
+        edit_patterns(texts)
+        .select("text_id", hub.alias("hub"))
+        .where(F.col("text_id") != F.col("hub"))
+    )
 
 
 def _pattern_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,9 +69,12 @@ def _pattern_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _patterns(ids: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> pa.RecordBatch:
-    """Works on all texts laid end to end, each followed by one spare cell for an insertion at its end."""
+    """Works on the texts laid end to end, each with a spare cell for an insertion at its end."""
     cells = lengths + 1
-    codes = np.frombuffer("".join(text + "\0" for text in texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    codes = (
+        np.frombuffer("".join(text + "\0" for text in texts).encode("utf-32-le"), np.uint32)
+        .astype(np.uint64)
+    )
     last = np.repeat(np.cumsum(cells) - 1, cells)
     first = last - np.repeat(lengths, cells)
     index = np.arange(len(codes))
@@ -69,13 +83,24 @@ def _patterns(ids: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> pa.Rec
     halves = []
     for seed in _SEEDS:
         in_place, shifted = _hash(codes, position, seed), _hash(codes, position + 1, seed)
-        in_place_before, shifted_before = np.cumsum(in_place) - in_place, np.cumsum(shifted) - shifted
+        in_place_before, shifted_before = (
+            np.cumsum(in_place) - in_place,
+            np.cumsum(shifted) - shifted,
+        )
         wildcard = _hash(np.uint64(_WILDCARD), position, seed)
         replaced = in_place_before[last] - in_place_before[first] - in_place + wildcard
-        inserted = in_place_before - in_place_before[first] + wildcard + shifted_before[last] - shifted_before
+        inserted = (
+            in_place_before
+            - in_place_before[first]
+            + wildcard
+            + shifted_before[last]
+            - shifted_before
+        )
         halves.append(np.concatenate([replaced[is_real], inserted]).view(np.int64))
     owners = np.repeat(ids, cells)
-    return pa.record_batch([np.concatenate([owners[is_real], owners]), *halves], names=["text_id", *PATTERN])
+    return pa.record_batch(
+        [np.concatenate([owners[is_real], owners]), *halves], names=["text_id", *PATTERN]
+    )
 
 
 def _hash(codes: np.ndarray, positions: np.ndarray, seed: int) -> np.ndarray:

@@ -10,15 +10,23 @@ from trendmart.functions.columns import ColumnLike, as_column, constant_array
 
 
 def values_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few literal rows of simple types. Unlike ``createDataFrame``, this starts no Python worker."""
+    """A few literal rows of simple types.
+
+    Unlike ``createDataFrame``, this starts no Python worker.
+    """
     names = [column.split()[0] for column in schema.split(",")]
     records = constant_array([dict(zip(names, row)) for row in rows], f"struct<{schema}>")
     return spark.range(0, 1, 1, 1).select(F.inline(records))
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
-    """Stack frames by column name, keeping duplicates. With ``fill_missing``, absent columns are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
+    """Stack frames by column name, keeping duplicates.
+
+    With ``fill_missing``, absent columns are null.
+    """
+    return reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames
+    )
 
 
 def top_per_group(
@@ -26,15 +34,17 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Filtering directly on ``row_number`` makes Spark cut every group to ``k`` rows in each task before the
-    shuffle, so a huge group never gathers in one place. Group totals must therefore be joined on afterwards;
-    a second window function here would switch that off.
+    Filtering directly on ``row_number`` makes Spark cut every group to ``k`` rows in each task
+    before the shuffle, so a huge group never gathers in one place. Group totals must therefore be
+    joined on afterwards; a second window function here would switch that off.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnLike]
+) -> DataFrame:
     """One whole row per group: the first in ``order``."""
     return top_per_group(rows, group, order, 1, "_rank").drop("_rank")
 
@@ -44,10 +54,15 @@ def smallest_row(rows: DataFrame, key: Sequence[str], by: Sequence[str]) -> Data
     return first_per_group(rows, key, [F.asc_nulls_last(column) for column in by])
 
 
-def with_runs(rows: DataFrame, group: Sequence[str], position: ColumnLike, run: str = "run") -> DataFrame:
-    """Add a column that is equal for a group's rows whose integer ``position`` values are consecutive.
+def with_runs(
+    rows: DataFrame, group: Sequence[str], position: ColumnLike, run: str = "run"
+) -> DataFrame:
+    """Add a column that is equal for a group's rows with consecutive ``position`` values.
 
-    Positions must be distinct within a group. They are days or snapshots here, which bounds the group.
+    Positions must be distinct within a group. They are days or snapshots here, which bounds the
+    group.
     """
     position = as_column(position)
-    return rows.withColumn(run, position - F.row_number().over(Window.partitionBy(*group).orderBy(position)))
+    return rows.withColumn(
+        run, position - F.row_number().over(Window.partitionBy(*group).orderBy(position))
+    )

@@ -1,7 +1,7 @@
 """From repeated full snapshots to validity periods, changes and merges.
 
-Callers first reduce their rows to one per key and snapshot, so every window here is bounded by the number
-of snapshots.
+Callers first reduce their rows to one per key and snapshot, so every window here is bounded by the
+number of snapshots.
 """
 
 from __future__ import annotations
@@ -21,7 +21,10 @@ SNAPSHOT = "snapshot_date"
 
 @dataclass(frozen=True)
 class SnapshotCalendar:
-    """The days on which a table was exported, ascending. There is at most one snapshot per calendar day."""
+    """The days on which a table was exported, ascending.
+
+    There is at most one snapshot per calendar day.
+    """
 
     days: list[date]
 
@@ -46,7 +49,9 @@ class SnapshotCalendar:
 
         The broadcast lookup has one row per calendar day between the first and the last snapshot.
         """
-        snapshots = values_frame(rows.sparkSession, [[snapshot] for snapshot in self.days], f"{name} date")
+        snapshots = values_frame(
+            rows.sparkSession, [[snapshot] for snapshot in self.days], f"{name} date"
+        )
         last_day = F.coalesce(F.date_sub(self.following(name), 1), F.col(name))
         lookup = snapshots.withColumn("_day", F.explode(F.sequence(name, last_day)))
         capped = rows.withColumn("_day", F.least(day, F.lit(self.latest)))
@@ -61,29 +66,43 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
 def periods(snapshots: DataFrame, columns: Sequence[str], calendar: SnapshotCalendar) -> DataFrame:
     """One row per maximal run of consecutive snapshots that hold the same values of ``columns``.
 
-    ``valid_from`` is the run's first snapshot and ``valid_to`` the one after its last, or null while it lasts.
+    ``valid_from`` is the run's first snapshot and ``valid_to`` the one after its last, or null
+    while it lasts.
     """
     runs = with_runs(snapshots.select(*columns, SNAPSHOT), columns, calendar.position(SNAPSHOT))
-    return runs.groupBy(*columns, "run").agg(
-        F.min(SNAPSHOT).alias("valid_from"),
-        calendar.following(F.max(SNAPSHOT)).alias("valid_to"),
-        F.count(F.lit(1)).cast("int").alias("snapshot_count"),
-    ).drop("run")
+    return (
+        runs.groupBy(*columns, "run")
+        .agg(
+            F.min(SNAPSHOT).alias("valid_from"),
+            calendar.following(F.max(SNAPSHOT)).alias("valid_to"),
+            F.count(F.lit(1)).cast("int").alias("snapshot_count"),
+        )
+        .drop("run")
+    )
 
 
-def extend_periods(history: DataFrame, snapshot: DataFrame, columns: Sequence[str], day: date) -> DataFrame:
+def extend_periods(
+    history: DataFrame, snapshot: DataFrame, columns: Sequence[str], day: date
+) -> DataFrame:
     """Add the next snapshot to stored periods: close those it lacks, and open those it brings."""
     is_open = F.col("valid_to").isNull()
     so_far = history.where(is_open).select(*columns, "valid_from", F.lit(False).alias("present"))
     today = snapshot.select(*columns, F.lit(day).alias("valid_from"), F.lit(True).alias("present"))
-    updated = so_far.unionByName(today).groupBy(*columns).agg(
-        F.min("valid_from").alias("valid_from"), F.when(~F.bool_or("present"), F.lit(day)).alias("valid_to")
+    updated = (
+        so_far.unionByName(today)
+        .groupBy(*columns)
+        .agg(
+            F.min("valid_from").alias("valid_from"),
+            F.when(~F.bool_or("present"), F.lit(day)).alias("valid_to"),
+        )
     )
     return history.where(~is_open).select(updated.columns).unionByName(updated)
 
 
-def change_feed(snapshots: DataFrame, key: str, attributes: Sequence[str], calendar: SnapshotCalendar) -> DataFrame:
-    """The inserts, updates and deletes between consecutive snapshots, with the new attribute values."""
+def change_feed(
+    snapshots: DataFrame, key: str, attributes: Sequence[str], calendar: SnapshotCalendar
+) -> DataFrame:
+    """The inserts, updates and deletes between consecutive snapshots, with the new values."""
     timeline = Window.partitionBy(key).orderBy(SNAPSHOT)
     next_day = calendar.following(SNAPSHOT)
     differences = {name: ~F.col(name).eqNullSafe(F.lag(name).over(timeline)) for name in attributes}
@@ -96,7 +115,9 @@ def change_feed(snapshots: DataFrame, key: str, attributes: Sequence[str], calen
     )
     changed = F.col("changed_columns")
     own_change = F.when(changed.isNull(), "insert").when(changed != "", "update")
-    changes = F.array_compact(F.array(own_change, F.when(F.col("deleted_on").isNotNull(), "delete")))
+    changes = F.array_compact(
+        F.array(own_change, F.when(F.col("deleted_on").isNotNull(), "delete"))
+    )
     exists = F.col("change_type") != "delete"
     return compared.withColumn("change_type", F.explode(changes)).select(
         F.when(exists, F.col(SNAPSHOT)).otherwise(F.col("deleted_on")).alias(SNAPSHOT),
@@ -106,20 +127,28 @@ def change_feed(snapshots: DataFrame, key: str, attributes: Sequence[str], calen
     )
 
 
-def match_rows(target: DataFrame, source: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+def match_rows(
+    target: DataFrame, source: DataFrame, key: str, attributes: Sequence[str]
+) -> DataFrame:
     """Line up two tables with unique keys, as a merge does.
 
-    Gives one row per key with the source's attributes if it has the key, else the target's, the target's
-    other columns, and the flags ``in_target``, ``in_source`` and ``differs``. Null equals null.
+    Gives one row per key with the source's attributes if it has the key, else the target's, the
+    target's other columns, and the flags ``in_target``, ``in_source`` and ``differs``. Null equals
+    null.
     """
     incoming = source.select(key, F.struct(*attributes).alias("_source"))
     joined = target.withColumn("in_target", F.lit(True)).join(incoming, key, "full")
     new, in_source = F.col("_source"), F.col("_source").isNotNull()
-    return joined.withColumns(
-        {
-            "in_target": F.col("in_target").isNotNull(),
-            "in_source": in_source,
-            "differs": any_of(~new[name].eqNullSafe(F.col(name)) for name in attributes),
-            **{name: F.when(in_source, new[name]).otherwise(F.col(name)) for name in attributes},
-        }
-    ).drop("_source")
+    return (
+        joined.withColumns(
+            {
+                "in_target": F.col("in_target").isNotNull(),
+                "in_source": in_source,
+                "differs": any_of(~new[name].eqNullSafe(F.col(name)) for name in attributes),
+                **{
+                    name: F.when(in_source, new[name]).otherwise(F.col(name)) for name in attributes
+                },
+            }
+        )
+        .drop("_source")
+    )

@@ -1,8 +1,9 @@
 """Counting how many baskets hold each small set of items, without listing any basket's subsets.
 
-Spark builds the baskets and spreads them over tasks. Each task turns a batch of baskets into a 0/1 matrix,
-whose product with itself counts all item pairs at once. Only these partial counts are shuffled. This suits
-items that come from a catalogue, such as trends, which also bounds the size of a basket.
+Spark builds the baskets and spreads them over tasks. Each task turns a batch of baskets into a 0/1
+matrix, whose product with itself counts all item pairs at once. Only these partial counts are
+shuffled. This suits items that come from a catalogue, such as trends, which also bounds the size of
+a basket.
 """
 
 from collections.abc import Iterator
@@ -22,19 +23,25 @@ _MAX_MATRIX_COLUMNS = 1_024
 
 
 def count_itemsets(memberships: DataFrame, basket: str, item: str, max_size: int) -> DataFrame:
-    """``items, baskets`` for every set of up to ``max_size`` (at least 2) items that some basket holds.
+    """``items, baskets`` for each occurring set of up to ``max_size`` items; that is 2 or more.
 
-    ``memberships`` has distinct rows and ``bigint`` items. ``items`` is ascending; the empty set counts all baskets.
+    ``memberships`` has distinct rows and ``bigint`` items. ``items`` is ascending; the empty set
+    counts all baskets.
     """
     baskets = memberships.groupBy(basket).agg(F.collect_list(item).alias("items")).select("items")
-    counts = baskets.mapInArrow(partial(_count_batches, max_size=max_size), "items array<bigint>, baskets bigint")
+    counts = baskets.mapInArrow(
+        partial(_count_batches, max_size=max_size), "items array<bigint>, baskets bigint"
+    )
     return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for matrix, items in _matrices(batch.column(0)):
-            found = [(np.empty((1, 0), np.int64), np.array([len(matrix)])), *_count(matrix, items, max_size)]
+            found = [
+                (np.empty((1, 0), np.int64), np.array([len(matrix)])),
+                *_count(matrix, items, max_size),
+            ]
             sizes = np.concatenate([[0], *(np.full(len(sets), sets.shape[1]) for sets, _ in found)])
             values = np.concatenate([sets.ravel() for sets, _ in found])
             counts = np.concatenate([counts for _, counts in found]).astype(np.int64)
@@ -55,7 +62,9 @@ def _matrices(baskets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     yield matrix, items
 
 
-def _count(matrix: np.ndarray, items: np.ndarray, max_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _count(
+    matrix: np.ndarray, items: np.ndarray, max_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The non-empty item sets that occur, one per row, with their counts."""
     singles = matrix.sum(axis=0)
     (present,) = np.nonzero(singles)

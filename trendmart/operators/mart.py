@@ -24,7 +24,15 @@ from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.scratch import materialize
 
 TEXT_TABLES = ("Contains", "Request_Text", "Requested", "User_Gender", "Lives")
-AGE_TABLES = ("Trend_Name", "Contains", "Requested", "User_Birthdate", "User_Gender", "Lives", "Region_Name")
+AGE_TABLES = (
+    "Trend_Name",
+    "Contains",
+    "Requested",
+    "User_Birthdate",
+    "User_Gender",
+    "Lives",
+    "Region_Name",
+)
 MART_TABLES = (*AGE_TABLES, "Request_Text")
 
 GROUP = ["trend_id", "region_id"]
@@ -90,7 +98,9 @@ class TrendsMart:
             F.max(age).alias("max_age"),
         )
         measures = weight.alias("request_count"), "min_age", "avg_age", "max_age"
-        return self.with_names(groups).select("trend_id", "trend_name", *measures, "region_id", "region")
+        return self.with_names(groups).select(
+            "trend_id", "trend_name", *measures, "region_id", "region"
+        )
 
     def text_facts(self) -> DataFrame:
         """The text branch: a bag of ``trend_id, region_id, request_id, gender_id, text``."""
@@ -125,7 +135,9 @@ class TrendsMart:
         is_hottest = self._reused_ids.is_hottest
         own_texts, own_groups = texts.where(is_hottest), groups.where(is_hottest)
         leaders = top_per_group(own_texts, ["request_id"], _most_first(WEIGHT), k, "rank")
-        entrants = texts.where(~is_hottest).unionByName(leaders.withColumn(WEIGHT, F.lit(0)).drop("rank"))
+        entrants = texts.where(~is_hottest).unionByName(
+            leaders.withColumn(WEIGHT, F.lit(0)).drop("rank")
+        )
         present = texts_by_gender(join_bags(entrants, groups, self._reused_ids))
 
         per_text = own_texts.select("text", F.col(WEIGHT).alias("text_weight"))

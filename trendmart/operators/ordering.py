@@ -1,7 +1,7 @@
 """Row numbers and running values over a whole table, without sorting it in one task.
 
-The table is cut into ordered slices and stored, which pins every row to its slice. One summary per slice
-then tells each slice what came before it. There are as many slices as shuffle partitions.
+The table is cut into ordered slices and stored, which pins every row to its slice. One summary per
+slice then tells each slice what came before it. There are as many slices as shuffle partitions.
 """
 
 from collections.abc import Sequence
@@ -20,12 +20,20 @@ _SMALLEST_BIGINT = -(1 << 63)
 
 
 def with_unique_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Give every row a distinct number, with gaps. The rows are stored, so the numbers never change."""
+    """Give every row a distinct number, with gaps.
+
+    The rows are stored, so the numbers never change.
+    """
     return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1) -> tuple[DataFrame, int]:
-    """Number the rows without gaps, in ``order`` if one is given. Also returns how many there are."""
+def number_rows(
+    rows: DataFrame, name: str, order: Sequence[str] = (), start: int = 1
+) -> tuple[DataFrame, int]:
+    """Number the rows without gaps, in ``order`` if one is given.
+
+    Also returns how many there are.
+    """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
@@ -36,13 +44,18 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[str] = (), start: in
 
 
 def with_running_max(rows: DataFrame, name: str, value: str, order: Sequence[str]) -> DataFrame:
-    """Add the greatest ``value``, a non-null integer, among all rows up to and including each in ``order``."""
+    """Add the greatest ``value``, a non-null integer, up to and including each row."""
     sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     maxima = _per_slice(sliced, F.max(value), empty=_SMALLEST_BIGINT)
-    before = constant_array(list(accumulate(maxima, max, initial=_SMALLEST_BIGINT)), "bigint")[F.col(_SLICE)]
+    before = constant_array(
+        list(accumulate(maxima, max, initial=_SMALLEST_BIGINT)), "bigint"
+    )[F.col(_SLICE)]
     so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     one_task_each = sliced.repartitionById(max(len(maxima), 1), _SLICE)
-    return one_task_each.withColumn(name, F.greatest(before, F.max(value).over(so_far))).drop(_SLICE)
+    return (
+        one_task_each.withColumn(name, F.greatest(before, F.max(value).over(so_far)))
+        .drop(_SLICE)
+    )
 
 
 def _per_slice(sliced: DataFrame, aggregate: Column, empty: int) -> list[int]:

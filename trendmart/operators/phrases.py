@@ -12,27 +12,37 @@ _OPENING_WORDS = 2
 def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """Join ``text_id, text`` rows to the rows of ``phrases`` whose ``words`` array occurs in them.
 
-    The first join only asks which phrase lengths go with the opening words at each position of a text. The
-    second looks up the few stretches of those lengths exactly. Phrases that merely share words with a text
-    never meet it, and a long text is not copied once per word.
+    The first join only asks which phrase lengths go with the opening words at each position of a
+    text. The second looks up the few stretches of those lengths exactly. Phrases that merely share
+    words with a text never meet it, and a long text is not copied once per word.
     """
     phrases = phrases.where(F.size("words") > 0)
-    lengths = phrases.select(
-        F.xxhash64(F.slice("words", 1, _OPENING_WORDS)).alias("opening"), F.size("words").alias("length")
-    ).distinct()
+    lengths = (
+        phrases.select(
+            F.xxhash64(F.slice("words", 1, _OPENING_WORDS)).alias("opening"),
+            F.size("words").alias("length"),
+        )
+        .distinct()
+    )
 
     split = texts.withColumn("text_words", words("text"))
     openings = split.select("text_id", F.inline(_openings(F.col("text_words"))))
     stretches = skew_join(openings, lengths, "opening").where(F.col("length") <= F.col("room"))
-    per_text = stretches.groupBy("text_id").agg(F.collect_list(F.struct("start", "length")).alias("stretches"))
-
-    cut_out = F.transform("stretches", lambda stretch: F.slice("text_words", stretch["start"], stretch["length"]))
-    candidates = split.join(per_text, "text_id").select(*texts.columns, F.explode(F.array_distinct(cut_out)).alias("words"))
+    per_text = stretches.groupBy("text_id").agg(
+        F.collect_list(F.struct("start", "length")).alias("stretches")
+    )
+
+    cut_out = F.transform(
+        "stretches", lambda stretch: F.slice("text_words", stretch["start"], stretch["length"])
+    )
+    candidates = split.join(per_text, "text_id").select(
+        *texts.columns, F.explode(F.array_distinct(cut_out)).alias("words")
+    )
     return skew_join(candidates, phrases, "words")
 
 
 def _openings(text_words: Column) -> Column:
-    """For each position and opening size: the hash of those words, and the ``room`` left in the text."""
+    """For each position and opening size: the words' hash, and the ``room`` left in the text."""
 
     def of_size(size: int) -> Column:
         def opening(_: Column, index: Column) -> Column:

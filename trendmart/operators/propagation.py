@@ -1,7 +1,7 @@
 """Iterative algorithms over weighted edges ``src, dst, weight``.
 
-Every iteration's result is stored in the shared scratch folder, so losing an executor costs one iteration.
-Hubs are found once and salted throughout.
+Every iteration's result is stored in the shared scratch folder, so losing an executor costs one
+iteration. Hubs are found once and salted throughout.
 """
 
 from itertools import count
@@ -15,24 +15,33 @@ from trendmart.operators.skew import HotKeys, input_bytes
 from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure
 from trendmart.session import shuffle_partitions
 
-# Spark does not coalesce the partitions of a cached frame, so a small graph is given few from the start.
+# Spark does not coalesce the partitions of a cached frame, so a small graph is given few from the
+# start.
 _MIN_PARTITION_BYTES = 1 << 20
 
 
-def pagerank(nodes: DataFrame, key: str, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(
+    nodes: DataFrame, key: str, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Add each node's PageRank ``score`` after a fixed number of iterations from the uniform start.
 
-    A score is what a node receives along edges plus a base that is the same for all: the random jump and the
-    even spread from nodes without outgoing edges. Scores add up to 1, so the base follows from the total
-    received, which is measured while an iteration is written. Only the received amounts are ever stored.
+    A score is what a node receives along edges plus a base that is the same for all: the random
+    jump and the even spread from nodes without outgoing edges. Scores add up to 1, so the base
+    follows from the total received, which is measured while an iteration is written. Only the
+    received amounts are ever stored.
     """
     node_count = max(nodes.count(), 1)
     edges = materialize(edges)
     hubs = HotKeys(edges, "src")
     weighed = hubs.join(edges, edges.groupBy("src").agg(F.sum("weight").alias("total")))
-    shares = weighed.select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
-    # The edges are shuffled once and stay put; each iteration brings the much smaller scores to them.
-    partitions = min(shuffle_partitions(edges.sparkSession), input_bytes(edges) // _MIN_PARTITION_BYTES + 1)
+    shares = weighed.select(
+        "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
+    )
+    # The edges are shuffled once and stay put; each iteration brings the much smaller scores to
+    # them.
+    partitions = min(
+        shuffle_partitions(edges.sparkSession), input_bytes(edges) // _MIN_PARTITION_BYTES + 1
+    )
     shares = hubs.scatter(shares).repartition(partitions, *hubs.salted_key)
     shares = shares.sortWithinPartitions(*hubs.salted_key).persist()
     try:
@@ -52,19 +61,24 @@ def pagerank(nodes: DataFrame, key: str, edges: DataFrame, iterations: int = 20,
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Spread ``node, label`` seeds outwards along symmetric edges until nothing new is reached.
 
-    A node takes the label with the greatest total weight among its labelled neighbours, ties going to the
-    smallest, and keeps it. Returns ``node, label, step, weight``, where seeds have step 0 and no weight.
+    A node takes the label with the greatest total weight among its labelled neighbours, ties going
+    to the smallest, and keeps it. Returns ``node, label, step, weight``, where seeds have step 0
+    and no weight.
 
-    This is a breadth-first search: the neighbours of one wave can only be in that wave, the one before or the
-    next, so each step looks at two waves and not at everything labelled so far.
+    This is a breadth-first search: the neighbours of one wave can only be in that wave, the one
+    before or the next, so each step looks at two waves and not at everything labelled so far.
     """
     edges = materialize(edges)
     hubs = HotKeys(edges, "src")
     waves = [materialize(seeds.withColumn("step", F.lit(0)))]
     for step in count(1):
         reached = hubs.join(edges, waves[-1].select(F.col("node").alias("src"), "label"))
-        votes = reached.groupBy(F.col("dst").alias("node"), "label").agg(F.sum("weight").alias("weight"))
-        open_votes = votes.join(union_all(wave.select("node") for wave in waves[-2:]), "node", "left_anti")
+        votes = reached.groupBy(F.col("dst").alias("node"), "label").agg(
+            F.sum("weight").alias("weight")
+        )
+        open_votes = votes.join(
+            union_all(wave.select("node") for wave in waves[-2:]), "node", "left_anti"
+        )
         winners = first_per_group(open_votes, ["node"], [F.desc("weight"), "label"])
         wave, size = materialize_and_count(winners.withColumn("step", F.lit(step)))
         waves.append(wave)

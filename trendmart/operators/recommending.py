@@ -1,7 +1,7 @@
 """Item-to-item recommendation from a history of distinct ``user_id, trend_id`` rows.
 
-A candidate's score is the mean, over the user's trends, of the share of that trend's audience who also
-searched the candidate.
+A candidate's score is the mean, over the user's trends, of the share of that trend's audience who
+also searched the candidate.
 """
 
 from collections.abc import Iterator
@@ -30,13 +30,18 @@ _DECIMALS = 12
 
 
 def recommend(history: DataFrame, k: int, max_matrix_trends: int = MAX_MATRIX_TRENDS) -> DataFrame:
-    """``user_id, trend_rank, trend_id, score``: the ``k`` best trends that are in the history but not the user's.
+    """``user_id, trend_rank, trend_id, score``: the ``k`` best trends new to each user.
 
-    A small catalogue is scored by a matrix product in each task, a large one by joins, with the same result.
+    A small catalogue is scored by a matrix product in each task, a large one by joins, with the
+    same result.
     """
     together = materialize(count_itemsets(history, "user_id", "trend_id", 2))
-    audiences = together.where(F.size("items") == 1).select(F.get("items", 0).alias("trend_id"), F.col("baskets").alias("users"))
-    pairs = together.where(F.size("items") == 2).select("*", F.posexplode("items").alias("side", "trend_id"))
+    audiences = together.where(F.size("items") == 1).select(
+        F.get("items", 0).alias("trend_id"), F.col("baskets").alias("users")
+    )
+    pairs = together.where(F.size("items") == 2).select(
+        "*", F.posexplode("items").alias("side", "trend_id")
+    )
     weights = pairs.join(audiences, "trend_id").select(
         "trend_id",
         F.get("items", 1 - F.col("side")).alias("candidate"),
@@ -49,30 +54,50 @@ def recommend(history: DataFrame, k: int, max_matrix_trends: int = MAX_MATRIX_TR
 
 
 def most_popular_unseen(history: DataFrame, k: int) -> DataFrame:
-    """The baseline: for each user, the ``k`` trends with the largest audiences that they have not searched."""
+    """The baseline: the ``k`` trends with the largest audiences that are new to each user."""
     audiences = history.groupBy("trend_id").agg((-F.count(F.lit(1))).alias("unpopularity"))
     return _first_unseen(history, audiences, ["unpopularity", "trend_id"], k)
 
 
 def _first_unseen(history: DataFrame, trends: DataFrame, order: list[str], k: int) -> DataFrame:
-    """Each user's first ``k`` new trends in ``order``. With n trends of their own, those are among the first n + k."""
+    """Each user's first ``k`` new trends in ``order``.
+
+    With n trends of their own, those are among the first n + k.
+    """
     ranked, _ = number_rows(trends, "place", order)
-    places = history.groupBy("user_id").count().select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place"))
+    places = (
+        history.groupBy("user_id")
+        .count()
+        .select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("place"))
+    )
     unseen = skew_join(places, ranked, "place").join(history, ["user_id", "trend_id"], "left_anti")
     return top_per_group(unseen, ["user_id"], ["place"], k, "rank").select("user_id", "trend_id")
 
 
 def _score_by_joins(history: DataFrame, weights: DataFrame, trends: DataFrame, k: int) -> DataFrame:
-    evidence = skew_join(history, weights, "trend_id").select("user_id", F.col("candidate").alias("trend_id"), "weight")
-    without_evidence = _first_unseen(history, trends, ["trend_id"], k).withColumn("weight", F.lit(0.0))
-    totals = evidence.unionByName(without_evidence).groupBy("user_id", "trend_id").agg(F.sum("weight").alias("weight"))
-    candidates = totals.join(history, ["user_id", "trend_id"], "left_anti").join(history.groupBy("user_id").count(), "user_id")
+    evidence = skew_join(history, weights, "trend_id").select(
+        "user_id", F.col("candidate").alias("trend_id"), "weight"
+    )
+    without_evidence = (
+        _first_unseen(history, trends, ["trend_id"], k)
+        .withColumn("weight", F.lit(0.0))
+    )
+    totals = (
+        evidence.unionByName(without_evidence)
+        .groupBy("user_id", "trend_id")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    candidates = totals.join(history, ["user_id", "trend_id"], "left_anti").join(
+        history.groupBy("user_id").count(), "user_id"
+    )
     scored = candidates.withColumn("score", F.round(F.col("weight") / F.col("count"), _DECIMALS))
     ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "trend_id"], k, "trend_rank")
     return ranked.select("user_id", "trend_rank", "trend_id", "score")
 
 
-def _score_by_matrix(history: DataFrame, weights: DataFrame, trends: np.ndarray, k: int) -> DataFrame:
+def _score_by_matrix(
+    history: DataFrame, weights: DataFrame, trends: np.ndarray, k: int
+) -> DataFrame:
     known, candidate, weight = (column.to_numpy() for column in weights.toArrow().columns)
     matrix = np.zeros((len(trends), len(trends)))
     matrix[np.searchsorted(trends, known), np.searchsorted(trends, candidate)] = weight
@@ -82,13 +107,16 @@ def _score_by_matrix(history: DataFrame, weights: DataFrame, trends: np.ndarray,
     return baskets.mapInArrow(partial(_score_batches, model=model, k=k), schema)
 
 
-def _score_batches(batches: Iterator[pa.RecordBatch], model: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+def _score_batches(
+    batches: Iterator[pa.RecordBatch], model: Broadcast, k: int
+) -> Iterator[pa.RecordBatch]:
     trends, matrix = model.value
     for batch in batches:
         users, baskets = batch.column(0).to_numpy(), batch.column(1)
         sizes = baskets.value_lengths().to_numpy()
         seen = np.zeros((len(users), len(trends)), bool)
-        seen[np.repeat(np.arange(len(users)), sizes), np.searchsorted(trends, baskets.flatten().to_numpy())] = True
+        owner = np.repeat(np.arange(len(users)), sizes)
+        seen[owner, np.searchsorted(trends, baskets.flatten().to_numpy())] = True
         scores = np.where(seen, -1, np.round(seen @ matrix / sizes[:, None], _DECIMALS))
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         row, rank = np.nonzero(~np.take_along_axis(seen, best, axis=1))

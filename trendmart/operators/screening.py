@@ -1,7 +1,7 @@
 """Deciding which rows of a dataset may enter the warehouse.
 
-A *screened* frame has the dataset's typed columns, ``reject_reason`` (null for accepted rows) and, for
-rejected rows, the offending ``raw_record``. Other columns, such as file lineage, pass through.
+A *screened* frame has the dataset's typed columns, ``reject_reason`` (null for accepted rows) and,
+for rejected rows, the offending ``raw_record``. Other columns, such as file lineage, pass through.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ _LINEAGE_TYPES = {"bucket_name": "string", "object_name": "string", "record_no":
 
 
 def screen_typed(rows: DataFrame, dataset: Dataset) -> DataFrame:
-    """Screen rows that already have their types: ``bad_id`` for a null id, then ``bad_<code list>``."""
+    """Screen typed rows: ``bad_id`` for a null id, then ``bad_<code list>``."""
     missing_id = any_of(F.col(field.column).isNull() for field in dataset.fields_of_kind("id"))
     return _with_verdict(rows, dataset, {"bad_id": missing_id, **_code_checks(dataset)})
 
@@ -28,13 +28,18 @@ def screen_typed(rows: DataFrame, dataset: Dataset) -> DataFrame:
 def screen_text(records: DataFrame, dataset: Dataset) -> DataFrame:
     """Parse and screen raw text columns.
 
-    The reason is the first of ``malformed``, ``bad_id``, ``bad_date`` and ``bad_<code list>`` that applies.
-    A missing date is accepted; a missing id is not.
+    The reason is the first of ``malformed``, ``bad_id``, ``bad_date`` and ``bad_<code list>`` that
+    applies. A missing date is accepted; a missing id is not.
     """
     parsed = F.struct(
-        *(_PARSERS[field.kind](F.col(field.column)).alias(field.column) for field in dataset.fields_of_kind(*_PARSERS))
+        *(
+            _PARSERS[field.kind](F.col(field.column)).alias(field.column)
+            for field in dataset.fields_of_kind(*_PARSERS)
+        )
     )
-    typed = {field.column: F.col("_parsed")[field.column] for field in dataset.fields_of_kind(*_PARSERS)}
+    typed = {
+        field.column: F.col("_parsed")[field.column] for field in dataset.fields_of_kind(*_PARSERS)
+    }
     checks = {
         "malformed": F.col(MALFORMED) if MALFORMED in records.columns else F.lit(False),
         "bad_id": any_of(typed[field.column].isNull() for field in dataset.fields_of_kind("id")),
@@ -54,7 +59,7 @@ def accepted(screened: DataFrame) -> DataFrame:
 
 
 def rejected(screened: DataFrame, dataset: Dataset) -> DataFrame:
-    """The rows that failed, in the one shape that the quarantine has for all datasets and sources."""
+    """The rows that failed, in the one shape that the quarantine has for all sources."""
     lineage = [
         (F.col(name) if name in screened.columns else F.lit(None)).cast(sql_type).alias(name)
         for name, sql_type in _LINEAGE_TYPES.items()

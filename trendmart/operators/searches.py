@@ -1,8 +1,8 @@
 """Searches joined to trends, regions and users with set semantics.
 
-Unlike the anchor model, these count every search row once per *distinct* trend that lists its text and once
-per *distinct* region of its user. Null ids and texts match nothing. Wherever possible, searches are counted
-before they are joined, which leaves a hot text or user with only a few rows.
+Unlike the anchor model, these count every search row once per *distinct* trend that lists its text
+and once per *distinct* region of its user. Null ids and texts match nothing. Wherever possible,
+searches are counted before they are joined, which leaves a hot text or user with only a few rows.
 """
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,9 @@ def with_trends(rows: DataFrame, listings: DataFrame, like: DataFrame | None = N
     return skew_join(rows, distinct_rows(listings, "trend_id", "text"), "text", like=like)
 
 
-def with_regions(rows: DataFrame, residences: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_regions(
+    rows: DataFrame, residences: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Repeat each row for every ``region_id`` of its user; users without one drop out."""
     return skew_join(rows, distinct_rows(residences, "user_id", "region_id"), "user_id", like=like)
 
@@ -73,13 +75,15 @@ def user_trend_counts(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def user_genders(users: DataFrame) -> DataFrame:
-    """``user_id, gender`` with every valid gender that a user's rows show, as ``male`` or ``female``."""
-    coded = distinct_rows(users.withColumn("gender_id", gender_code("gender")), "user_id", "gender_id")
+    """``user_id, gender`` for each valid gender in a user's rows: ``male`` or ``female``."""
+    coded = distinct_rows(
+        users.withColumn("gender_id", gender_code("gender")), "user_id", "gender_id"
+    )
     return coded.select("user_id", gender_name("gender_id").alias("gender"))
 
 
 def undisputed_genders(users: DataFrame) -> DataFrame:
-    """``user_id, gender_id`` for every user; the code is null unless their rows show exactly one valid gender."""
+    """``user_id, gender_id``; the code is null unless the user has exactly one valid gender."""
     code = gender_code("gender")
     undisputed = F.when(F.min(code) == F.max(code), F.min(code))
     return users.where(not_null("user_id")).groupBy("user_id").agg(undisputed.alias("gender_id"))
@@ -87,4 +91,6 @@ def undisputed_genders(users: DataFrame) -> DataFrame:
 
 def earliest(users: DataFrame, column: str, *keys: str) -> DataFrame:
     """Per user and further ``keys``, the earliest non-null value of a date column."""
-    return users.where(not_null("user_id")).groupBy("user_id", *keys).agg(F.min(column).alias(column))
+    return (
+        users.where(not_null("user_id")).groupBy("user_id", *keys).agg(F.min(column).alias(column))
+    )

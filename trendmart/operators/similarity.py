@@ -1,6 +1,7 @@
 """Pairs of similar sets, found by MinHash and then verified exactly.
 
-A set is the rows ``owner, item`` of one owner, and is never gathered into an array, so it may have any size.
+A set is the rows ``owner, item`` of one owner, and is never gathered into an array, so it may have
+any size.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,12 +17,17 @@ _BANDS_PER_ROW = 8
 
 
 def similar_sets(
-    members: DataFrame, threshold: float, min_size: int, bands: int = BANDS, max_bucket_size: int = MAX_BUCKET_SIZE
+    members: DataFrame,
+    threshold: float,
+    min_size: int,
+    bands: int = BANDS,
+    max_bucket_size: int = MAX_BUCKET_SIZE,
 ) -> DataFrame:
-    """``owner_a, owner_b, shared, jaccard`` for sets of at least ``min_size`` items that reach ``threshold``.
+    """``owner_a, owner_b, shared, jaccard`` for large enough sets that reach ``threshold``.
 
-    Every reported pair is exact. With the default bands, about 1 in 200 pairs with a Jaccard index of 0.5 is
-    missed, and practically none from 0.6. Identical sets are handled through one representative.
+    Every reported pair is exact. With the default bands, at most about 1 in 200 pairs with a
+    Jaccard index of 0.5 is missed, and practically none from 0.6. Identical sets are handled
+    through one representative.
     """
     members = materialize(members.toDF("owner", "item").distinct())
     owners = materialize(_with_representatives(members, min_size))
@@ -29,39 +35,58 @@ def similar_sets(
 
     candidates = materialize(_candidates(members, sets, threshold, bands, max_bucket_size))
     verified = _with_overlap(candidates, members)
-    with_itself = sets.select(*(F.col(name).alias(f"{name}_{side}") for name in sets.columns for side in "ab"))
+    with_itself = sets.select(
+        *(F.col(name).alias(f"{name}_{side}") for name in sets.columns for side in "ab")
+    )
     pairs = verified.unionByName(with_itself.withColumn("shared", F.col("size_a")))
-    pairs = pairs.withColumn("jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
+    pairs = pairs.withColumn(
+        "jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    )
     return _for_all_owners(pairs.where(F.col("jaccard") >= threshold), owners)
 
 
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
-    """``owner, size, representative``: the smallest owner whose set has the same 128-bit fingerprint."""
+    """``owner, size, representative``: the first owner with the same 128-bit fingerprint."""
     halves = [F.bit_xor(F.xxhash64(F.lit(name), "item")).alias(name) for name in ("high", "low")]
-    sets = members.groupBy("owner").agg(F.count(F.lit(1)).alias("size"), *halves).where(F.col("size") >= min_size)
+    sets = (
+        members.groupBy("owner")
+        .agg(F.count(F.lit(1)).alias("size"), *halves)
+        .where(F.col("size") >= min_size)
+    )
     content = ["size", "high", "low"]
     first_owners = sets.groupBy(*content).agg(F.min("owner").alias("representative"))
     return skew_join(sets, first_owners, content).select("owner", "size", "representative")
 
 
-def _candidates(members: DataFrame, sets: DataFrame, threshold: float, bands: int, max_bucket_size: int) -> DataFrame:
-    """Pairs that share a small bucket. The sets in crowded buckets are paired by their rare items instead."""
+def _candidates(
+    members: DataFrame, sets: DataFrame, threshold: float, bands: int, max_bucket_size: int
+) -> DataFrame:
+    """Pairs that share a small bucket.
+
+    The sets in crowded buckets are paired by their rare items instead.
+    """
     placed = materialize(_buckets(members, bands).join(sets, "owner"))
     shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    placed, largest = materialize_and_measure(skew_join(placed, shared_buckets, "bucket"), F.max("count"))
+    placed, largest = materialize_and_measure(
+        skew_join(placed, shared_buckets, "bucket"), F.max("count")
+    )
     is_crowded = F.col("count") > max_bucket_size
     pairs = _meetings(placed.where(~is_crowded), "bucket", threshold)
     if (largest or 0) > max_bucket_size:
-        crowd = skew_join(members, placed.where(is_crowded).select("owner", "size").distinct(), "owner")
-        pairs = pairs.unionByName(_meetings(_rarest_items(materialize(crowd), threshold), "item", threshold))
+        crowd = skew_join(
+            members, placed.where(is_crowded).select("owner", "size").distinct(), "owner"
+        )
+        pairs = pairs.unionByName(
+            _meetings(_rarest_items(materialize(crowd), threshold), "item", threshold)
+        )
     return pairs.distinct()
 
 
 def _buckets(members: DataFrame, bands: int) -> DataFrame:
     """``owner, bucket`` for each band.
 
-    A band hashes the items into three bins and takes the minimum of each. Sets then meet through three
-    *different* items, so one item that everybody has does not bring everybody together.
+    A band hashes the items into three bins and takes the minimum of each. Sets then meet through
+    three *different* items, so one item that everybody has does not bring everybody together.
     """
     hashed = members.select("owner", F.xxhash64("item").alias("item"))
     large = HotKeys(hashed, "owner")
@@ -72,40 +97,63 @@ def _buckets(members: DataFrame, bands: int) -> DataFrame:
     for offset in range(_BANDS_PER_ROW):
         band = F.col("first_band") + offset
         value = F.xxhash64("item", band)
-        minima = (F.min(F.when(F.pmod(value, F.lit(_BINS)) == number, value)) for number in range(_BINS))
+        minima = (
+            F.min(F.when(F.pmod(value, F.lit(_BINS)) == number, value)) for number in range(_BINS)
+        )
         buckets.append(F.xxhash64(band, *minima))
     sketches = rows.groupBy("owner", "first_band").agg(F.array(*buckets).alias("buckets"))
     return sketches.select("owner", F.explode("buckets").alias("bucket"))
 
 
 def _rarest_items(members: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each set's rarest items that two sets which reach the threshold must share one of them."""
-    ranked = skew_join(members, members.groupBy("item").agg(F.count(F.lit(1)).alias("frequency")), "item")
+    """Enough of each set's rarest items that two sets at the threshold must share one."""
+    ranked = skew_join(
+        members, members.groupBy("item").agg(F.count(F.lit(1)).alias("frequency")), "item"
+    )
     histogram = ranked.groupBy("owner", "size", "frequency").count()
     rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("frequency")) - F.col("count")
-    needed = histogram.withColumn("rarer", rarer).where(F.col("rarer") <= F.col("size") - F.floor(F.col("size") * threshold))
+    needed = histogram.withColumn("rarer", rarer).where(
+        F.col("rarer") <= F.col("size") - F.floor(F.col("size") * threshold)
+    )
     limits = needed.groupBy("owner").agg(F.max("frequency").alias("max_frequency"))
-    return skew_join(ranked, limits, "owner", like=members).where(F.col("frequency").between(2, F.col("max_frequency")))
+    return skew_join(ranked, limits, "owner", like=members).where(
+        F.col("frequency").between(2, F.col("max_frequency"))
+    )
 
 
 def _meetings(placed: DataFrame, place: str, threshold: float) -> DataFrame:
     """Pairs in the same place whose sizes allow them to reach the threshold."""
-    first, second = (placed.select(place, "owner", "size").toDF(place, f"owner_{s}", f"size_{s}") for s in "ab")
+    first, second = (
+        placed.select(place, "owner", "size").toDF(place, f"owner_{s}", f"size_{s}") for s in "ab"
+    )
     sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return first.join(second, place).where((F.col("owner_a") < F.col("owner_b")) & sizes_fit).drop(place)
+    return (
+        first.join(second, place)
+        .where((F.col("owner_a") < F.col("owner_b")) & sizes_fit)
+        .drop(place)
+    )
 
 
 def _with_overlap(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``shared``, the exact size of the intersection."""
     offered = skew_join(members.toDF("owner_a", "item"), candidates, "owner_a")
-    held = skew_join(members.toDF("owner_b", "item"), candidates.select("owner_b"), "owner_b", "left_semi")
+    held = skew_join(
+        members.toDF("owner_b", "item"), candidates.select("owner_b"), "owner_b", "left_semi"
+    )
     common = offered.join(held, ["owner_b", "item"], "left_semi")
     return common.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("shared"))
 
 
 def _for_all_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
     """Widen pairs of representatives to pairs of the owners that they stand for."""
-    first, second = (owners.select("owner", "representative").toDF(side, f"owner_{side}") for side in "ab")
+    first, second = (
+        owners.select("owner", "representative").toDF(side, f"owner_{side}") for side in "ab"
+    )
     widened = skew_join(skew_join(first, pairs, "owner_a"), second, "owner_b", like=second)
     distinct = widened.where((F.col("owner_a") != F.col("owner_b")) | (F.col("a") < F.col("b")))
-    return distinct.select(F.least("a", "b").alias("owner_a"), F.greatest("a", "b").alias("owner_b"), "shared", "jaccard")
+    return distinct.select(
+        F.least("a", "b").alias("owner_a"),
+        F.greatest("a", "b").alias("owner_b"),
+        "shared",
+        "jaccard",
+    )

@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large part of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules out the
-common case of an aggregated lookup side. So hot keys are found from a sample and salted explicitly. The
-sample only affects how rows are spread, never the result.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which rules
+out the common case of an aggregated lookup side. So hot keys are found from a sample and salted
+explicitly. The sample only affects how rows are spread, never the result.
 """
 
 import math
@@ -27,7 +27,9 @@ _REPRODUCIBLE_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files and other sources that a frame reads. This runs no job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    return sum(
+        int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())
+    )
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
@@ -43,9 +45,9 @@ def _broadcast_threshold(spark: SparkSession) -> int:
 class HotKeys:
     """The values of the columns ``on`` that would each fill a good part of a shuffle partition.
 
-    They are looked for once, when first needed, so one instance can serve several joins or iterations. Input
-    that is small enough to broadcast fits one task however skewed it is, and counts as having none, unless
-    ``even_if_small`` says that a hot key would multiply it.
+    They are looked for once, when first needed, so one instance can serve several joins or
+    iterations. Input that is small enough to broadcast fits one task however skewed it is, and
+    counts as having none, unless ``even_if_small`` says that a hot key would multiply it.
     """
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], even_if_small: bool = False):
@@ -76,7 +78,7 @@ class HotKeys:
         return self.scatter(rows).join(self.replicate(lookup), self.salted_key, how).drop(_SALT)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the key now if none is hot, so that a finer grouping and a later join or window share it.
+        """Shuffle by the key now if none is hot, for a finer grouping and a later join to share.
 
         With a hot key the rows are left alone, and that grouping shrinks them before they meet.
         """
@@ -90,10 +92,13 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot key one of several salts.
 
-        The salt comes from the row's values and input partition rather than from a random number: a task
-        that is run again sends its rows to the same places, and exact copies are still spread out.
+        The salt comes from the row's values and input partition rather than from a random number: a
+        task that is run again sends its rows to the same places, and exact copies are still spread
+        out.
         """
-        stable = [field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)]
+        stable = [
+            field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)
+        ]
         salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self._salts))
         return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
 
@@ -105,7 +110,9 @@ class HotKeys:
     @property
     def _key_hash(self) -> Column:
         """Keys are cast first, because the hash depends on their type."""
-        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on))
+        return F.xxhash64(
+            *(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on)
+        )
 
     @property
     def _salts(self) -> int:
@@ -122,12 +129,23 @@ class HotKeys:
 
     @cached_property
     def _shares(self) -> dict[int, float]:
-        """The hashes of the hot keys, with their shares of the rows. There are at most two per partition."""
+        """The hashes of the hot keys, with their shares of the rows.
+
+        There are at most two per partition.
+        """
         if self._is_small:
             return {}
         budget = max(_MIN_SAMPLE_BYTES, _SAMPLE_BYTES_PER_PARTITION * self._partitions)
-        fraction = min(1.0, budget / self._size) if self._size < _UNKNOWN_SIZE else _FRACTION_FOR_UNKNOWN_SIZE
-        sample = self._rows.select(*self._on).sample(fraction, seed=0).select(F.xxhash64(*self._on).alias("key"))
+        fraction = (
+            min(1.0, budget / self._size)
+            if self._size < _UNKNOWN_SIZE
+            else _FRACTION_FOR_UNKNOWN_SIZE
+        )
+        sample = (
+            self._rows.select(*self._on)
+            .sample(fraction, seed=0)
+            .select(F.xxhash64(*self._on).alias("key"))
+        )
         most = 2 * self._partitions
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).head(most + 1))
         total = counts.pop(None, 0)
@@ -135,18 +153,26 @@ class HotKeys:
 
 
 def skew_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be skewed on the key, to a ``lookup`` that has few rows per key.
 
-    A lookup within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys are salted.
-    If ``rows`` is costly to compute, pass as ``like`` a plain scan with the same hot keys to sample instead.
+    A lookup within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys are
+    salted. If ``rows`` is costly to compute, pass as ``like`` a plain scan with the same hot keys
+    to sample instead.
     """
     return HotKeys(rows if like is None else like, on).join(rows, lookup, how)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join whose sides may both have hot keys. Each key is spread on a side where it is hot."""
+    """An inner join whose sides may both have hot keys.
+
+    Each key is spread on a side where it is hot.
+    """
     in_right = HotKeys(right, on)
     if not in_right:
         return skew_join(left, right, on)

@@ -1,4 +1,5 @@
--- Pairs of `spelled` texts one code point apart. Such texts agree in their first two or last two code points.
+-- Pairs of `spelled` texts one code point apart. Such texts agree in their first two or last two
+-- code points.
 spellings AS (
     SELECT text, length(text) AS size, unnest(['<' || left(text, 2), '>' || right(text, 2)]) AS outer_end
     FROM spelled WHERE length(text) >= 5

@@ -14,11 +14,12 @@ from trendmart.sources.tables import read_staged, read_tables
 
 
 def property_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per node label or edge type and property: how often it is filled, and looks like an integer or a date."""
+    """Per label and property: how often it is filled, and looks like an integer or a date."""
     labels = F.explode(F.array_distinct("node_labels")).alias("label")
     elements = nodes.select(F.lit("node").alias("kind"), labels, "props").where(not_null("label"))
     elements = elements.union(edges.select(F.lit("edge"), "edge_type", "props"))
-    # Every element also gives one row without a property, so that the same aggregation counts elements.
+    # Every element also gives one row without a property, so that the same aggregation counts
+    # elements.
     values = elements.select("kind", "label", F.explode("props").alias("property", "value"))
     values = values.unionByName(elements.drop("props"), allowMissingColumns=True)
 
@@ -30,14 +31,20 @@ def property_profile(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "max_length": or_zero(F.max(F.length(value))),
     }
     profiles = values.groupBy("kind", "label", "property").agg(
-        F.count_if(F.isnull("property")).alias("elements"), *(column.alias(name) for name, column in evidence.items())
+        F.count_if(F.isnull("property")).alias("elements"),
+        *(column.alias(name) for name, column in evidence.items()),
+    )
+    element_count = (
+        F.max("elements").over(Window.partitionBy("kind", "label")).alias("element_count")
+    )
+    return (
+        profiles.select("kind", "label", "property", element_count, *evidence)
+        .where(not_null("property"))
     )
-    element_count = F.max("elements").over(Window.partitionBy("kind", "label")).alias("element_count")
-    return profiles.select("kind", "label", "property", element_count, *evidence).where(not_null("property"))
 
 
 def discover_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the properties of every node label and edge type, with evidence for their column types."""
+    """Find the properties of each node label and edge type, with evidence for their types."""
     return property_profile(*read_tables(spark, data_dir, "graph_nodes", "graph_edges"))
 
 
@@ -53,7 +60,9 @@ def invalid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     described = edges.drop("props")
     for end in ("src", "dst"):
-        labels = nodes.select(F.col("node_id").alias(end), F.col("node_labels").alias(f"{end}_labels"))
+        labels = nodes.select(
+            F.col("node_id").alias(end), F.col("node_labels").alias(f"{end}_labels")
+        )
         described = skew_join(described, labels, end, "left", like=edges)
     reason = first_match(
         {
@@ -64,7 +73,9 @@ def invalid_edges(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "wrong_label": F.lit(True),
         }
     )
-    return described.where(~fits("src_labels", "dst_labels")).select("edge_id", "edge_type", reason.alias("reason"))
+    return described.where(~fits("src_labels", "dst_labels")).select(
+        "edge_id", "edge_type", reason.alias("reason")
+    )
 
 
 def graph_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +84,10 @@ def graph_edge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_bags(snapshot: DataFrame, graph: DataFrame) -> DataFrame:
-    """One row: how many rows are in both frames, only in the snapshot and only in the graph, repeats included."""
-    tagged = snapshot.withColumn("in_graph", F.lit(False)).unionByName(graph.withColumn("in_graph", F.lit(True)))
+    """One row: how many rows are in both frames or only in one, repeats included."""
+    tagged = snapshot.withColumn("in_graph", F.lit(False)).unionByName(
+        graph.withColumn("in_graph", F.lit(True))
+    )
     copies = tagged.groupBy(*snapshot.columns).agg(
         F.count_if(~F.col("in_graph")).alias("old"), F.count_if("in_graph").alias("new")
     )
@@ -87,7 +100,10 @@ def compare_bags(snapshot: DataFrame, graph: DataFrame) -> DataFrame:
 
 
 def graph_snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the loadable rows of the graph with the staged snapshot, to see what the next load would change."""
+    """Reconcile the graph with the staged snapshot, to see what the next load would change.
+
+    One row per dataset. Only rows that the load would accept are compared.
+    """
     nodes, edges = read_tables(spark, data_dir, "graph_nodes", "graph_edges")
 
     def drift(dataset: Dataset) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Explaining the mart's counts: searches that never arrive, count several times, or come from robots."""
+"""Explaining the mart's counts: searches that are lost, counted twice or made by robots."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +23,19 @@ def text_obstacles(listings: DataFrame, trends: DataFrame) -> DataFrame:
 
 def user_obstacles(users: DataFrame, residences: DataFrame, regions: DataFrame) -> DataFrame:
     """Per user, ``has_gender`` and ``has_region``; the latter is null without any residence."""
-    genders = users.groupBy("user_id").agg(F.bool_or(gender_code("gender").isNotNull()).alias("has_gender"))
-    return genders.join(_reaches_any(residences, "user_id", regions, "region_id", "has_region"), "user_id", "left")
+    genders = users.groupBy("user_id").agg(
+        F.bool_or(gender_code("gender").isNotNull()).alias("has_gender")
+    )
+    return genders.join(
+        _reaches_any(residences, "user_id", regions, "region_id", "has_region"), "user_id", "left"
+    )
 
 
 def loss_funnel(searches: DataFrame, texts: DataFrame, users: DataFrame) -> DataFrame:
-    """``outcome, search_count, share``, given the obstacles of texts and users. Every outcome has a row."""
+    """``outcome, search_count, share``, given the obstacles of texts and users.
+
+    Every outcome has a row.
+    """
     by_text = {
         "null_id": ~not_null("user_id", "request_id"),
         "null_text": F.isnull("text"),
@@ -49,16 +56,21 @@ def loss_funnel(searches: DataFrame, texts: DataFrame, users: DataFrame) -> Data
 
     outcomes = [*by_text, *by_user]
     counts = judged.agg(
-        F.count(F.lit(1)).alias("total"), *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes)
+        F.count(F.lit(1)).alias("total"),
+        *(F.count_if(F.col("outcome") == name).alias(name) for name in outcomes),
     )
     funnel = counts.unpivot("total", outcomes, "outcome", "search_count")
-    return funnel.select("outcome", "search_count", or_zero(F.try_divide("search_count", "total")).alias("share"))
+    return funnel.select(
+        "outcome", "search_count", or_zero(F.try_divide("search_count", "total")).alias("share")
+    )
 
 
 def mart_loss_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every search: it can reach the mart, or this is the first reason why not."""
     texts = text_obstacles(*read_tables(spark, data_dir, "staged_contains", "staged_trends"))
-    users = user_obstacles(*read_tables(spark, data_dir, "staged_users", "staged_lives_in", "staged_regions"))
+    users = user_obstacles(
+        *read_tables(spark, data_dir, "staged_users", "staged_lives_in", "staged_regions")
+    )
     return loss_funnel(read_table(spark, data_dir, "staged_requested"), texts, users)
 
 
@@ -75,12 +87,12 @@ def inflation(source: mart.TrendsMart) -> DataFrame:
 
 
 def mart_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far repeated rows and reused ids inflate the request count of each trend and region."""
+    """Show how far repeated rows and reused ids inflate each trend and region's count."""
     return inflation(staged_mart(spark, data_dir, mart.AGE_TABLES))
 
 
 def robot_shares(searches: DataFrame, listings: DataFrame, min_rate: int) -> DataFrame:
-    """Per trend, the searches of identified users, and the part made by users who ever reached ``min_rate``."""
+    """Per trend: the searches with a user, and the part by users who reached ``min_rate``."""
     rushed = sessions(searches).where(F.col("peak_per_minute") >= min_rate)
     robots = distinct_rows(rushed, "user_id").withColumn("is_robot", F.lit(True))
     counts = user_trend_counts(searches, listings).join(robots, "user_id", "left")
@@ -93,13 +105,17 @@ def robot_shares(searches: DataFrame, listings: DataFrame, min_rate: int) -> Dat
     )
 
 
-def robot_traffic_audit(spark: SparkSession, data_dir: str, min_searches_per_minute: int = 10) -> DataFrame:
-    """Show how much of each trend's volume comes from accounts that search faster than people do."""
+def robot_traffic_audit(
+    spark: SparkSession, data_dir: str, min_searches_per_minute: int = 10
+) -> DataFrame:
+    """Show how much of each trend comes from accounts that search faster than people do."""
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     return robot_shares(searches, listings, min_searches_per_minute)
 
 
-def _reaches_any(ties: DataFrame, source: str, targets: DataFrame, key: str, flag: str) -> DataFrame:
+def _reaches_any(
+    ties: DataFrame, source: str, targets: DataFrame, key: str, flag: str
+) -> DataFrame:
     """Per ``source`` with a tie, whether any of its ties leads to one of ``targets``."""
     known = distinct_rows(targets, key).withColumn(flag, F.lit(True))
     checked = skew_join(ties.where(not_null(source, key)), known, key, "left")

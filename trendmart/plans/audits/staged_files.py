@@ -12,11 +12,18 @@ _CHUNK_NAME = r"\AREQUESTED_([0-9]{1,9})\.csv\z"
 
 
 def completeness(records: DataFrame) -> DataFrame:
-    """Per bucket and dataset, present or not: its files, records, empty files, headers and missing chunks."""
+    """Per bucket and dataset: its files, records, empty files, headers and missing chunks.
+
+    Absent datasets get a row of zeros. A bucket is complete if it has all datasets and lacks no
+    chunk.
+    """
     header = F.when(F.col("record_no") == 0, F.col("csv_text")).alias("header")
-    # Grouping by the header, rather than aggregating it, keeps the pass over all records a hash aggregate.
+    # Grouping by the header, rather than aggregating it, keeps the pass over all records a hash
+    # aggregate.
     parts = records.groupBy(*FILE, header).agg(F.count_if(F.col("record_no") > 0).alias("records"))
-    files = parts.groupBy(*FILE).agg(F.sum("records").alias("records"), F.max("header").alias("header"))
+    files = parts.groupBy(*FILE).agg(
+        F.sum("records").alias("records"), F.max("header").alias("header")
+    )
 
     chunk = F.nullif(F.regexp_extract("object_name", _CHUNK_NAME, 1).try_cast("bigint"), F.lit(0))
     measures = {
@@ -29,10 +36,18 @@ def completeness(records: DataFrame) -> DataFrame:
     found = files.groupBy("bucket_name", dataset_of_object().alias("dataset")).agg(
         *(measure.alias(name) for name, measure in measures.items())
     )
-    expected = records.select("bucket_name").distinct().withColumn("dataset", F.explode(F.lit(list(MODEL.datasets))))
-    report = expected.join(found, expected.columns, "left").withColumns({name: or_zero(name) for name in measures})
+    expected = (
+        records.select("bucket_name")
+        .distinct()
+        .withColumn("dataset", F.explode(F.lit(list(MODEL.datasets))))
+    )
+    report = expected.join(found, expected.columns, "left").withColumns(
+        {name: or_zero(name) for name in measures}
+    )
     is_whole = (F.col("file_count") > 0) & (F.col("missing_chunks") == 0)
-    return report.withColumn("bucket_complete", F.bool_and(is_whole).over(Window.partitionBy("bucket_name")))
+    return report.withColumn(
+        "bucket_complete", F.bool_and(is_whole).over(Window.partitionBy("bucket_name"))
+    )
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

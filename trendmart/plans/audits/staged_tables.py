@@ -36,9 +36,14 @@ def orphans(referring: DataFrame, referenced: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the user, region and trend ids that ties point at in vain, since the load does not check them."""
+    """List the user, region and trend ids that ties refer to but that do not exist.
+
+    The load does not check them, and the mart silently drops their rows.
+    """
     return union_all(
-        orphans(*read_tables(spark, data_dir, referring, referenced), key).select(F.lit(name).alias("relation"), "*")
+        orphans(*read_tables(spark, data_dir, referring, referenced), key).select(
+            F.lit(name).alias("relation"), "*"
+        )
         for name, (referring, referenced, key) in RELATIONS.items()
     )
 
@@ -46,11 +51,14 @@ def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """``id, row_count, version_count, conflicting_columns`` for the ids that have several rows.
 
-    The repeated ids are found from the key column alone, so that only their rows are compared in full.
+    The repeated ids are found from the key column alone, so that only their rows are compared in
+    full.
     """
 
     def has_several_values(name: str) -> Column:
-        return (F.min(name) != F.max(name)) | (F.bool_or(F.isnull(name)) & F.bool_or(F.isnotnull(name)))
+        return (F.min(name) != F.max(name)) | (
+            F.bool_or(F.isnull(name)) & F.bool_or(F.isnotnull(name))
+        )
 
     repeated = _rows_per_id(rows, key).where(F.col("row_count") > 1).select(key)
     versions = skew_join(rows, repeated, key, "left_semi").groupBy(*rows.columns).count()
@@ -65,7 +73,9 @@ def key_conflicts(rows: DataFrame, key: str) -> DataFrame:
 def key_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find anchor ids that occur more than once, telling plain repeats from conflicting rows."""
     return union_all(
-        key_conflicts(read_table(spark, data_dir, table), key).select(F.lit(entity).alias("entity"), "*")
+        key_conflicts(read_table(spark, data_dir, table), key).select(
+            F.lit(entity).alias("entity"), "*"
+        )
         for entity, (table, key) in ENTITIES.items()
     )
 
@@ -73,8 +83,8 @@ def key_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact nulls, cardinality, range and most frequent value of every column of the named tables.
 
-    All cells are counted in one shuffle. A cell has one slot per data type and fills only its own, which
-    keeps each column's natural order.
+    All cells are counted in one shuffle. A cell has one slot per data type and fills only its own,
+    which keeps each column's natural order.
     """
     types = dict.fromkeys(field.dataType for rows in tables.values() for field in rows.schema)
     slots = {f"slot_{index}": data_type for index, data_type in enumerate(types)}
@@ -82,16 +92,21 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cell(table: str, field: StructField) -> Column:
         values = [
-            (F.col(field.name) if field.dataType == data_type else F.lit(None).cast(data_type)).alias(slot)
+            (
+                F.col(field.name) if field.dataType == data_type else F.lit(None).cast(data_type)
+            ).alias(slot)
             for slot, data_type in slots.items()
         ]
-        return F.struct(F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), *values)
+        return F.struct(
+            F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), *values
+        )
 
     def shown(value: Column) -> Column:
         return F.coalesce(*(as_text(value[slot], data_type) for slot, data_type in slots.items()))
 
     cells = union_all(
-        rows.select(F.inline(F.array(*(cell(name, field) for field in rows.schema)))) for name, rows in tables.items()
+        rows.select(F.inline(F.array(*(cell(name, field) for field in rows.schema))))
+        for name, rows in tables.items()
     )
     count, is_filled = F.col("count"), any_of(F.isnotnull(slot) for slot in slots)
     profiles = cells.groupBy(*cells.columns).count().groupBy(*column).agg(
@@ -116,7 +131,8 @@ def staged_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_by_day(searches: DataFrame) -> DataFrame:
     """Per day, how far searches lag behind the newest time that arrived before them, by request id.
 
-    Within one id, times are taken in ascending order, so rows that share an id never make each other late.
+    Within one id, times are taken in ascending order, so rows that share an id never make each
+    other late.
     """
     timed = searches.where(not_null("request_id", "request_date"))
     arrivals = count_searches(timed, "request_id", epoch_seconds("request_date").alias("second"))

@@ -7,8 +7,10 @@ from trendmart.operators.similarity import similar_sets
 from trendmart.sources.tables import read_table
 
 
-def approx_similar_users(spark: SparkSession, data_dir: str, threshold: float = 0.5, min_texts: int = 8) -> DataFrame:
-    """Find pairs of users who search nearly the same texts, such as accounts that inflate a trend together.
+def approx_similar_users(
+    spark: SparkSession, data_dir: str, threshold: float = 0.5, min_texts: int = 8
+) -> DataFrame:
+    """Find users who search nearly the same texts, such as accounts that push a trend together.
 
     Reported pairs and their figures are exact; a few pairs close to the threshold may be missed.
     """

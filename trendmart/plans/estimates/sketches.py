@@ -25,31 +25,57 @@ GAP_ACCURACY = 10_000
 def daily_audience_sketches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """``trend_id, request_day, users``: a HyperLogLog sketch of the day's users."""
     dated = searches.where(not_null("user_id", "request_date"))
-    visits = with_trends(dated.select("user_id", "text", day_of("request_date").alias("request_day")), listings)
-    return visits.groupBy("trend_id", "request_day").agg(F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users"))
+    visits = with_trends(
+        dated.select("user_id", "text", day_of("request_date").alias("request_day")), listings
+    )
+    return visits.groupBy("trend_id", "request_day").agg(
+        F.hll_sketch_agg("user_id", REACH_PRECISION).alias("users")
+    )
 
 
 def reach(sketches: DataFrame, *periods: Column) -> DataFrame:
-    """Distinct users per trend and period. Each of ``periods`` names the period that ``request_day`` is in."""
-    by_period = sketches.withColumn("period", F.explode(F.array(*periods))).groupBy("trend_id", "period")
+    """Distinct users per trend and period.
+
+    Each of ``periods`` names the period that ``request_day`` is in.
+    """
+    by_period = (
+        sketches.withColumn("period", F.explode(F.array(*periods)))
+        .groupBy("trend_id", "period")
+    )
     return by_period.agg(F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"))
 
 
-def approx_trend_reach(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Store daily audience sketches, and estimate each trend's monthly and total users from them alone."""
-    sketches = daily_audience_sketches(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
-    stored = Warehouse(output_folder(spark, output_root)).publish("data_mart.Daily_Audiences", sketches)
-    return reach(stored, F.substring_index(F.col("request_day").cast("string"), "-", 2), F.lit("all"))
+def approx_trend_reach(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Estimate each trend's monthly and total users from stored daily sketches.
+
+    The sketches answer any other period too, without another pass over the searches; see ``reach``.
+    """
+    sketches = daily_audience_sketches(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains")
+    )
+    stored = Warehouse(output_folder(spark, output_root)).publish(
+        "data_mart.Daily_Audiences", sketches
+    )
+    return reach(
+        stored, F.substring_index(F.col("request_day").cast("string"), "-", 2), F.lit("all")
+    )
 
 
 def heavy_texts(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Every text with 1% of its trend's searches, none with under 0.5%, and counts within 0.5% of the total."""
+    """Every text with 1% of its trend's searches, and none with under 0.5%.
+
+    The counts are off by less than 0.5% of the trend's exact total, in any row order.
+    """
     most = int(1 / HEAVY_SHARE)
     leaders = F.call_function("approx_top_k", F.col("text"), F.lit(2 * most), F.lit(TRACKED_TEXTS))
     sketched = with_trends(searches.select("text"), listings).groupBy("trend_id").agg(
         leaders.alias("leaders"), F.count(F.lit(1)).alias("trend_total")
     )
-    texts = sketched.select("trend_id", F.inline("leaders").alias("text", "approx_count"), "trend_total")
+    texts = sketched.select(
+        "trend_id", F.inline("leaders").alias("text", "approx_count"), "trend_total"
+    )
     return texts.where(F.col("approx_count") >= HEAVY_SHARE * F.col("trend_total"))
 
 
@@ -59,11 +85,16 @@ def approx_heavy_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gap_quantiles(searches: DataFrame) -> DataFrame:
-    """Per day, the number and the quantiles of the seconds since each searcher's previous search."""
+    """Per day, the number and quantiles of the seconds since the user's previous search."""
     gap = epoch_seconds("request_date") - epoch_seconds("previous_date")
     quantiles = F.percentile_approx(gap, list(GAP_QUANTILES.values()), GAP_ACCURACY)
-    return with_previous(searches).groupBy(day_of("request_date").alias("request_day")).agg(
-        F.count(F.lit(1)).alias("gap_count"), *(quantiles[index].alias(name) for index, name in enumerate(GAP_QUANTILES))
+    return (
+        with_previous(searches)
+        .groupBy(day_of("request_date").alias("request_day"))
+        .agg(
+            F.count(F.lit(1)).alias("gap_count"),
+            *(quantiles[index].alias(name) for index, name in enumerate(GAP_QUANTILES)),
+        )
     )
 
 

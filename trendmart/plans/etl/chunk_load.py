@@ -1,4 +1,4 @@
-"""A request load that goes chunk by chunk, so that an interruption costs one chunk and not the whole load."""
+"""A request load that goes chunk by chunk, so that an interruption costs only one chunk."""
 
 from datetime import date, datetime
 
@@ -29,9 +29,10 @@ _COUNT_COLUMNS = {
 
 
 class ChunkLoad:
-    """Loads one set of searches under ``root``. All its state is in files, so any later process can resume it.
+    """Loads one set of searches under ``root``.
 
-    Each chunk is its own load in every table. Repairing a half-stored chunk is therefore just writing it again.
+    All its state is in files, so any later process can resume it. Each chunk is its own load in
+    every table. Repairing a half-stored chunk is therefore just writing it again.
     """
 
     def __init__(self, root: StoragePath, load_time: datetime):
@@ -45,7 +46,9 @@ class ChunkLoad:
         if self._progress.is_finished("staging"):
             return
         chunk = F.pmod(F.hash(F.spark_partition_id(), *searches.columns), F.lit(chunks))
-        writer = searches.withColumn("chunk", chunk).write.option("partitionOverwriteMode", "static")
+        writer = searches.withColumn("chunk", chunk).write.option(
+            "partitionOverwriteMode", "static"
+        )
         writer.partitionBy("chunk").parquet(str(self._chunks), "overwrite")
         for number in range(chunks):
             (self._chunks / f"chunk={number}").make_folder()
@@ -61,11 +64,16 @@ class ChunkLoad:
     def run(self, listings: DataFrame, max_writes: int | None = None) -> bool:
         """Store the pending chunks and then build Contains. Returns whether the load is complete.
 
-        With ``max_writes``, stop after writing that many chunk tables, even in the middle of a chunk.
+        With ``max_writes``, stop after writing that many chunk tables, even in the middle of a
+        chunk.
         """
         for chunk in self.pending_chunks():
-            searches = self.warehouse.spark.read.schema(SEARCHES.schema).parquet(str(self._chunks / chunk))
-            outputs = load_outputs({SEARCHES.name: screen_typed(searches, SEARCHES)}, REQUEST_TABLES, self._load_time)
+            searches = self.warehouse.spark.read.schema(SEARCHES.schema).parquet(
+                str(self._chunks / chunk)
+            )
+            outputs = load_outputs(
+                {SEARCHES.name: screen_typed(searches, SEARCHES)}, REQUEST_TABLES, self._load_time
+            )
             allowed = dict(list(outputs.items())[:max_writes])
             self.warehouse.replace_tables(allowed, chunk.replace("=", "-"))
             if len(allowed) < len(outputs):
@@ -80,16 +88,23 @@ class ChunkLoad:
     def rows_per_request(self) -> DataFrame:
         """For each request id, its number of rows in each of the five stored tables."""
         stored = union_all(
-            self.warehouse.read_all(anchor_table(table)).select("request_id", F.lit(table).alias("table"))
+            self.warehouse.read_all(anchor_table(table)).select(
+                "request_id", F.lit(table).alias("table")
+            )
             for table in _COUNT_COLUMNS
         )
-        counts = [F.count_if(F.col("table") == table).alias(name) for table, name in _COUNT_COLUMNS.items()]
+        counts = [
+            F.count_if(F.col("table") == table).alias(name)
+            for table, name in _COUNT_COLUMNS.items()
+        ]
         return stored.groupBy("request_id").agg(*counts)
 
     def _build_contains(self, listings: DataFrame) -> None:
         pairs = accepted(screen_typed(listings, MODEL.datasets["CONTAINS"]))
         texts = self.warehouse.read_all(anchor_table("Request_Text")).drop(LOAD, LOAD_DATE)
-        self.warehouse.replace(anchor_table("Contains"), stamp(resolve(pairs, texts), self._load_time), "all-chunks")
+        self.warehouse.replace(
+            anchor_table("Contains"), stamp(resolve(pairs, texts), self._load_time), "all-chunks"
+        )
 
 
 def load_resume_after_stop(
@@ -100,9 +115,10 @@ def load_resume_after_stop(
     chunks: int = 4,
     stop_after_writes: int = 12,
 ) -> DataFrame:
-    """A recovery drill: stop a chunked load inside a chunk, resume it, and count every request's stored rows.
+    """A recovery drill: stop a chunked load midway, resume it, and count the stored rows.
 
-    A chunk takes five writes, so by default the stop leaves two chunks stored and the third in two tables.
+    A chunk takes five writes, so by default the stop leaves two chunks stored and the third in two
+    tables.
     """
     root = output_folder(spark, output_root)
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")

@@ -31,8 +31,9 @@ def run_daily(
 ) -> list[str]:
     """Run all stages for one day, or only the given ones, and return those that had work to do.
 
-    Snapshots go to ``<root>/snapshots`` and the warehouse's namespaces directly under ``root``. A finished
-    stage is kept unless ``redo`` is set. Running a stage reopens the later ones, whose input it changes.
+    Snapshots go to ``<root>/snapshots`` and the warehouse's namespaces directly under ``root``. A
+    finished stage is kept unless ``redo`` is set. Running a stage reopens the later ones, whose
+    input it changes.
     """
     unknown = sorted(set(stages) - set(STAGES))
     if unknown:
@@ -64,9 +65,15 @@ def run_daily(
 
 
 def graph_to_mart(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = GRAPH_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = GRAPH_DAY,
 ) -> DataFrame:
-    """Take the graph through CSV files and anchor tables to the stored trends mart, and return the mart."""
+    """Take the graph through CSV files and anchor tables to the stored trends mart.
+
+    Returns the mart. A rerun on the same ``output_root`` keeps the stages that have finished.
+    """
     root = output_folder(spark, output_root)
     run_daily(root, snapshot_date, data_dir)
     return Warehouse(root).read(MART_TABLE, snapshot_date)

@@ -29,11 +29,16 @@ def screen_staged(
 ) -> dict[str, DataFrame]:
     """Read and screen the staged datasets that the given tables need."""
     datasets = [model.datasets[name] for name in source_datasets(tables, model)]
-    return {dataset.name: screen_typed(read_staged(spark, data_dir, dataset), dataset) for dataset in datasets}
+    return {
+        dataset.name: screen_typed(read_staged(spark, data_dir, dataset), dataset)
+        for dataset in datasets
+    }
 
 
-def parse_once(spark: SparkSession, records: Mapping[str, DataFrame], model: Model = MODEL) -> dict[str, DataFrame]:
-    """Screen raw datasets and keep the result, so that CSV is not parsed again for each of its tables."""
+def parse_once(
+    spark: SparkSession, records: Mapping[str, DataFrame], model: Model = MODEL
+) -> dict[str, DataFrame]:
+    """Screen raw datasets and keep the result, so that CSV is not parsed again per table."""
 
     def parse(name: str) -> DataFrame:
         return materialize(screen_text(records[name], model.datasets[name]))
@@ -48,10 +53,14 @@ def load_outputs(
     model: Model = MODEL,
     carry: Sequence[str] = (),
 ) -> dict[str, DataFrame]:
-    """What a load writes, by warehouse name: the given tables and the quarantine, all with ``load_date``."""
-    built = decompose({name: accepted(rows) for name, rows in screened.items()}, tables, model, carry)
+    """What a load writes, by warehouse name: the given tables and the quarantine, stamped."""
+    built = decompose(
+        {name: accepted(rows) for name, rows in screened.items()}, tables, model, carry
+    )
     outputs = {anchor_table(name): rows for name, rows in built.items()}
-    outputs[QUARANTINE] = union_all(rejected(rows, model.datasets[name]) for name, rows in screened.items())
+    outputs[QUARANTINE] = union_all(
+        rejected(rows, model.datasets[name]) for name, rows in screened.items()
+    )
     return {table: stamp(rows, load_time) for table, rows in outputs.items()}
 
 
@@ -65,7 +74,8 @@ def load_staged(
 ) -> None:
     """Load typed staged datasets as one snapshot, into all tables or only the given ones.
 
-    ``load_time`` defaults to the start of the snapshot's day, so that a reload writes identical rows.
+    ``load_time`` defaults to the start of the snapshot's day, so that a reload writes identical
+    rows.
     """
     tables = tables or list(model.tables)
     screened = screen_staged(warehouse.spark, data_dir, tables, model)
@@ -74,7 +84,10 @@ def load_staged(
 
 
 def load_csv_snapshot(
-    warehouse: Warehouse, snapshot: CsvSnapshot, load_time: datetime | None = None, model: Model = MODEL
+    warehouse: Warehouse,
+    snapshot: CsvSnapshot,
+    load_time: datetime | None = None,
+    model: Model = MODEL,
 ) -> None:
     """Load a day's CSV files into all tables. Nothing is written unless every dataset is there."""
     records = {name: snapshot.read(dataset) for name, dataset in model.datasets.items()}
@@ -83,7 +96,9 @@ def load_csv_snapshot(
     warehouse.replace_tables(outputs, snapshot.day)
 
 
-def stored_tables(warehouse: Warehouse, snapshot_date: date, tables: Iterable[str]) -> dict[str, DataFrame]:
+def stored_tables(
+    warehouse: Warehouse, snapshot_date: date, tables: Iterable[str]
+) -> dict[str, DataFrame]:
     """One snapshot of the given anchor tables."""
     return {name: warehouse.read(anchor_table(name), snapshot_date) for name in tables}
 
@@ -96,19 +111,30 @@ def load_anchor_model(
     load_time: datetime | None = None,
     model: Model = MODEL,
 ) -> DataFrame:
-    """Load the staged snapshot into the 16 anchor, attribute and tie tables, and return every stored row."""
+    """Load the staged snapshot into the 16 anchor tables, and return every stored row.
+
+    Rows with a null id or an unknown gender or status go to the quarantine. All others are stored,
+    repeats included. A reload replaces this snapshot only.
+    """
     warehouse = Warehouse(output_folder(spark, output_root))
     load_staged(warehouse, data_dir, snapshot_date, load_time, model=model)
     return long_form(stored_tables(warehouse, snapshot_date, model.tables))
 
 
 def resolve_contains_tie(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
     """Tie each trend to every search of a text that it lists, and store that as the Contains table.
 
     Texts must be exactly equal, and repeats on either side multiply.
     """
-    datasets = {name: accepted(rows) for name, rows in screen_staged(spark, data_dir, ["Contains"]).items()}
+    datasets = {
+        name: accepted(rows) for name, rows in screen_staged(spark, data_dir, ["Contains"]).items()
+    }
     tie = stamp(decompose(datasets, ["Contains"])["Contains"], midnight(snapshot_date))
-    return Warehouse(output_folder(spark, output_root)).publish(anchor_table("Contains"), tie, snapshot_date)
+    return Warehouse(output_folder(spark, output_root)).publish(
+        anchor_table("Contains"), tie, snapshot_date
+    )

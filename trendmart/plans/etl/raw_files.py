@@ -1,4 +1,4 @@
-"""Loading from the table of raw CSV records, which holds the files of many days (buckets) at once."""
+"""Loading from the table of raw CSV records, which holds the files of many days (buckets)."""
 
 import logging
 from datetime import UTC, datetime
@@ -25,13 +25,19 @@ def missing_datasets(records: DataFrame, model: Model = MODEL) -> dict[str, list
     """For every bucket, of which there is one per day, the datasets that it has no file of."""
     present = records.select("bucket_name", dataset_of_object(model).alias("dataset")).distinct()
     inventory = present.groupBy("bucket_name").agg(F.collect_set("dataset")).collect()
-    return {bucket: [name for name in model.datasets if name not in found] for bucket, found in sorted(inventory)}
+    return {
+        bucket: [name for name in model.datasets if name not in found]
+        for bucket, found in sorted(inventory)
+    }
 
 
 def load_buckets(
     warehouse: Warehouse, records: DataFrame, load_time: datetime, model: Model = MODEL
 ) -> dict[str, list[str]]:
-    """Load each complete bucket as its own snapshot, all in one pass. Returns what each bucket lacks."""
+    """Load each complete bucket as its own snapshot, all in one pass.
+
+    Returns what each bucket lacks.
+    """
     lacking = missing_datasets(records, model)
     complete = [bucket for bucket, missing in lacking.items() if not missing]
     for bucket, missing in lacking.items():
@@ -40,11 +46,15 @@ def load_buckets(
 
     loadable = records.where(F.col("bucket_name").isin(complete))
     raw = {name: read_dataset(loadable, dataset) for name, dataset in model.datasets.items()}
-    outputs = load_outputs(parse_once(warehouse.spark, raw, model), model.tables, load_time, model, ["bucket_name"])
+    outputs = load_outputs(
+        parse_once(warehouse.spark, raw, model), model.tables, load_time, model, ["bucket_name"]
+    )
 
     def store(table: str) -> None:
         rows = outputs[table].withColumn(LOAD, F.col("bucket_name"))
-        warehouse.replace_loads(table, rows if table == QUARANTINE else rows.drop("bucket_name"), complete)
+        warehouse.replace_loads(
+            table, rows if table == QUARANTINE else rows.drop("bucket_name"), complete
+        )
 
     run_concurrently(warehouse.spark, store, outputs)
     return lacking
@@ -57,9 +67,10 @@ def load_csv_snapshots(
     bucket: str | None = None,
     load_time: datetime | None = None,
 ) -> DataFrame:
-    """Load every day that has all six datasets, or only ``bucket``, and count the rows stored per table.
+    """Load each day that has all six datasets, or only ``bucket``; count the stored rows.
 
-    Bad records go to the quarantine, which is counted too. Incomplete days are skipped with a warning.
+    Bad records go to the quarantine, which is counted too. Incomplete days are skipped with a
+    warning.
     """
     warehouse = Warehouse(output_folder(spark, output_root))
     records = select_files(read_table(spark, data_dir, "csv_records"), bucket)
@@ -68,12 +79,18 @@ def load_csv_snapshots(
 
     tables = {name: anchor_table(name) for name in MODEL.tables} | {"Quarantine": QUARANTINE}
     ones = [
-        warehouse.read_all(table).select(LOAD, F.lit(name).alias("table_name"), F.lit(1).alias("rows"))
+        warehouse.read_all(table).select(
+            LOAD, F.lit(name).alias("table_name"), F.lit(1).alias("rows")
+        )
         for name, table in tables.items()
     ]
-    zeros = values_frame(spark, product(loaded, tables, [0]), f"{LOAD} string, table_name string, rows int")
+    zeros = values_frame(
+        spark, product(loaded, tables, [0]), f"{LOAD} string, table_name string, rows int"
+    )
     rows = union_all([*ones, zeros]).where(F.col(LOAD).isin(loaded))
-    return rows.groupBy(F.col(LOAD).alias("bucket_name"), "table_name").agg(F.sum("rows").alias("row_count"))
+    return rows.groupBy(F.col(LOAD).alias("bucket_name"), "table_name").agg(
+        F.sum("rows").alias("row_count")
+    )
 
 
 def read_user_files(
@@ -83,7 +100,11 @@ def read_user_files(
     bucket: str | None = None,
     file: str | None = None,
 ) -> DataFrame:
-    """Read raw user files by column name into typed rows, with gender encoded and bad records flagged."""
+    """Read raw user files by column name into typed rows, with gender encoded.
+
+    Bad records keep their lineage and a ``reject_reason``, and their raw text goes to the
+    quarantine.
+    """
     records = select_files(read_table(spark, data_dir, "csv_records"), bucket, file)
     columns = {name: F.col(name) for name in ("user_id", "username", "birthdate", "reg_date")}
     columns["gender_id"] = gender_code("gender")
@@ -95,18 +116,32 @@ def read_user_files(
 def read_request_chunks(
     spark: SparkSession, data_dir: str, output_root: str | None = None, prefix: str = "REQUESTED_"
 ) -> DataFrame:
-    """Read all files whose names start with ``prefix`` as one typed set of searches, with file lineage."""
+    """Read all files whose names start with ``prefix`` as one typed set of searches.
+
+    Bad records keep their lineage and a ``reject_reason``, and their raw text goes to the
+    quarantine.
+    """
     dataset = MODEL.datasets["REQUESTED"]
     records = read_dataset(read_table(spark, data_dir, "csv_records"), dataset, prefix)
-    return _typed_records(records, dataset, {name: F.col(name) for name in dataset.columns}, output_root, prefix)
+    return _typed_records(
+        records, dataset, {name: F.col(name) for name in dataset.columns}, output_root, prefix
+    )
 
 
 def _typed_records(
-    records: DataFrame, dataset: Dataset, columns: dict[str, Column], output_root: str | None, load: str
+    records: DataFrame,
+    dataset: Dataset,
+    columns: dict[str, Column],
+    output_root: str | None,
+    load: str,
 ) -> DataFrame:
-    """Quarantine the bad records under the name ``load``, and return all records, the bad ones blanked."""
+    """Quarantine the bad records under the name ``load``; return all, the bad ones blanked."""
     screened = materialize(screen_text(records, dataset))
     warehouse = Warehouse(output_folder(records.sparkSession, output_root))
-    warehouse.replace("quarantine.Unreadable_Records", rejected(screened, dataset), load or dataset.name)
-    values = [F.when(F.col(REJECT_REASON).isNull(), value).alias(name) for name, value in columns.items()]
+    warehouse.replace(
+        "quarantine.Unreadable_Records", rejected(screened, dataset), load or dataset.name
+    )
+    values = [
+        F.when(F.col(REJECT_REASON).isNull(), value).alias(name) for name, value in columns.items()
+    ]
     return screened.select(*LINEAGE, *values, REJECT_REASON)

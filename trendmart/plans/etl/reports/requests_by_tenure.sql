@@ -1,5 +1,6 @@
--- Distinct requests, users and trends per request month, trend status and user tenure in years at :as_of.
--- Users and trends are counted apart, so that a request id with many of both never multiplies them.
+-- Distinct requests, users and trends per request month, trend status and user tenure in years at
+-- :as_of. Users and trends are counted apart, so that a request id with many of both never
+-- multiplies them.
 WITH months AS (
     SELECT DISTINCT request_id, trunc(CAST(`date` AS DATE), 'month') AS request_month
     FROM anchor_model.Request_Date

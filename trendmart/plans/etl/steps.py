@@ -1,4 +1,4 @@
-"""Single steps of the extract and the load, to look at what one of them does without running the rest."""
+"""Single steps of the extract and the load, to inspect one without running the rest."""
 
 from datetime import date
 
@@ -36,16 +36,19 @@ def graph_event_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_attributes(spark: SparkSession, data_dir: str, dataset: str = "User") -> DataFrame:
-    """A graph dataset with its properties parsed to their declared types, and the load's verdict on each row."""
+    """A graph dataset parsed to its declared types, with the load's verdict on each row."""
     spec = MODEL.datasets[dataset]
     records = scan_dataset(*read_tables(spark, data_dir, "graph_nodes", "graph_edges"), spec)
     return screen_text(records, spec).drop(RAW_RECORD)
 
 
 def snapshot_write(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
-    """Archive the typed staged tables as a CSV snapshot; count the records read back, and the loadable ones."""
+    """Archive the staged tables as a CSV snapshot; count the records and the loadable ones."""
     snapshot = CsvSnapshot(output_folder(spark, output_root), snapshot_date)
 
     def archive(dataset: Dataset) -> DataFrame:
@@ -67,12 +70,17 @@ def project_rename(spark: SparkSession, data_dir: str, table: str = "Request_Dat
 
 
 def encode_knots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gender and status label in the snapshot, with its code (null if it has none) and its rows."""
+    """Every gender and status label in the snapshot, with its code, if any, and its rows."""
     return union_all(
         read_staged(spark, data_dir, dataset)
         .groupBy(F.col(field.column).alias("label"))
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(field.column).alias("knot"), "label", encode("label", field.codes).alias("code"), "row_count")
+        .select(
+            F.lit(field.column).alias("knot"),
+            "label",
+            encode("label", field.codes).alias("code"),
+            "row_count",
+        )
         for dataset in MODEL.datasets.values()
         for field in dataset.fields_of_kind("code")
     )
@@ -84,7 +92,7 @@ def anchor_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the load would write to the Request anchor, its two attributes and the Requested tie."""
+    """The rows that the load would write to Request, its two attributes and Requested."""
     return _dry_run(spark, data_dir, "REQUESTED")
 
 
@@ -95,13 +103,22 @@ def tie_lives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scan(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
     nodes, edges = read_tables(spark, data_dir, "graph_nodes", "graph_edges")
-    return stack_datasets({name: scan_dataset(nodes, edges, MODEL.datasets[name]) for name in datasets})
+    return stack_datasets(
+        {name: scan_dataset(nodes, edges, MODEL.datasets[name]) for name in datasets}
+    )
 
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    return decompose({name: accepted(rows) for name, rows in screen_staged(spark, data_dir, names).items()}, names)
+    return decompose(
+        {name: accepted(rows) for name, rows in screen_staged(spark, data_dir, names).items()},
+        names,
+    )
 
 
 def _dry_run(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    tables = _tables(spark, data_dir, [name for name, table in MODEL.tables.items() if table.dataset.name == dataset])
+    tables = _tables(
+        spark,
+        data_dir,
+        [name for name, table in MODEL.tables.items() if table.dataset.name == dataset],
+    )
     return long_form({name: stamp(rows, midnight(STAGED_DAY)) for name, rows in tables.items()})

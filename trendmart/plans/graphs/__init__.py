@@ -1 +1 @@
-"""Graph analyses: connected groups of nodes, accounts and spellings, and the paths that searches take."""
+"""Graph analyses: connected nodes, accounts and spellings, and the paths of searches."""

@@ -34,22 +34,35 @@ def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_groups(users: DataFrame, max_holders: int = MAX_USERNAME_HOLDERS) -> DataFrame:
-    """Each user with the smallest id and the size of their group. Holders of a name link to its first holder."""
+    """Each user with the smallest id and the size of their group.
+
+    Holders of a name link to its first holder.
+    """
     held = distinct_rows(users, "user_id", "username")
-    names = held.groupBy("username").agg(F.count(F.lit(1)).alias("holders"), F.min("user_id").alias("first_holder"))
+    names = held.groupBy("username").agg(
+        F.count(F.lit(1)).alias("holders"), F.min("user_id").alias("first_holder")
+    )
     links = skew_join(held, names.where(F.col("holders").between(2, max_holders)), "username")
     summary = F.min("user_id").alias("group_id"), F.count(F.lit(1)).alias("group_size")
-    return with_component_summary(distinct_rows(users, "user_id"), "user_id", links.select("user_id", "first_holder"), *summary)
+    return with_component_summary(
+        distinct_rows(users, "user_id"),
+        "user_id",
+        links.select("user_id", "first_holder"),
+        *summary,
+    )
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the user ids that have shared a username at any time, directly or through other accounts."""
+    """Group the user ids that have shared a username, directly or through other accounts.
+
+    Names count at any time. One with more than 20 holders is a placeholder and links nobody.
+    """
     past, current = read_tables(spark, data_dir, "past_users", "staged_users")
     return account_groups(past.drop("snapshot_date").unionByName(current))
 
 
 def spelling_groups(searches: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
-    """The texts linked to others by single edits, each with its cluster's most searched text and totals."""
+    """The texts linked by single edits, with their cluster's most searched text and totals."""
     texts = with_unique_ids(text_demand(searches).where(F.length("text") >= min_length), "text_id")
     clustered = with_component_summary(
         texts,
@@ -63,5 +76,8 @@ def spelling_groups(searches: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> D
 
 
 def spelling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster search texts that are spelling variants of each other, and pick a canonical spelling."""
+    """Cluster search texts that are spelling variants, and pick a canonical spelling.
+
+    Texts of at least five code points are linked if one edit turns one into the other.
+    """
     return spelling_groups(read_table(spark, data_dir, "staged_requested"))

@@ -1,4 +1,4 @@
-"""The graph whose nodes are search texts and whose edges are users' steps from one search to the next."""
+"""The graph of search texts, whose edges are users' steps from one search to the next."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from trendmart.sources.tables import read_table, read_tables
 def text_scores(searches: DataFrame, iterations: int = 20) -> DataFrame:
     """``text, score``. Texts are numbered first, so that the iterations shuffle integers."""
     nodes = with_unique_ids(_path_texts(searches), "text_id")
-    steps = materialize(transitions(searches).groupBy(*TRANSITION).agg(F.count(F.lit(1)).alias("weight")))
+    steps = materialize(
+        transitions(searches).groupBy(*TRANSITION).agg(F.count(F.lit(1)).alias("weight"))
+    )
     edges = steps
     for text, end in zip(TRANSITION, ("src", "dst")):
         edges = skew_join(edges, nodes.toDF(text, end), text, like=steps).drop(text)
@@ -29,11 +31,16 @@ def text_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20) -> D
 
 
 def proposed_trends(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per unlisted text: the trend that reached it, after how many steps and with what weight; else nulls."""
+    """Per unlisted text: the trend that reached it, in which step and with what weight.
+
+    A listed text starts with its smallest trend id. A text that is never reached has nulls.
+    """
     listed = listings.where(not_null("trend_id", "text"))
     seeds = listed.groupBy(F.col("text").alias("node")).agg(F.min("trend_id").alias("label"))
     labels = spread_labels(seeds, session_links(searches)).select("node", "label", "step", "weight")
-    labelled = _path_texts(searches).join(labels.toDF("text", "trend_id", "round_no", "weight"), "text", "left")
+    labelled = _path_texts(searches).join(
+        labels.toDF("text", "trend_id", "round_no", "weight"), "text", "left"
+    )
     return labelled.where(~F.col("round_no").eqNullSafe(0))
 
 

@@ -1 +1,4 @@
-"""Learned models over searches. Those with a held-out test write its result next to their output."""
+"""Learned models over searches.
+
+Those with a held-out test write its result next to their output.
+"""

@@ -14,7 +14,7 @@ HOLDOUT_EVERY = 5
 
 
 def report_metrics(root: StoragePath, name: str, outcomes: DataFrame, **metrics: Column) -> dict:
-    """Aggregate ``outcomes`` to one row of metrics, log it, and write it to ``metrics/<name>.json``."""
+    """Aggregate ``outcomes`` to metrics, log them, and write ``metrics/<name>.json``."""
     values = outcomes.agg(*(metric.alias(key) for key, metric in metrics.items())).first().asDict()
     log.info("%s: %s", name, values)
     (root / "metrics" / f"{name}.json").write_text(json.dumps(values))

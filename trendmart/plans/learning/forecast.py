@@ -15,43 +15,66 @@ HISTORY_WEEKS = 6
 RHYTHM_PRIOR = 30
 
 
-def fit_weekly_model(daily_counts: DataFrame, cutoff: date, weeks: int = HISTORY_WEEKS) -> DataFrame:
-    """``trend_id, weekday, forecast`` from the days before ``cutoff``: a level times a weekday factor.
+def fit_weekly_model(
+    daily_counts: DataFrame, cutoff: date, weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """``trend_id, weekday, forecast``: a level times a weekday factor, fitted before ``cutoff``.
 
-    The factor blends the trend's own rhythm with that of all trends. The level is the median of the recent
-    days with the rhythm taken out, so a past burst does not lift the forecast.
+    The factor blends the trend's own rhythm with that of all trends. The level is the median of the
+    recent days with the rhythm taken out, so a past burst does not lift the forecast.
     """
     history = daily_counts.where(F.col("request_day") < cutoff)
     recent = _on_days(history, history, cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1))
     count = F.col("search_count")
     per_weekday = recent.groupBy("weekday").agg((F.sum(count) + 1).alias("total"))
-    common = per_weekday.select("weekday", (F.col("total") / per_weekday.agg(F.avg("total")).scalar()).alias("common"))
+    common = per_weekday.select(
+        "weekday", (F.col("total") / per_weekday.agg(F.avg("total")).scalar()).alias("common")
+    )
 
     on_weekday = F.sum(count).over(Window.partitionBy("trend_id", "weekday"))
     on_average_weekday = F.sum(count).over(Window.partitionBy("trend_id")) / 7
     factor = (on_weekday + RHYTHM_PRIOR * F.col("common")) / (on_average_weekday + RHYTHM_PRIOR)
     adjusted = recent.join(F.broadcast(common), "weekday").withColumn("factor", factor)
     level = F.median(count / F.col("factor")).over(Window.partitionBy("trend_id"))
-    return adjusted.select("trend_id", "weekday", (level * F.col("factor")).alias("forecast")).distinct()
+    return (
+        adjusted.select("trend_id", "weekday", (level * F.col("factor")).alias("forecast"))
+        .distinct()
+    )
 
 
 def backtest(daily_counts: DataFrame, cutoff: date, days: int) -> DataFrame:
-    """The forecast for the ``days`` from ``cutoff``, beside what happened and the last week before as a baseline."""
+    """The forecast from ``cutoff`` on, beside what happened and last week as a baseline."""
     history = daily_counts.where(F.col("request_day") < cutoff)
     actual = _on_days(history, daily_counts, cutoff, cutoff + timedelta(days=days - 1))
     last_week = _on_days(history, history, cutoff - timedelta(weeks=1), cutoff - timedelta(days=1))
-    baseline = last_week.select("trend_id", "weekday", F.col("search_count").alias("baseline_count"))
+    baseline = last_week.select(
+        "trend_id", "weekday", F.col("search_count").alias("baseline_count")
+    )
     key = ["trend_id", "weekday"]
-    return actual.join(baseline, key).join(fit_weekly_model(daily_counts, cutoff), key).select(
-        "trend_id", "request_day", F.col("search_count").alias("actual_count"), "baseline_count", "forecast"
+    return (
+        actual.join(baseline, key)
+        .join(fit_weekly_model(daily_counts, cutoff), key)
+        .select(
+            "trend_id",
+            "request_day",
+            F.col("search_count").alias("actual_count"),
+            "baseline_count",
+            "forecast",
+        )
     )
 
 
 def forecast_trend_volume(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = date(2024, 12, 18), days: int = 14
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    cutoff: date = date(2024, 12, 18),
+    days: int = 14,
 ) -> DataFrame:
-    """Forecast each trend's daily searches from ``cutoff`` on, and test the forecast against what happened."""
-    daily_counts = materialize(trend_day_counts(*read_tables(spark, data_dir, "staged_requested", "staged_contains")))
+    """Forecast each trend's daily searches from ``cutoff`` on, and compare with the outcome."""
+    daily_counts = materialize(
+        trend_day_counts(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
+    )
     tested = materialize(backtest(daily_counts, cutoff, days))
     report_metrics(
         output_folder(spark, output_root),
@@ -65,6 +88,10 @@ def forecast_trend_volume(
 
 def _on_days(trends: DataFrame, daily_counts: DataFrame, first: date, last: date) -> DataFrame:
     """Every trend's count and weekday on each day of a range, with 0 for days without searches."""
-    days = trends.select("trend_id").distinct().withColumn("request_day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    days = (
+        trends.select("trend_id")
+        .distinct()
+        .withColumn("request_day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    )
     counted = days.join(daily_counts, days.columns, "left").fillna(0, ["search_count"])
     return counted.withColumn("weekday", F.weekday("request_day"))

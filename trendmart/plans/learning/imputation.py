@@ -1,7 +1,8 @@
 """Estimating missing genders and ages from what people search.
 
-Both models are linear in the square roots of a user's trend shares, with a ridge penalty worth one user. In
-cross-validation on training users, that beat plain shares, logged counts and yes/no features.
+Both models are linear in the square roots of a user's trend shares, with a ridge penalty worth one
+user. In cross-validation on training users, that beat plain shares, logged counts and yes/no
+features.
 """
 
 from collections.abc import Callable
@@ -30,17 +31,28 @@ _AGE_SPREAD = 15.0
 _PRIOR_WEIGHT = 0.001
 
 
-def estimate_genders(searches: DataFrame, listings: DataFrame, users: DataFrame, root: StoragePath) -> DataFrame:
-    """Per user with a listed search: ``user_group``, ``male_probability`` and ``predicted_gender_id``."""
-    labelled = undisputed_genders(users).withColumn("label", (F.col("gender_id") == MALE).cast("double"))
+def estimate_genders(
+    searches: DataFrame, listings: DataFrame, users: DataFrame, root: StoragePath
+) -> DataFrame:
+    """Per user with a listed search: their group, ``male_probability`` and predicted code."""
+    labelled = undisputed_genders(users).withColumn(
+        "label", (F.col("gender_id") == MALE).cast("double")
+    )
 
     def estimator(penalty: float) -> Estimator:
-        return LogisticRegression(family="binomial", regParam=penalty, standardization=False, weightCol="weight", tol=1e-4)
+        return LogisticRegression(
+            family="binomial", regParam=penalty, standardization=False, weightCol="weight", tol=1e-4
+        )
 
-    scored = _fit_and_apply(_examples(searches, listings, labelled), estimator, (0, 1), root / "models" / "gender")
+    scored = _fit_and_apply(
+        _examples(searches, listings, labelled), estimator, (0, 1), root / "models" / "gender"
+    )
     probability = vector_to_array(F.col("probability"))[1]
     predicted = scored.withColumns(
-        {"male_probability": probability, "predicted_gender_id": F.when(probability >= 0.5, MALE).otherwise(FEMALE)}
+        {
+            "male_probability": probability,
+            "predicted_gender_id": F.when(probability >= 0.5, MALE).otherwise(FEMALE),
+        }
     )
     report_metrics(
         root,
@@ -52,23 +64,38 @@ def estimate_genders(searches: DataFrame, listings: DataFrame, users: DataFrame,
     return predicted.select("user_id", "user_group", "male_probability", "predicted_gender_id")
 
 
-def impute_user_gender(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Estimate gender from searches, so that users without a usable label can enter the gender statistics."""
-    return estimate_genders(*read_tables(spark, data_dir, *TABLES), output_folder(spark, output_root))
+def impute_user_gender(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Estimate gender from searches, for users whose label is missing or unusable.
+
+    Users are ``train``, held-out ``test`` or ``unlabelled``. The model and its accuracy are stored.
+    """
+    return estimate_genders(
+        *read_tables(spark, data_dir, *TABLES), output_folder(spark, output_root)
+    )
 
 
-def estimate_ages(searches: DataFrame, listings: DataFrame, users: DataFrame, root: StoragePath, as_of: date) -> DataFrame:
-    """Per user with a listed search: ``user_group``, the plausible ``known_age`` if any, and ``predicted_age``."""
+def estimate_ages(
+    searches: DataFrame, listings: DataFrame, users: DataFrame, root: StoragePath, as_of: date
+) -> DataFrame:
+    """Per user with a listed search: their group, plausible ``known_age`` and prediction."""
     age = calendar_age("birthdate", as_of)
     known_age = F.when(age.between(MIN_AGE, MAX_AGE), age)
-    labelled = earliest(users, "birthdate").withColumns({"known_age": known_age, "label": known_age.cast("double")})
+    labelled = earliest(users, "birthdate").withColumns(
+        {"known_age": known_age, "label": known_age.cast("double")}
+    )
     examples = _examples(searches, listings, labelled)
 
     def estimator(penalty: float) -> Estimator:
-        return LinearRegression(regParam=penalty * _AGE_SPREAD, standardization=False, weightCol="weight")
+        return LinearRegression(
+            regParam=penalty * _AGE_SPREAD, standardization=False, weightCol="weight"
+        )
 
     scored = _fit_and_apply(examples, estimator, (MIN_AGE, MAX_AGE), root / "models" / "age")
-    predicted = scored.withColumn("predicted_age", F.least(F.greatest("prediction", F.lit(MIN_AGE)), F.lit(MAX_AGE)))
+    predicted = scored.withColumn(
+        "predicted_age", F.least(F.greatest("prediction", F.lit(MIN_AGE)), F.lit(MAX_AGE))
+    )
     (mean_age,) = examples.where(F.col("user_group") == "train").agg(F.avg("label")).first()
     report_metrics(
         root,
@@ -85,25 +112,43 @@ def impute_user_age(
     spark: SparkSession, data_dir: str, output_root: str | None = None, as_of: date = STAGED_DAY
 ) -> DataFrame:
     """Estimate age from searches, for users whose birthdate is missing or implausible."""
-    return estimate_ages(*read_tables(spark, data_dir, *TABLES), output_folder(spark, output_root), as_of)
+    return estimate_ages(
+        *read_tables(spark, data_dir, *TABLES), output_folder(spark, output_root), as_of
+    )
 
 
 def _examples(searches: DataFrame, listings: DataFrame, labelled: DataFrame) -> DataFrame:
     is_held_out = F.col("user_id") % HOLDOUT_EVERY == 0
     group = F.when(F.isnull("label"), "unlabelled").when(is_held_out, "test").otherwise("train")
-    return materialize(interest_profiles(searches, listings).join(labelled, "user_id").withColumn("user_group", group))
+    return materialize(
+        interest_profiles(searches, listings)
+        .join(labelled, "user_id")
+        .withColumn("user_group", group)
+    )
 
 
 def _fit_and_apply(
-    examples: DataFrame, estimator: Callable[[float], Estimator], label_range: tuple[int, int], folder: StoragePath
+    examples: DataFrame,
+    estimator: Callable[[float], Estimator],
+    label_range: tuple[int, int],
+    folder: StoragePath,
 ) -> DataFrame:
     """Fit on the training users, save the model, and score everybody with the reloaded one."""
-    training = examples.where(F.col("user_group") == "train").select("profile", "label", F.lit(1.0).alias("weight"))
+    training = examples.where(F.col("user_group") == "train").select(
+        "profile", "label", F.lit(1.0).alias("weight")
+    )
     axes = TrendAxes.fit(training)
-    # Two nearly weightless examples at the ends of the range keep the fit defined with few or no labels.
-    prior = values_frame(folder.spark, [(label, _PRIOR_WEIGHT) for label in label_range], "label double, weight double")
+    # Two nearly weightless examples at the ends of the range keep the fit defined with few or no
+    # labels.
+    prior = values_frame(
+        folder.spark,
+        [(label, _PRIOR_WEIGHT) for label in label_range],
+        "label double, weight double",
+    )
     prior = prior.withColumn("profile", F.create_map().cast("map<bigint,double>"))
-    model = estimator(1 / (training.count() + 1)).fit(axes.with_features(training.unionByName(prior), F.sqrt))
+    model = estimator(1 / (training.count() + 1)).fit(
+        axes.with_features(training.unionByName(prior), F.sqrt)
+    )
 
     model.write().overwrite().save(str(folder / "model"))
     axes.save(folder / "axes.json")

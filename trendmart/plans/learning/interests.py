@@ -18,24 +18,35 @@ MAX_NAMED_TRENDS = 1_000
 
 
 def interest_profiles(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """``user_id, profile``: a map from trend to its share of the user's searches, in ascending trend order."""
+    """``user_id, profile``: a map from trend, ascending, to its share of their searches."""
     entries = F.sort_array(F.collect_list(F.struct("trend_id", "search_count")))
     counts = user_trend_counts(searches, listings).groupBy("user_id").agg(
         F.map_from_entries(entries).alias("counts"), F.sum("search_count").alias("total")
     )
-    return counts.select("user_id", F.transform_values("counts", lambda _, n: n / F.col("total")).alias("profile"))
+    return counts.select(
+        "user_id", F.transform_values("counts", lambda _, n: n / F.col("total")).alias("profile")
+    )
 
 
 @dataclass(frozen=True)
 class TrendAxes:
-    """Turns profiles into vectors: one axis per widely searched trend, and a last one for all others together."""
+    """Turns profiles into vectors: an axis per widely searched trend, and one for the rest."""
 
     trends: list[int]
 
     @classmethod
     def fit(cls, profiles: DataFrame, max_trends: int = MAX_NAMED_TRENDS) -> TrendAxes:
-        audiences = profiles.select(F.explode(F.map_keys("profile")).alias("trend_id")).groupBy("trend_id").count()
-        return cls([row.trend_id for row in audiences.orderBy(F.desc("count"), "trend_id").head(max_trends)])
+        audiences = (
+            profiles.select(F.explode(F.map_keys("profile")).alias("trend_id"))
+            .groupBy("trend_id")
+            .count()
+        )
+        return cls(
+            [
+                row.trend_id
+                for row in audiences.orderBy(F.desc("count"), "trend_id").head(max_trends)
+            ]
+        )
 
     @classmethod
     def load(cls, file: StoragePath) -> TrendAxes:
@@ -44,10 +55,18 @@ class TrendAxes:
     def save(self, file: StoragePath) -> None:
         file.write_text(json.dumps(self.trends))
 
-    def with_features(self, profiles: DataFrame, scale: Callable[[Column], Column] = lambda share: share) -> DataFrame:
+    def with_features(
+        self, profiles: DataFrame, scale: Callable[[Column], Column] = lambda share: share
+    ) -> DataFrame:
         """Add the MLlib vector ``features``, with ``scale`` applied to every share."""
         axes = constant_array(self.trends, "bigint")
         named = F.transform(axes, lambda trend: or_zero(F.try_element_at("profile", trend)))
-        others = F.map_values(F.map_filter("profile", lambda trend, _: ~F.array_contains(axes, trend)))
-        shares = F.array_append(named, F.aggregate(others, F.lit(0.0), lambda total, share: total + share))
-        return profiles.withColumn("features", array_to_vector(F.transform(shares, lambda share: scale(share))))
+        others = F.map_values(
+            F.map_filter("profile", lambda trend, _: ~F.array_contains(axes, trend))
+        )
+        shares = F.array_append(
+            named, F.aggregate(others, F.lit(0.0), lambda total, share: total + share)
+        )
+        return profiles.withColumn(
+            "features", array_to_vector(F.transform(shares, lambda share: scale(share)))
+        )

@@ -17,23 +17,36 @@ PAIR = ["user_id", "trend_id"]
 
 
 def hits(history: DataFrame, later: DataFrame, **suggestions: DataFrame) -> DataFrame:
-    """Per user who later took up a known trend: for each set of suggestions, 1 if it named such a trend."""
+    """Per user who later took up a known trend: 1 for each set of suggestions that had one."""
     known = skew_join(later, history.select("trend_id").distinct(), "trend_id", "left_semi")
     taken_up = known.join(history, PAIR, "left_anti").join(history, "user_id", "left_semi")
     for name, suggested in suggestions.items():
         taken_up = taken_up.join(suggested.select(*PAIR, F.lit(1).alias(name)), PAIR, "left")
-    return taken_up.groupBy("user_id").agg(*(F.max(name).alias(name) for name in suggestions)).fillna(0)
+    return (
+        taken_up.groupBy("user_id")
+        .agg(*(F.max(name).alias(name) for name in suggestions))
+        .fillna(0)
+    )
 
 
 def recommend_trends(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, cutoff: date = date(2024, 12, 1), k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    cutoff: date = date(2024, 12, 1),
+    k: int = 5,
 ) -> DataFrame:
-    """Recommend ``k`` new trends per user from the searches before ``cutoff``, and test that on those after."""
+    """Recommend ``k`` new trends per user from the searches before ``cutoff``.
+
+    The hit rate on later searches is reported beside that of recommending the most popular trends.
+    """
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     is_history = F.col("request_date") < F.lit(cutoff).cast("timestamp_ntz")
     history = materialize(user_trend_counts(searches.where(is_history), listings).select(*PAIR))
     root = output_folder(spark, output_root)
-    recommended = Warehouse(root).publish("data_mart.Trend_Recommendations", recommend(history, k), cutoff)
+    recommended = Warehouse(root).publish(
+        "data_mart.Trend_Recommendations", recommend(history, k), cutoff
+    )
 
     later = user_trend_counts(searches.where(~is_history), listings)
     report_metrics(

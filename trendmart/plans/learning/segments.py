@@ -15,7 +15,7 @@ SEGMENTS = 8
 
 
 def assign_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
-    """Add ``segment``, by k-means, numbered from 1 in the order of each segment's smallest user id."""
+    """Add ``segment``, by k-means, numbered from 1 by each segment's smallest user id."""
     profiles, size = materialize_and_count(profiles)
     if not size:
         return materialize(profiles.withColumn("segment", F.lit(1)))
@@ -27,18 +27,22 @@ def assign_segments(profiles: DataFrame, k: int = SEGMENTS) -> DataFrame:
 
 
 def _use_all_clusters(clustered: DataFrame, k: int) -> tuple[DataFrame, list[int]]:
-    """K-means can leave a cluster empty; fill each such gap with one profile from a mixed cluster."""
+    """K-means can leave a cluster empty; fill it with one profile from a mixed cluster."""
     signature = F.xxhash64(F.map_entries("profile"))
     while True:
         summary = clustered.groupBy("cluster").agg(
-            F.min("user_id").alias("first_user"), F.min(signature).alias("low"), F.max(signature).alias("high")
+            F.min("user_id").alias("first_user"),
+            F.min(signature).alias("low"),
+            F.max(signature).alias("high"),
         )
         clusters = sorted(summary.collect(), key=lambda row: row.first_user)
         mixed = [row for row in clusters if row.low != row.high]
         if len(clusters) >= k or not mixed:
             return clustered, [row.cluster for row in clusters]
         unused = max(row.cluster for row in clusters) + 1
-        clustered = clustered.withColumn("cluster", F.when(signature == mixed[0].high, unused).otherwise(F.col("cluster")))
+        clustered = clustered.withColumn(
+            "cluster", F.when(signature == mixed[0].high, unused).otherwise(F.col("cluster"))
+        )
 
 
 def mean_profiles(segmented: DataFrame) -> DataFrame:
@@ -50,23 +54,31 @@ def mean_profiles(segmented: DataFrame) -> DataFrame:
 
 
 def distances(segmented: DataFrame, means: DataFrame) -> DataFrame:
-    """Each user's Euclidean distance from their segment's mean, touching only the trends that they searched."""
+    """Each user's Euclidean distance from their segment's mean, from sparse profiles."""
     share, mean = F.col("share"), F.col("mean_share")
-    own_trends = skew_join(_shares(segmented), means, ["segment", "trend_id"]).groupBy("user_id", "segment").agg(
-        F.sum(share * (share - 2 * mean)).alias("own_part")
+    own_trends = (
+        skew_join(_shares(segmented), means, ["segment", "trend_id"])
+        .groupBy("user_id", "segment")
+        .agg(F.sum(share * (share - 2 * mean)).alias("own_part"))
     )
     lengths = means.groupBy("segment").agg(F.sum(mean * mean).alias("mean_part"))
     distance = F.sqrt(F.greatest(F.col("own_part") + F.col("mean_part"), F.lit(0.0)))
-    return own_trends.join(F.broadcast(lengths), "segment").select("user_id", "segment", distance.alias("distance"))
+    return own_trends.join(F.broadcast(lengths), "segment").select(
+        "user_id", "segment", distance.alias("distance")
+    )
 
 
 def user_interest_segments(
     spark: SparkSession, data_dir: str, output_root: str | None = None, k: int = SEGMENTS
 ) -> DataFrame:
-    """Group users into segments by their mix of trends, and store each segment's size and mean profile."""
-    profiles = interest_profiles(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
+    """Group users by their mix of trends, and store each segment's size and mean profile."""
+    profiles = interest_profiles(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains")
+    )
     segmented = assign_segments(profiles, k)
-    means = Warehouse(output_folder(spark, output_root)).publish("data_mart.Interest_Segments", mean_profiles(segmented))
+    means = Warehouse(output_folder(spark, output_root)).publish(
+        "data_mart.Interest_Segments", mean_profiles(segmented)
+    )
     return distances(segmented, means)
 
 

@@ -1,8 +1,9 @@
 """Proposing a trend for a text from its words alone.
 
-Each word votes for the trends whose listings use it, with the square of the trend's share of those listings.
-A word that belongs to one trend decides; a word that all trends use hardly counts. The model is a plain table
-of votes, so neither training nor prediction holds the vocabulary on one machine.
+Each word votes for the trends whose listings use it, with the square of the trend's share of those
+listings. A word that belongs to one trend decides; a word that all trends use hardly counts. The
+model is a plain table of votes, so neither training nor prediction holds the vocabulary on one
+machine.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,10 +19,12 @@ from trendmart.scratch import materialize, output_folder
 from trendmart.sources.tables import read_tables
 from trendmart.sources.warehouse import Warehouse
 
-# Every text has this word. It casts a faint vote for the largest trend, which decides if no word is known.
+# Every text has this word. It casts a faint vote for the largest trend, which decides if no word is
+# known.
 ANY_TEXT = ""
 _FAINT_VOTE = 1e-6
-# A trend with a smaller share of a word's listings gets no vote from it; the vote would be below 0.001.
+# A trend with a smaller share of a word's listings gets no vote from it; the vote would be below
+# 0.001.
 _MIN_SHARE = 0.03
 # Added to a word's listings and to a text's votes, so that thin evidence gives low confidence.
 _DOUBT = 0.5
@@ -29,16 +32,28 @@ _DOUBT = 0.5
 
 def fit_word_votes(listings: DataFrame) -> DataFrame:
     """``word, trend_id, vote`` from distinct ``trend_id, text`` rows."""
-    used = listings.select("trend_id", F.explode(F.array_distinct(words(normal_form("text")))).alias("word"))
+    used = listings.select(
+        "trend_id", F.explode(F.array_distinct(words(normal_form("text")))).alias("word")
+    )
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
-    shares = used.groupBy("word", "trend_id").count().withColumn("share", share).where(F.col("share") >= _MIN_SHARE)
+    shares = (
+        used.groupBy("word", "trend_id")
+        .count()
+        .withColumn("share", share)
+        .where(F.col("share") >= _MIN_SHARE)
+    )
     largest = listings.groupBy("trend_id").count().orderBy(F.desc("count"), "trend_id").limit(1)
-    default = largest.select(F.lit(ANY_TEXT).alias("word"), "trend_id", F.lit(_FAINT_VOTE).alias("vote"))
-    return shares.select("word", "trend_id", (F.col("share") ** 2).alias("vote")).unionByName(default)
+    default = largest.select(
+        F.lit(ANY_TEXT).alias("word"), "trend_id", F.lit(_FAINT_VOTE).alias("vote")
+    )
+    return (
+        shares.select("word", "trend_id", (F.col("share") ** 2).alias("vote"))
+        .unionByName(default)
+    )
 
 
 def predict_trends(texts: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add ``predicted_trend_id`` and ``confidence`` to distinct texts; both are null only if ``votes`` is empty."""
+    """Add ``predicted_trend_id`` and ``confidence``, which are null only without any votes."""
     texts = with_unique_ids(texts, "text_id")
     voters = F.array_union(words(normal_form("text")), F.array(F.lit(ANY_TEXT)))
     cast = skew_join(texts.select("text_id", F.explode(voters).alias("word")), votes, "word")
@@ -50,8 +65,14 @@ def predict_trends(texts: DataFrame, votes: DataFrame) -> DataFrame:
     return texts.join(winners, "text_id", "left").drop("text_id")
 
 
-def classify_text_trend(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Learn trends from listed texts, and propose one for every unlisted text and every held-out listed one."""
+def classify_text_trend(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Learn trends from listed texts, and propose one for every unlisted text.
+
+    A fifth of the listed texts, chosen by length, are held out and predicted too, to report the
+    accuracy.
+    """
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     root = output_folder(spark, output_root)
     pairs = distinct_rows(listings, "trend_id", "text")
@@ -59,10 +80,18 @@ def classify_text_trend(spark: SparkSession, data_dir: str, output_root: str | N
     votes = Warehouse(root).publish("models.Word_Votes", fit_word_votes(pairs.where(~is_held_out)))
 
     held_out = listed_texts(listings).where(is_held_out).withColumn("text_group", F.lit("test"))
-    unlisted = unlisted_demand(searches, listings).select("text", F.lit("unlisted").alias("text_group"))
+    unlisted = unlisted_demand(searches, listings).select(
+        "text", F.lit("unlisted").alias("text_group")
+    )
     predicted = materialize(predict_trends(held_out.unionByName(unlisted), votes))
 
-    right = pairs.select("text", F.col("trend_id").alias("predicted_trend_id"), F.lit(1).alias("right"))
-    tested = predicted.where(F.col("text_group") == "test").join(right, ["text", "predicted_trend_id"], "left")
-    report_metrics(root, "text_trend", tested, test_texts=F.count(F.lit(1)), accuracy=F.avg(or_zero("right")))
+    right = pairs.select(
+        "text", F.col("trend_id").alias("predicted_trend_id"), F.lit(1).alias("right")
+    )
+    tested = predicted.where(F.col("text_group") == "test").join(
+        right, ["text", "predicted_trend_id"], "left"
+    )
+    report_metrics(
+        root, "text_trend", tested, test_texts=F.count(F.lit(1)), accuracy=F.avg(or_zero("right"))
+    )
     return predicted

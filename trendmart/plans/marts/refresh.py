@@ -42,35 +42,57 @@ def mart_backfill(
     first_day: date = date.min,
     last_day: date = date.max,
 ) -> DataFrame:
-    """Rebuild the statistics of the snapshot days in a range, leaving other days alone; return all stored days."""
+    """Rebuild the trend and region statistics of the snapshot days in a range.
+
+    Each day uses its own users, residences and listings, and the searches before it. Other stored
+    days are left alone, and all stored days are returned.
+    """
     *snapshots, searches = read_tables(
         spark, data_dir, "past_users", "past_lives_in", "past_contains", "staged_requested"
     )
     days = [day for day in SnapshotCalendar.of(snapshots[0]).days if first_day <= day <= last_day]
-    statistics = statistics_by_snapshot(*(rows.where(F.col(SNAPSHOT).isin(days)) for rows in snapshots), searches)
+    statistics = statistics_by_snapshot(
+        *(rows.where(F.col(SNAPSHOT).isin(days)) for rows in snapshots), searches
+    )
     warehouse = Warehouse(output_folder(spark, output_root))
     warehouse.replace_loads(HISTORY_TABLE, statistics.withColumnRenamed(SNAPSHOT, LOAD), days)
-    return warehouse.read_all(HISTORY_TABLE).withColumn(SNAPSHOT, F.col(LOAD).cast("date")).select(statistics.columns)
+    return (
+        warehouse.read_all(HISTORY_TABLE)
+        .withColumn(SNAPSHOT, F.col(LOAD).cast("date"))
+        .select(statistics.columns)
+    )
 
 
 class RunningStatistics:
     """Stored sums per trend and region, into which batches of searches are folded."""
 
     def __init__(self, root: StoragePath, listings: DataFrame, residents: DataFrame):
-        self._table = VersionedTable(root / "trend_region_summaries", f"{SUMMARY_SCHEMA}, added_count bigint")
+        self._table = VersionedTable(
+            root / "trend_region_summaries", f"{SUMMARY_SCHEMA}, added_count bigint"
+        )
         self._listings = listings
         self._residents = residents
 
     def add(self, searches: DataFrame, batch: object) -> None:
-        """Fold in a batch without reading earlier searches. A batch that is delivered again is ignored."""
+        """Fold in a batch without reading earlier searches.
+
+        A batch that is delivered again is ignored.
+        """
         if self._table.has_batch(batch):
             return
         added = age_summaries.summarize_searches(searches, self._listings, self._residents)
-        self._table.merge(batch, added.withColumn("added_count", F.col("request_count")), self._fold)
+        self._table.merge(
+            batch, added.withColumn("added_count", F.col("request_count")), self._fold
+        )
 
     def read(self) -> DataFrame:
-        """The current statistics. ``added_count`` is the newest batch's part of ``request_count``."""
-        return self._table.read().select(*GROUP, "request_count", "added_count", *age_columns(), "last_request")
+        """The current statistics.
+
+        ``added_count`` is the newest batch's part of ``request_count``.
+        """
+        return self._table.read().select(
+            *GROUP, "request_count", "added_count", *age_columns(), "last_request"
+        )
 
     @staticmethod
     def _fold(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -85,7 +107,11 @@ def mart_incremental_refresh(
     cutoff: date = date(2024, 12, 1),
     as_of: date = STAGED_DAY,
 ) -> DataFrame:
-    """Store the statistics of the searches before ``cutoff``, then fold in all others, undated ones too."""
+    """Store the statistics of the searches before ``cutoff``, then fold in all others.
+
+    A search by a user with a valid gender counts once per distinct trend and region. The result
+    equals a full rebuild, with the second batch's part in ``added_count``.
+    """
     users, residences, listings, searches = read_tables(
         spark, data_dir, "staged_users", "staged_lives_in", "staged_contains", "staged_requested"
     )

@@ -11,10 +11,12 @@ from trendmart.sources.tables import STAGED_DAY
 
 
 def join_trend_facts(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
-    """The seven-table join behind the age statistics; ``weight`` is how often each row occurs in it."""
+    """The seven-table join behind the ages; ``weight`` is how often each row occurs in it."""
     source = staged_mart(spark, data_dir, mart.AGE_TABLES)
     facts = source.with_names(source.age_facts(as_of))
-    return facts.select("trend_id", "trend_name", "region_id", "region", "request_id", "age", WEIGHT)
+    return facts.select(
+        "trend_id", "trend_name", "region_id", "region", "request_id", "age", WEIGHT
+    )
 
 
 def join_request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,9 +25,13 @@ def join_request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("trend_id", "region_id", "request_id", "gender_id", "text", WEIGHT)
 
 
-def first_per_trend_region(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
+def first_per_trend_region(
+    spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY
+) -> DataFrame:
     """The age statistics after choosing one pair of names for each trend and region."""
-    return mart.first_names_only(staged_mart(spark, data_dir, mart.AGE_TABLES).age_statistics(as_of))
+    return mart.first_names_only(
+        staged_mart(spark, data_dir, mart.AGE_TABLES).age_statistics(as_of)
+    )
 
 
 def gender_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +45,10 @@ def gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_stats_json(spark: SparkSession, data_dir: str, k: int = mart.TOP_TEXTS) -> DataFrame:
-    """The gender JSON of every trend and region with texts, also of those that lack a name and miss the mart."""
+    """The gender JSON of every trend and region, also of those that miss the mart."""
     return staged_mart(spark, data_dir, mart.TEXT_TABLES).gender_statistics(k)
 
 
 def attach_gender_stats(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
-    """The mart's rows in their order, still with the trend and region ids that the stored table drops."""
+    """The mart's rows in their order, still with the ids that the stored table drops."""
     return staged_mart(spark, data_dir, mart.MART_TABLES).rows_with_ids(as_of).orderBy(*mart.GROUP)

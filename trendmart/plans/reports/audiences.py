@@ -11,19 +11,24 @@ from trendmart.sources.tables import read_tables
 
 
 def audience_sizes(searches: DataFrame, listings: DataFrame, max_trends: int) -> DataFrame:
-    """``items, baskets``: how many users searched all trends of each set of up to ``max_trends``."""
-    return materialize(count_itemsets(user_trend_counts(searches, listings), "user_id", "trend_id", max_trends))
+    """``items, baskets``: the users who searched all of each set of up to ``max_trends``."""
+    return materialize(
+        count_itemsets(user_trend_counts(searches, listings), "user_id", "trend_id", max_trends)
+    )
 
 
 def audience_overlap(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """For every two trends with a common user: both audiences, their overlap, and the texts both list."""
+    """For each two trends with a common user: their audiences, overlap and shared texts."""
     audiences = audience_sizes(searches, listings, 2)
     texts = count_itemsets(distinct_rows(listings, "trend_id", "text"), "text", "trend_id", 2)
     pairs = audiences.where(F.size("items") == 2).withColumnRenamed("baskets", "shared_users")
     pairs = pairs.join(texts.withColumnRenamed("baskets", "shared_texts"), "items", "left")
     for index, side in enumerate("ab"):
         sizes = _single_trends(audiences).toDF(f"trend_{side}", f"users_{side}")
-        pairs = pairs.withColumn(f"trend_{side}", F.get("items", index)).join(sizes, f"trend_{side}")
+        pairs = (
+            pairs.withColumn(f"trend_{side}", F.get("items", index))
+            .join(sizes, f"trend_{side}")
+        )
     shared = F.col("shared_users")
     jaccard = (shared / (F.col("users_a") + F.col("users_b") - shared)).alias("jaccard")
     shared_texts = or_zero("shared_texts").alias("shared_texts")
@@ -31,25 +36,39 @@ def audience_overlap(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def trend_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many users and listed texts every two trends share, to find trends worth merging."""
+    """Measure how many users and texts every two trends share, to find ones worth merging."""
     return audience_overlap(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
 
 
 def association_rules(
-    searches: DataFrame, listings: DataFrame, min_users: int = 5, min_percent: float = 1, min_confidence: float = 0.5
+    searches: DataFrame,
+    listings: DataFrame,
+    min_users: int = 5,
+    min_percent: float = 1,
+    min_confidence: float = 0.5,
 ) -> DataFrame:
     """Rules from one or two trends to another that hold for enough users, with confidence and lift.
 
-    FP-growth is no use here: it cannot limit the length of its sets, and a few very active users make
-    exponentially many of them frequent.
+    FP-growth is no use here: it cannot limit the length of its sets, and a few very active users
+    make exponentially many of them frequent.
     """
     audiences = audience_sizes(searches, listings, 3)
     all_users = audiences.agg(F.max("baskets")).scalar()
-    frequent = audiences.where((F.col("baskets") >= min_users) & (F.col("baskets") * 100 >= all_users * min_percent))
-    rules = frequent.where(F.size("items") > 1).withColumn("consequent", F.explode("items")).select(
-        F.array_remove("items", F.col("consequent")).alias("items"), "consequent", F.col("baskets").alias("user_count")
+    frequent = audiences.where(
+        (F.col("baskets") >= min_users) & (F.col("baskets") * 100 >= all_users * min_percent)
+    )
+    rules = (
+        frequent.where(F.size("items") > 1)
+        .withColumn("consequent", F.explode("items"))
+        .select(
+            F.array_remove("items", F.col("consequent")).alias("items"),
+            "consequent",
+            F.col("baskets").alias("user_count"),
+        )
+    )
+    rules = rules.join(frequent, "items").withColumn(
+        "confidence", F.col("user_count") / F.col("baskets")
     )
-    rules = rules.join(frequent, "items").withColumn("confidence", F.col("user_count") / F.col("baskets"))
     rules = rules.where(F.col("confidence") >= min_confidence)
     return rules.join(_single_trends(frequent).toDF("consequent", "audience"), "consequent").select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("antecedent"),

@@ -27,46 +27,76 @@ PERCENTILES = (25, 50, 75, 90)
 
 
 def top_texts_by_distinct_requests(
-    searches: DataFrame, listings: DataFrame, residences: DataFrame, users: DataFrame, k: int = TOP_TEXTS
+    searches: DataFrame,
+    listings: DataFrame,
+    residences: DataFrame,
+    users: DataFrame,
+    k: int = TOP_TEXTS,
 ) -> DataFrame:
-    """Each gender's ``k`` top texts per trend and region. Requests are counted before trends multiply them."""
+    """Each gender's ``k`` top texts per trend and region.
+
+    Requests are counted before trends multiply them.
+    """
     placed = skew_join(_identified(searches), _user_groups(users, residences), "user_id")
-    counts = placed.groupBy("region_id", "gender", "text").agg(F.count_distinct("request_id").alias("request_count"))
+    counts = placed.groupBy("region_id", "gender", "text").agg(
+        F.count_distinct("request_id").alias("request_count")
+    )
     ranked = top_texts(counts.join(distinct_rows(listings, "trend_id", "text"), "text"), k)
     return ranked.select(*GENDER_GROUP, "text_rank", "text", "request_count", "gender_total")
 
 
 def top_texts_per_gender(spark: SparkSession, data_dir: str, k: int = TOP_TEXTS) -> DataFrame:
-    """List each gender's most requested texts per trend and region as flat rows, counting every request once."""
+    """List each gender's most requested texts per trend and region as flat rows.
+
+    Unlike the mart, this counts distinct request ids, so repeated rows do not matter.
+    """
     return top_texts_by_distinct_requests(*read_tables(spark, data_dir, *TABLES), k)
 
 
-def distinct_cube(facts: DataFrame, dimensions: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
-    """Exact distinct counts of id columns for every subset of the non-null ``dimensions``; null means all.
+def distinct_cube(
+    facts: DataFrame, dimensions: Sequence[str], counts: Mapping[str, str]
+) -> DataFrame:
+    """Exact distinct ids for every subset of the non-null ``dimensions``; null means all.
 
-    ``cube`` with ``count_distinct`` would shuffle each fact once per subset. Here each id gets the set of its
-    cells, which the size of the result bounds. Most ids share their set with many others, so only the distinct
-    sets are widened to subtotals.
+    ``cube`` with ``count_distinct`` would shuffle each fact once per subset. Here each id gets the
+    set of its cells, which the size of the result bounds. Most ids share their set with many
+    others, so only the distinct sets are widened to subtotals.
     """
-    ids = facts.select(F.struct(*dimensions).alias("cell"), F.posexplode(F.array(*counts.values())).alias("measure", "id"))
+    ids = facts.select(
+        F.struct(*dimensions).alias("cell"),
+        F.posexplode(F.array(*counts.values())).alias("measure", "id"),
+    )
     cell_sets = ids.groupBy("measure", "id").agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-    shared = cell_sets.groupBy("measure", "cells").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("ids"))
+    shared = cell_sets.groupBy("measure", "cells").agg(
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("ids")
+    )
     cells = shared.repartition("id").select("measure", "id", "ids", F.inline("cells"))
     for name in dimensions:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    measures = [F.sum(F.when(F.col("measure") == index, F.col("ids"))).alias(name) for index, name in enumerate(counts)]
+    measures = [
+        F.sum(F.when(F.col("measure") == index, F.col("ids"))).alias(name)
+        for index, name in enumerate(counts)
+    ]
     return cells.distinct().groupBy(*dimensions).agg(*measures)
 
 
-def subtotals(searches: DataFrame, listings: DataFrame, residences: DataFrame, users: DataFrame) -> DataFrame:
+def subtotals(
+    searches: DataFrame, listings: DataFrame, residences: DataFrame, users: DataFrame
+) -> DataFrame:
     """Distinct requests and users for all eight subsets of trend, region and gender."""
     listed = with_trends(_identified(searches), listings).drop("text")
     facts = skew_join(listed, _user_groups(users, residences), "user_id", like=searches)
-    return distinct_cube(facts, GENDER_GROUP, {"request_count": "request_id", "user_count": "user_id"})
+    return distinct_cube(
+        facts, GENDER_GROUP, {"request_count": "request_id", "user_count": "user_id"}
+    )
 
 
 def trend_region_gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give requests and users at every subtotal of trend, region and gender, without double counting."""
+    """Give distinct requests and users at every subtotal of trend, region and gender.
+
+    A request in two trends or regions counts once in their subtotal, so subtotals may be less than
+    sums.
+    """
     return subtotals(*read_tables(spark, data_dir, *TABLES))
 
 
@@ -74,8 +104,12 @@ def age_percentiles(
     searches: DataFrame, listings: DataFrame, residences: DataFrame, users: DataFrame, as_of: date
 ) -> DataFrame:
     """Exact percentiles and spread of requester ages, read off a histogram with one row per age."""
-    ages = earliest(users.where(not_null("birthdate")), "birthdate").withColumn("age", calendar_age("birthdate", as_of))
-    histogram = count_searches(_regional_counts(searches, listings, residences).join(ages, "user_id"), *GROUP, "age")
+    ages = earliest(users.where(not_null("birthdate")), "birthdate").withColumn(
+        "age", calendar_age("birthdate", as_of)
+    )
+    histogram = count_searches(
+        _regional_counts(searches, listings, residences).join(ages, "user_id"), *GROUP, "age"
+    )
     age, count, group = F.col("age"), F.col("search_count"), Window.partitionBy(*GROUP)
     cumulated = histogram.withColumns(
         {
@@ -86,22 +120,32 @@ def age_percentiles(
     )
     return cumulated.groupBy(*GROUP).agg(
         F.sum(count).alias("search_count"),
-        *(F.min(F.when(F.col("so_far") * 100 >= F.col("total") * p, age)).alias(f"age_p{p}") for p in PERCENTILES),
+        *(
+            F.min(F.when(F.col("so_far") * 100 >= F.col("total") * p, age)).alias(f"age_p{p}")
+            for p in PERCENTILES
+        ),
         F.sqrt(F.sum(count * (age - F.col("mean")) ** 2) / F.sum(count)).alias("age_stddev"),
     )
 
 
-def trend_age_percentiles(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY) -> DataFrame:
-    """Describe each trend and region's requester ages in a way that one wrong birthdate cannot distort."""
+def trend_age_percentiles(
+    spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY
+) -> DataFrame:
+    """Give exact age percentiles per trend and region, which one bad birthdate cannot distort.
+
+    Ages count once per search, and come from each user's earliest birthdate.
+    """
     return age_percentiles(*read_tables(spark, data_dir, *TABLES), as_of)
 
 
 def affinities(searches: DataFrame, listings: DataFrame, residences: DataFrame) -> DataFrame:
-    """Per trend and region: its share of the region's searches, and that against the trend's overall share."""
+    """Per trend and region: its share of the region, and that against its overall share."""
     cells = count_searches(_regional_counts(searches, listings, residences), *GROUP)
     count, region = F.col("search_count"), Window.partitionBy("region_id")
     region_share = count / F.sum(count).over(region)
-    trend_share = F.sum(count).over(Window.partitionBy("trend_id")) / cells.agg(F.sum(count)).scalar()
+    trend_share = (
+        F.sum(count).over(Window.partitionBy("trend_id")) / cells.agg(F.sum(count)).scalar()
+    )
     return cells.withColumns(
         {
             "region_share": region_share,
@@ -112,36 +156,62 @@ def affinities(searches: DataFrame, listings: DataFrame, residences: DataFrame)
 
 
 def regional_trend_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how strongly each region over- or under-searches each trend; an affinity of 1 is average."""
-    return affinities(*read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_lives_in"))
+    """Measure how strongly each region over- or under-searches each trend; 1 is average."""
+    return affinities(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_lives_in")
+    )
 
 
 def distinctive_texts(
-    searches: DataFrame, listings: DataFrame, users: DataFrame, k: int = TOP_TEXTS, min_searches: int = 3
+    searches: DataFrame,
+    listings: DataFrame,
+    users: DataFrame,
+    k: int = TOP_TEXTS,
+    min_searches: int = 3,
 ) -> DataFrame:
-    """Per trend and gender, the ``k`` texts with the highest smoothed ratio of own to other gender's share."""
+    """Per trend and gender, the ``k`` texts with the highest ratio of own to other share.
+
+    Shares are smoothed by one search. Users whose rows disagree on their gender are left out.
+    """
     genders = undisputed_genders(users).where(not_null("gender_id"))
-    per_text = skew_join(searches.select("user_id", "text"), genders, "user_id").groupBy("text").agg(
-        F.count_if(F.col("gender_id") == MALE).alias("male"), F.count_if(F.col("gender_id") == FEMALE).alias("female")
+    per_text = (
+        skew_join(searches.select("user_id", "text"), genders, "user_id")
+        .groupBy("text")
+        .agg(
+            F.count_if(F.col("gender_id") == MALE).alias("male"),
+            F.count_if(F.col("gender_id") == FEMALE).alias("female"),
+        )
     )
 
     def side(own: str, other: str) -> Column:
-        return F.struct(F.lit(own).alias("gender"), F.col(own).alias("own_count"), F.col(other).alias("other_count"))
+        return F.struct(
+            F.lit(own).alias("gender"),
+            F.col(own).alias("own_count"),
+            F.col(other).alias("other_count"),
+        )
 
     listed = per_text.join(distinct_rows(listings, "trend_id", "text"), "text")
-    sides = listed.select("trend_id", "text", F.inline(F.array(side("male", "female"), side("female", "male"))))
+    sides = listed.select(
+        "trend_id", "text", F.inline(F.array(side("male", "female"), side("female", "male")))
+    )
     group, own, other = ["trend_id", "gender"], F.col("own_count"), F.col("other_count")
-    totals = sides.groupBy(*group).agg(F.sum(own).alias("own_total"), F.sum(other).alias("other_total"))
+    totals = sides.groupBy(*group).agg(
+        F.sum(own).alias("own_total"), F.sum(other).alias("other_total")
+    )
     # The totals are the same throughout a group, so the counts alone decide the order.
     order = [*(digits.desc() for digits in fraction_digits(own + 1, other + 1)), "text"]
     ranked = top_per_group(sides.where(own >= min_searches), group, order, k, "text_rank")
     ratio = ((own + 1) / (F.col("own_total") + 2)) / ((other + 1) / (F.col("other_total") + 2))
-    return ranked.join(totals, group).select(*group, "text_rank", "text", own, other, ratio.alias("ratio"))
+    return ranked.join(totals, group).select(
+        *group, "text_rank", "text", own, other, ratio.alias("ratio")
+    )
 
 
 def gender_distinctive_texts(spark: SparkSession, data_dir: str, k: int = TOP_TEXTS) -> DataFrame:
-    """Find the texts that most set one gender's searches apart from the other's within each trend."""
-    return distinctive_texts(*read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_users"), k)
+    """Find the texts that most set one gender apart from the other within each trend."""
+    return distinctive_texts(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_users"), k
+    )
 
 
 def _identified(searches: DataFrame) -> DataFrame:
@@ -153,4 +223,6 @@ def _user_groups(users: DataFrame, residences: DataFrame) -> DataFrame:
 
 
 def _regional_counts(searches: DataFrame, listings: DataFrame, residences: DataFrame) -> DataFrame:
-    return user_trend_counts(searches, listings).join(distinct_rows(residences, "user_id", "region_id"), "user_id")
+    return user_trend_counts(searches, listings).join(
+        distinct_rows(residences, "user_id", "region_id"), "user_id"
+    )

@@ -1,4 +1,7 @@
-"""Trends and texts over time. Windows run over daily or weekly counts, so the calendar bounds them."""
+"""Trends and texts over time.
+
+Windows run over daily or weekly counts, so the calendar bounds them.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +10,13 @@ from trendmart.functions.columns import not_null, or_zero
 from trendmart.functions.times import day_of, month_of, week_of
 from trendmart.operators.frames import top_per_group, with_runs
 from trendmart.operators.history import SNAPSHOT, SnapshotCalendar
-from trendmart.operators.searches import count_searches, distinct_rows, trend_day_counts, with_regions, with_trends
+from trendmart.operators.searches import (
+    count_searches,
+    distinct_rows,
+    trend_day_counts,
+    with_regions,
+    with_trends,
+)
 from trendmart.operators.skew import skew_join
 from trendmart.sources.tables import read_tables
 
@@ -15,22 +24,29 @@ DAYS_PER_WEEK = 7
 
 
 def daily_series(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per trend and day, without gaps: searches, their weekly mean and running total, and the week's users.
+    """Per trend and day: searches, their weekly mean and running total, and the week's users.
 
-    A user joins the rolling audience on a day with a search, and leaves it a week later or at their next
-    search day. The audience is the running sum of those events, so no distinct count is needed per window.
+    A user joins the rolling audience on a day with a search, and leaves it a week later or at their
+    next search day. The audience is the running sum of those events, so no distinct count is needed
+    per window.
     """
-    dated = searches.where(not_null("request_date")).select("user_id", "text", day_of("request_date").alias("request_day"))
+    dated = searches.where(not_null("request_date")).select(
+        "user_id", "text", day_of("request_date").alias("request_day")
+    )
     visits = count_searches(with_trends(dated, listings), "trend_id", "user_id", "request_day")
     day = F.col("request_day")
     next_visit = F.lead(day).over(Window.partitionBy("trend_id", "user_id").orderBy(day))
     visits = visits.withColumn("leaves_on", F.least(next_visit, F.date_add(day, DAYS_PER_WEEK)))
 
     def event(on: Column, searches_made: Column, users_gained: Column) -> Column:
-        return F.struct(on.alias("request_day"), searches_made.alias("searches"), users_gained.alias("gained"))
+        return F.struct(
+            on.alias("request_day"), searches_made.alias("searches"), users_gained.alias("gained")
+        )
 
     known = F.isnotnull("user_id").cast("int")
-    events = F.array(event(day, F.col("search_count"), known), event(F.col("leaves_on"), F.lit(0), -known))
+    events = F.array(
+        event(day, F.col("search_count"), known), event(F.col("leaves_on"), F.lit(0), -known)
+    )
     changes = visits.select("trend_id", F.inline(events)).groupBy("trend_id", "request_day").agg(
         F.sum("searches").alias("searches"), F.sum("gained").alias("gained")
     )
@@ -39,38 +55,58 @@ def daily_series(searches: DataFrame, listings: DataFrame) -> DataFrame:
         "trend_id",
         day,
         F.col("searches").alias("search_count"),
-        (F.sum("searches").over(timeline.rowsBetween(1 - DAYS_PER_WEEK, 0)) / DAYS_PER_WEEK).alias("mean_7d"),
+        (
+            F.sum("searches").over(timeline.rowsBetween(1 - DAYS_PER_WEEK, 0)) / DAYS_PER_WEEK
+        ).alias("mean_7d"),
         F.sum("searches").over(timeline).alias("running_count"),
         F.sum("gained").over(timeline).alias("users_7d"),
     )
 
 
 def _fill_days(changes: DataFrame, measures: list[str]) -> DataFrame:
-    """Give each trend a row for every day up to its last with ``searches``; measures are 0 on added days."""
+    """Add rows of zeros for each trend's missing days, and end at its last with ``searches``."""
     trend, day = Window.partitionBy("trend_id"), F.col("request_day")
     last_day = F.max(F.when(F.col("searches") > 0, day)).over(trend)
-    spans = changes.withColumn("until", F.least(F.date_sub(F.lead(day).over(trend.orderBy(day)), 1), last_day))
-    filled = spans.where(day <= F.col("until")).withColumn("filled_day", F.explode(F.sequence(day, "until")))
-    values = [F.when(F.col("filled_day") == day, F.col(name)).otherwise(0).alias(name) for name in measures]
+    spans = changes.withColumn(
+        "until", F.least(F.date_sub(F.lead(day).over(trend.orderBy(day)), 1), last_day)
+    )
+    filled = spans.where(day <= F.col("until")).withColumn(
+        "filled_day", F.explode(F.sequence(day, "until"))
+    )
+    values = [
+        F.when(F.col("filled_day") == day, F.col(name)).otherwise(0).alias(name)
+        for name in measures
+    ]
     return filled.select("trend_id", F.col("filled_day").alias("request_day"), *values)
 
 
 def daily_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each trend's gap-free daily series with moving mean, running total and rolling audience."""
+    """Build each trend's gap-free daily series with moving mean, total and rolling audience."""
     return daily_series(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
 
 
-def weekly_risers(searches: DataFrame, residences: DataFrame, k: int = 5, smoothing: int = 5) -> DataFrame:
-    """Per region and week, the ``k`` texts that grew most. ``smoothing`` keeps tiny counts from winning."""
+def weekly_risers(
+    searches: DataFrame, residences: DataFrame, k: int = 5, smoothing: int = 5
+) -> DataFrame:
+    """Per region and week, the ``k`` texts that grew most.
+
+    ``smoothing`` keeps tiny counts from winning.
+    """
     usable = searches.where(not_null("text", "request_date"))
     weekly = usable.select("user_id", "text", week_of("request_date").alias("week_start"))
     counts = count_searches(with_regions(weekly, residences), "region_id", "text", "week_start")
     timeline = Window.partitionBy("region_id", "text").orderBy("week_start")
     now, before = F.col("search_count"), F.col("previous_count")
     is_adjacent = F.datediff("week_start", F.lag("week_start").over(timeline)) == DAYS_PER_WEEK
-    compared = counts.withColumn("previous_count", F.when(is_adjacent, F.lag(now).over(timeline)).otherwise(0))
-    rising = compared.where(now > before).withColumn("growth", (now + smoothing) / (before + smoothing))
-    ranked = top_per_group(rising, ["region_id", "week_start"], [F.desc("growth"), "text"], k, "text_rank")
+    compared = counts.withColumn(
+        "previous_count", F.when(is_adjacent, F.lag(now).over(timeline)).otherwise(0)
+    )
+    rising = compared.where(now > before).withColumn(
+        "growth", (now + smoothing) / (before + smoothing)
+    )
+    ranked = top_per_group(
+        rising, ["region_id", "week_start"], [F.desc("growth"), "text"], k, "text_rank"
+    )
     return ranked.select("region_id", "week_start", "text_rank", "text", now, before, "growth")
 
 
@@ -79,47 +115,78 @@ def rising_texts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return weekly_risers(*read_tables(spark, data_dir, "staged_requested", "staged_lives_in"), k)
 
 
-def bursts(daily_counts: DataFrame, baseline_days: int = 14, factor: int = 3, min_searches: int = 10) -> DataFrame:
-    """Runs of days on which a trend has more than ``factor`` times its mean of the ``baseline_days`` before."""
+def bursts(
+    daily_counts: DataFrame, baseline_days: int = 14, factor: int = 3, min_searches: int = 10
+) -> DataFrame:
+    """Runs of days with over ``factor`` times the mean of the ``baseline_days`` before."""
     count, day = F.col("search_count"), F.col("day_number")
     timeline = Window.partitionBy("trend_id").orderBy(day)
     baseline_total = or_zero(F.sum(count).over(timeline.rangeBetween(-baseline_days, -1)))
     has_history = day - F.min(day).over(timeline) >= baseline_days
-    is_hot = has_history & (count >= min_searches) & (count * baseline_days > baseline_total * factor)
-    days = daily_counts.withColumn("day_number", F.unix_date("request_day")).withColumn("is_hot", is_hot)
-    return with_runs(days.where("is_hot"), ["trend_id"], day).groupBy("trend_id", "run").agg(
-        F.min("request_day").alias("start_day"),
-        F.max("request_day").alias("end_day"),
-        F.sum(count).alias("search_count"),
-        F.min_by("request_day", F.struct(-count, day)).alias("peak_day"),
-        F.max(count).alias("peak_count"),
-    ).drop("run")
+    is_hot = (
+        has_history & (count >= min_searches) & (count * baseline_days > baseline_total * factor)
+    )
+    days = (
+        daily_counts.withColumn("day_number", F.unix_date("request_day"))
+        .withColumn("is_hot", is_hot)
+    )
+    return (
+        with_runs(days.where("is_hot"), ["trend_id"], day)
+        .groupBy("trend_id", "run")
+        .agg(
+            F.min("request_day").alias("start_day"),
+            F.max("request_day").alias("end_day"),
+            F.sum(count).alias("search_count"),
+            F.min_by("request_day", F.struct(-count, day)).alias("peak_day"),
+            F.max(count).alias("peak_count"),
+        )
+        .drop("run")
+    )
 
 
 def trend_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect episodes in which a trend is searched far more than in the two weeks before."""
-    return bursts(trend_day_counts(*read_tables(spark, data_dir, "staged_requested", "staged_contains")))
+    return bursts(
+        trend_day_counts(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
+    )
 
 
-def counts_at_the_time(searches: DataFrame, past_listings: DataFrame, past_residences: DataFrame) -> DataFrame:
+def counts_at_the_time(
+    searches: DataFrame, past_listings: DataFrame, past_residences: DataFrame
+) -> DataFrame:
     """Monthly searches and users by the trends and regions in force on each search's day.
 
-    Each search is first given the snapshots in force, which turns the lookup of listings into an equi-join
-    and lets a user's searches be counted before their residences are found.
+    Each search is first given the snapshots in force, which turns the lookup of listings into an
+    equi-join and lets a user's searches be counted before their residences are found.
     """
     day = F.col("request_day")
-    dated = searches.where(not_null("request_date")).select("user_id", "text", day_of("request_date").alias("request_day"))
+    dated = searches.where(not_null("request_date")).select(
+        "user_id", "text", day_of("request_date").alias("request_day")
+    )
     dated = SnapshotCalendar.of(past_listings).with_snapshot_in_force(dated, day, SNAPSHOT)
-    listed = skew_join(dated, distinct_rows(past_listings, "trend_id", "text", SNAPSHOT), ["text", SNAPSHOT])
+    listed = skew_join(
+        dated, distinct_rows(past_listings, "trend_id", "text", SNAPSHOT), ["text", SNAPSHOT]
+    )
     listed = SnapshotCalendar.of(past_residences).with_snapshot_in_force(listed, day, "as_of")
-    per_user = count_searches(listed, "user_id", "trend_id", "as_of", month_of(day).alias("request_month"))
+    per_user = count_searches(
+        listed, "user_id", "trend_id", "as_of", month_of(day).alias("request_month")
+    )
 
     # A residence holds until the user's next snapshot that has any.
-    later = Window.partitionBy("user_id").orderBy(F.unix_date(SNAPSHOT).desc()).rangeBetween(Window.unboundedPreceding, -1)
+    later = (
+        Window.partitionBy("user_id")
+        .orderBy(F.unix_date(SNAPSHOT).desc())
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
     stays = distinct_rows(past_residences, "user_id", "region_id", SNAPSHOT).select(
-        F.col("user_id").alias("resident"), "region_id", SNAPSHOT, F.min(SNAPSHOT).over(later).alias("until")
+        F.col("user_id").alias("resident"),
+        "region_id",
+        SNAPSHOT,
+        F.min(SNAPSHOT).over(later).alias("until"),
+    )
+    applies = (F.col(SNAPSHOT) <= F.col("as_of")) & (
+        F.isnull("until") | (F.col("as_of") < F.col("until"))
     )
-    applies = (F.col(SNAPSHOT) <= F.col("as_of")) & (F.isnull("until") | (F.col("as_of") < F.col("until")))
     placed = per_user.join(stays, (F.col("user_id") == F.col("resident")) & applies, "left")
     return placed.groupBy("request_month", "trend_id", "region_id").agg(
         F.sum("search_count").alias("search_count"), F.count_distinct("user_id").alias("user_count")
@@ -127,5 +194,11 @@ def counts_at_the_time(searches: DataFrame, past_listings: DataFrame, past_resid
 
 
 def point_in_time_trend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count searches by the region and trend that applied when each was made, rather than today's."""
-    return counts_at_the_time(*read_tables(spark, data_dir, "staged_requested", "past_contains", "past_lives_in"))
+    """Count searches by the region and trend that applied when each was made, not today's.
+
+    Listings come from the latest snapshot up to that day. Regions come from the latest one in which
+    the user had any, and are null if there is none.
+    """
+    return counts_at_the_time(
+        *read_tables(spark, data_dir, "staged_requested", "past_contains", "past_lives_in")
+    )

@@ -13,15 +13,29 @@ from trendmart.sources.tables import read_table, read_tables
 from trendmart.sources.warehouse import Warehouse
 
 
-def search_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Cut each user's searches into sessions, with opening and closing texts and the peak rate that shows robots."""
+def search_sessions(
+    spark: SparkSession, data_dir: str, gap_minutes: int = SESSION_GAP_MINUTES
+) -> DataFrame:
+    """Cut each user's searches into sessions at gaps of more than ``gap_minutes``.
+
+    Each has its opening and closing text, and the most searches in any minute, which reveals
+    robots.
+    """
     return sessions(read_table(spark, data_dir, "staged_requested"), gap_minutes)
 
 
 def next_texts(searches: DataFrame, k: int = 5) -> DataFrame:
-    """Each text's ``k`` most common successors. Users count before transitions, so one robot cannot lead."""
+    """Each text's ``k`` most common successors.
+
+    Users count before transitions, so one robot cannot lead.
+    """
     pairs = transitions(searches).groupBy("text", "next_text")
-    pairs = materialize(pairs.agg(F.count(F.lit(1)).alias("transition_count"), F.count_distinct("user_id").alias("user_count")))
+    pairs = materialize(
+        pairs.agg(
+            F.count(F.lit(1)).alias("transition_count"),
+            F.count_distinct("user_id").alias("user_count"),
+        )
+    )
     totals = pairs.groupBy("text").agg(F.sum("transition_count").alias("total"))
     order = [F.desc("user_count"), F.desc("transition_count"), "next_text"]
     ranked = top_per_group(pairs, ["text"], order, k, "next_rank").join(totals, "text")
@@ -35,17 +49,28 @@ def next_search_suggestions(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 
 def retention(searches: DataFrame, users: DataFrame) -> DataFrame:
-    """Per registration month and months since, the share of its users who searched on or after registering."""
-    members = earliest(users.where(not_null("reg_date")), "reg_date").withColumn("cohort_month", month_of("reg_date"))
+    """Per registration month and months since, the share of its users who searched.
+
+    Searches dated before a user's earliest registration do not count.
+    """
+    members = earliest(users.where(not_null("reg_date")), "reg_date").withColumn(
+        "cohort_month", month_of("reg_date")
+    )
     sizes = members.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
     months = searches.groupBy("user_id", month_of("request_date").alias("month")).agg(
         F.max(day_of("request_date")).alias("last_day")
     )
     active = months.join(members, "user_id").where(F.col("last_day") >= F.col("reg_date"))
-    offset = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    counts = active.groupBy("cohort_month", offset.alias("month_offset")).agg(F.count(F.lit(1)).alias("active_users"))
+    offset = (
+        (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    )
+    counts = active.groupBy("cohort_month", offset.alias("month_offset")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
     share = (F.col("active_users") / F.col("cohort_size")).alias("retention")
-    return counts.join(sizes, "cohort_month").select("cohort_month", "month_offset", "cohort_size", "active_users", share)
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "month_offset", "cohort_size", "active_users", share
+    )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +79,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_profiles(searches: DataFrame, listings: DataFrame, users: DataFrame) -> DataFrame:
-    """One row per user, searching or not: activity counts, longest streak of days, and favourite trend."""
+    """Per user, searching or not: activity, longest streak of days, and favourite trend."""
     volume = searches.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("search_count"), F.count_distinct("text").alias("text_count")
     )
     dated = searches.where(not_null("request_date"))
-    days = dated.groupBy("user_id", F.unix_date(day_of("request_date")).alias("day")).agg(F.max("request_date").alias("last"))
+    days = dated.groupBy("user_id", F.unix_date(day_of("request_date")).alias("day")).agg(
+        F.max("request_date").alias("last")
+    )
     streaks = with_runs(days, ["user_id"], "day").groupBy("user_id", "run").agg(
         F.count(F.lit(1)).alias("days"), F.max("last").alias("last")
     )
@@ -75,10 +102,16 @@ def search_profiles(searches: DataFrame, listings: DataFrame, users: DataFrame)
     profiles = distinct_rows(users, "user_id")
     for part in (volume, rhythm, interests):
         profiles = profiles.join(part, "user_id", "left")
-    return profiles.fillna(0, ["search_count", "text_count", "active_days", "longest_streak", "trend_count"])
+    return profiles.fillna(
+        0, ["search_count", "text_count", "active_days", "longest_streak", "trend_count"]
+    )
 
 
-def user_search_profiles(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def user_search_profiles(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Build and store a per-user mart of search activity and favourite trend."""
-    profiles = search_profiles(*read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_users"))
+    profiles = search_profiles(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains", "staged_users")
+    )
     return Warehouse(output_folder(spark, output_root)).publish("data_mart.User_Profiles", profiles)

@@ -10,11 +10,16 @@ from trendmart.sources.tables import read_tables
 
 
 def keywords_by_trend(searches: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame:
-    """Each trend's ``k`` lower-cased words with the highest TF-IDF. Each distinct text is split only once."""
+    """Each trend's ``k`` lower-cased words with the highest TF-IDF.
+
+    Each distinct text is split only once.
+    """
     texts = trend_text_counts(searches, listings).withColumn("words", words(F.lower("text")))
     return top_keywords(texts, "trend_id", k).withColumnRenamed("group_count", "trend_count")
 
 
 def trend_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find the words that best characterise each trend's searches."""
-    return keywords_by_trend(*read_tables(spark, data_dir, "staged_requested", "staged_contains"), k)
+    return keywords_by_trend(
+        *read_tables(spark, data_dir, "staged_requested", "staged_contains"), k
+    )

@@ -1,4 +1,4 @@
-"""Searches that miss every trend because texts must match exactly, and the listings that they nearly match.
+"""Searches that miss every trend, and the listings that they nearly match.
 
 All matching runs on distinct texts, so a popular text costs no more than a rare one.
 """
@@ -26,7 +26,12 @@ MIN_TYPO_LENGTH = 5
 
 def unmet_demand(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """Per searched text that no trend lists: its searches, users, and first and last time."""
-    unlisted = skew_join(searches.where(not_null("text")).drop("request_id"), listed_texts(listings), "text", "left_anti")
+    unlisted = skew_join(
+        searches.where(not_null("text")).drop("request_id"),
+        listed_texts(listings),
+        "text",
+        "left_anti",
+    )
     return unlisted.groupBy("text").agg(
         F.count(F.lit(1)).alias("search_count"),
         F.count_distinct("user_id").alias("user_count"),
@@ -36,21 +41,29 @@ def unmet_demand(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def unlisted_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the searched texts that no trend covers, with their demand, as candidates for listing."""
+    """List the searched texts that no trend covers, as candidates for listing."""
     return unmet_demand(*read_tables(spark, data_dir, *TABLES))
 
 
 def unused_listings(searches: DataFrame, listings: DataFrame, since: date) -> DataFrame:
     """The listings whose text has no search on or after ``since``, with its searches before."""
-    usage = searches.groupBy("text").agg(F.count(F.lit(1)).alias("search_count"), F.max("request_date").alias("last_seen"))
+    usage = searches.groupBy("text").agg(
+        F.count(F.lit(1)).alias("search_count"), F.max("request_date").alias("last_seen")
+    )
     listed = distinct_rows(listings, "trend_id", "text").join(usage, "text", "left")
     idle = listed.where(F.isnull("last_seen") | (day_of("last_seen") < since))
-    return idle.select("trend_id", "text", or_zero("search_count").alias("search_count"), "last_seen")
+    return idle.select(
+        "trend_id", "text", or_zero("search_count").alias("search_count"), "last_seen"
+    )
 
 
-def idle_listings(spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY, idle_days: int = 30) -> DataFrame:
+def idle_listings(
+    spark: SparkSession, data_dir: str, as_of: date = STAGED_DAY, idle_days: int = 30
+) -> DataFrame:
     """List the listings that nobody has searched lately, as candidates for removal."""
-    return unused_listings(*read_tables(spark, data_dir, *TABLES), as_of - timedelta(days=idle_days))
+    return unused_listings(
+        *read_tables(spark, data_dir, *TABLES), as_of - timedelta(days=idle_days)
+    )
 
 
 def normal_form_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
@@ -60,22 +73,33 @@ def normal_form_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     is_not_blank = F.col("text").rlike(r"\P{IsWhite_Space}")
     forms = pairs.where(is_not_blank).select("trend_id", normal_text).distinct()
     matches = skew_join(text_demand(searches).select("*", normal_text), forms, "normal_text")
-    return matches.join(pairs, ["text", "trend_id"], "left_anti").select("text", "trend_id", "normal_text", "search_count")
+    return matches.join(pairs, ["text", "trend_id"], "left_anti").select(
+        "text", "trend_id", "normal_text", "search_count"
+    )
 
 
 def normalized_text_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the searches that miss a trend only through case, white space or Unicode composition."""
+    """Recover searches that miss a trend only by case, white space or Unicode composition."""
     return normal_form_matches(*read_tables(spark, data_dir, *TABLES))
 
 
-def typo_matches(searches: DataFrame, listings: DataFrame, min_length: int = MIN_TYPO_LENGTH) -> DataFrame:
-    """Unlisted texts with every listed text one code point away, and what the searcher did to it."""
+def typo_matches(
+    searches: DataFrame, listings: DataFrame, min_length: int = MIN_TYPO_LENGTH
+) -> DataFrame:
+    """Unlisted texts with each listed text one edit away, and what the searcher did to it."""
     # Listed texts are the ones without a search count.
-    texts = unlisted_demand(searches, listings).unionByName(listed_texts(listings), allowMissingColumns=True)
+    texts = unlisted_demand(searches, listings).unionByName(
+        listed_texts(listings), allowMissingColumns=True
+    )
     texts = with_unique_ids(texts.where(F.length("text") >= min_length), "text_id")
     typed, listed = texts.where(not_null("search_count")), texts.where(F.isnull("search_count"))
-    pairs = one_edit_pairs(typed, listed).join(typed.withColumnRenamed("text_id", "left_id"), "left_id")
-    pairs = pairs.join(listed.select(F.col("text_id").alias("right_id"), F.col("text").alias("listed_text")), "right_id")
+    pairs = one_edit_pairs(typed, listed).join(
+        typed.withColumnRenamed("text_id", "left_id"), "left_id"
+    )
+    pairs = pairs.join(
+        listed.select(F.col("text_id").alias("right_id"), F.col("text").alias("listed_text")),
+        "right_id",
+    )
     growth = F.length("text") - F.length("listed_text")
     edit = F.when(growth > 0, "insert").when(growth < 0, "delete").otherwise("replace")
     return pairs.select("text", "listed_text", edit.alias("edit"), "search_count")
@@ -87,7 +111,7 @@ def typo_text_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phrase_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per unlisted text and trend, the trend's longest listed text that occurs in it word for word."""
+    """Per unlisted text and trend, the longest listed text that occurs in it word for word."""
     phrases = distinct_rows(listings, "trend_id", "text").select(
         "trend_id", F.col("text").alias("listed_text"), words("text").alias("words")
     )
@@ -99,5 +123,5 @@ def phrase_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def phrase_text_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign unlisted searches to the trends whose listed text occurs inside them as a whole phrase."""
+    """Assign unlisted searches to the trends whose listed text occurs in them as a phrase."""
     return phrase_matches(*read_tables(spark, data_dir, *TABLES))

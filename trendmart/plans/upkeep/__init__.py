@@ -1 +1 @@
-"""Keeping the warehouse current without full reloads: merges, history, erasure and derived tables."""
+"""Keeping the warehouse current: merges, history, erasure and derived tables."""

@@ -20,13 +20,15 @@ class TextDictionary:
     """An append-only table of ``text, text_id, first_load`` whose ids run from 1 without gaps."""
 
     def __init__(self, root: StoragePath):
-        self._table = VersionedTable(root / "text_dictionary", "text string, text_id bigint, first_load int")
+        self._table = VersionedTable(
+            root / "text_dictionary", "text string, text_id bigint, first_load int"
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def extend(self, rows: DataFrame, load: int) -> None:
-        """Number the texts that are new in this load, in code point order, after the ids already given."""
+        """Number a load's new texts in code point order, after the ids already given."""
         if self._table.has_batch(load):
             return
         known = self.read()
@@ -35,16 +37,27 @@ class TextDictionary:
         self._table.commit(load, numbered.withColumn("first_load", F.lit(load)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Replace ``text`` by ``text_id``; a null text gets a null id. Extend the dictionary first."""
+        """Replace ``text`` by ``text_id``; a null text gets a null id.
+
+        Extend the dictionary first.
+        """
         return skew_join(rows, self.read().select("text", "text_id"), "text", "left").drop("text")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text_id`` by ``text``."""
-        return skew_join(rows, self.read().select("text", "text_id"), "text_id", "left").drop("text_id")
+        return (
+            skew_join(rows, self.read().select("text", "text_id"), "text_id", "left")
+            .drop("text_id")
+        )
+
 
+def text_dictionary(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Give the listed texts ids, then the searched ones, and store the searches encoded.
 
-def text_dictionary(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Number the listed texts, then the searched ones; store the encoded searches and count them per text."""
+    Returns the dictionary with each text's number of searches.
+    """
     listings, searches = read_tables(spark, data_dir, "staged_contains", "staged_requested")
     root = output_folder(spark, output_root)
     dictionary = TextDictionary(root)
@@ -52,4 +65,6 @@ def text_dictionary(spark: SparkSession, data_dir: str, output_root: str | None
     dictionary.extend(searches, load=2)
     encoded = Warehouse(root).publish(ENCODED_SEARCHES, dictionary.encode(searches))
     counted = dictionary.read().join(count_searches(encoded, "text_id"), "text_id", "left")
-    return counted.select("text", "text_id", "first_load", or_zero("search_count").alias("search_count"))
+    return counted.select(
+        "text", "text_id", "first_load", or_zero("search_count").alias("search_count")
+    )

@@ -25,13 +25,20 @@ RECEIPT = "audit.Erasure_Receipts"
 
 def departed_users(past_users: DataFrame, current_users: DataFrame) -> DataFrame:
     """``user_id, last_seen`` of the users in earlier exports who are not in the current one."""
-    seen = past_users.where(not_null("user_id")).groupBy("user_id").agg(F.max(SNAPSHOT).alias("last_seen"))
+    seen = (
+        past_users.where(not_null("user_id"))
+        .groupBy("user_id")
+        .agg(F.max(SNAPSHOT).alias("last_seen"))
+    )
     return seen.join(distinct_rows(current_users, "user_id"), "user_id", "left_anti")
 
 
 def find_traces(warehouse: Warehouse, tables: Sequence[str], users: DataFrame) -> DataFrame:
     """``user_id, table, load, rows``: where the given users' rows are."""
-    stored = union_all(warehouse.read_all(name).select("user_id", F.lit(name).alias("table"), LOAD) for name in tables)
+    stored = union_all(
+        warehouse.read_all(name).select("user_id", F.lit(name).alias("table"), LOAD)
+        for name in tables
+    )
     counted = stored.groupBy("user_id", "table", LOAD).agg(F.count(F.lit(1)).alias("rows"))
     return counted.join(users, "user_id", "left_semi")
 
@@ -42,9 +49,13 @@ def erase_from_table(warehouse: Warehouse, table: str, users: DataFrame, traces:
     if not deleted:
         return
     affected = warehouse.read_all(table).where(F.col(LOAD).isin(list(deleted)))
-    kept, kept_rows = materialize_and_count(skew_join(affected, users.select("user_id"), "user_id", "left_anti"))
+    kept, kept_rows = materialize_and_count(
+        skew_join(affected, users.select("user_id"), "user_id", "left_anti")
+    )
     if kept_rows + sum(deleted.values()) != affected.count():
-        raise RuntimeError(f"Kept and deleted rows of {table} do not add up; the table was left as it is")
+        raise RuntimeError(
+            f"Kept and deleted rows of {table} do not add up; the table was left as it is"
+        )
     warehouse.replace_loads(table, kept, deleted)
 
 
@@ -53,7 +64,11 @@ def erase_departed(warehouse: Warehouse, current_users: DataFrame) -> DataFrame:
     departed = materialize(departed_users(warehouse.read_all(USER_COPY), current_users))
     traces = materialize(find_traces(warehouse, COPIES, departed))
     # The user table goes last, so that a rerun after a failure still finds who has departed.
-    run_concurrently(warehouse.spark, lambda table: erase_from_table(warehouse, table, departed, traces), COPIES[:-1])
+    run_concurrently(
+        warehouse.spark,
+        lambda table: erase_from_table(warehouse, table, departed, traces),
+        COPIES[:-1],
+    )
     erase_from_table(warehouse, USER_COPY, departed, traces)
 
     def rows_in(*tables: str) -> Column:
@@ -70,15 +85,24 @@ def erase_departed(warehouse: Warehouse, current_users: DataFrame) -> DataFrame:
 
 
 def erase_departed_users(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
-    """Copy the four tables that name users into the warehouse, erase the departed there, and store the receipt."""
+    """Delete the users who are in past exports but not the staged one, and keep a receipt.
+
+    The four tables that name users are copied into the warehouse and erased there; the inputs stay
+    untouched.
+    """
     warehouse = Warehouse(output_folder(spark, output_root))
 
     def store_copy(table: str) -> None:
         rows = read_table(spark, data_dir, table.removeprefix("staging."))
         if SNAPSHOT in rows.columns:
-            warehouse.replace_loads(table, rows.withColumn(LOAD, F.col(SNAPSHOT)), SnapshotCalendar.of(rows).days)
+            warehouse.replace_loads(
+                table, rows.withColumn(LOAD, F.col(SNAPSHOT)), SnapshotCalendar.of(rows).days
+            )
         else:
             warehouse.replace(table, rows, snapshot_date)
 

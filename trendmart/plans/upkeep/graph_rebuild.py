@@ -20,23 +20,31 @@ NODES, EDGES, LOOSE_ROWS = "graph.Nodes", "graph.Edges", "quarantine.Loose_Edges
 
 
 def rebuild_nodes(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """``node_id, node_labels, props``: one node per region, trend and user id, and one Request per text."""
+    """``node_id, node_labels, props``: a node per region, trend and user id, and per text."""
 
     def as_nodes(rows: DataFrame, label: str, fields: Sequence[Field]) -> DataFrame:
         node_id = _node_id(label, fields[0].column).alias("node_id")
         return rows.select(node_id, F.lit([label]).alias("node_labels"), _properties(rows, fields))
 
-    texts = distinct_rows(union_all(staged[name].select("text") for name in ("CONTAINS", "REQUESTED")), "text")
+    texts = distinct_rows(
+        union_all(staged[name].select("text") for name in ("CONTAINS", "REQUESTED")), "text"
+    )
     nodes = [as_nodes(texts, "Request", MODEL.datasets["CONTAINS"].fields_of_kind("text"))]
     for name, dataset in MODEL.datasets.items():
         if not dataset.ends:
             key, *attributes = dataset.columns
-            nodes.append(as_nodes(smallest_row(staged[name].where(not_null(key)), [key], attributes), name, dataset.fields))
+            nodes.append(
+                as_nodes(
+                    smallest_row(staged[name].where(not_null(key)), [key], attributes),
+                    name,
+                    dataset.fields,
+                )
+            )
     return union_all(nodes)
 
 
 def rebuild_edges(staged: Mapping[str, DataFrame], dataset: Dataset) -> DataFrame:
-    """``src, dst, edge_type, props`` for every row of an edge dataset, rejected if an end has no node."""
+    """``src, dst, edge_type, props`` per row of a dataset, rejected if an end has no node."""
     rows = staged[dataset.name]
     ends, missing = [], {}
     for end, label in zip(("src", "dst"), dataset.ends):
@@ -69,14 +77,23 @@ def degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def graph_from_snapshot(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
     """Store the staged snapshot as node and edge tables, and return every node's degrees."""
-    staged = {name: read_staged(spark, data_dir, dataset) for name, dataset in MODEL.datasets.items()}
-    edges = union_all(rebuild_edges(staged, dataset) for dataset in MODEL.datasets.values() if dataset.ends)
+    staged = {
+        name: read_staged(spark, data_dir, dataset) for name, dataset in MODEL.datasets.items()
+    }
+    edges = union_all(
+        rebuild_edges(staged, dataset) for dataset in MODEL.datasets.values() if dataset.ends
+    )
     loose = edges.where(not_null(REJECT_REASON)).select("edge_type", RAW_RECORD, REJECT_REASON)
     warehouse = Warehouse(output_folder(spark, output_root))
-    warehouse.replace_tables({NODES: rebuild_nodes(staged), EDGES: accepted(edges), LOOSE_ROWS: loose}, snapshot_date)
+    warehouse.replace_tables(
+        {NODES: rebuild_nodes(staged), EDGES: accepted(edges), LOOSE_ROWS: loose}, snapshot_date
+    )
     return degrees(warehouse.read(NODES, snapshot_date), warehouse.read(EDGES, snapshot_date))
 
 
@@ -86,5 +103,9 @@ def _node_id(label: str, key: str) -> Column:
 
 def _properties(rows: DataFrame, fields: Sequence[Field]) -> Column:
     names = F.lit([field.name for field in fields])
-    values = F.array(*(as_text(field.column, rows.schema[field.column].dataType) for field in fields))
-    return F.map_from_arrays(names.cast("array<string>"), values.cast("array<string>")).alias("props")
+    values = F.array(
+        *(as_text(field.column, rows.schema[field.column].dataType) for field in fields)
+    )
+    return F.map_from_arrays(
+        names.cast("array<string>"), values.cast("array<string>")
+    ).alias("props")

@@ -9,7 +9,13 @@ from trendmart.functions.columns import as_text, not_null
 from trendmart.functions.times import utc_midnight
 from trendmart.operators.anchor import LOAD_DATE, decompose
 from trendmart.operators.frames import first_per_group, smallest_row, union_all
-from trendmart.operators.history import SNAPSHOT, SnapshotCalendar, change_feed, extend_periods, periods
+from trendmart.operators.history import (
+    SNAPSHOT,
+    SnapshotCalendar,
+    change_feed,
+    extend_periods,
+    periods,
+)
 from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
 from trendmart.scratch import materialize, output_folder
 from trendmart.session import run_concurrently
@@ -30,18 +36,27 @@ def one_per_snapshot(users: DataFrame) -> DataFrame:
     return smallest_row(users.where(not_null("user_id")), ["user_id", SNAPSHOT], USER_ATTRIBUTES)
 
 
-def update_history(table: VersionedTable, snapshots: DataFrame, columns: list[str], calendar: SnapshotCalendar) -> None:
-    """Add the snapshots that a stored history does not cover yet. A new one is built from all at once."""
+def update_history(
+    table: VersionedTable, snapshots: DataFrame, columns: list[str], calendar: SnapshotCalendar
+) -> None:
+    """Add the snapshots that a stored history does not cover yet.
+
+    A new one is built from all at once.
+    """
     if calendar.days and not table.batches():
         table.commit(calendar.latest, periods(snapshots, columns, calendar))
     for day in calendar.days:
         if str(day) > table.batches()[-1]:
-            extended = extend_periods(table.read(), snapshots.where(F.col(SNAPSHOT) == day), columns, day)
+            extended = extend_periods(
+                table.read(), snapshots.where(F.col(SNAPSHOT) == day), columns, day
+            )
             table.commit(day, extended, replacing=table.partitions())
 
 
-def user_attribute_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Keep one table of validity periods per user attribute, and return them together with values as text.
+def user_attribute_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Keep a table of validity periods per user attribute; return them with values as text.
 
     A later run on the same ``output_root`` only adds the snapshots that have appeared since.
     """
@@ -52,45 +67,64 @@ def user_attribute_history(spark: SparkSession, data_dir: str, output_root: str
 
     def history(attribute: str) -> DataFrame:
         data_type = past.schema[attribute].dataType
-        schema = f"user_id bigint, {attribute} {data_type.simpleString()}, valid_from date, valid_to date"
-        table = VersionedTable(folder / attribute, schema)
+        columns = f"user_id bigint, {attribute} {data_type.simpleString()}"
+        table = VersionedTable(folder / attribute, f"{columns}, valid_from date, valid_to date")
         update_history(table, snapshots, ["user_id", attribute], calendar)
         value = as_text(attribute, data_type).alias("value")
-        return table.read().select("user_id", F.lit(attribute).alias("attribute"), value, "valid_from", "valid_to")
+        return table.read().select(
+            "user_id", F.lit(attribute).alias("attribute"), value, "valid_from", "valid_to"
+        )
 
     return union_all(run_concurrently(spark, history, USER_ATTRIBUTES))
 
 
 def residence_periods(snapshots: DataFrame) -> DataFrame:
-    """When each user lived in each region, and whether the period ended because they moved or vanished."""
+    """When each user lived in each region, and whether they then moved or vanished."""
     pairs = distinct_rows(snapshots, "user_id", "region_id", SNAPSHOT)
     spans = periods(pairs, ["user_id", "region_id"], SnapshotCalendar.of(snapshots))
-    housed = pairs.select("user_id", F.col(SNAPSHOT).alias("valid_to"), F.lit("moved").alias("end_reason")).distinct()
+    housed = (
+        pairs.select(
+            "user_id", F.col(SNAPSHOT).alias("valid_to"), F.lit("moved").alias("end_reason")
+        )
+        .distinct()
+    )
     end_reason = F.when(not_null("valid_to"), F.coalesce("end_reason", F.lit("vanished")))
-    return spans.join(housed, ["user_id", "valid_to"], "left").select(*spans.columns, end_reason.alias("end_reason"))
+    return spans.join(housed, ["user_id", "valid_to"], "left").select(
+        *spans.columns, end_reason.alias("end_reason")
+    )
 
 
-def residence_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def residence_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Compact the repeated residence exports into a stored tie with validity periods."""
     history = residence_periods(read_table(spark, data_dir, "past_lives_in"))
     return Warehouse(output_folder(spark, output_root)).publish("history.Lives", history)
 
 
 def moves_between_regions(residences: DataFrame) -> DataFrame:
-    """From residence periods: the users who left one region and entered another in the same snapshot."""
-    left = residences.select("user_id", F.col("valid_to").alias(SNAPSHOT), F.col("region_id").alias("from_region_id"))
-    entered = residences.select("user_id", F.col("valid_from").alias(SNAPSHOT), F.col("region_id").alias("to_region_id"))
+    """From residence periods: the users who left one region as they entered another."""
+    left = residences.select(
+        "user_id", F.col("valid_to").alias(SNAPSHOT), F.col("region_id").alias("from_region_id")
+    )
+    entered = residences.select(
+        "user_id", F.col("valid_from").alias(SNAPSHOT), F.col("region_id").alias("to_region_id")
+    )
     moves = left.join(entered, ["user_id", SNAPSHOT])
-    return moves.groupBy(SNAPSHOT, "from_region_id", "to_region_id").agg(F.count(F.lit(1)).alias("user_count"))
+    return moves.groupBy(SNAPSHOT, "from_region_id", "to_region_id").agg(
+        F.count(F.lit(1)).alias("user_count")
+    )
 
 
 def region_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the users who moved between each two regions, which explains shifts in the regional figures."""
+    """Count the users who moved between regions, which explains shifts in regional figures."""
     return moves_between_regions(residence_periods(read_table(spark, data_dir, "past_lives_in")))
 
 
-def listing_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Compact the repeated listing exports into stored periods in which each trend listed each text."""
+def listing_history(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Compact the listing exports into stored periods in which a trend listed a text."""
     past = read_table(spark, data_dir, "past_contains")
     listed = distinct_rows(past, "trend_id", "text", SNAPSHOT)
     history = periods(listed, ["trend_id", "text"], SnapshotCalendar.of(past))
@@ -98,37 +132,65 @@ def listing_history(spark: SparkSession, data_dir: str, output_root: str | None
 
 
 def user_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive inserts, updates and deletes from consecutive user exports, for consumers that want changes only."""
+    """Derive inserts, updates and deletes from consecutive full user exports.
+
+    Replaying the feed rebuilds every snapshot, so consumers need not compare exports themselves.
+    """
     past = read_table(spark, data_dir, "past_users")
-    return change_feed(one_per_snapshot(past), "user_id", USER_ATTRIBUTES, SnapshotCalendar.of(past))
+    return change_feed(
+        one_per_snapshot(past), "user_id", USER_ATTRIBUTES, SnapshotCalendar.of(past)
+    )
 
 
 def store_user_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
     """Store user exports as an anchor and four attribute tables, one load per snapshot."""
     days = SnapshotCalendar.of(snapshots).days
-    loads = snapshots.where(not_null("user_id")).withColumns({LOAD_DATE: utc_midnight(SNAPSHOT), LOAD: F.col(SNAPSHOT)})
+    loads = snapshots.where(not_null("user_id")).withColumns(
+        {LOAD_DATE: utc_midnight(SNAPSHOT), LOAD: F.col(SNAPSHOT)}
+    )
     tables = decompose({"User": loads}, ["User", *ATTRIBUTE_TABLES], carry=[LOAD_DATE, LOAD])
-    run_concurrently(warehouse.spark, lambda name: warehouse.replace_loads(f"history.{name}", tables[name], days), tables)
+    run_concurrently(
+        warehouse.spark,
+        lambda name: warehouse.replace_loads(f"history.{name}", tables[name], days),
+        tables,
+    )
 
 
 def recompose_users(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Wide user rows with each attribute's latest usable value. Loads after ``as_of`` are not read."""
+    """Wide user rows with each attribute's latest usable value.
+
+    Loads after ``as_of`` are not read.
+    """
 
     def known(table: str) -> DataFrame:
-        loads = warehouse.read_all(f"history.{table}").withColumn(SNAPSHOT, F.col(LOAD).cast("date"))
+        loads = warehouse.read_all(f"history.{table}").withColumn(
+            SNAPSHOT, F.col(LOAD).cast("date")
+        )
         return loads.where(F.col(SNAPSHOT) <= as_of)
 
-    users = known("User").groupBy("user_id").agg(F.min(SNAPSHOT).alias("first_seen"), F.max(SNAPSHOT).alias("last_seen"))
+    users = (
+        known("User")
+        .groupBy("user_id")
+        .agg(F.min(SNAPSHOT).alias("first_seen"), F.max(SNAPSHOT).alias("last_seen"))
+    )
     for table, column in ATTRIBUTE_TABLES.items():
-        latest = first_per_group(known(table).where(not_null(column)), ["user_id"], [F.desc(SNAPSHOT), column])
+        latest = first_per_group(
+            known(table).where(not_null(column)), ["user_id"], [F.desc(SNAPSHOT), column]
+        )
         users = users.join(latest.select("user_id", column), "user_id", "left")
     return users.select("user_id", *ATTRIBUTE_TABLES.values(), "first_seen", "last_seen")
 
 
 def users_as_of(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, as_of: date = date(2024, 11, 20)
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    as_of: date = date(2024, 11, 20),
 ) -> DataFrame:
-    """Store all user exports as attribute tables, and show the users as they were known on a given day."""
+    """Store all user exports as attribute tables, and show the users as known on ``as_of``.
+
+    Each attribute is resolved on its own, so a later null does not hide an earlier value.
+    """
     warehouse = Warehouse(output_folder(spark, output_root))
     store_user_snapshots(warehouse, read_table(spark, data_dir, "past_users"))
     return recompose_users(warehouse, as_of)

@@ -1,4 +1,7 @@
-"""Merging new exports into stored tables. Every merge is atomic, and replaying it changes nothing."""
+"""Merging new exports into stored tables.
+
+Every merge is atomic, and replaying it changes nothing.
+"""
 
 from datetime import date
 
@@ -25,13 +28,17 @@ TIE = ["trend_id", "request_id"]
 
 
 def merge_users(stored: DataFrame, export: DataFrame, day: date) -> DataFrame:
-    """The user table after the full export of ``day``, with each user's ``action`` and ``changed_on``.
+    """The user table after the full export of ``day``, with ``action`` and ``changed_on``.
 
     Users missing from the export are retired but keep their row; one who returns is inserted again.
     """
     matched = match_rows(stored, _one_per_user(export), "user_id", USER_ATTRIBUTES)
     was_active, is_active = F.col("in_target") & (F.col("action") != "retired"), F.col("in_source")
-    action = F.when(~is_active, "retired").when(~was_active, "inserted").when(F.col("differs"), "updated")
+    action = (
+        F.when(~is_active, "retired")
+        .when(~was_active, "inserted")
+        .when(F.col("differs"), "updated")
+    )
     has_changed = (was_active != is_active) | (is_active & F.col("differs"))
     return matched.select(
         "user_id",
@@ -42,51 +49,80 @@ def merge_users(stored: DataFrame, export: DataFrame, day: date) -> DataFrame:
 
 
 def upsert_users(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
     """Merge the staged users into a user table that starts from the newest earlier snapshot."""
     past, export = read_tables(spark, data_dir, "past_users", "staged_users")
     schema = f"{MODEL.datasets['User'].schema}, action string, changed_on date"
     table = VersionedTable(output_folder(spark, output_root) / "users", schema)
     known = _one_per_user(latest_snapshot(past))
-    table.commit(INITIAL, known.withColumns({"action": F.lit("inserted"), "changed_on": F.col(SNAPSHOT)}))
-    table.merge(snapshot_date, export, lambda stored, rows: merge_users(stored, rows, snapshot_date))
+    table.commit(
+        INITIAL, known.withColumns({"action": F.lit("inserted"), "changed_on": F.col(SNAPSHOT)})
+    )
+    table.merge(
+        snapshot_date, export, lambda stored, rows: merge_users(stored, rows, snapshot_date)
+    )
     return table.read()
 
 
 def merge_requests(stored: DataFrame, searches: DataFrame) -> DataFrame:
     """The request table after upserting searches by request id, however old they are."""
     matched = match_rows(stored, _one_per_request(searches), "request_id", REQUEST_ATTRIBUTES)
-    action = F.when(~F.col("in_target"), "inserted").when(~F.col("in_source"), "kept").when(F.col("differs"), "updated")
-    return matched.select("request_id", *REQUEST_ATTRIBUTES, action.otherwise("unchanged").alias("action"))
+    action = (
+        F.when(~F.col("in_target"), "inserted")
+        .when(~F.col("in_source"), "kept")
+        .when(F.col("differs"), "updated")
+    )
+    return matched.select(
+        "request_id", *REQUEST_ATTRIBUTES, action.otherwise("unchanged").alias("action")
+    )
 
 
 def merge_graph_requests(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = GRAPH_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = GRAPH_DAY,
 ) -> DataFrame:
-    """Upsert the graph's recent searches into the stored request table, quarantining the unreadable ones."""
-    nodes, edges, staged = read_tables(spark, data_dir, "graph_nodes", "graph_edges", "staged_requested")
+    """Upsert the graph's recent searches into the stored request table by request id.
+
+    Unreadable searches are quarantined. Of several rows for one id, the earliest is kept.
+    """
+    nodes, edges, staged = read_tables(
+        spark, data_dir, "graph_nodes", "graph_edges", "staged_requested"
+    )
     root = output_folder(spark, output_root)
-    schema = "request_id bigint, user_id bigint, text string, request_date timestamp_ntz, action string"
+    schema = (
+        "request_id bigint, user_id bigint, text string, request_date timestamp_ntz, action string"
+    )
     table = VersionedTable(root / "requests", schema)
     known = _one_per_request(accepted(screen_typed(staged, SEARCHES)))
     table.commit(INITIAL, known.withColumn("action", F.lit("inserted")))
 
     recent = materialize(screen_text(scan_dataset(nodes, edges, SEARCHES), SEARCHES))
-    Warehouse(root).replace("quarantine.Unmerged_Requests", rejected(recent, SEARCHES), snapshot_date)
+    Warehouse(root).replace(
+        "quarantine.Unmerged_Requests", rejected(recent, SEARCHES), snapshot_date
+    )
     table.merge(snapshot_date, accepted(recent), merge_requests)
     return table.read()
 
 
 def tie_changes(searches: DataFrame, old_listings: DataFrame, new_listings: DataFrame) -> DataFrame:
-    """``trend_id, request_id, action`` for the ties that only the old or only the new listings give.
+    """``trend_id, request_id, action`` for ties that only old or only new listings give.
 
-    Both ties are judged in one pass, so a reused request id that stays tied through another text is no change.
+    Both ties are judged in one pass, so a reused request id that stays tied through another text is
+    no change.
     """
     old = old_listings.select("trend_id", "text", F.lit(False).alias("is_new"))
     new = new_listings.select("trend_id", "text", F.lit(True).alias("is_new"))
-    listings = old.unionByName(new).where(not_null("trend_id", "text")).groupBy("trend_id", "text").agg(
-        F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
+    listings = (
+        old.unionByName(new)
+        .where(not_null("trend_id", "text"))
+        .groupBy("trend_id", "text")
+        .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
     )
     ties = skew_join(_identified(searches), listings, "text").groupBy(*TIE).agg(
         F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new")
@@ -97,16 +133,25 @@ def tie_changes(searches: DataFrame, old_listings: DataFrame, new_listings: Data
 
 def apply_tie_changes(tie: DataFrame, changes: DataFrame) -> DataFrame:
     """The tie after the inserts and deletes. Applying them to the result changes nothing."""
-    return tie.join(changes, TIE, "left_anti").unionByName(changes.where(F.col("action") == "insert").select(*TIE))
+    return tie.join(changes, TIE, "left_anti").unionByName(
+        changes.where(F.col("action") == "insert").select(*TIE)
+    )
 
 
 def contains_tie_refresh(
-    spark: SparkSession, data_dir: str, output_root: str | None = None, snapshot_date: date = STAGED_DAY
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
-    """Bring the stored trend-request tie from the previous listings to the staged ones; return the changes."""
-    past, new, searches = read_tables(spark, data_dir, "past_contains", "staged_contains", "staged_requested")
+    """Bring the stored trend-request tie up to the staged listings; return the changes."""
+    past, new, searches = read_tables(
+        spark, data_dir, "past_contains", "staged_contains", "staged_requested"
+    )
     old = latest_snapshot(past)
-    table = VersionedTable(output_folder(spark, output_root) / "trend_requests", "trend_id bigint, request_id bigint")
+    table = VersionedTable(
+        output_folder(spark, output_root) / "trend_requests", "trend_id bigint, request_id bigint"
+    )
     table.commit(INITIAL, with_trends(_identified(searches), old).select(*TIE).distinct())
     changes = materialize(tie_changes(searches, old, new))
     table.merge(snapshot_date, changes, apply_tie_changes)

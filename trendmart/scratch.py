@@ -1,7 +1,7 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Intermediate results are written there as Parquet. That cuts their lineage, lets them outlive any executor,
-and gives the planner their true size.
+Intermediate results are written there as Parquet. That cuts their lineage, lets them outlive any
+executor, and gives the planner their true size.
 """
 
 import tempfile

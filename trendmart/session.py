@@ -8,7 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Every job gives the same results without these; they suit the many short, skewed stages of this workload.
+# Every job gives the same results without these; they suit the many short, skewed stages of this
+# workload.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,7 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-# On one machine all tasks share a JVM, where throughput matters more than pauses and tasks are small.
+# On one machine all tasks share a JVM, where throughput matters more than pauses and tasks are
+# small.
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "4m",
@@ -31,11 +33,18 @@ MAX_CONCURRENT_ACTIONS = 8
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. Without ``master``, ``spark-submit`` chooses it."""
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
+    """Return a session with the recommended settings.
+
+    Without ``master``, ``spark-submit`` chooses it.
+    """
     builder = SparkSession.builder.appName("trendmart").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master).config(map=LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master) else {})
+        builder = builder.master(master).config(
+            map=LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master) else {}
+        )
     return builder.config(map=settings or {}).getOrCreate()
 
 
@@ -50,7 +59,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Call ``action`` on every item from a few threads, so that small writes do not leave the cluster idle.
+    """Call ``action`` on each item from a few threads, so small writes share the cluster.
 
     The threads keep the caller's job group and scheduler pool. The first failure is raised.
     """
@@ -60,5 +69,5 @@ def run_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that use them, so executors need not import this package."""
+    """Send a module's functions with the tasks, so executors need not import this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

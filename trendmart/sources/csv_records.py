@@ -1,7 +1,7 @@
 """Staged files held as a table of raw records: ``bucket_name, object_name, record_no, csv_text``.
 
-Every record is parsed on its own and looks up its file's header, so one huge file spreads over as many
-tasks as many small ones.
+Every record is parsed on its own and looks up its file's header, so one huge file spreads over as
+many tasks as many small ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +18,20 @@ LINEAGE = [*FILE, "record_no"]
 
 
 def dataset_of_object(model: Model = MODEL) -> Column:
-    """The dataset that a record's file belongs to by the start of its name; null for other files."""
+    """The dataset of a record's file, by the start of its name; null for other files."""
     name = F.col("object_name")
-    return first_match({dataset.name: name.startswith(dataset.file_prefix) for dataset in model.datasets.values()})
+    return first_match(
+        {dataset.name: name.startswith(dataset.file_prefix) for dataset in model.datasets.values()}
+    )
+
 
+def select_files(
+    records: DataFrame, bucket: str | None = None, file: str | None = None
+) -> DataFrame:
+    """Narrow the records to one bucket, one file name or both.
 
-def select_files(records: DataFrame, bucket: str | None = None, file: str | None = None) -> DataFrame:
-    """Narrow the records to one bucket, one file name or both. Asking for a missing one raises an error."""
+    Asking for a missing one raises an error.
+    """
     if bucket is not None:
         records = records.where(F.col("bucket_name") == bucket)
         if records.isEmpty():
@@ -37,17 +44,21 @@ def select_files(records: DataFrame, bucket: str | None = None, file: str | None
 
 
 def read_dataset(records: DataFrame, dataset: Dataset, prefix: str | None = None) -> DataFrame:
-    """The records of all files with the dataset's name prefix, as raw text columns with their lineage.
+    """The records of all files with the dataset's prefix, as raw text with their lineage.
 
-    A record is malformed if its file has no header, its quoting is broken, or its field count is not the
-    header's. Empty fields, and fields that the header lacks, are null.
+    A record is malformed if its file has no header, its quoting is broken, or its field count is
+    not the header's. Empty fields, and fields that the header lacks, are null.
     """
-    files = records.where(F.col("object_name").startswith(dataset.file_prefix if prefix is None else prefix))
+    files = records.where(
+        F.col("object_name").startswith(dataset.file_prefix if prefix is None else prefix)
+    )
     files = files.withColumn("fields", csv_fields(F.col("csv_text")))
     headers = files.where(F.col("record_no") == 0).select(
         *FILE,
         F.array_size("fields").alias("width"),
-        F.array(*(F.array_position("fields", name).cast("int") - 1 for name in dataset.header)).alias("places"),
+        F.array(
+            *(F.array_position("fields", name).cast("int") - 1 for name in dataset.header)
+        ).alias("places"),
     )
     bound = skew_join(files.where(F.col("record_no") > 0), headers, FILE, "left")
     return bound.select(

@@ -1,4 +1,4 @@
-"""SQL over the warehouse, with tables addressed by their own names, such as ``anchor_model.Lives``."""
+"""SQL over the warehouse, with tables addressed by names such as ``anchor_model.Lives``."""
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +19,10 @@ def published_tables(warehouse: Warehouse, load: object) -> list[str]:
 
 
 def register_tables(warehouse: Warehouse, load: object) -> None:
-    """Make one load of the warehouse's tables visible in the session catalog, in place of any earlier one.
+    """Show one load of the warehouse in the session catalog, in place of any earlier one.
 
-    The entries are external tables, so dropping them removes no files. Tables that somebody else made are left
-    alone, and a clash of names with one of those raises an error.
+    The entries are external tables, so dropping them removes no files. Tables that somebody else
+    made are left alone, and a clash of names with one of those raises an error.
     """
     spark = warehouse.spark
     tables = published_tables(warehouse, load)
@@ -37,10 +37,13 @@ def register_tables(warehouse: Warehouse, load: object) -> None:
         spark.catalog.createTable(table, folder, "parquet", warehouse.schema(table), _OWNER_NOTE)
 
 
-def run_sql(warehouse: Warehouse, load: object, query: str, parameters: dict | None = None) -> DataFrame:
-    """Run Spark SQL, given as text or as the path of a ``.sql`` file, over one load of the warehouse.
+def run_sql(
+    warehouse: Warehouse, load: object, query: str, parameters: dict | None = None
+) -> DataFrame:
+    """Run Spark SQL, as text or the path of a ``.sql`` file, over one load of the warehouse.
 
-    ``parameters`` are bound to markers such as ``:as_of``; their values never become part of the text.
+    ``parameters`` are bound to markers such as ``:as_of``; their values never become part of the
+    text.
     """
     if query.endswith(".sql") and "\n" not in query:
         query = StoragePath(warehouse.spark, query).require("The SQL file").read_text()

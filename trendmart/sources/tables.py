@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from trendmart.model import MODEL, Dataset
 from trendmart.storage import StoragePath
 
-# The inputs do not say when they were exported, so jobs take the day as a parameter with these defaults.
+# The inputs do not say when they were exported, so jobs take the day as a parameter with these
+# defaults.
 STAGED_DAY = date(2025, 1, 1)
 GRAPH_DAY = date(2025, 1, 8)
 
@@ -18,12 +19,19 @@ SCHEMAS = STAGED_SCHEMAS | {
     "past_contains": f"{STAGED_SCHEMAS['staged_contains']}, snapshot_date date",
     "csv_records": "bucket_name string, object_name string, record_no bigint, csv_text string",
     "graph_nodes": "node_id bigint, node_labels array<string>, props map<string,string>",
-    "graph_edges": "edge_id bigint, src bigint, dst bigint, edge_type string, props map<string,string>",
+    "graph_edges": (
+        "edge_id bigint, src bigint, dst bigint, edge_type string, props map<string,string>"
+    ),
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read one table, with its declared schema if it has one. A missing table raises an error naming it."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: str | None = None
+) -> DataFrame:
+    """Read one table, with its declared schema if it has one.
+
+    A missing table raises an error naming it.
+    """
     path = (StoragePath(spark, data_dir) / f"{name}.parquet").require(f"Table {name}")
     return spark.read.load(str(path), format="parquet", schema=schema or SCHEMAS.get(name))
 

@@ -1,8 +1,8 @@
 """Tables that are merged into batch by batch, atomically and exactly once, on plain Parquet.
 
-A commit writes only the partitions that it changes, into a new folder, and then publishes a small manifest
-of the folders that make up the table. Readers follow the newest manifest, so a writer that dies midway
-leaves the earlier version whole. There must be one writer at a time.
+A commit writes only the partitions that it changes, into a new folder, and then publishes a small
+manifest of the folders that make up the table. Readers follow the newest manifest, so a writer that
+dies midway leaves the earlier version whole. There must be one writer at a time.
 """
 
 import json
@@ -55,16 +55,23 @@ class VersionedTable:
         wanted = stored if partitions is None else partitions
         folders = [str(self._folder / folder) for name in wanted for folder in stored.get(name, [])]
         reader = self._folder.spark.read.schema(self._empty.schema)
-        return reader.option("recursiveFileLookup", True).parquet(*folders) if folders else self._empty
+        return (
+            reader.option("recursiveFileLookup", True).parquet(*folders) if folders else self._empty
+        )
 
     def commit(self, batch: object, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Drop the partitions in ``replacing`` and add ``rows``, in one step. A known batch is skipped."""
+        """Drop the partitions in ``replacing`` and add ``rows``, in one step.
+
+        A known batch is skipped.
+        """
         manifest = self._manifest()
         if str(batch) in manifest["batches"]:
             return
         version = len(manifest["batches"]) + 1
         data = f"data/{version}-{uuid.uuid4().hex}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._empty.schema))
+        rows = rows.select(
+            *(F.col(field.name).cast(field.dataType) for field in self._empty.schema)
+        )
         rows = rows.withColumn(_PARTITION, self._partition)
         if self._is_partitioned:
             rows = rows.hint("rebalance", _PARTITION)
@@ -75,7 +82,9 @@ class VersionedTable:
             partitions.pop(name, None)
         for child in (self._folder / data).child_names():
             if child.startswith(f"{_PARTITION}="):
-                partitions.setdefault(child.removeprefix(f"{_PARTITION}="), []).append(f"{data}/{child}")
+                partitions.setdefault(
+                    child.removeprefix(f"{_PARTITION}="), []
+                ).append(f"{data}/{child}")
         manifest["batches"].append(str(batch))
         (self._folder / "manifests" / f"{version:012d}.json").publish_text(json.dumps(manifest))
 

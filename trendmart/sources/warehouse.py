@@ -1,8 +1,8 @@
 """The warehouse: Parquet tables named ``namespace.Table`` under one root folder.
 
-A table is laid out as ``<root>/<namespace>/<Table>/load=<name>/``. A *load* is the unit of replacement:
-usually a snapshot day, sometimes a chunk or a micro-batch. Writing a load again replaces its rows and no
-others, which makes every job safe to rerun after a failure.
+A table is laid out as ``<root>/<namespace>/<Table>/load=<name>/``. A *load* is the unit of
+replacement: usually a snapshot day, sometimes a chunk or a micro-batch. Writing a load again
+replaces its rows and no others, which makes every job safe to rerun after a failure.
 """
 
 import json
@@ -48,7 +48,9 @@ class Warehouse:
 
     def loads(self, table: str) -> list[str]:
         """The names of a table's loads."""
-        folders = [name for name in self.location(table).child_names() if name.startswith(f"{LOAD}=")]
+        folders = [
+            name for name in self.location(table).child_names() if name.startswith(f"{LOAD}=")
+        ]
         return [unquote(name.removeprefix(f"{LOAD}=")) for name in folders]
 
     def has_load(self, table: str, load: object) -> bool:
@@ -57,7 +59,9 @@ class Warehouse:
 
     def schema(self, table: str) -> StructType:
         """The columns of a table."""
-        return StructType.fromJson(json.loads(self._schema_file(table).require(f"Table {table}").read_text()))
+        return StructType.fromJson(
+            json.loads(self._schema_file(table).require(f"Table {table}").read_text())
+        )
 
     def read(self, table: str, load: object) -> DataFrame:
         """The rows of one load. A missing or half-written load raises an error that names it."""
@@ -90,14 +94,21 @@ class Warehouse:
         return self.read(table, load)
 
     def replace_loads(self, table: str, rows: DataFrame, loads: Iterable) -> None:
-        """Replace several loads in one pass. The column ``load`` says which one a row belongs to."""
+        """Replace several loads in one pass.
+
+        The column ``load`` says which one a row belongs to.
+        """
         names = [str(load) for load in loads]
         earlier = set(self.loads(table))
         load = F.col(LOAD).cast("string")
-        rows = self._conform(table, rows.withColumn(LOAD, load).where(F.col(LOAD).isin(names)), extra=[LOAD])
+        rows = self._conform(
+            table, rows.withColumn(LOAD, load).where(F.col(LOAD).isin(names)), extra=[LOAD]
+        )
         written = Observation()
         writer = rows.observe(written, F.collect_set(LOAD).alias("loads")).write.partitionBy(LOAD)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(str(self.location(table)), "overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            str(self.location(table)), "overwrite"
+        )
         # A dynamic overwrite leaves a load as it was if no new row falls into it.
         emptied = earlier - set(written.get["loads"])
         for name in names:
@@ -119,9 +130,13 @@ class Warehouse:
         missing = sorted(set(schema.names) - set(offered.names))
         unknown = sorted(set(offered.names) - set(schema.names))
         if missing or unknown:
-            raise ValueError(f"Rows do not fit {table}: missing columns {missing}, unknown columns {unknown}")
+            raise ValueError(
+                f"Rows do not fit {table}: missing columns {missing}, unknown columns {unknown}"
+            )
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema), *extra)
 
     @staticmethod
     def _write(rows: DataFrame, folder: StoragePath, mode: str) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(str(folder), mode)
+        rows.write.option(
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
+        ).parquet(str(folder), mode)

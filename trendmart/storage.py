@@ -1,4 +1,4 @@
-"""Paths on any file system that Hadoop can reach, for the few operations that DataFrames do not cover."""
+"""Paths on any Hadoop file system, for the few operations that DataFrames do not cover."""
 
 from __future__ import annotations
 
@@ -44,7 +44,9 @@ class StoragePath:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        return sorted(
+            status.getPath().getName() for status in self._file_system.listStatus(self._path)
+        )
 
     def files(self) -> Iterator[StoragePath]:
         """The data files at any depth under this folder, listed lazily."""
@@ -57,7 +59,9 @@ class StoragePath:
 
     def lines(self) -> Iterator[str]:
         """The lines of a UTF-8 file, read lazily."""
-        decoder = self._java("java.io.InputStreamReader")(self._file_system.open(self._path), "UTF-8")
+        decoder = self._java("java.io.InputStreamReader")(
+            self._file_system.open(self._path), "UTF-8"
+        )
         with closing(self._java("java.io.BufferedReader")(decoder)) as reader:
             while (line := reader.readLine()) is not None:
                 yield line

@@ -1,7 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as chunk files arrive.
 
-Searches may be any amount late and must still be counted, so no watermark could ever release state. The jobs
-therefore keep their state in the output tables and not in executors' state stores: each micro-batch is reduced
-and merged into the partitions that it touches. Commits are keyed by batch number, which makes a replayed batch
-harmless, and inside a batch hot keys can be salted, which state stores do not allow.
+Searches may be any amount late and must still be counted, so no watermark could ever release state.
+The jobs therefore keep their state in the output tables and not in executors' state stores: each
+micro-batch is reduced and merged into the partitions that it touches. Commits are keyed by batch
+number, which makes a replayed batch harmless, and inside a batch hot keys can be salted, which
+state stores do not allow.
 """

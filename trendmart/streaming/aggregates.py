@@ -42,35 +42,61 @@ def stream_trend_region_stats(
         spark, data_dir, "staged_requested", "staged_contains", "staged_users", "staged_lives_in"
     )
     residents = aged_residents(users, residences, as_of)
-    return replay_table(searches, TrendRegionStatistics(output_folder(spark, output_root), listings, residents))
+    return replay_table(
+        searches, TrendRegionStatistics(output_folder(spark, output_root), listings, residents)
+    )
 
 
 class TrendWindows(BatchSink):
-    """Searches per trend in sliding windows of event time. ``length`` must be a multiple of ``slide``."""
+    """Searches per trend in sliding windows of event time.
 
-    SCHEMA = "trend_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, search_count bigint"
+    ``length`` must be a multiple of ``slide``.
+    """
 
-    def __init__(self, root: StoragePath, listings: DataFrame, length: str = "1 hour", slide: str = "15 minutes"):
+    SCHEMA = (
+        "trend_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, search_count bigint"
+    )
+
+    def __init__(
+        self,
+        root: StoragePath,
+        listings: DataFrame,
+        length: str = "1 hour",
+        slide: str = "15 minutes",
+    ):
         super().__init__(root / "trend_windows")
         self._table = VersionedTable(self.folder / "table", self.SCHEMA, week_of("window_start"))
         self._listings, self._length, self._slide = listings, length, slide
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Searches are counted per step first, so that only the counts are copied into overlapping windows.
+        # Searches are counted per step first, so that only the counts are copied into overlapping
+        # windows.
         steps = batch.select("text", F.window("request_date", self._slide)["start"].alias("step"))
         counts = count_searches(with_trends(steps, self._listings), "trend_id", "step")
         touched = self._table.partitions_of(self._in_windows(steps.select("step").distinct()))
-        self._table.merge(batch_id, self._in_windows(counts), _add_counts("trend_id", "window_start", "window_end"), touched)
+        self._table.merge(
+            batch_id,
+            self._in_windows(counts),
+            _add_counts("trend_id", "window_start", "window_end"),
+            touched,
+        )
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     def _in_windows(self, steps: DataFrame) -> DataFrame:
         windows = steps.withColumn("span", F.window("step", self._length, self._slide))
-        return windows.withColumns({"window_start": F.col("span.start"), "window_end": F.col("span.end")}).drop("step", "span")
+        return (
+            windows.withColumns(
+                {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
+            )
+            .drop("step", "span")
+        )
 
 
-def stream_trend_windows(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_trend_windows(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Count each trend's searches in one-hour windows that start every quarter of an hour."""
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     return replay_table(searches, TrendWindows(output_folder(spark, output_root), listings))
@@ -79,16 +105,23 @@ def stream_trend_windows(spark: SparkSession, data_dir: str, output_root: str |
 class TopTextBoard(BatchSink):
     """Each region's ``k`` most searched texts per day.
 
-    The counts of all texts are kept beside the board, so a text that fell off it returns with its full count.
+    The counts of all texts are kept beside the board, so a text that fell off it returns with its
+    full count.
     """
 
     COUNTS_SCHEMA = "region_id bigint, request_day date, text string, search_count bigint"
-    BOARD_SCHEMA = "region_id bigint, request_day date, text_rank int, text string, search_count bigint"
+    BOARD_SCHEMA = (
+        "region_id bigint, request_day date, text_rank int, text string, search_count bigint"
+    )
 
     def __init__(self, root: StoragePath, residences: DataFrame, k: int = 5):
         super().__init__(root / "top_texts")
-        self._counts = VersionedTable(self.folder / "counts", self.COUNTS_SCHEMA, week_of("request_day"))
-        self._board = VersionedTable(self.folder / "table", self.BOARD_SCHEMA, week_of("request_day"))
+        self._counts = VersionedTable(
+            self.folder / "counts", self.COUNTS_SCHEMA, week_of("request_day")
+        )
+        self._board = VersionedTable(
+            self.folder / "table", self.BOARD_SCHEMA, week_of("request_day")
+        )
         self._residences, self._k = residences, k
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -96,16 +129,22 @@ class TopTextBoard(BatchSink):
         usable = batch.where(not_null("user_id", "text", "request_date"))
         searches = usable.select("user_id", "text", day_of("request_date").alias("request_day"))
         weeks = self._counts.partitions_of(searches)
-        added = with_regions(searches, self._residences).select(*group, "text", F.lit(1).alias("search_count"))
+        added = with_regions(searches, self._residences).select(
+            *group, "text", F.lit(1).alias("search_count")
+        )
         self._counts.merge(batch_id, added, _add_counts(*group, "text"), weeks)
-        board = top_per_group(self._counts.read(weeks), group, [F.desc("search_count"), "text"], self._k, "text_rank")
+        board = top_per_group(
+            self._counts.read(weeks), group, [F.desc("search_count"), "text"], self._k, "text_rank"
+        )
         self._board.commit(batch_id, board, replacing=weeks)
 
     def read(self) -> DataFrame:
         return self._board.read()
 
 
-def stream_top_texts(spark: SparkSession, data_dir: str, output_root: str | None = None, k: int = 5) -> DataFrame:
+def stream_top_texts(
+    spark: SparkSession, data_dir: str, output_root: str | None = None, k: int = 5
+) -> DataFrame:
     """Keep a live board of each region's most searched texts per day."""
     searches, residences = read_tables(spark, data_dir, "staged_requested", "staged_lives_in")
     return replay_table(searches, TopTextBoard(output_folder(spark, output_root), residences, k))
@@ -114,23 +153,41 @@ def stream_top_texts(spark: SparkSession, data_dir: str, output_root: str | None
 class TrendSessions(BatchSink):
     """Each user's spells of searching one trend.
 
-    Sessions are filed under the week in which they end. A search can only affect sessions that end after it or
-    shortly before, however long ago they began, so earlier weeks are neither read nor rewritten.
+    Sessions are filed under the week in which they end. A search can only affect sessions that end
+    after it or shortly before, however long ago they began, so earlier weeks are neither read nor
+    rewritten.
     """
 
-    SCHEMA = "user_id bigint, trend_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, search_count bigint"
+    SCHEMA = (
+        "user_id bigint, trend_id bigint, started_at timestamp_ntz, "
+        "ended_at timestamp_ntz, search_count bigint"
+    )
     KEY = ("user_id", "trend_id")
 
-    def __init__(self, root: StoragePath, listings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES):
+    def __init__(
+        self, root: StoragePath, listings: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES
+    ):
         super().__init__(root / "trend_sessions")
         self._table = VersionedTable(self.folder / "table", self.SCHEMA, week_of("ended_at"))
         self._listings, self._gap_minutes = listings, gap_minutes
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        searches = batch.where(not_null("user_id", "request_date")).select("user_id", "text", "request_date")
-        (first_week,) = searches.agg(week_of(F.min("request_date") - minutes_interval(self._gap_minutes))).first()
-        weeks = [week for week in self._table.partitions() if first_week and week >= first_week.isoformat()]
-        spans = slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes).drop("slot")
+        searches = batch.where(not_null("user_id", "request_date")).select(
+            "user_id", "text", "request_date"
+        )
+        (first_week,) = (
+            searches.agg(week_of(F.min("request_date") - minutes_interval(self._gap_minutes)))
+            .first()
+        )
+        weeks = [
+            week
+            for week in self._table.partitions()
+            if first_week and week >= first_week.isoformat()
+        ]
+        spans = (
+            slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes)
+            .drop("slot")
+        )
         self._table.merge(batch_id, spans, self._join_up, weeks)
 
     def read(self) -> DataFrame:
@@ -145,7 +202,9 @@ class TrendSessions(BatchSink):
         )
 
 
-def stream_trend_sessions(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_trend_sessions(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Track each user's spells of interest in a trend as searches arrive out of order."""
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     return replay_table(searches, TrendSessions(output_folder(spark, output_root), listings))

@@ -1,4 +1,4 @@
-"""Streams that load rows: into the anchor model, without redeliveries, as current users, and as ties."""
+"""Streams that load rows: requests, distinct searches, current users and ties."""
 
 from datetime import UTC, datetime
 
@@ -28,7 +28,10 @@ LISTING_LIFE_DAYS = 14
 
 
 class RequestLoader(BatchSink):
-    """Adds searches to the four request tables and Contains. Each batch is a load that a replay overwrites."""
+    """Adds searches to the four request tables and Contains.
+
+    Each batch is a load that a replay overwrites.
+    """
 
     TABLES = (*REQUEST_TABLES, "Contains")
 
@@ -39,18 +42,26 @@ class RequestLoader(BatchSink):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         screened = {SEARCHES.name: screen_typed(batch, SEARCHES), LISTINGS.name: self._listings}
-        self.warehouse.replace_tables(load_outputs(screened, self.TABLES, datetime.now(UTC)), f"batch-{batch_id}")
+        self.warehouse.replace_tables(
+            load_outputs(screened, self.TABLES, datetime.now(UTC)), f"batch-{batch_id}"
+        )
 
     def read(self) -> DataFrame:
         renames = {"user_id": "other_id", "trend_id": "other_id", "date": "request_date"}
         tables = (
-            self.warehouse.read_all(anchor_table(name)).withColumnsRenamed(renames).withColumn("table_name", F.lit(name))
+            self.warehouse.read_all(anchor_table(name))
+            .withColumnsRenamed(renames)
+            .withColumn("table_name", F.lit(name))
             for name in self.TABLES
         )
-        return union_all(tables, fill_missing=True).select("table_name", "request_id", "other_id", "text", "request_date")
+        return union_all(tables, fill_missing=True).select(
+            "table_name", "request_id", "other_id", "text", "request_date"
+        )
 
 
-def stream_request_load(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_request_load(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Load request chunks into the anchor tables and the trend tie as they arrive, exactly once."""
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     return replay_table(searches, RequestLoader(output_folder(spark, output_root), listings))
@@ -64,7 +75,9 @@ class DistinctSearches(BatchSink):
 
     def __init__(self, root: StoragePath):
         super().__init__(root / "distinct_searches")
-        self._table = VersionedTable(self.folder / "table", SEARCHES.schema, week_of("request_date"))
+        self._table = VersionedTable(
+            self.folder / "table", SEARCHES.schema, week_of("request_date")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(not_null("request_id"))
@@ -76,7 +89,9 @@ class DistinctSearches(BatchSink):
         return self._table.read()
 
 
-def stream_distinct_searches(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_distinct_searches(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Drop redelivered searches from a stream of chunks, so that each is stored once."""
     searches = read_table(spark, data_dir, "staged_requested")
     return replay_table(searches, DistinctSearches(output_folder(spark, output_root)))
@@ -90,7 +105,9 @@ class CurrentUsers(BatchSink):
 
     def __init__(self, root: StoragePath):
         super().__init__(root / "current_users")
-        self._table = VersionedTable(self.folder / "table", f"{SCHEMAS['past_users']}, first_seen date")
+        self._table = VersionedTable(
+            self.folder / "table", f"{SCHEMAS['past_users']}, first_seen date"
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(not_null("user_id")).withColumn("first_seen", F.col(SNAPSHOT))
@@ -110,24 +127,37 @@ class CurrentUsers(BatchSink):
         )
 
 
-def stream_user_upsert(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+def stream_user_upsert(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
     """Keep a current user table from user snapshots that arrive in any order."""
-    return replay_table(read_table(spark, data_dir, "past_users"), CurrentUsers(output_folder(spark, output_root)))
+    return replay_table(
+        read_table(spark, data_dir, "past_users"), CurrentUsers(output_folder(spark, output_root))
+    )
 
 
 class StreamedTies(BatchSink):
-    """Ties searches to the listings in force when they were made, whichever of the two arrives first.
+    """Ties searches to the listings in force when they were made, whichever arrives first.
 
-    Both sides are kept. New searches meet all listings, and new listings meet the stored searches of the weeks
-    that they cover. Its input is the union of the two streams, as made by ``both_sides``.
+    Both sides are kept. New searches meet all listings, and new listings meet the stored searches
+    of the weeks that they cover. Its input is the union of the two streams, as made by
+    ``both_sides``.
     """
 
     def __init__(self, root: StoragePath, life_days: int = LISTING_LIFE_DAYS):
         super().__init__(root / "streamed_ties")
         self._life_days = life_days
-        self._searches = VersionedTable(self.folder / "searches", "request_id bigint, text string, day date", week_of("day"))
-        self._listings = VersionedTable(self.folder / "listings", SCHEMAS["past_contains"], F.col(SNAPSHOT))
-        self._ties = VersionedTable(self.folder / "table", f"trend_id bigint, request_id bigint, {SNAPSHOT} date", F.col(SNAPSHOT))
+        self._searches = VersionedTable(
+            self.folder / "searches", "request_id bigint, text string, day date", week_of("day")
+        )
+        self._listings = VersionedTable(
+            self.folder / "listings", SCHEMAS["past_contains"], F.col(SNAPSHOT)
+        )
+        self._ties = VersionedTable(
+            self.folder / "table",
+            f"trend_id bigint, request_id bigint, {SNAPSHOT} date",
+            F.col(SNAPSHOT),
+        )
 
     @staticmethod
     def both_sides(listings: DataFrame, searches: DataFrame) -> DataFrame:
@@ -149,22 +179,43 @@ class StreamedTies(BatchSink):
 
     def _new_ties(self, searches: DataFrame, listings: DataFrame) -> DataFrame:
         reach = self._life_days - 1
-        days_covered = listings.select(SNAPSHOT).distinct().select(F.explode(F.sequence(SNAPSHOT, F.date_add(SNAPSHOT, reach))).alias("day"))
-        in_force = searches.select("day").distinct().select(F.explode(F.sequence(F.date_sub("day", reach), "day")).alias(SNAPSHOT))
+        days_covered = (
+            listings.select(SNAPSHOT)
+            .distinct()
+            .select(F.explode(F.sequence(SNAPSHOT, F.date_add(SNAPSHOT, reach))).alias("day"))
+        )
+        in_force = (
+            searches.select("day")
+            .distinct()
+            .select(F.explode(F.sequence(F.date_sub("day", reach), "day")).alias(SNAPSHOT))
+        )
         snapshots = self._listings.partitions_of(in_force.unionByName(listings.select(SNAPSHOT)))
         earlier_searches = self._searches.read(self._searches.partitions_of(days_covered))
         all_listings = self._listings.read(snapshots).unionByName(listings).distinct()
 
-        met = skew_join(searches, all_listings, "text").unionByName(skew_join(earlier_searches, listings, "text"))
-        ties = met.where(F.datediff("day", SNAPSHOT).between(0, reach)).select("trend_id", "request_id", SNAPSHOT).distinct()
+        met = skew_join(searches, all_listings, "text").unionByName(
+            skew_join(earlier_searches, listings, "text")
+        )
+        ties = (
+            met.where(F.datediff("day", SNAPSHOT).between(0, reach))
+            .select("trend_id", "request_id", SNAPSHOT)
+            .distinct()
+        )
         return ties.join(self._ties.read(snapshots), ties.columns, "left_anti")
 
 
-def stream_contains_tie(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Tie searches to trends when listings and searches both arrive as streams. A listing lasts 14 days."""
+def stream_contains_tie(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Tie searches to trends when listings and searches both arrive as streams.
+
+    A listing lasts 14 days.
+    """
     sink = StreamedTies(output_folder(spark, output_root))
     listings, searches = (
         Replay(read_table(spark, data_dir, name), sink.folder / "replay" / name)
         for name in ("past_contains", "staged_requested")
     )
-    return drain_with_restart(sink, sink.both_sides(listings.stream, searches.stream), listings, searches)
+    return drain_with_restart(
+        sink, sink.both_sides(listings.stream, searches.stream), listings, searches
+    )

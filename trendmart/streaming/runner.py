@@ -15,22 +15,30 @@ _MIN_ROWS_PER_FILE = 100_000
 
 
 class BatchSink(ABC):
-    """Stored tables under ``folder`` that absorb micro-batches. The stream's checkpoint lives with them."""
+    """Stored tables under ``folder`` that absorb micro-batches.
+
+    The stream's checkpoint lives with them.
+    """
 
     def __init__(self, folder: StoragePath):
         self.folder = folder
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Absorb one batch. After a failure the same batch comes again, and must then be stored only once."""
+        """Absorb one batch.
+
+        After a failure the same batch comes again, and must then be stored only once.
+        """
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The current result."""
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow a stream from the saved progress on, with any trigger, such as ``processingTime="1 minute"``."""
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", str(self.folder / "checkpoint"))
+        """Follow a stream from the saved progress on, with ``processingTime`` or any trigger."""
+        writer = stream.writeStream.foreachBatch(self.apply).option(
+            "checkpointLocation", str(self.folder / "checkpoint")
+        )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def drain(self, stream: DataFrame) -> None:
@@ -40,7 +48,11 @@ class BatchSink(ABC):
 
 def read_inbox(inbox: StoragePath, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream."""
-    return inbox.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(str(inbox))
+    return (
+        inbox.spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(str(inbox))
+    )
 
 
 class Replay:
@@ -50,10 +62,17 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         if not self._inbox.exists():
             per_batch = max(1, math.ceil(rows.count() / batches))
-            files = min(folder.spark.sparkContext.defaultParallelism, math.ceil(per_batch / _MIN_ROWS_PER_FILE))
-            rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(str(self._waiting), "overwrite")
+            files = min(
+                folder.spark.sparkContext.defaultParallelism,
+                math.ceil(per_batch / _MIN_ROWS_PER_FILE),
+            )
+            rows.write.option("maxRecordsPerFile", math.ceil(per_batch / files)).parquet(
+                str(self._waiting), "overwrite"
+            )
             self._inbox.make_folder()
-        self.stream = read_inbox(self._inbox, rows.schema, max(1, len(list(self._waiting.files())) // batches))
+        self.stream = read_inbox(
+            self._inbox, rows.schema, max(1, len(list(self._waiting.files())) // batches)
+        )
 
     def deliver(self, share: float) -> None:
         """Move a share of the files that are still waiting into the inbox."""
@@ -63,7 +82,7 @@ class Replay:
 
 
 def drain_with_restart(sink: BatchSink, stream: DataFrame, *replays: Replay) -> DataFrame:
-    """Feed half of the chunks and stop; then feed the rest to a new query that resumes from the checkpoint."""
+    """Feed half of the chunks and stop; feed the rest to a new query that resumes there."""
     for share in (0.5, 1.0):
         for replay in replays:
             replay.deliver(share)
@@ -72,6 +91,6 @@ def drain_with_restart(sink: BatchSink, stream: DataFrame, *replays: Replay) ->
 
 
 def replay_table(rows: DataFrame, sink: BatchSink) -> DataFrame:
-    """Stream a whole table through a sink in several batches, with one restart, and return the sink's result."""
+    """Stream a table through a sink in several batches, with one restart; return its result."""
     replay = Replay(rows, sink.folder / "replay")
     return drain_with_restart(sink, replay.stream, replay)
