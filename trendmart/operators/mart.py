@@ -12,6 +12,7 @@ millions of rows therefore never pairs its users with its trends or texts.
 
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -159,8 +160,14 @@ class TrendsMart:
         requested = self._tables["Requested"].select("user_id", "request_id")
         requesters = join_bags(requested, join_bags(users, homes, "user_id"), self._busy_users)
         requesters = tally(self._reused_ids.colocate(requesters), "request_id", "region_id", trait)
-        trends = tally(self._tables["Contains"], "request_id", "trend_id")
-        return join_bags(requesters, trends, "request_id")
+        return join_bags(requesters, self._request_trends, "request_id")
+
+    @cached_property
+    def _request_trends(self) -> DataFrame:
+        """Unless they are already weighted, repeated listings can make any request id hot."""
+        ties = self._tables["Contains"]
+        hot_ids = self._reused_ids if WEIGHT in ties.columns else HotKeys(ties, "request_id")
+        return tally(hot_ids.colocate(ties), "request_id", "trend_id")
 
 
 def first_names_only(statistics: DataFrame) -> DataFrame:

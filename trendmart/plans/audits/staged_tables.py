@@ -92,9 +92,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cell(table: str, field: StructField) -> Column:
         values = [
-            (
-                F.col(field.name) if field.dataType == data_type else F.lit(None).cast(data_type)
-            ).alias(slot)
+            F.col(field.name).alias(slot)
+            if field.dataType == data_type
+            else F.lit(None).cast(data_type).alias(slot)
             for slot, data_type in slots.items()
         ]
         return F.struct(

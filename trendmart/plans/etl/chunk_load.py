@@ -120,7 +120,7 @@ def load_resume_after_stop(
     A chunk takes five writes, so by default the stop leaves two chunks stored and the third in two
     tables.
     """
-    root = output_folder(spark, output_root)
+    root = output_folder(spark, output_root) / "chunk_loads" / snapshot_date
     searches, listings = read_tables(spark, data_dir, "staged_requested", "staged_contains")
     interrupted = ChunkLoad(root, midnight(snapshot_date))
     interrupted.stage(searches, chunks)

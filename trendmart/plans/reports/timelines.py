@@ -51,13 +51,12 @@ def daily_series(searches: DataFrame, listings: DataFrame) -> DataFrame:
         F.sum("searches").alias("searches"), F.sum("gained").alias("gained")
     )
     timeline = Window.partitionBy("trend_id").orderBy(day)
+    last_week = timeline.rowsBetween(1 - DAYS_PER_WEEK, 0)
     return _fill_days(changes, ["searches", "gained"]).select(
         "trend_id",
         day,
         F.col("searches").alias("search_count"),
-        (
-            F.sum("searches").over(timeline.rowsBetween(1 - DAYS_PER_WEEK, 0)) / DAYS_PER_WEEK
-        ).alias("mean_7d"),
+        (F.sum("searches").over(last_week) / DAYS_PER_WEEK).alias("mean_7d"),
         F.sum("searches").over(timeline).alias("running_count"),
         F.sum("gained").over(timeline).alias("users_7d"),
     )

@@ -102,10 +102,6 @@ def _node_id(label: str, key: str) -> Column:
 
 
 def _properties(rows: DataFrame, fields: Sequence[Field]) -> Column:
-    names = F.lit([field.name for field in fields])
-    values = F.array(
-        *(as_text(field.column, rows.schema[field.column].dataType) for field in fields)
-    )
-    return F.map_from_arrays(
-        names.cast("array<string>"), values.cast("array<string>")
-    ).alias("props")
+    names = F.lit([field.name for field in fields]).cast("array<string>")
+    values = [as_text(field.column, rows.schema[field.column].dataType) for field in fields]
+    return F.map_from_arrays(names, F.array(*values).cast("array<string>")).alias("props")

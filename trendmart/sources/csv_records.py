@@ -53,12 +53,11 @@ def read_dataset(records: DataFrame, dataset: Dataset, prefix: str | None = None
         F.col("object_name").startswith(dataset.file_prefix if prefix is None else prefix)
     )
     files = files.withColumn("fields", csv_fields(F.col("csv_text")))
+    places = [F.array_position("fields", name).cast("int") - 1 for name in dataset.header]
     headers = files.where(F.col("record_no") == 0).select(
         *FILE,
         F.array_size("fields").alias("width"),
-        F.array(
-            *(F.array_position("fields", name).cast("int") - 1 for name in dataset.header)
-        ).alias("places"),
+        F.array(*places).alias("places"),
     )
     bound = skew_join(files.where(F.col("record_no") > 0), headers, FILE, "left")
     return bound.select(

@@ -27,6 +27,7 @@ class VersionedTable:
 
     def __init__(self, folder: StoragePath, schema: str, partition: Column | None = None):
         self._folder = folder
+        self._version = 0
         self._empty = values_frame(folder.spark, [], schema).limit(0)
         self._is_partitioned = partition is not None
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
@@ -54,10 +55,10 @@ class VersionedTable:
         stored = self._manifest()["partitions"]
         wanted = stored if partitions is None else partitions
         folders = [str(self._folder / folder) for name in wanted for folder in stored.get(name, [])]
+        if not folders:
+            return self._empty
         reader = self._folder.spark.read.schema(self._empty.schema)
-        return (
-            reader.option("recursiveFileLookup", True).parquet(*folders) if folders else self._empty
-        )
+        return reader.option("recursiveFileLookup", True).parquet(*folders)
 
     def commit(self, batch: object, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
         """Drop the partitions in ``replacing`` and add ``rows``, in one step.
@@ -82,11 +83,10 @@ class VersionedTable:
             partitions.pop(name, None)
         for child in (self._folder / data).child_names():
             if child.startswith(f"{_PARTITION}="):
-                partitions.setdefault(
-                    child.removeprefix(f"{_PARTITION}="), []
-                ).append(f"{data}/{child}")
+                name = child.removeprefix(f"{_PARTITION}=")
+                partitions.setdefault(name, []).append(f"{data}/{child}")
         manifest["batches"].append(str(batch))
-        (self._folder / "manifests" / f"{version:012d}.json").publish_text(json.dumps(manifest))
+        self._manifest_file(version).publish_text(json.dumps(manifest))
 
     def merge(
         self,
@@ -115,8 +115,12 @@ class VersionedTable:
         return [self._folder / folder for folder in written if folder not in used]
 
     def _manifest(self) -> dict:
-        manifests = self._folder / "manifests"
-        versions = [name for name in manifests.child_names() if name.endswith(".json")]
-        if not versions:
+        """The newest manifest. Versions have no gaps, so only unseen ones need to be looked for."""
+        while self._manifest_file(self._version + 1).exists():
+            self._version += 1
+        if not self._version:
             return {"batches": [], "partitions": {}}
-        return json.loads((manifests / versions[-1]).read_text())
+        return json.loads(self._manifest_file(self._version).read_text())
+
+    def _manifest_file(self, version: int) -> StoragePath:
+        return self._folder / "manifests" / f"{version}.json"

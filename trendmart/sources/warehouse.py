@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from trendmart.session import run_concurrently
-from trendmart.storage import StoragePath
+from trendmart.storage import MARK_SUCCESS, SUCCESS_MARKER, StoragePath
 
 LOAD = "load"
-_COMPLETE = "_SUCCESS"
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -44,7 +43,8 @@ class Warehouse:
 
     def tables(self, namespace: str) -> list[str]:
         """The full names of the tables in a namespace."""
-        return [f"{namespace}.{name}" for name in (self.root / namespace).child_names()]
+        names = (f"{namespace}.{name}" for name in (self.root / namespace).child_names())
+        return [name for name in names if _TABLE_NAME.fullmatch(name)]
 
     def loads(self, table: str) -> list[str]:
         """The names of a table's loads."""
@@ -55,7 +55,7 @@ class Warehouse:
 
     def has_load(self, table: str, load: object) -> bool:
         """Whether a load was written to its end."""
-        return (self.location(table, load) / _COMPLETE).exists()
+        return (self.location(table, load) / SUCCESS_MARKER).exists()
 
     def schema(self, table: str) -> StructType:
         """The columns of a table."""
@@ -66,7 +66,7 @@ class Warehouse:
     def read(self, table: str, load: object) -> DataFrame:
         """The rows of one load. A missing or half-written load raises an error that names it."""
         folder = self.location(table, load)
-        (folder / _COMPLETE).require(f"Load {load} of table {table}")
+        (folder / SUCCESS_MARKER).require(f"Load {load} of table {table}")
         return self.spark.read.schema(self.schema(table)).parquet(str(folder))
 
     def read_all(self, table: str) -> DataFrame:
@@ -115,7 +115,7 @@ class Warehouse:
             if name in emptied:
                 self.replace(table, rows.drop(LOAD).limit(0), name)
             else:
-                (self.location(table, name) / _COMPLETE).write_text("")
+                (self.location(table, name) / SUCCESS_MARKER).write_text("")
 
     def _schema_file(self, table: str) -> StoragePath:
         return self.location(table) / "_schema.json"
@@ -137,6 +137,4 @@ class Warehouse:
 
     @staticmethod
     def _write(rows: DataFrame, folder: StoragePath, mode: str) -> None:
-        rows.write.option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", True
-        ).parquet(str(folder), mode)
+        rows.write.options(**MARK_SUCCESS).parquet(str(folder), mode)

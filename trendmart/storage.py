@@ -9,6 +9,10 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark leaves this file once a write is complete. The writer option asks for it on any cluster.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 class StoragePath:
     """A small ``pathlib`` look-alike for URIs such as ``hdfs://``, ``s3a://`` or a local path."""

@@ -86,12 +86,8 @@ class TrendWindows(BatchSink):
 
     def _in_windows(self, steps: DataFrame) -> DataFrame:
         windows = steps.withColumn("span", F.window("step", self._length, self._slide))
-        return (
-            windows.withColumns(
-                {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
-            )
-            .drop("step", "span")
-        )
+        bounds = {"window_start": F.col("span.start"), "window_end": F.col("span.end")}
+        return windows.withColumns(bounds).drop("step", "span")
 
 
 def stream_trend_windows(
@@ -175,20 +171,15 @@ class TrendSessions(BatchSink):
         searches = batch.where(not_null("user_id", "request_date")).select(
             "user_id", "text", "request_date"
         )
-        (first_week,) = (
-            searches.agg(week_of(F.min("request_date") - minutes_interval(self._gap_minutes)))
-            .first()
-        )
+        earliest_affected = F.min("request_date") - minutes_interval(self._gap_minutes)
+        (first_week,) = searches.agg(week_of(earliest_affected)).first()
         weeks = [
             week
             for week in self._table.partitions()
             if first_week and week >= first_week.isoformat()
         ]
-        spans = (
-            slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes)
-            .drop("slot")
-        )
-        self._table.merge(batch_id, spans, self._join_up, weeks)
+        spans = slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes)
+        self._table.merge(batch_id, spans.drop("slot"), self._join_up, weeks)
 
     def read(self) -> DataFrame:
         return self._table.read()
