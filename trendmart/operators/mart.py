@@ -117,14 +117,17 @@ class TrendsMart:
             "trend_id",
         )
 
+    def gender_totals(self) -> DataFrame:
+        """Each gender's requests in a trend and region, over all texts."""
+        return _totals_without_texts(self._tables["Request_Text"], self._gender_groups())
+
     def gender_statistics(self, k: int = TOP_TEXTS) -> DataFrame:
         """Per trend and region, ``gender_stats``: JSON of each gender's total and top texts."""
         if not self._reused_ids:
             return gender_documents(top_texts(texts_by_gender(self.text_facts()), k))
         texts, groups = materialize(self._request_texts()), materialize(self._gender_groups())
-        sizes = join_bags(tally(texts, "request_id"), groups, "request_id")
-        totals = _tally_by_gender(sizes).withColumnRenamed(WEIGHT, "gender_total")
-        return gender_documents(top_texts(self._contenders(texts, groups, k), k, totals))
+        contenders = self._contenders(texts, groups, k)
+        return gender_documents(top_texts(contenders, k, _totals_without_texts(texts, groups)))
 
     def _contenders(self, texts: DataFrame, groups: DataFrame, k: int) -> DataFrame:
         """Exact counts of just those texts that can reach a group's top ``k``.
@@ -180,18 +183,16 @@ def texts_by_gender(facts: DataFrame) -> DataFrame:
     return _tally_by_gender(facts, "text").withColumnRenamed(WEIGHT, "request_count")
 
 
-def totals_by_gender(gender_texts: DataFrame) -> DataFrame:
-    """Each gender's requests in a trend and region, over all texts."""
-    return gender_texts.groupBy(*GENDER_GROUP).agg(F.sum("request_count").alias("gender_total"))
-
-
 def top_texts(gender_texts: DataFrame, k: int, totals: DataFrame | None = None) -> DataFrame:
     """Each gender's ``k`` most requested texts, with the total before the cut.
 
     Give ``totals`` if ``gender_texts`` does not hold all texts.
     """
     ranked = top_per_group(gender_texts, GENDER_GROUP, _most_first("request_count"), k, "text_rank")
-    return ranked.join(totals_by_gender(gender_texts) if totals is None else totals, GENDER_GROUP)
+    if totals is None:
+        total = F.sum("request_count").alias("gender_total")
+        totals = gender_texts.groupBy(*GENDER_GROUP).agg(total)
+    return ranked.join(totals, GENDER_GROUP)
 
 
 def gender_documents(ranked: DataFrame) -> DataFrame:
@@ -213,6 +214,12 @@ def gender_documents(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy(*GROUP).agg(document.alias("gender_stats"))
 
 
+def _totals_without_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Gender totals need only the number of each request's texts."""
+    facts = join_bags(tally(texts, "request_id"), groups, "request_id")
+    return _tally_by_gender(facts).withColumnRenamed(WEIGHT, "gender_total")
+
+
 def _most_first(count: str) -> list[Column]:
     """Ties go to the smaller text. A null text ranks last, so it never displaces a real one."""
     return [F.isnull("text"), F.desc(count), F.asc("text")]

@@ -21,7 +21,8 @@ def fit_weekly_model(
     """``trend_id, weekday, forecast``: a level times a weekday factor, fitted before ``cutoff``.
 
     The factor blends the trend's own rhythm with that of all trends. The level is the median of the
-    recent days with the rhythm taken out, so a past burst does not lift the forecast.
+    recent days with the rhythm taken out, so a past burst does not lift the forecast. Days before
+    a trend's first search do not count.
     """
     history = daily_counts.where(F.col("request_day") < cutoff)
     recent = _on_days(history, history, cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1))
@@ -35,11 +36,11 @@ def fit_weekly_model(
     on_average_weekday = F.sum(count).over(Window.partitionBy("trend_id")) / 7
     factor = (on_weekday + RHYTHM_PRIOR * F.col("common")) / (on_average_weekday + RHYTHM_PRIOR)
     adjusted = recent.join(F.broadcast(common), "weekday").withColumn("factor", factor)
-    level = F.median(count / F.col("factor")).over(Window.partitionBy("trend_id"))
-    return (
-        adjusted.select("trend_id", "weekday", (level * F.col("factor")).alias("forecast"))
-        .distinct()
-    )
+    starts = history.groupBy("trend_id").agg(F.min("request_day").alias("first_day"))
+    evened_out = F.when(F.col("request_day") >= F.col("first_day"), count / F.col("factor"))
+    level = F.median(evened_out).over(Window.partitionBy("trend_id"))
+    forecast = (level * F.col("factor")).alias("forecast")
+    return adjusted.join(starts, "trend_id").select("trend_id", "weekday", forecast).distinct()
 
 
 def backtest(daily_counts: DataFrame, cutoff: date, days: int) -> DataFrame:

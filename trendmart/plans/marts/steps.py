@@ -41,7 +41,7 @@ def gender_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per trend, region and gender label, over all texts."""
-    return mart.totals_by_gender(gender_text_totals(spark, data_dir))
+    return staged_mart(spark, data_dir, mart.TEXT_TABLES).gender_totals()
 
 
 def gender_stats_json(spark: SparkSession, data_dir: str, k: int = mart.TOP_TEXTS) -> DataFrame:
