@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
             # Thousands of tiny stages never repay the optimising compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-                f"-Duser.timezone=UTC -Dderby.system.home={scratch}"
+                "-Duser.timezone=UTC"
             ),
         },
     )

@@ -81,7 +81,8 @@ class TrendsMart:
         """Join a bag to every ``trend_name`` and ``region`` name of its ids."""
         trends = tally(self._tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name"))
         regions = tally(self._tables["Region_Name"], "region_id", F.col("name").alias("region"))
-        return join_bags(join_bags(facts, trends, "trend_id"), regions, "region_id")
+        named = join_bags(facts, trends, HotKeys(self._tables["Contains"], "trend_id"))
+        return join_bags(named, regions, HotKeys(self._tables["Lives"], "region_id"))
 
     def age_statistics(self, as_of: date) -> DataFrame:
         """Request count and youngest, mean and oldest age per trend, region and pair of names.

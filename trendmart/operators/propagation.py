@@ -15,8 +15,6 @@ from trendmart.operators.skew import HotKeys, input_bytes
 from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure
 from trendmart.session import shuffle_partitions
 
-# Spark does not coalesce the partitions of a cached frame, so a small graph is given few from the
-# start.
 _MIN_PARTITION_BYTES = 1 << 20
 
 
@@ -39,10 +37,7 @@ def pagerank(
     )
     # The edges are shuffled once and stay put; each iteration brings the much smaller scores to
     # them.
-    partitions = min(
-        shuffle_partitions(edges.sparkSession), input_bytes(edges) // _MIN_PARTITION_BYTES + 1
-    )
-    shares = hubs.scatter(shares).repartition(partitions, *hubs.salted_key)
+    shares = hubs.scatter(shares).repartition(_cache_partitions(edges), *hubs.salted_key)
     shares = shares.sortWithinPartitions(*hubs.salted_key).persist()
     try:
         base, received = 1 / node_count, edges.select("src", F.lit(0.0).alias("received")).limit(0)
@@ -84,3 +79,10 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
         waves.append(wave)
         if not size:
             return union_all(waves, fill_missing=True)
+
+
+def _cache_partitions(edges: DataFrame) -> int:
+    """Spark does not coalesce a cached frame, so a small graph gets only one partition per core."""
+    spark = edges.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, input_bytes(edges) // _MIN_PARTITION_BYTES)
+    return min(wanted, shuffle_partitions(spark))

@@ -20,7 +20,7 @@ def fit_weekly_model(
 ) -> DataFrame:
     """``trend_id, weekday, forecast``: a level times a weekday factor, fitted before ``cutoff``.
 
-    The factor blends the trend's own rhythm with that of all trends. The level is the median of the
+    The factor blends the trend's own rhythm with that of all trends. The level is a median of the
     recent days with the rhythm taken out, so a past burst does not lift the forecast. Days before
     a trend's first search do not count.
     """
@@ -38,7 +38,9 @@ def fit_weekly_model(
     adjusted = recent.join(F.broadcast(common), "weekday").withColumn("factor", factor)
     starts = history.groupBy("trend_id").agg(F.min("request_day").alias("first_day"))
     evened_out = F.when(F.col("request_day") >= F.col("first_day"), count / F.col("factor"))
-    level = F.median(evened_out).over(Window.partitionBy("trend_id"))
+    # Busy weekdays say more about the level than nearly empty ones, and weigh accordingly.
+    weight = F.ceil(F.col("factor") * 1000)
+    level = F.percentile(evened_out, 0.5, weight).over(Window.partitionBy("trend_id"))
     forecast = (level * F.col("factor")).alias("forecast")
     return adjusted.join(starts, "trend_id").select("trend_id", "weekday", forecast).distinct()
 

@@ -8,19 +8,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Every job gives the same results without these; they suit the many short, skewed stages of this
-# workload.
-RECOMMENDED_SETTINGS = {
+# Every job gives the same results without any of these settings, so a session of your own will do.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These apply unless the cluster or the caller has set them.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # On one machine all tasks share a JVM, where throughput matters more than pauses and tasks are
 # small.
@@ -40,12 +40,16 @@ def build_session(
 
     Without ``master``, ``spark-submit`` chooses it.
     """
-    builder = SparkSession.builder.appName("trendmart").config(map=RECOMMENDED_SETTINGS)
+    builder = SparkSession.builder.appName("trendmart").config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master).config(
             map=LOCAL_SETTINGS if _LOCAL_MASTER.fullmatch(master) else {}
         )
-    return builder.config(map=settings or {}).getOrCreate()
+    spark = builder.config(map=settings or {}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
