@@ -1,5 +1,6 @@
 """Warehouse tables, versioned tables, SQL access, the database sink and scratch space."""
 
+import os
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -18,6 +19,7 @@ from trendmart.sources.jdbc import SqlDatabase
 from trendmart.sources.sql_access import run_sql
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
+from trendmart.storage import StoragePath
 
 TABLE, SCHEMA = "data_mart.Notes", "id bigint, text string"
 
@@ -64,6 +66,12 @@ def test_sql_binds_parameters_and_sees_one_load(root, notes, tmp_path):
         run_sql(warehouse, "friday", str(file))
 
 
+def test_sql_finds_a_warehouse_at_a_relative_path(spark, notes, tmp_path):
+    warehouse = Warehouse(StoragePath(spark, os.path.relpath(tmp_path / "two words")))
+    warehouse.replace(TABLE, notes((1, "a")), "monday")
+    assert rows_of(run_sql(warehouse, "monday", f"SELECT * FROM {TABLE}")) == [(1, "a")]
+
+
 def test_sql_never_sees_tables_of_another_warehouse(root, notes):
     first, second = Warehouse(root / "first"), Warehouse(root / "second")
     first.replace(TABLE, notes((1, "a")), "monday")

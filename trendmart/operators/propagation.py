@@ -25,32 +25,35 @@ def pagerank(
 
     A score is what a node receives along edges plus a base that is the same for all: the random
     jump and the even spread from nodes without outgoing edges. Scores add up to 1, so the base
-    follows from the total received, which is measured while an iteration is written. Only the
-    received amounts are ever stored.
+    follows from the total received, which is measured while an iteration is written.
+
+    Received amounts are kept as multiples of the base. The pass over the edges is then the same
+    code in every iteration, and is compiled only once.
     """
     node_count = max(nodes.count(), 1)
     edges = materialize(edges)
     hubs = HotKeys(edges, "src")
     weighed = hubs.join(edges, edges.groupBy("src").agg(F.sum("weight").alias("total")))
-    shares = weighed.select(
-        "src", "dst", (damping * F.col("weight") / F.col("total")).alias("share")
-    )
-    # The edges are shuffled once and stay put; each iteration brings the much smaller scores to
-    # them.
-    shares = hubs.scatter(shares).repartition(_cache_partitions(edges), *hubs.salted_key)
+    share = damping * F.col("weight") / F.col("total")
+    shares = hubs.scatter(weighed.select("src", "dst", share.alias("share")))
+    # The edges are shuffled once and stay put; each iteration brings the scores to them.
+    shares = shares.repartition(_cache_partitions(edges), *hubs.salted_key)
     shares = shares.sortWithinPartitions(*hubs.salted_key).persist()
+
+    relative_score = 1 + or_zero("received")
+    handed_on = F.sum(F.col("share") * relative_score).alias("received")
+    base, received = 1 / node_count, edges.select("src", F.lit(0.0).alias("received")).limit(0)
     try:
-        base, received = 1 / node_count, edges.select("src", F.lit(0.0).alias("received")).limit(0)
         for _ in range(iterations):
             scored = shares.join(hubs.replicate(received), hubs.salted_key, "left")
-            handed_on = F.sum(F.col("share") * (base + or_zero("received"))).alias("received")
             step = scored.groupBy(F.col("dst").alias("src")).agg(handed_on)
-            received, total = materialize_and_measure(step, or_zero(F.sum("received")))
-            base = (1 - total) / node_count
+            stored, total = materialize_and_measure(step, or_zero(F.sum("received")))
+            old_base, base = base, (1 - base * total) / node_count
+            received = stored.withColumn("received", F.col("received") * (old_base / base))
     finally:
         shares.unpersist()
     scores = nodes.join(received.withColumnRenamed("src", key), key, "left")
-    return scores.withColumn("score", base + or_zero("received")).drop("received")
+    return scores.withColumn("score", base * relative_score).drop("received")
 
 
 def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:

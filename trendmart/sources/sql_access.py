@@ -33,7 +33,8 @@ def register_tables(warehouse: Warehouse, load: object) -> None:
             if spark.catalog.getTable(name).description == _OWNER_NOTE:
                 spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
     for table in tables:
-        folder = str(warehouse.location(table, load))
+        # The catalog would resolve a relative path against its own folder.
+        folder = str(warehouse.location(table, load).absolute())
         spark.catalog.createTable(table, folder, "parquet", warehouse.schema(table), _OWNER_NOTE)
 
 

@@ -35,6 +35,10 @@ class StoragePath:
     def parent(self) -> StoragePath:
         return StoragePath(self.spark, self._uri.rpartition("/")[0])
 
+    def absolute(self) -> StoragePath:
+        """This path with its scheme, and resolved against the working directory."""
+        return StoragePath(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
