@@ -8,6 +8,7 @@ from trendmart.operators.frames import top_per_group
 from trendmart.operators.ordering import number_rows, with_running_max
 from trendmart.operators.sequences import with_previous
 from trendmart.operators.skew import HotKeys, many_to_many_join, skew_join
+from trendmart.plan_facts import has_repeatable_order
 from trendmart.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -41,6 +42,18 @@ def test_even_identical_rows_are_spread(spark, skewed):
     assert largest_task_share(skew_join(skewed, lookup, "key", "left")) < 0.2
 
 
+def test_copies_that_lie_together_in_one_file_are_spread(spark):
+    copies = materialize(spark.range(ROWS, numPartitions=1).selectExpr("7L AS key"))
+    lookup = spark.range(ROWS).selectExpr("id AS key")
+    assert largest_task_share(skew_join(copies, lookup, "key")) < 0.3
+
+
+def test_positions_are_only_trusted_before_a_shuffle(skewed):
+    assert has_repeatable_order(skewed.where("id > 5").select("key"))
+    assert not has_repeatable_order(skewed.repartition("id").select("key"))
+    assert not has_repeatable_order(skewed.groupBy("key").count())
+
+
 def test_either_side_of_a_many_to_many_join_may_be_hot(spark, skewed):
     even = materialize(spark.range(2 * ROWS).selectExpr("id DIV 2 AS key", "id AS value"))
     for left, right in [(even, skewed), (skewed, even)]:

@@ -131,6 +131,14 @@ def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, root):
     ]
 
 
+def test_many_small_appends_are_compacted(root, notes):
+    table = VersionedTable(root, SCHEMA)
+    for batch in [0, 1, 2, 2]:
+        table.append(batch, notes((batch, "a")), max_folders=2)
+    assert_same_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+
+
 def test_a_preview_shows_rows_of_the_table(spark, awkward_dir):
     shown = Counter(rows_of(table_preview(spark, awkward_dir)))
     assert shown.total() == 10 and shown <= Counter(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
 from trendmart.operators.frames import first_per_group, union_all
-from trendmart.operators.skew import HotKeys, input_bytes
+from trendmart.operators.skew import HotKeys
+from trendmart.plan_facts import input_bytes
 from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure
 from trendmart.session import shuffle_partitions
 

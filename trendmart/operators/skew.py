@@ -9,10 +9,16 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
+from trendmart.plan_facts import (
+    broadcast_threshold,
+    has_repeatable_order,
+    input_bytes,
+    is_broadcastable,
+)
 from trendmart.session import shuffle_partitions
 
 _MIN_SAMPLE_BYTES = 4 << 20
@@ -24,24 +30,6 @@ _SALT = "_salt"
 _REPRODUCIBLE_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files and other sources that a frame reads. This runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(
-        int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size())
-    )
-
-
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= _broadcast_threshold(rows.sparkSession)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 class HotKeys:
     """The values of the columns ``on`` that would each fill a good part of a shuffle partition.
 
@@ -52,7 +40,7 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, on: str | Sequence[str], even_if_small: bool = False):
         self._rows = rows
-        self._small_bytes = 0 if even_if_small else max(_broadcast_threshold(rows.sparkSession), 0)
+        self._small_bytes = 0 if even_if_small else max(broadcast_threshold(rows.sparkSession), 0)
         self._on = [on] if isinstance(on, str) else list(on)
         self._partitions = shuffle_partitions(rows.sparkSession)
 
@@ -92,15 +80,17 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row with a hot key one of several salts.
 
-        The salt comes from the row's values and input partition rather than from a random number: a
-        task that is run again sends its rows to the same places, and exact copies are still spread
-        out.
+        The salt is never random, so a task that is run again sends its rows to the same places.
+        Rows read from files are dealt out by position, which also spreads exact copies. After a
+        shuffle, positions can change, so the row's values and its partition decide instead.
         """
-        stable = [
-            field.name for field in rows.schema if isinstance(field.dataType, _REPRODUCIBLE_TYPES)
-        ]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *stable), F.lit(self._salts))
-        return rows.withColumn(_SALT, F.when(self.is_hot, salt).otherwise(0))
+        if has_repeatable_order(rows):
+            ticket = F.hash(F.monotonically_increasing_id())
+        else:
+            stable = [f.name for f in rows.schema if isinstance(f.dataType, _REPRODUCIBLE_TYPES)]
+            ticket = F.hash(F.spark_partition_id(), *stable)
+        salt = F.when(self.is_hot, F.pmod(ticket, F.lit(self._salts))).otherwise(0)
+        return rows.withColumn(_SALT, salt)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat each row with a hot key once for every salt."""

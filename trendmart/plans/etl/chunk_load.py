@@ -45,7 +45,7 @@ class ChunkLoad:
         """Cut the searches into chunk files, unless that has been done."""
         if self._progress.is_finished("staging"):
             return
-        chunk = F.pmod(F.hash(F.spark_partition_id(), *searches.columns), F.lit(chunks))
+        chunk = F.pmod(F.monotonically_increasing_id(), F.lit(chunks))
         writer = searches.withColumn("chunk", chunk).write.option(
             "partitionOverwriteMode", "static"
         )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendmart.operators.frames import values_frame
 from trendmart.storage import StoragePath
 
+MAX_FOLDERS = 20
 _PARTITION = "part"
 _NO_VALUE = "none"
 
@@ -88,6 +89,14 @@ class VersionedTable:
         manifest["batches"].append(str(batch))
         self._manifest_file(version).publish_text(json.dumps(manifest))
 
+    def append(self, batch: object, rows: DataFrame, max_folders: int = MAX_FOLDERS) -> None:
+        """Add rows, then compact the partitions that have gathered too many small folders."""
+        self.commit(batch, rows)
+        stored = self._manifest()["partitions"]
+        scattered = [name for name, folders in stored.items() if len(folders) > max_folders]
+        if scattered:
+            self.commit(f"compaction after {batch}", self.read(scattered), replacing=scattered)
+
     def merge(
         self,
         batch: object,

@@ -83,7 +83,7 @@ class DistinctSearches(BatchSink):
         arrived = batch.where(not_null("request_id"))
         stored = self._table.read(self._table.partitions_of(arrived))
         is_copy = all_of(arrived[name].eqNullSafe(stored[name]) for name in SEARCHES.columns)
-        self._table.commit(batch_id, arrived.distinct().join(stored, is_copy, "left_anti"))
+        self._table.append(batch_id, arrived.distinct().join(stored, is_copy, "left_anti"))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -170,9 +170,9 @@ class StreamedTies(BatchSink):
         listings = distinct_rows(batch, "trend_id", "text", SNAPSHOT)
         # The ties are committed first: until then, the stored sides must not include this batch.
         if not self._ties.has_batch(batch_id):
-            self._ties.commit(batch_id, self._new_ties(searches, listings))
-        sides = [(self._searches, searches), (self._listings, listings)]
-        run_concurrently(batch.sparkSession, lambda side: side[0].commit(batch_id, side[1]), sides)
+            self._ties.append(batch_id, self._new_ties(searches, listings))
+        sides = {self._searches: searches, self._listings: listings}
+        run_concurrently(batch.sparkSession, lambda side: side.append(batch_id, sides[side]), sides)
 
     def read(self) -> DataFrame:
         return self._ties.read()
