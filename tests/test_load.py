@@ -54,6 +54,20 @@ def test_tables_are_typed_and_stamped_and_bad_rows_quarantined(spark, root, tmp_
     assert rejects["bad_status"] == {"trend_id": 40, "name": None, "status": "paused"}
 
 
+def test_loading_some_tables_keeps_the_quarantine_of_the_others(awkward_dir, root):
+    for table in ("Lives", "Trend", "Trend"):
+        load_staged(Warehouse(root), awkward_dir, DAY, tables=[table])
+    staged = samples.awkward()
+    counts = Warehouse(root).read(QUARANTINE, DAY).groupBy("dataset").count()
+    assert dict(rows_of(counts)) == {
+        "LIVES_IN": sum(None in row for row in staged["staged_lives_in"]),
+        "Trend": sum(
+            trend is None or status not in ("active", "inactive")
+            for trend, _, status in staged["staged_trends"]
+        ),
+    }
+
+
 def test_a_missing_dataset_is_named_before_anything_is_written(spark, root, tmp_path):
     data_dir = write_tables(tmp_path / "in", samples.tiny())
     (tmp_path / "in" / "staged_lives_in.parquet").unlink()

@@ -25,6 +25,18 @@ def test_replaying_a_merge_changes_nothing(spark, awkward_dir, root, job):
     assert_matches_sql(job(spark, awkward_dir, str(root)), awkward_dir, definition(job.__name__))
 
 
+def test_upserting_recent_searches_leaves_older_ranges_untouched(spark, root):
+    def searches(ids, text):
+        return frame(spark, [(1, n, text, None) for n in ids], "staged_requested")
+
+    requests = merges.RequestTable(root, searches(range(1_000), "old"))
+    requests.upsert(searches([500, 2**63 - 1, -(2**63)], "new"), date(2025, 1, 1))
+    merged = requests.upsert(searches([999, 1_000], "new"), date(2025, 1, 2))
+    actions = dict(rows_of(merged.groupBy("action").count()))
+    assert actions == {"kept": 1_001, "updated": 1, "inserted": 1}
+    assert len(requests.table.superseded_folders()) == 3 < len(requests.table.partitions())
+
+
 def test_retired_users_keep_their_date_until_they_return(spark):
     left, today = date(2024, 1, 1), date(2024, 2, 1)
     retired = [(user, "name", None, None, None, "retired", left) for user in (1, 2)]

@@ -152,7 +152,9 @@ class TrendsMart:
         return weighed.withColumn("request_count", F.col("request_count") + share)
 
     def _request_texts(self) -> DataFrame:
-        return tally(self._reused_ids.colocate(self._tables["Request_Text"]), "request_id", "text")
+        """The side that these meet is weighted, so tallying them only pays with a hot id."""
+        texts = self._tables["Request_Text"].select("request_id", "text")
+        return tally(texts, *texts.columns) if self._reused_ids else texts
 
     def _gender_groups(self) -> DataFrame:
         genders = tally(self._tables["User_Gender"], "user_id", "gender_id")

@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmart.functions.times import midnight
 from trendmart.model import MODEL, Model
@@ -35,6 +36,13 @@ def screen_staged(
     }
 
 
+def accepted_staged(
+    spark: SparkSession, data_dir: str, tables: Iterable[str]
+) -> dict[str, DataFrame]:
+    """The loadable rows of the staged datasets that the given tables need."""
+    return {name: accepted(rows) for name, rows in screen_staged(spark, data_dir, tables).items()}
+
+
 def parse_once(
     spark: SparkSession, records: Mapping[str, DataFrame], model: Model = MODEL
 ) -> dict[str, DataFrame]:
@@ -80,6 +88,10 @@ def load_staged(
     tables = tables or list(model.tables)
     screened = screen_staged(warehouse.spark, data_dir, tables, model)
     outputs = load_outputs(screened, tables, load_time or midnight(snapshot_date), model)
+    if len(screened) < len(model.datasets) and warehouse.has_load(QUARANTINE, snapshot_date):
+        # The datasets that this load does not read keep their quarantined rows.
+        others = warehouse.read(QUARANTINE, snapshot_date).where(~F.col("dataset").isin(*screened))
+        outputs[QUARANTINE] = outputs[QUARANTINE].unionByName(materialize(others))
     warehouse.replace_tables(outputs, snapshot_date)
 
 
@@ -131,9 +143,7 @@ def resolve_contains_tie(
 
     Texts must be exactly equal, and repeats on either side multiply.
     """
-    datasets = {
-        name: accepted(rows) for name, rows in screen_staged(spark, data_dir, ["Contains"]).items()
-    }
+    datasets = accepted_staged(spark, data_dir, ["Contains"])
     tie = stamp(decompose(datasets, ["Contains"])["Contains"], midnight(snapshot_date))
     return Warehouse(output_folder(spark, output_root)).publish(
         anchor_table("Contains"), tie, snapshot_date

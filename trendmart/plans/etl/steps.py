@@ -11,9 +11,9 @@ from trendmart.model import MODEL, Dataset
 from trendmart.operators.anchor import decompose, long_form, stamp
 from trendmart.operators.frames import union_all
 from trendmart.operators.graph import scan_dataset
-from trendmart.operators.screening import RAW_RECORD, REJECT_REASON, accepted, screen_text
+from trendmart.operators.screening import RAW_RECORD, REJECT_REASON, screen_text
 from trendmart.plans.etl.extract import stack_datasets
-from trendmart.plans.etl.load import screen_staged
+from trendmart.plans.etl.load import accepted_staged
 from trendmart.scratch import output_folder
 from trendmart.session import run_concurrently
 from trendmart.sources.csv_snapshots import CsvSnapshot
@@ -109,10 +109,7 @@ def _scan(spark: SparkSession, data_dir: str, *datasets: str) -> DataFrame:
 
 
 def _tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    return decompose(
-        {name: accepted(rows) for name, rows in screen_staged(spark, data_dir, names).items()},
-        names,
-    )
+    return decompose(accepted_staged(spark, data_dir, names), names)
 
 
 def _dry_run(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmart.operators import mart
-from trendmart.operators.bags import WEIGHT
+from trendmart.operators.bags import WEIGHT, tally
 from trendmart.plans.marts.trends import staged_mart
 from trendmart.sources.tables import STAGED_DAY
 
@@ -22,7 +22,7 @@ def join_trend_facts(spark: SparkSession, data_dir: str, as_of: date = STAGED_DA
 def join_request_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-table join behind the text counts; ``weight`` is how often each row occurs in it."""
     facts = staged_mart(spark, data_dir, mart.TEXT_TABLES).text_facts()
-    return facts.select("trend_id", "region_id", "request_id", "gender_id", "text", WEIGHT)
+    return tally(facts, "trend_id", "region_id", "request_id", "gender_id", "text")
 
 
 def first_per_trend_region(

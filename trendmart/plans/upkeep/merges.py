@@ -3,6 +3,7 @@
 Every merge is atomic, and replaying it changes nothing.
 """
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from trendmart.scratch import materialize, output_folder
 from trendmart.sources.tables import GRAPH_DAY, STAGED_DAY, read_tables
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
+from trendmart.storage import StoragePath
 
 INITIAL = "initial"
 SEARCHES = MODEL.datasets["REQUESTED"]
@@ -68,17 +70,47 @@ def upsert_users(
     return table.read()
 
 
-def merge_requests(stored: DataFrame, searches: DataFrame) -> DataFrame:
-    """The request table after upserting searches by request id, however old they are."""
-    matched = match_rows(stored, _one_per_request(searches), "request_id", REQUEST_ATTRIBUTES)
-    action = (
-        F.when(~F.col("in_target"), "inserted")
-        .when(~F.col("in_source"), "kept")
-        .when(F.col("differs"), "updated")
-    )
-    return matched.select(
-        "request_id", *REQUEST_ATTRIBUTES, action.otherwise("unchanged").alias("action")
-    )
+class RequestTable:
+    """One stored row per request id, partitioned by ranges of ids.
+
+    Ids rise with arrival, so merging recent searches rewrites only the last few ranges. The ranges
+    are fixed when the table is made from its ``initial`` searches, and affect only speed.
+    """
+
+    SCHEMA = f"{SEARCHES.schema}, action string, merged_on date"
+    INITIAL_RANGES, MAX_RANGES = 16, 1_024
+
+    def __init__(self, folder: StoragePath, initial: DataFrame):
+        layout = folder / "id_ranges.json"
+        if not layout.exists():
+            low, high = initial.approxQuantile("request_id", [0.01, 0.99], 0.005) or (0.0, 0.0)
+            layout.publish_text(json.dumps([low, (high - low) / self.INITIAL_RANGES + 1]))
+        start, width = json.loads(layout.read_text())
+        id_range = F.width_bucket(
+            (F.col("request_id") - start) / width, F.lit(0), F.lit(self.MAX_RANGES), self.MAX_RANGES
+        )
+        self.table = VersionedTable(folder, self.SCHEMA, id_range)
+        not_merged = {"action": F.lit(None), "merged_on": F.lit(None)}
+        self.table.commit(INITIAL, _one_per_request(initial).withColumns(not_merged))
+
+    def upsert(self, searches: DataFrame, day: date) -> DataFrame:
+        """Merge a day's searches, however old; return all rows with that day's ``action``."""
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            action = (
+                F.when(~F.col("in_target"), "inserted")
+                .when(~F.col("in_source"), "kept")
+                .when(F.col("differs"), "updated")
+                .otherwise("unchanged")
+            )
+            matched = match_rows(stored, _one_per_request(new), "request_id", REQUEST_ATTRIBUTES)
+            return matched.withColumns({"action": action, "merged_on": F.lit(day)})
+
+        self.table.merge(day, searches, combine)
+        todays_action = F.when(F.col("merged_on") == day, F.col("action")).otherwise("kept")
+        return self.table.read().select(
+            "request_id", "user_id", "text", "request_date", todays_action.alias("action")
+        )
 
 
 def merge_graph_requests(
@@ -95,19 +127,12 @@ def merge_graph_requests(
         spark, data_dir, "graph_nodes", "graph_edges", "staged_requested"
     )
     root = output_folder(spark, output_root)
-    schema = (
-        "request_id bigint, user_id bigint, text string, request_date timestamp_ntz, action string"
-    )
-    table = VersionedTable(root / "requests", schema)
-    known = _one_per_request(accepted(screen_typed(staged, SEARCHES)))
-    table.commit(INITIAL, known.withColumn("action", F.lit("inserted")))
-
+    table = RequestTable(root / "requests", accepted(screen_typed(staged, SEARCHES)))
     recent = materialize(screen_text(scan_dataset(nodes, edges, SEARCHES), SEARCHES))
     Warehouse(root).replace(
         "quarantine.Unmerged_Requests", rejected(recent, SEARCHES), snapshot_date
     )
-    table.merge(snapshot_date, accepted(recent), merge_requests)
-    return table.read()
+    return table.upsert(accepted(recent), snapshot_date)
 
 
 def tie_changes(searches: DataFrame, old_listings: DataFrame, new_listings: DataFrame) -> DataFrame:

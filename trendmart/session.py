@@ -25,7 +25,10 @@ DEFAULT_SETTINGS = {
 # On one machine all tasks share a JVM, where throughput matters more than pauses and tasks are
 # small.
 LOCAL_SETTINGS = {
-    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:MetaspaceSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.buffer.pageSize": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
 }
