@@ -32,13 +32,13 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "length")).alias("stretches")
     )
 
-    cut_out = F.transform(
-        "stretches", lambda stretch: F.slice("text_words", stretch["start"], stretch["length"])
-    )
-    candidates = split.join(per_text, "text_id").select(
-        *texts.columns, F.explode(F.array_distinct(cut_out)).alias("words")
-    )
-    return skew_join(candidates, phrases, "words")
+    def cut_out(stretch: Column) -> Column:
+        return F.array_join(F.slice("text_words", stretch["start"], stretch["length"]), " ")
+
+    phrase = F.explode(F.array_distinct(F.transform("stretches", cut_out))).alias("phrase")
+    candidates = split.join(per_text, "text_id").select(*texts.columns, phrase)
+    spelled_out = phrases.withColumn("phrase", F.array_join("words", " "))
+    return skew_join(candidates, spelled_out, "phrase").drop("phrase")
 
 
 def _openings(text_words: Column) -> Column:
