@@ -59,6 +59,22 @@ def components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Data
     return resolved.toDF("node", "component")
 
 
+def merge_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Union-find inside a task: hook each tree onto its smallest neighbour, flatten, and repeat.
+
+    ``root`` gives each node the smallest node of its tree, and is used up. ``ends`` has two rows,
+    with one link per column. Returns the roots once those links are added.
+    """
+    while True:
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return root
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+
+
 def _simple(links: DataFrame) -> DataFrame:
     """Each link once, without loops."""
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -98,7 +114,6 @@ def _offers(batches: Iterator[pa.RecordBatch], links_per_block: int) -> Iterator
 
 
 def _best_reachable(block: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Union-find on arrays: hook each tree onto its best neighbour, flatten, and repeat."""
     a, b, priority_a, priority_b = (
         column.to_numpy() for column in pa.Table.from_batches(block).columns
     )
@@ -107,12 +122,5 @@ def _best_reachable(block: list[pa.RecordBatch]) -> pa.RecordBatch:
     )
     best_first = np.argsort(np.concatenate([priority_a, priority_b])[first_use])
     nodes, ends = nodes[best_first], np.argsort(best_first)[ends].reshape(2, -1)
-
-    parent = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch([nodes, nodes[parent]], names=["node", "leader"])
+    root = merge_trees(np.arange(len(nodes)), ends)
+    return pa.record_batch([nodes, nodes[root]], names=["node", "leader"])
