@@ -1,0 +1,113 @@
+"""Language-neutral statistics of whole texts, computed for a block of documents at once."""
+
+import string
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from trendmart.llm.batches import (
+    bytes_of,
+    lower_words,
+    non_empty,
+    owners,
+    run_lengths,
+    run_starts,
+    run_sums,
+    text_blocks,
+)
+from trendmart.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Every other byte counts as a symbol.
+_BYTE_CLASSES = {
+    "lower": string.ascii_lowercase.encode(),
+    "upper": string.ascii_uppercase.encode(),
+    "digit": string.digits.encode(),
+    "space": b" \t\r",
+    "newline": b"\n",
+    "stop": b".",
+    "pause": b",;:",
+    "exclamation": b"!?",
+    "non_ascii": bytes(range(128, 256)),
+}
+_SENTENCE_ENDS = list(b'.!?"')
+_SHORT_WORD, _LONG_WORD, _SHORT_LINE = 3, 15, 30
+_BLOCK_BYTES = 1 << 20
+
+
+def document_statistics(texts: pa.Array) -> np.ndarray:
+    """One row of counts, means and shares for each text. A blank text has zeros for the last two."""
+    rows = []
+    for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
+        some = block["text"]
+        columns = _of_bytes(some) | _of_words(some) | _of_lines(some)
+        rows.append(np.column_stack(list(columns.values())).astype(np.float32))
+    return np.concatenate(rows)
+
+
+def _of_bytes(texts: pa.Array) -> dict[str, np.ndarray]:
+    data, offsets = bytes_of(texts)
+    sizes, names = np.diff(offsets), ["symbol", *_BYTE_CLASSES]
+    class_of = np.zeros(256, np.uint8)
+    for number, members in enumerate(_BYTE_CLASSES.values(), 1):
+        class_of[list(members)] = number
+    cells = np.repeat(np.arange(len(sizes)) * len(names), sizes)
+    cells += np.frombuffer(data.tobytes().translate(class_of), np.uint8)
+    counts = np.bincount(cells, minlength=len(sizes) * len(names)).reshape(-1, len(names))
+    return {"bytes": sizes} | dict(zip(names, _ratio(counts.T, sizes)))
+
+
+def _of_words(texts: pa.Array) -> dict[str, np.ndarray]:
+    words, n_words = lower_words(texts)
+    lengths, entries = pc.binary_length(words).to_numpy(), _entries(words, n_words)
+    doc, uses = _frequencies(entries)
+    most_uses = np.zeros(len(texts), np.int64)
+    np.maximum.at(most_uses, doc, uses)
+    surprise = np.bincount(doc, uses * np.log(n_words[doc] / uses), len(texts))
+    per_word = {
+        "word_length": run_sums(lengths, n_words),
+        "short_words": run_sums(lengths <= _SHORT_WORD, n_words),
+        "long_words": run_sums(lengths > _LONG_WORD, n_words),
+        "echoed_words": run_sums(~run_starts(entries), n_words),
+        "distinct_words": np.bincount(doc, minlength=len(texts)),
+        "single_words": np.bincount(doc[uses == 1], minlength=len(texts)),
+        "top_word": most_uses,
+        "relative_entropy": surprise / np.log(np.maximum(n_words, 2)),
+    }
+    return {"words": n_words} | {name: _ratio(sums, n_words) for name, sums in per_word.items()}
+
+
+def _of_lines(texts: pa.Array) -> dict[str, np.ndarray]:
+    lines, n_lines = non_empty(pc.split_pattern(texts, "\n"))
+    data, offsets = bytes_of(lines)
+    lengths = np.diff(offsets)
+    is_repeat = np.ones(len(lines), bool)
+    is_repeat[np.unique(_entries(lines, n_lines), return_index=True)[1]] = False
+    per_line = {
+        "line_length": lengths,
+        "short_lines": lengths < _SHORT_LINE,
+        "finished_lines": np.isin(data[offsets[1:] - 1], _SENTENCE_ENDS),
+        "repeated_lines": is_repeat,
+    }
+    repeated_bytes = _ratio(run_sums(lengths * is_repeat, n_lines), run_sums(lengths, n_lines))
+    return {"lines": n_lines, "repeated_bytes": repeated_bytes} | {
+        name: _ratio(run_sums(values, n_lines), n_lines) for name, values in per_line.items()
+    }
+
+
+def _entries(strings: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """A number for each string that is equal only for equal strings of one document."""
+    return owners(counts) << 32 | strings.dictionary_encode().indices.to_numpy()
+
+
+def _frequencies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the number of uses of each distinct entry."""
+    ordered = np.sort(entries)
+    is_first = run_starts(ordered)
+    return ordered[is_first] >> 32, run_lengths(is_first)
+
+
+def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    return part / np.maximum(whole, 1)
