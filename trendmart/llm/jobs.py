@@ -1,10 +1,16 @@
 """Each operator applied to its whole table with the production settings, as a compact report."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.llm import packing, simhash, token_counts
-from trendmart.sources.tables import read_table
+from trendmart.llm import decontamination, packing, pii, quality, repeats, simhash, token_counts
+from trendmart.llm.chat import format_chats
+from trendmart.llm.chat_digest import chat_digests
+from trendmart.llm.corpus import in_fold
+from trendmart.llm.language_model import LanguageModel
+from trendmart.llm.mentions import KINDS, UNKNOWN
+from trendmart.llm.neighbours import VectorIndex
+from trendmart.sources.tables import read_table, read_tables
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -37,3 +43,94 @@ def document_token_counts(
     """Count every document's bytes and tokens, and flag those with more than ``limit`` tokens."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file)
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def chat_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the conversations, and give each one's checksums as read back from that text."""
+    return chat_digests(format_chats(read_table(spark, data_dir, "conversations")))
+
+
+def nearest_neighbours(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """Index all embeddings; search them for each row whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, held_out_fold: int = 1) -> DataFrame:
+    """Score every document with a language model that learned from all but one fifth of them."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), in_fold(held_out_fold)
+    model = LanguageModel.fit(docs.where(~is_held_out))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, window_words: int = decontamination.WINDOW_WORDS
+) -> DataFrame:
+    """Count each document's words that lie in passages of the benchmark, and the items involved."""
+    docs, benchmark = read_tables(spark, data_dir, "documents", "benchmark")
+    return decontamination.contamination(docs, benchmark, window_words).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's personal data as ``kind:start:end``, and count the known kinds.
+
+    ``base_sha256`` is the checksum of that list without what the bootstrap added.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    known = [kind for kind in KINDS if kind != UNKNOWN]
+    return pii.personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = 400) -> DataFrame:
+    """Cut all repeated strings of ``window`` bytes; say what each document loses and keeps."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), window).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(
+    spark: SparkSession, data_dir: str, held_out_fold: int = 0, threshold: float = quality.THRESHOLD
+) -> DataFrame:
+    """Score every document's quality, learning from the labels outside one fifth of the ids."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    is_held_out = in_fold(held_out_fold)
+    model = quality.fit_quality_model(docs, labels.where(~is_held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+    )
