@@ -35,9 +35,16 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def data_files(folder: object) -> set[Path]:
+    """The files that Spark has written at any depth under a folder."""
+    return set(Path(str(folder)).rglob("part-*"))
+
+
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     columns = [column.split() for column in schema.split(", ")]
     return pa.table(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendmart.functions.times import day_of
 from trendmart.operators import age_summaries
 from trendmart.operators.age_summaries import GROUP, SUMMARY_SCHEMA, age_columns, aged_residents
+from trendmart.operators.fingerprints import fingerprint
 from trendmart.operators.history import SNAPSHOT, SnapshotCalendar
 from trendmart.operators.searches import distinct_rows
 from trendmart.operators.skew import skew_join
@@ -78,12 +79,24 @@ class RunningStatistics:
 
         A batch that is delivered again is ignored.
         """
-        if self._table.has_batch(batch):
+        if not self._table.has_batch(batch):
+            self._store(batch, self._table.read(), searches, holds=None)
+
+    def refresh(self, earlier: DataFrame, latest: DataFrame) -> None:
+        """Make the statistics those of two batches, doing only the work that is still needed.
+
+        The table notes fingerprints of what it holds. If that is the ``earlier`` batch, whether it
+        came in one piece or in several, only ``latest`` is folded in. If it is something else, as
+        after late rows or new listings, the table starts again, so that no search counts twice.
+        """
+        lookups = [fingerprint(self._listings), fingerprint(self._residents)]
+        first, second = fingerprint(earlier), fingerprint(latest)
+        held, wanted = self._table.notes().get("holds") or [], [lookups, first + second, second]
+        if held == wanted:
             return
-        added = age_summaries.summarize_searches(searches, self._listings, self._residents)
-        self._table.merge(
-            batch, added.withColumn("added_count", F.col("request_count")), self._fold
-        )
+        if held[:2] != [lookups, first]:
+            self._store(None, self._table.read([]), earlier, holds=[lookups, first, first])
+        self._store(None, self._table.read(), latest, holds=wanted)
 
     def read(self) -> DataFrame:
         """The current statistics.
@@ -94,10 +107,15 @@ class RunningStatistics:
             *GROUP, "request_count", "added_count", *age_columns(), "last_request"
         )
 
-    @staticmethod
-    def _fold(stored: DataFrame, added: DataFrame) -> DataFrame:
-        both = stored.withColumn("added_count", F.lit(0)).unionByName(added)
-        return age_summaries.add_up(both, also_sum=["added_count"])
+    def _store(
+        self, batch: object, stored: DataFrame, searches: DataFrame, holds: list | None
+    ) -> None:
+        added = age_summaries.summarize_searches(searches, self._listings, self._residents)
+        both = stored.withColumn("added_count", F.lit(0)).unionByName(
+            added.withColumn("added_count", F.col("request_count"))
+        )
+        folded = age_summaries.add_up(both, also_sum=["added_count"])
+        self._table.commit(batch, folded, self._table.partitions(), {"holds": holds})
 
 
 def mart_incremental_refresh(
@@ -110,7 +128,8 @@ def mart_incremental_refresh(
     """Store the statistics of the searches before ``cutoff``, then fold in all others.
 
     A search by a user with a valid gender counts once per distinct trend and region. The result
-    equals a full rebuild, with the second batch's part in ``added_count``.
+    equals a full rebuild, with the second batch's part in ``added_count``, whatever an earlier run
+    left under ``output_root``.
     """
     users, residences, listings, searches = read_tables(
         spark, data_dir, "staged_users", "staged_lives_in", "staged_contains", "staged_requested"
@@ -118,6 +137,7 @@ def mart_incremental_refresh(
     root = output_folder(spark, output_root)
     statistics = RunningStatistics(root, listings, aged_residents(users, residences, as_of))
     time, start = F.col("request_date"), F.lit(cutoff).cast("timestamp_ntz")
-    statistics.add(searches.where(time < start), f"before {cutoff}")
-    statistics.add(searches.where((time >= start) | time.isNull()), f"from {cutoff}")
+    statistics.refresh(
+        searches.where(time < start), searches.where((time >= start) | time.isNull())
+    )
     return statistics.read().drop("last_request")

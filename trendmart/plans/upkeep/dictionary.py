@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
+from trendmart.operators.fingerprints import fingerprint
 from trendmart.operators.ordering import number_rows
 from trendmart.operators.searches import count_searches, distinct_rows
 from trendmart.operators.skew import skew_join
@@ -27,21 +28,28 @@ class TextDictionary:
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def extend(self, rows: DataFrame, load: int) -> None:
-        """Number a load's new texts in code point order, after the ids already given."""
-        if self._table.has_batch(load):
+    def extend(self, rows: DataFrame, load: object) -> None:
+        """Number a load's new texts in code point order, after the ids already given.
+
+        Loads are numbered as they come. One with the name and texts of an earlier one is a replay.
+        """
+        batch = f"{load} {fingerprint(rows.select('text'))}"
+        if self._table.has_batch(batch):
             return
-        known = self.read()
+        known, number = self.read(), len(self._table.batches()) + 1
         new_texts = distinct_rows(rows, "text").join(known, "text", "left_anti")
         numbered, _ = number_rows(new_texts, "text_id", order=["text"], start=known.count() + 1)
-        self._table.commit(load, numbered.withColumn("first_load", F.lit(load)))
+        self._table.append(batch, numbered.withColumn("first_load", F.lit(number)))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` by ``text_id``; a null text gets a null id.
 
-        Extend the dictionary first.
+        A text that the dictionary lacks fails the job, so extend it first.
         """
-        return skew_join(rows, self.read().select("text", "text_id"), "text", "left").drop("text")
+        coded = skew_join(rows, self.read().select("text", "text_id"), "text", "left")
+        unknown = F.raise_error(F.concat(F.lit("The dictionary lacks the text "), "text"))
+        text_id = F.coalesce("text_id", F.when(F.isnotnull("text"), unknown))
+        return coded.withColumn("text_id", text_id).drop("text")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Replace ``text_id`` by ``text``."""
@@ -56,13 +64,14 @@ def text_dictionary(
 ) -> DataFrame:
     """Give the listed texts ids, then the searched ones, and store the searches encoded.
 
-    Returns the dictionary with each text's number of searches.
+    Returns the dictionary with each text's number of searches. A later run on the same
+    ``output_root`` adds what has changed as further loads.
     """
     listings, searches = read_tables(spark, data_dir, "staged_contains", "staged_requested")
     root = output_folder(spark, output_root)
     dictionary = TextDictionary(root)
-    dictionary.extend(listings, load=1)
-    dictionary.extend(searches, load=2)
+    dictionary.extend(listings, load="listings")
+    dictionary.extend(searches, load="searches")
     encoded = Warehouse(root).publish(ENCODED_SEARCHES, dictionary.encode(searches))
     counted = dictionary.read().join(count_searches(encoded, "text_id"), "text_id", "left")
     return counted.select(

@@ -1,32 +1,37 @@
 """Merging new exports into stored tables.
 
-Every merge is atomic, and replaying it changes nothing.
+Every merge is atomic. Replaying it changes nothing, and a corrected export replaces the faulty one.
 """
 
 import json
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import not_null
 from trendmart.model import MODEL
+from trendmart.operators.fingerprints import fingerprint, fingerprints_by
 from trendmart.operators.frames import smallest_row
 from trendmart.operators.graph import scan_dataset
 from trendmart.operators.history import SNAPSHOT, latest_snapshot, match_rows
 from trendmart.operators.screening import accepted, rejected, screen_text, screen_typed
-from trendmart.operators.searches import USER_ATTRIBUTES, with_trends
-from trendmart.operators.skew import skew_join
+from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows, with_trends
+from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.scratch import materialize, output_folder
+from trendmart.sources.exports import merge_export
 from trendmart.sources.tables import GRAPH_DAY, STAGED_DAY, read_tables
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
 from trendmart.storage import StoragePath
 
-INITIAL = "initial"
 SEARCHES = MODEL.datasets["REQUESTED"]
 REQUEST_ATTRIBUTES = ["request_date", "user_id", "text"]
 TIE = ["trend_id", "request_id"]
+_TIE_SCHEMA = "trend_id bigint, request_id bigint"
+_TIED_LISTINGS = "inputs.Listings"
+_INITIAL_RANGES, _MOST_RANGES = 16, 1_024
 
 
 def merge_users(stored: DataFrame, export: DataFrame, day: date) -> DataFrame:
@@ -61,37 +66,35 @@ def upsert_users(
     schema = f"{MODEL.datasets['User'].schema}, action string, changed_on date"
     table = VersionedTable(output_folder(spark, output_root) / "users", schema)
     known = _one_per_user(latest_snapshot(past))
-    table.commit(
-        INITIAL, known.withColumns({"action": F.lit("inserted"), "changed_on": F.col(SNAPSHOT)})
-    )
-    table.merge(
-        snapshot_date, export, lambda stored, rows: merge_users(stored, rows, snapshot_date)
-    )
+    initial = known.withColumns({"action": F.lit("inserted"), "changed_on": F.col(SNAPSHOT)})
+    merge_export(table, initial, snapshot_date, export, partial(merge_users, day=snapshot_date))
     return table.read()
 
 
-class RequestTable:
-    """One stored row per request id, partitioned by ranges of ids.
+def request_ranges(folder: StoragePath, searches: DataFrame) -> Column:
+    """The range of ``request_id`` by which the table in ``folder`` is partitioned.
 
-    Ids rise with arrival, so merging recent searches rewrites only the last few ranges. The ranges
-    are fixed when the table is made from its ``initial`` searches, and affect only speed.
+    Ids rise with arrival, so recent searches touch only the last few ranges. The ranges are fixed
+    by the ``searches`` that the table is made from, and affect only speed.
     """
+    layout = folder / "id_ranges.json"
+    if not layout.exists():
+        low, high = searches.approxQuantile("request_id", [0.01, 0.99], 0.005) or (0.0, 0.0)
+        layout.publish_text(json.dumps([low, (high - low) / _INITIAL_RANGES + 1]))
+    start, width = json.loads(layout.read_text())
+    position = (F.col("request_id") - start) / width
+    return F.width_bucket(position, F.lit(0), F.lit(_MOST_RANGES), _MOST_RANGES)
+
+
+class RequestTable:
+    """One stored row per request id, starting from the ``initial`` searches."""
 
     SCHEMA = f"{SEARCHES.schema}, action string, merged_on date"
-    INITIAL_RANGES, MAX_RANGES = 16, 1_024
 
     def __init__(self, folder: StoragePath, initial: DataFrame):
-        layout = folder / "id_ranges.json"
-        if not layout.exists():
-            low, high = initial.approxQuantile("request_id", [0.01, 0.99], 0.005) or (0.0, 0.0)
-            layout.publish_text(json.dumps([low, (high - low) / self.INITIAL_RANGES + 1]))
-        start, width = json.loads(layout.read_text())
-        id_range = F.width_bucket(
-            (F.col("request_id") - start) / width, F.lit(0), F.lit(self.MAX_RANGES), self.MAX_RANGES
-        )
-        self.table = VersionedTable(folder, self.SCHEMA, id_range)
+        self.table = VersionedTable(folder, self.SCHEMA, request_ranges(folder, initial))
         not_merged = {"action": F.lit(None), "merged_on": F.lit(None)}
-        self.table.commit(INITIAL, _one_per_request(initial).withColumns(not_merged))
+        self._initial = _one_per_request(initial).withColumns(not_merged)
 
     def upsert(self, searches: DataFrame, day: date) -> DataFrame:
         """Merge a day's searches, however old; return all rows with that day's ``action``."""
@@ -106,7 +109,7 @@ class RequestTable:
             matched = match_rows(stored, _one_per_request(new), "request_id", REQUEST_ATTRIBUTES)
             return matched.withColumns({"action": action, "merged_on": F.lit(day)})
 
-        self.table.merge(day, searches, combine)
+        merge_export(self.table, self._initial, day, searches, combine)
         todays_action = F.when(F.col("merged_on") == day, F.col("action")).otherwise("kept")
         return self.table.read().select(
             "request_id", "user_id", "text", "request_date", todays_action.alias("action")
@@ -138,22 +141,29 @@ def merge_graph_requests(
 def tie_changes(searches: DataFrame, old_listings: DataFrame, new_listings: DataFrame) -> DataFrame:
     """``trend_id, request_id, action`` for ties that only old or only new listings give.
 
-    Both ties are judged in one pass, so a reused request id that stays tied through another text is
-    no change.
+    Only the request ids that a changed listing reaches are looked at. All their texts are judged
+    together, so a reused id that stays tied through another text is no change.
     """
     old = old_listings.select("trend_id", "text", F.lit(False).alias("is_new"))
     new = new_listings.select("trend_id", "text", F.lit(True).alias("is_new"))
-    listings = (
+    listings = materialize(
         old.unionByName(new)
         .where(not_null("trend_id", "text"))
         .groupBy("trend_id", "text")
         .agg(F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new"))
     )
-    ties = skew_join(_identified(searches), listings, "text").groupBy(*TIE).agg(
-        F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new")
+    has_changed = F.col("in_old") != F.col("in_new")
+    searches = _identified(searches)
+    by_text = HotKeys(searches, "text")
+    changed_texts = materialize(listings.where(has_changed).select("text").distinct())
+    reached = materialize(by_text.join(searches, changed_texts).select("request_id").distinct())
+    ties = (
+        by_text.join(skew_join(searches, reached, "request_id", "left_semi"), listings)
+        .groupBy(*TIE)
+        .agg(F.bool_or("in_old").alias("in_old"), F.bool_or("in_new").alias("in_new"))
     )
     action = F.when(F.col("in_new"), "insert").otherwise("delete")
-    return ties.where(F.col("in_old") != F.col("in_new")).select(*TIE, action.alias("action"))
+    return ties.where(has_changed).select(*TIE, action.alias("action"))
 
 
 def apply_tie_changes(tie: DataFrame, changes: DataFrame) -> DataFrame:
@@ -163,24 +173,55 @@ def apply_tie_changes(tie: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def refresh_tie(folder: StoragePath, searches: DataFrame, listings: DataFrame) -> None:
+    """Make the table in ``folder`` the tie of these searches and listings, whatever it was before.
+
+    The table remembers the listings that it reflects, and a fingerprint of the searches in each
+    range of ids. Ranges whose searches differ are tied anew. Of the others, only those that a
+    changed listing reaches are rewritten.
+    """
+    searches, listings = _identified(searches), distinct_rows(listings, "trend_id", "text")
+    ranges = request_ranges(folder, searches)
+    table, archive = VersionedTable(folder, _TIE_SCHEMA, ranges), Warehouse(folder)
+    before = {"searches": {}, "listings": None} | table.notes()
+    now = {
+        "searches": fingerprints_by(searches, table.partition), "listings": fingerprint(listings)
+    }
+    if before == now:
+        return
+    if not archive.has_load(_TIED_LISTINGS, now["listings"]):
+        archive.replace(_TIED_LISTINGS, listings, now["listings"])
+
+    rewritten = {name for name, _ in before["searches"].items() ^ now["searches"].items()}
+    is_stale = table.partition.isin(list(rewritten))
+    rows = with_trends(searches.where(is_stale), listings).select(*TIE).distinct()
+    if before["listings"] not in (None, now["listings"]):
+        tied = archive.read(_TIED_LISTINGS, before["listings"])
+        changes = materialize(tie_changes(searches.where(~is_stale), tied, listings))
+        reached = table.partitions_of(changes)
+        rows = rows.unionByName(apply_tie_changes(table.read(reached), changes))
+        rewritten |= reached
+    table.commit(None, rows, rewritten, now)
+
+
 def contains_tie_refresh(
     spark: SparkSession,
     data_dir: str,
     output_root: str | None = None,
     snapshot_date: date = STAGED_DAY,
 ) -> DataFrame:
-    """Bring the stored trend-request tie up to the staged listings; return the changes."""
+    """Bring the stored trend-request tie up to the staged listings; return the changes.
+
+    The changes are those since the newest earlier listings, from which a new table also starts.
+    """
     past, new, searches = read_tables(
         spark, data_dir, "past_contains", "staged_contains", "staged_requested"
     )
-    old = latest_snapshot(past)
-    table = VersionedTable(
-        output_folder(spark, output_root) / "trend_requests", "trend_id bigint, request_id bigint"
-    )
-    table.commit(INITIAL, with_trends(_identified(searches), old).select(*TIE).distinct())
-    changes = materialize(tie_changes(searches, old, new))
-    table.merge(snapshot_date, changes, apply_tie_changes)
-    return changes
+    old, folder = latest_snapshot(past), output_folder(spark, output_root) / "trend_requests"
+    if not folder.exists():
+        refresh_tie(folder, searches, old)
+    refresh_tie(folder, searches, new)
+    return tie_changes(searches, old, new)
 
 
 def _one_per_user(users: DataFrame) -> DataFrame:

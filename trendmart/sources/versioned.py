@@ -7,10 +7,11 @@ dies midway leaves the earlier version whole. There must be one writer at a time
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendmart.operators.frames import values_frame
 from trendmart.storage import StoragePath
@@ -19,11 +20,17 @@ MAX_FOLDERS = 20
 _PARTITION = "part"
 _NO_VALUE = "none"
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class VersionedTable:
     """A table with a fixed ``schema``, optionally split by the value of a ``partition`` expression.
 
-    The expression should have few values, such as weeks, and give numbers or dates.
+    The expression should have few values, such as days, and give numbers or dates.
+
+    A commit belongs to a *batch*, which is applied only once. That is a rising number, as a stream
+    gives, of which only the highest is remembered; or a name, such as a day; or None for upkeep
+    that may be repeated.
     """
 
     def __init__(self, folder: StoragePath, schema: str, partition: Column | None = None):
@@ -31,15 +38,36 @@ class VersionedTable:
         self._version = 0
         self._empty = values_frame(folder.spark, [], schema).limit(0)
         self._is_partitioned = partition is not None
-        self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
+        self.partition = F.coalesce(F.lit(partition).cast("string"), F.lit(_NO_VALUE))
+
+    @property
+    def schema(self) -> StructType:
+        return self._empty.schema
+
+    def version(self) -> int:
+        """The number of commits. Versions have no gaps, so a galloping search finds the newest."""
+        step = 1
+        while step:
+            if self._manifest_file(self._version + step).exists():
+                self._version += step
+                step *= 2
+            else:
+                step //= 2
+        return self._version
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
         return self._manifest()["batches"]
 
     def has_batch(self, batch: object) -> bool:
-        """Whether the batch with this name has been committed."""
-        return str(batch) in self.batches()
+        """Whether this batch has been committed."""
+        manifest = self._manifest()
+        is_passed = isinstance(batch, int) and batch <= manifest["highest_batch"]
+        return is_passed or (batch is not None and str(batch) in manifest["batches"])
+
+    def notes(self) -> dict:
+        """What commits have recorded about the table's state, atomically with its rows."""
+        return self._manifest()["notes"]
 
     def partitions(self) -> set[str]:
         """The names of the stored partitions."""
@@ -49,59 +77,94 @@ class VersionedTable:
         """The partitions, stored or not, that some of ``rows`` fall into."""
         if not self._is_partitioned:
             return {_NO_VALUE}
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only the given ones."""
-        stored = self._manifest()["partitions"]
+    def read(
+        self, partitions: Iterable[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of all or the given partitions, now or in an earlier ``version``."""
+        stored = self._manifest(version)["partitions"]
         wanted = stored if partitions is None else partitions
-        folders = [str(self._folder / folder) for name in wanted for folder in stored.get(name, [])]
-        if not folders:
-            return self._empty
-        reader = self._folder.spark.read.schema(self._empty.schema)
-        return reader.option("recursiveFileLookup", True).parquet(*folders)
+        return self.read_folders(folder for name in wanted for folder in stored.get(name, []))
 
-    def commit(self, batch: object, rows: DataFrame, replacing: Iterable[str] = ()) -> None:
-        """Drop the partitions in ``replacing`` and add ``rows``, in one step.
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the folders that ``stage`` has written."""
+        paths = [str(self._folder / folder) for folder in folders]
+        reader = self._folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._empty
 
-        A known batch is skipped.
+    def commit(
+        self,
+        batch: object,
+        rows: DataFrame,
+        replacing: Iterable[str] = (),
+        notes: dict | None = None,
+        base: int | None = None,
+    ) -> None:
+        """Drop the partitions in ``replacing``, add ``rows`` and update the notes, in one step.
+
+        With ``base``, do so to the rows of that version, undoing the later ones. A known batch is
+        skipped.
         """
-        manifest = self._manifest()
-        if str(batch) in manifest["batches"]:
-            return
-        version = len(manifest["batches"]) + 1
-        data = f"data/{version}-{uuid.uuid4().hex}"
-        rows = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._empty.schema)
-        )
-        rows = rows.withColumn(_PARTITION, self._partition)
-        if self._is_partitioned:
-            rows = rows.hint("rebalance", _PARTITION)
-        rows.write.partitionBy(_PARTITION).parquet(str(self._folder / data))
-
-        partitions = manifest["partitions"]
-        for name in replacing:
-            partitions.pop(name, None)
-        for child in (self._folder / data).child_names():
-            if child.startswith(f"{_PARTITION}="):
-                name = child.removeprefix(f"{_PARTITION}=")
-                partitions.setdefault(name, []).append(f"{data}/{child}")
-        manifest["batches"].append(str(batch))
-        self._manifest_file(version).publish_text(json.dumps(manifest))
+        if not self.has_batch(batch):
+            if self._is_partitioned:
+                rows = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+            self.publish(batch, self.stage(rows), replacing, notes, base)
+
+    def stage(
+        self, rows: DataFrame, order: Sequence[str] = (), rows_per_file: int | None = None
+    ) -> dict[str, str]:
+        """Write rows that stay unseen until they are published; return the partitions' folders."""
+        data = f"data/{self.version() + 1}-{uuid.uuid4().hex}"
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows = rows.withColumn(_PARTITION, self.partition)
+        if order:
+            rows = rows.sortWithinPartitions(_PARTITION, *order)
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
+        writer.partitionBy(_PARTITION).parquet(str(self._folder / data))
+        return self._partition_folders(data)
+
+    def publish(
+        self,
+        batch: object,
+        staged: dict[str, str],
+        replacing: Iterable[str] = (),
+        notes: dict | None = None,
+        base: int | None = None,
+    ) -> None:
+        """The second half of ``commit``: make staged rows a part of the table."""
+        manifest, dropped = self._manifest(), set(replacing)
+        before = (manifest if base is None else self._manifest(base))["partitions"]
+        manifest["partitions"] = {name: before[name] for name in before if name not in dropped}
+        for name, folder in staged.items():
+            manifest["partitions"].setdefault(name, []).append(folder)
+        if isinstance(batch, int):
+            manifest["highest_batch"] = batch
+        elif batch is not None:
+            manifest["batches"].append(str(batch))
+        manifest["notes"] |= notes or {}
+        self._manifest_file(self._version + 1).publish_text(json.dumps(manifest))
 
     def append(self, batch: object, rows: DataFrame, max_folders: int = MAX_FOLDERS) -> None:
         """Add rows, then compact the partitions that have gathered too many small folders."""
         self.commit(batch, rows)
+        self.compact(max_folders)
+
+    def compact(
+        self,
+        max_folders: int = MAX_FOLDERS,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Rewrite each partition of over ``max_folders`` folders as ``condense`` of its rows."""
         stored = self._manifest()["partitions"]
-        scattered = [name for name, folders in stored.items() if len(folders) > max_folders]
-        if scattered:
-            self.commit(f"compaction after {batch}", self.read(scattered), replacing=scattered)
+        if scattered := [name for name, folders in stored.items() if len(folders) > max_folders]:
+            self.commit(None, condense(self.read(scattered)), replacing=scattered)
 
     def merge(
         self,
         batch: object,
         changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        combine: Combine,
         touched: Collection[str] | None = None,
     ) -> None:
         """Replace the partitions that ``changes`` touch by ``combine(their rows, changes)``.
@@ -115,21 +178,22 @@ class VersionedTable:
     def superseded_folders(self) -> list[StoragePath]:
         """Folders that the current version no longer needs, for a retention policy to remove."""
         used = {folder for folders in self._manifest()["partitions"].values() for folder in folders}
-        written = [
-            f"data/{commit}/{child}"
+        return [
+            self._folder / folder
             for commit in (self._folder / "data").child_names()
-            for child in (self._folder / "data" / commit).child_names()
-            if child.startswith(f"{_PARTITION}=")
+            for folder in self._partition_folders(f"data/{commit}").values()
+            if folder not in used
         ]
-        return [self._folder / folder for folder in written if folder not in used]
-
-    def _manifest(self) -> dict:
-        """The newest manifest. Versions have no gaps, so only unseen ones need to be looked for."""
-        while self._manifest_file(self._version + 1).exists():
-            self._version += 1
-        if not self._version:
-            return {"batches": [], "partitions": {}}
-        return json.loads(self._manifest_file(self._version).read_text())
+
+    def _partition_folders(self, data: str) -> dict[str, str]:
+        prefix = f"{_PARTITION}="
+        children = [name for name in (self._folder / data).child_names() if name.startswith(prefix)]
+        return {child.removeprefix(prefix): f"{data}/{child}" for child in children}
+
+    def _manifest(self, version: int | None = None) -> dict:
+        version = self.version() if version is None else version
+        blank = {"batches": [], "highest_batch": -1, "notes": {}, "partitions": {}}
+        return blank | json.loads(self._manifest_file(version).read_text()) if version else blank
 
     def _manifest_file(self, version: int) -> StoragePath:
         return self._folder / "manifests" / f"{version}.json"
