@@ -17,11 +17,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendmart.functions.columns import not_null, or_zero
+from trendmart.functions.columns import not_null
 from trendmart.functions.people import calendar_age, gender_name, rounded_mean
 from trendmart.operators.bags import WEIGHT, join_bags, tally
+from trendmart.operators.contenders import contenders, most_first
 from trendmart.operators.frames import smallest_row, top_per_group
-from trendmart.operators.skew import HotKeys, skew_join
+from trendmart.operators.skew import HotKeys
 from trendmart.scratch import materialize
 
 TEXT_TABLES = ("Contains", "Request_Text", "Requested", "User_Gender", "Lives")
@@ -47,7 +48,7 @@ class TrendsMart:
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
         self._busy_users = HotKeys(tables["Requested"], "user_id")
-        self._reused_ids = HotKeys(tables["Requested"], "request_id", even_if_small=True)
+        self._reused_ids = HotKeys(tables["Requested"], "request_id", multiplies=True)
 
     def rows(self, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
         """The mart as it is stored: in the order of the ids, but without them."""
@@ -127,29 +128,16 @@ class TrendsMart:
         if not self._reused_ids:
             return gender_documents(top_texts(texts_by_gender(self.text_facts()), k))
         texts, groups = materialize(self._request_texts()), materialize(self._gender_groups())
-        contenders = self._contenders(texts, groups, k)
-        return gender_documents(top_texts(contenders, k, _totals_without_texts(texts, groups)))
-
-    def _contenders(self, texts: DataFrame, groups: DataFrame, k: int) -> DataFrame:
-        """Exact counts of just those texts that can reach a group's top ``k``.
-
-        The most reused request id would pair each of its texts with each of its groups. But a text
-        that no other request brings to a group can only lead there if it is among that id's own top
-        ``k``, so the id's share is added to those and to the texts already present.
-        """
-        is_hottest = self._reused_ids.is_hottest
-        own_texts, own_groups = texts.where(is_hottest), groups.where(is_hottest)
-        leaders = top_per_group(own_texts, ["request_id"], _most_first(WEIGHT), k, "rank")
-        entrants = texts.where(~is_hottest).unionByName(
-            leaders.withColumn(WEIGHT, F.lit(0)).drop("rank")
-        )
-        present = texts_by_gender(join_bags(entrants, groups, self._reused_ids))
-
-        per_text = own_texts.select("text", F.col(WEIGHT).alias("text_weight"))
-        per_group = _tally_by_gender(own_groups).withColumnRenamed(WEIGHT, "group_weight")
-        weighed = skew_join(present.join(per_text, "text", "left"), per_group, GENDER_GROUP, "left")
-        share = or_zero(F.col("text_weight") * F.col("group_weight"))
-        return weighed.withColumn("request_count", F.col("request_count") + share)
+        is_hot = self._reused_ids.is_hot
+        ordinary = join_bags(texts.where(~is_hot), groups.where(~is_hot), "request_id")
+        counts = contenders(
+            _tally_by_gender(ordinary, "text"),
+            texts.where(is_hot),
+            _tally_by_gender(groups.where(is_hot), "request_id"),
+            GENDER_GROUP,
+            k,
+        ).withColumnRenamed(WEIGHT, "request_count")
+        return gender_documents(top_texts(counts, k, _totals_without_texts(texts, groups)))
 
     def _request_texts(self) -> DataFrame:
         """The side that these meet is weighted, so tallying them only pays with a hot id."""
@@ -191,7 +179,7 @@ def top_texts(gender_texts: DataFrame, k: int, totals: DataFrame | None = None)
 
     Give ``totals`` if ``gender_texts`` does not hold all texts.
     """
-    ranked = top_per_group(gender_texts, GENDER_GROUP, _most_first("request_count"), k, "text_rank")
+    ranked = top_per_group(gender_texts, GENDER_GROUP, most_first("request_count"), k, "text_rank")
     if totals is None:
         total = F.sum("request_count").alias("gender_total")
         totals = gender_texts.groupBy(*GENDER_GROUP).agg(total)
@@ -223,10 +211,5 @@ def _totals_without_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
     return _tally_by_gender(facts).withColumnRenamed(WEIGHT, "gender_total")
 
 
-def _most_first(count: str) -> list[Column]:
-    """Ties go to the smaller text. A null text ranks last, so it never displaces a real one."""
-    return [F.isnull("text"), F.desc(count), F.asc("text")]
-
-
 def _tally_by_gender(bag: DataFrame, *also: str) -> DataFrame:
     return tally(bag, *GROUP, gender_name("gender_id").alias("gender"), *also)

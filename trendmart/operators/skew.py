@@ -25,6 +25,8 @@ _MIN_SAMPLE_BYTES = 4 << 20
 _SAMPLE_BYTES_PER_PARTITION = 8 << 10
 _UNKNOWN_SIZE = 1 << 62
 _FRACTION_FOR_UNKNOWN_SIZE = 0.01
+_MULTIPLYING_KEYS = 512
+_HARMLESS_ROWS = 32
 _SALT = "_salt"
 # Floating-point sums are not among these: their last digits may differ when a task is run again.
 _REPRODUCIBLE_TYPES = (IntegralType, StringType, DateType, TimestampNTZType)
@@ -35,12 +37,14 @@ class HotKeys:
 
     They are looked for once, when first needed, so one instance can serve several joins or
     iterations. Input that is small enough to broadcast fits one task however skewed it is, and
-    counts as having none, unless ``even_if_small`` says that a hot key would multiply it.
+    counts as having none. But if a key ``multiplies`` its rows, it is hot in input of any size, and
+    already from a much smaller share on.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], even_if_small: bool = False):
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], multiplies: bool = False):
         self._rows = rows
-        self._small_bytes = 0 if even_if_small else max(broadcast_threshold(rows.sparkSession), 0)
+        self._multiplies = multiplies
+        self._small_bytes = 0 if multiplies else max(broadcast_threshold(rows.sparkSession), 0)
         self._on = [on] if isinstance(on, str) else list(on)
         self._partitions = shuffle_partitions(rows.sparkSession)
 
@@ -52,11 +56,6 @@ class HotKeys:
         """Whether a row has a hot key."""
         return self._key_hash.isin(list(self._shares))
 
-    @property
-    def is_hottest(self) -> Column:
-        """Whether a row has the hottest key. There must be one."""
-        return self._key_hash == max(self._shares, key=self._shares.get)
-
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows``, which may be skewed, to a ``lookup`` that has few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -121,7 +120,7 @@ class HotKeys:
     def _shares(self) -> dict[int, float]:
         """The hashes of the hot keys, with their shares of the rows.
 
-        There are at most two per partition.
+        There are at most two per partition, or a few hundred if they multiply.
         """
         if self._is_small:
             return {}
@@ -136,10 +135,12 @@ class HotKeys:
             .sample(fraction, seed=0)
             .select(F.xxhash64(*self._on).alias("key"))
         )
-        most = 2 * self._partitions
+        filling = 2 * self._partitions
+        most = max(filling, _MULTIPLYING_KEYS) if self._multiplies else filling
         counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).head(most + 1))
         total = counts.pop(None, 0)
-        return {key: count / total for key, count in counts.items() if count * most > total}
+        least = min(total / filling, max(total / most, _HARMLESS_ROWS * fraction, 2))
+        return {key: count / total for key, count in counts.items() if count > least}
 
 
 def skew_join(
