@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 from trendmart.operators.frames import top_per_group
 from trendmart.operators.ordering import number_rows, with_running_max
 from trendmart.operators.sequences import with_previous
@@ -82,6 +82,20 @@ def test_a_robots_timeline_is_spread_and_stitched_together(skewed):
     assert_same_rows(linked.select("text", "previous_text"), plain)
 
 
+def test_a_robot_whose_searches_all_have_one_time_is_spread_too(spark, skewed):
+    searches = skewed.selectExpr(
+        "if(key = 7, 7, id DIV 6 + 8) AS user_id",
+        "id AS request_id",
+        "string(id) AS text",
+        "TIMESTAMP_NTZ '2024-01-01' AS request_date",
+    )
+    plain = searches.selectExpr("text", "lag(text) OVER (PARTITION BY user_id ORDER BY request_id)")
+    with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        linked = with_previous(searches)
+        assert largest_task_share(linked) < 0.1
+        assert_same_rows(linked.select("text", "previous_text"), plain.dropna())
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = (
         top_per_group(skewed, ["key"], ["id"], 5, "rank")

@@ -6,10 +6,16 @@ WITH months AS (
     FROM anchor_model.Request_Date
     WHERE `date` IS NOT NULL
 ),
+-- Any trend may hold a large part of all ties, so each is joined in pieces.
+status_pieces AS (
+    SELECT trend_id, status_id, explode(sequence(0, 255)) AS piece
+    FROM (SELECT DISTINCT trend_id, status_id FROM anchor_model.Trend_Status)
+),
 trends AS (
-    SELECT DISTINCT request_id, trend_id, status_id
-    FROM anchor_model.Contains
-    JOIN (SELECT DISTINCT trend_id, status_id FROM anchor_model.Trend_Status) USING (trend_id)
+    SELECT request_id, trend_id, status_id
+    FROM (SELECT DISTINCT trend_id, request_id, pmod(hash(request_id), 256) AS piece
+          FROM anchor_model.Contains)
+    JOIN status_pieces USING (trend_id, piece)
 ),
 tenures AS (
     SELECT DISTINCT user_id, year(:as_of) - year(reg_date) AS tenure_years
@@ -51,11 +57,33 @@ request_counts AS (
     JOIN (SELECT DISTINCT request_id, tenure_years FROM requesters) USING (request_id)
     GROUP BY request_month, status_id, tenure_years
 ),
+-- Likewise for the users of the most reused request ids.
+reused_ids AS (
+    SELECT request_id, count(*) AS searches, least(ceil(count(*) / 200), 10000) AS pieces
+    FROM anchor_model.Requested
+    GROUP BY request_id
+    HAVING searches > 200
+    ORDER BY searches DESC, request_id
+    LIMIT 10000
+),
+requester_pieces AS (
+    SELECT /*+ BROADCAST(reused_ids) */
+           request_id, user_id, tenure_years, pmod(hash(user_id), coalesce(pieces, 1)) AS piece
+    FROM requesters
+    LEFT JOIN reused_ids USING (request_id)
+),
+cell_pieces AS (
+    SELECT /*+ BROADCAST(reused_ids) */
+           request_id, request_month, status_id,
+           explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece
+    FROM (SELECT DISTINCT request_id, status_id FROM trends)
+    JOIN months USING (request_id)
+    LEFT JOIN reused_ids USING (request_id)
+),
 user_counts AS (
     SELECT request_month, status_id, tenure_years, count(DISTINCT user_id) AS user_count
-    FROM requesters
-    JOIN (SELECT DISTINCT request_id, request_month, status_id FROM months JOIN trends USING (request_id))
-        USING (request_id)
+    FROM requester_pieces
+    JOIN cell_pieces USING (request_id, piece)
     GROUP BY request_month, status_id, tenure_years
 )
 SELECT request_month, status_id, tenure_years, request_count, user_count, trend_count
