@@ -1,6 +1,6 @@
 """Streams must give the same result after crashes and in any order of arrival."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +11,7 @@ from trendmart.definitions import definition
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.aggregates import TopTextBoard, TrendSessions
+from trendmart.streaming.loads import CurrentUsers, DistinctSearches
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -68,3 +69,54 @@ def test_a_text_that_fell_off_the_board_returns_with_its_full_count(spark, root)
     ):
         sink.apply(searches(spark, *[(text, "2024-11-04")] * 2), batch_id)
         assert_same_rows(sink.read().select("text", "search_count"), [leader])
+
+
+def rewritten(sink, table="table"):
+    """The partitions of a sink's table that some batch has replaced."""
+    stored = VersionedTable(sink.folder / table, "unread int")
+    return [folder.name for folder in stored.superseded_folders()]
+
+
+MONDAYS = [("tea", f"2024-{day} 12:00") for day in ("10-07", "10-14", "10-21", "11-04")]
+
+
+def test_a_late_search_rewrites_only_the_week_of_its_session(spark, root):
+    sink = TrendSessions(root, frame(spark, [(7, "tea")], "staged_contains"))
+    sink.apply(searches(spark, *MONDAYS), 0)
+    sink.apply(searches(spark, ("unlisted", "2024-10-07 12:00"), ("tea", "2024-10-08")), 1)
+    assert rewritten(sink) == []
+    sink.apply(searches(spark, ("tea", "2024-10-14 12:30")), 2)
+    assert rewritten(sink) == ["part=2024-10-14"]
+    assert_same_rows(sink.read().select("search_count"), [(1,)] * 4 + [(2,)])
+
+
+def test_a_late_search_rewrites_one_week_of_the_board_and_no_counts(spark, root):
+    sink = TopTextBoard(root, frame(spark, [(1, 5)], "staged_lives_in"))
+    sink.apply(searches(spark, *MONDAYS), 0)
+    sink.apply(searches(spark, MONDAYS[1]), 1)
+    assert (rewritten(sink), rewritten(sink, "counts")) == (["part=2024-10-14"], [])
+    assert_same_rows(sink.read().select("search_count"), [(1,)] * 3 + [(2,)])
+
+
+def test_a_second_delivery_adds_nothing(spark, root):
+    rows = [(1, 1, "a", datetime(2024, 10, 1)), (None, 1, "a", None), (1, 1, None, None)]
+    sink = DistinctSearches(root)
+    for batch_id, batch in enumerate([rows[:2] * 2, [*rows, (1, None, "a", None)], rows]):
+        sink.apply(frame(spark, batch, "staged_requested"), batch_id)
+    assert_same_rows(sink.read(), rows)
+    assert rewritten(sink) == []
+
+
+def test_user_batches_are_appended_until_their_bucket_is_condensed(spark, root):
+    def snapshot(month, users):
+        rows = [(user, f"name{month}", None, None, None, date(2024, month, 1)) for user in users]
+        return frame(spark, rows, "past_users")
+
+    sink = CurrentUsers(root, max_deltas=2)
+    sink.apply(snapshot(2, range(100)), 0)
+    sink.apply(snapshot(3, [7]), 1)
+    assert rewritten(sink) == []
+    sink.apply(snapshot(1, [7]), 2)
+    assert len({*rewritten(sink)}) == 1 and sink.read().count() == 100
+    changed = sink.read().where("username != 'name2'").select("user_id", "username", "first_seen")
+    assert_same_rows(changed, [(7, "name3", date(2024, 1, 1))])

@@ -1,9 +1,9 @@
-"""Streams that keep aggregates of searches current. Tables with a time are partitioned by week."""
+"""Streams that keep aggregates of searches current. A batch rewrites only what it changes."""
 
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import not_null
@@ -13,7 +13,7 @@ from trendmart.operators.frames import top_per_group
 from trendmart.operators.searches import count_searches, with_regions, with_trends
 from trendmart.operators.sequences import SESSION_GAP_MINUTES, slot_spans, with_session_numbers
 from trendmart.plans.marts.refresh import RunningStatistics
-from trendmart.scratch import materialize, output_folder
+from trendmart.scratch import materialize, materialize_and_measure, output_folder
 from trendmart.sources.tables import STAGED_DAY, read_tables
 from trendmart.sources.versioned import VersionedTable
 from trendmart.storage import StoragePath
@@ -102,7 +102,8 @@ class TopTextBoard(BatchSink):
     """Each region's ``k`` most searched texts per day.
 
     The counts of all texts are kept beside the board, so a text that fell off it returns with its
-    full count.
+    full count. A batch only appends its own counts. Counts never fall, so a day's new board is the
+    best of the old one and the totals of the texts in the batch.
     """
 
     COUNTS_SCHEMA = "region_id bigint, request_day date, text string, search_count bigint"
@@ -112,27 +113,29 @@ class TopTextBoard(BatchSink):
 
     def __init__(self, root: StoragePath, residences: DataFrame, k: int = 5):
         super().__init__(root / "top_texts")
-        self._counts = VersionedTable(
-            self.folder / "counts", self.COUNTS_SCHEMA, week_of("request_day")
-        )
-        self._board = VersionedTable(
-            self.folder / "table", self.BOARD_SCHEMA, week_of("request_day")
-        )
+        day = F.col("request_day")
+        self._counts = VersionedTable(self.folder / "counts", self.COUNTS_SCHEMA, day)
+        self._board = VersionedTable(self.folder / "table", self.BOARD_SCHEMA, week_of(day))
         self._residences, self._k = residences, k
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        group = ["region_id", "request_day"]
+        group, key = ["region_id", "request_day"], ["region_id", "request_day", "text"]
         usable = batch.where(not_null("user_id", "text", "request_date"))
         searches = usable.select("user_id", "text", day_of("request_date").alias("request_day"))
-        weeks = self._counts.partitions_of(searches)
-        added = with_regions(searches, self._residences).select(
-            *group, "text", F.lit(1).alias("search_count")
-        )
-        self._counts.merge(batch_id, added, _add_counts(*group, "text"), weeks)
-        board = top_per_group(
-            self._counts.read(weeks), group, [F.desc("search_count"), "text"], self._k, "text_rank"
-        )
-        self._board.commit(batch_id, board, replacing=weeks)
+        added = materialize(count_searches(with_regions(searches, self._residences), *key))
+        self._counts.commit(batch_id, added)
+
+        of_days = self._counts.read(self._counts.partitions_of(added))
+        totals = count_searches(of_days.join(added, key, "left_semi"), *key)
+
+        def update(board: DataFrame, risen: DataFrame) -> DataFrame:
+            entries = board.drop("text_rank").unionByName(risen)
+            newest = entries.groupBy(*key).agg(F.max("search_count").alias("search_count"))
+            order = [F.desc("search_count"), "text"]
+            return top_per_group(newest, group, order, self._k, "text_rank")
+
+        self._board.merge(batch_id, totals, update, self._board.partitions_of(added))
+        self._counts.compact(condense=lambda counts: count_searches(counts, *key))
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -150,8 +153,8 @@ class TrendSessions(BatchSink):
     """Each user's spells of searching one trend.
 
     Sessions are filed under the week in which they end. A search can only affect sessions that end
-    after it or shortly before, however long ago they began, so earlier weeks are neither read nor
-    rewritten.
+    after it or shortly before, however long ago they began, so earlier weeks are not read. Only a
+    week with a session that the batch extends is rewritten; new sessions are appended.
     """
 
     SCHEMA = (
@@ -171,26 +174,41 @@ class TrendSessions(BatchSink):
         searches = batch.where(not_null("user_id", "request_date")).select(
             "user_id", "text", "request_date"
         )
-        earliest_affected = F.min("request_date") - minutes_interval(self._gap_minutes)
-        (first_week,) = searches.agg(week_of(earliest_affected)).first()
-        weeks = [
-            week
-            for week in self._table.partitions()
-            if first_week and week >= first_week.isoformat()
-        ]
-        spans = slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes)
-        self._table.merge(batch_id, spans.drop("slot"), self._join_up, weeks)
+        gap = minutes_interval(self._gap_minutes)
+        spans, (first_week, last_day) = materialize_and_measure(
+            slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes),
+            F.struct(week_of(F.min("started_at") - gap), day_of(F.max("ended_at") + gap)),
+        )
+        if first_week is None:
+            return
+        nearby = (
+            self._table.read(week for week in self._table.partitions() if week >= str(first_week))
+            .where(day_of("started_at") <= last_day)
+            .join(spans.select(*self.KEY).distinct(), list(self.KEY), "left_semi")
+        )
+        pieces = materialize(self._touching(nearby, spans.drop("slot")))
+        absorbed = pieces.where(~F.col("is_new"))
+        weeks = self._table.partitions_of(absorbed)
+        untouched = self._table.read(weeks).join(absorbed, [*self.KEY, "started_at"], "left_anti")
+        joined_up = pieces.groupBy(*self.KEY, "session_no").agg(
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("search_count").alias("search_count"),
+        )
+        self._table.commit(batch_id, untouched.unionByName(joined_up.drop("session_no")), weeks)
+        self._table.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _join_up(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
-        numbered = with_session_numbers(stored.unionByName(spans), self.KEY, self._gap_minutes)
-        return numbered.groupBy(*self.KEY, "session_no").agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("search_count").alias("search_count"),
+    def _touching(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+        """The new spans and the stored sessions that they join, with ``session_no, is_new``."""
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(
+            spans.withColumn("is_new", F.lit(True))
         )
+        has_news = F.max("is_new").over(Window.partitionBy(*self.KEY, "session_no"))
+        numbered = with_session_numbers(both, self.KEY, self._gap_minutes)
+        return numbered.withColumn("has_news", has_news).where("has_news")
 
 
 def stream_trend_sessions(

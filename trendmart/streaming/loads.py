@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmart.functions.columns import all_of, not_null
+from trendmart.functions.columns import not_null
 from trendmart.functions.times import day_of, week_of
 from trendmart.model import MODEL
 from trendmart.operators.frames import union_all
@@ -15,10 +15,10 @@ from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
 from trendmart.operators.skew import skew_join
 from trendmart.plans.etl.chunk_load import REQUEST_TABLES
 from trendmart.plans.etl.load import anchor_table, load_outputs
-from trendmart.scratch import output_folder
+from trendmart.scratch import materialize, output_folder
 from trendmart.session import run_concurrently
 from trendmart.sources.tables import SCHEMAS, read_table, read_tables
-from trendmart.sources.versioned import VersionedTable
+from trendmart.sources.versioned import MAX_FOLDERS, VersionedTable
 from trendmart.sources.warehouse import Warehouse
 from trendmart.storage import StoragePath
 from trendmart.streaming.runner import BatchSink, Replay, drain_with_restart, replay_table
@@ -70,20 +70,21 @@ def stream_request_load(
 class DistinctSearches(BatchSink):
     """Stores each distinct search once, however far apart its copies arrive.
 
-    Copies share their time, so a batch is compared only with the stored weeks that it touches.
+    Copies share their time, so a batch is compared only with the stored days that it touches, and
+    there only with the rows that have one of its hashes.
     """
 
     def __init__(self, root: StoragePath):
         super().__init__(root / "distinct_searches")
-        self._table = VersionedTable(
-            self.folder / "table", SEARCHES.schema, week_of("request_date")
-        )
+        self._table = VersionedTable(self.folder / "table", SEARCHES.schema, day_of("request_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where(not_null("request_id"))
-        stored = self._table.read(self._table.partitions_of(arrived))
-        is_copy = all_of(arrived[name].eqNullSafe(stored[name]) for name in SEARCHES.columns)
-        self._table.append(batch_id, arrived.distinct().join(stored, is_copy, "left_anti"))
+        arrived = materialize(batch.where(not_null("request_id")).distinct())
+        row_hash = F.xxhash64(*SEARCHES.columns)
+        stored = self._table.read(self._table.partitions_of(arrived)).join(
+            arrived.select(row_hash.alias("wanted")), row_hash == F.col("wanted"), "left_semi"
+        )
+        self._table.append(batch_id, arrived.select(SEARCHES.columns).subtract(stored))
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -100,27 +101,30 @@ def stream_distinct_searches(
 class CurrentUsers(BatchSink):
     """Keeps each user's row from their newest snapshot, in whatever order snapshots arrive.
 
-    The table is not partitioned, because every export touches users all over it.
+    A batch only appends its own newest rows, and reading picks each user's best. Users are kept in
+    ``buckets`` by id, and a bucket is condensed once ``max_deltas`` batches have added to it.
     """
 
-    def __init__(self, root: StoragePath):
+    def __init__(self, root: StoragePath, buckets: int = 16, max_deltas: int = MAX_FOLDERS):
         super().__init__(root / "current_users")
-        self._table = VersionedTable(
-            self.folder / "table", f"{SCHEMAS['past_users']}, first_seen date"
-        )
+        schema = f"{SCHEMAS['past_users']}, first_seen date"
+        bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
+        self._table = VersionedTable(self.folder / "table", schema, bucket)
+        self._max_deltas = max_deltas
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.where(not_null("user_id")).withColumn("first_seen", F.col(SNAPSHOT))
-        self._table.merge(batch_id, arrived, self._newest)
+        self._table.commit(batch_id, self._newest(arrived))
+        self._table.compact(self._max_deltas, self._newest)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._newest(self._table.read())
 
     @staticmethod
-    def _newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _newest(users: DataFrame) -> DataFrame:
         nulls_last = [part for name in USER_ATTRIBUTES for part in (F.isnull(name), F.col(name))]
         best = F.min(F.struct(-F.unix_date(SNAPSHOT), *nulls_last))
-        return stored.unionByName(arrived).groupBy("user_id").agg(
+        return users.groupBy("user_id").agg(
             *(best[name].alias(name) for name in USER_ATTRIBUTES),
             F.max(SNAPSHOT).alias(SNAPSHOT),
             F.min("first_seen").alias("first_seen"),
