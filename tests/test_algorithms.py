@@ -131,8 +131,18 @@ def test_itemsets_are_counted_exactly(spark, dice, catalogue):
     )
 
 
-@pytest.mark.parametrize("max_bucket_size", [1, 50])
-def test_similar_sets_are_exact_and_nearly_complete(spark, dice, max_bucket_size):
+def test_a_robots_basket_yields_only_triples_of_frequent_pairs(spark):
+    # Each of 2,001 items is frequent, but only together with the two others of its own family.
+    families = [range(first, first + 3) for first in range(0, 2_001, 3)]
+    baskets = [*families, range(2_001)]
+    rows = [(n, item) for n, basket in enumerate(baskets) for item in basket]
+    found = count_itemsets(frame(spark, rows, "basket bigint, item bigint"), "basket", "item", 3, 2)
+    triples = found.where(F.size("items") == 3)
+    assert sorted(rows_of(triples)) == [(list(family), 2) for family in families]
+
+
+@pytest.mark.parametrize("block_size", [2, 2_000])
+def test_similar_sets_are_exact_and_complete(spark, dice, block_size):
     sets = [{"hot", *map(str, dice.sample(range(400), dice.randint(3, 30)))} for _ in range(60)]
     sets += [
         {item for item in sorted(base) if dice.random() < 0.8} | {f"own{n}"}
@@ -150,13 +160,11 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, dice, max_bucket_size
         [(n, item) for n, items in enumerate(sets) for item in items] * 2,
         "owner bigint, item string",
     )
-    found = rows_of(similar_sets(members, 0.5, 8, max_bucket_size=max_bucket_size))
-    assert len(found) == len(set(found)) and set(found) <= expected
-    assert len(found) >= 0.98 * len(expected)
+    assert_same_rows(similar_sets(members, 0.5, 8, block_size), expected)
 
 
-@pytest.mark.parametrize("max_matrix_trends", [0, 100])
-def test_both_ways_of_scoring_recommend_the_best_candidates(spark, dice, max_matrix_trends):
+@pytest.mark.parametrize("tile", [(7, 3), (2_048, 512)])
+def test_tiles_of_any_size_recommend_the_best_candidates(spark, dice, tile):
     baskets = (
         [set(dice.sample(range(10), dice.randint(1, 4))) for _ in range(40)]
         + [{20}, {*range(10), 21}]
@@ -181,7 +189,7 @@ def test_both_ways_of_scoring_recommend_the_best_candidates(spark, dice, max_mat
         [(user, t) for user, own in enumerate(baskets) for t in own],
         "user_id bigint, trend_id bigint",
     )
-    assert_same_rows(recommend(history, 5, max_matrix_trends), expected)
+    assert_same_rows(recommend(history, 5, *tile), expected)
 
 
 def test_fractions_too_close_for_doubles_are_ordered(spark):

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,14 +10,19 @@ import pytest
 from tests import samples
 from tests.support import assert_same_rows, frame, rows_of, sample_dir, sql_result, write_tables
 from trendmart.definitions import definition
-from trendmart.plans.learning.forecast import forecast_trend_volume
+from trendmart.plans.learning.forecast import fit_weekly_model, forecast_trend_volume
 from trendmart.plans.learning.imputation import impute_user_age, impute_user_gender
-from trendmart.plans.learning.interests import interest_profiles
+from trendmart.plans.learning.interests import TrendAxes, interest_profiles
 from trendmart.plans.learning.recommendations import recommend_trends
 from trendmart.plans.learning.segments import assign_segments, user_interest_segments
-from trendmart.plans.learning.text_classifier import classify_text_trend
-from trendmart.plans.learning.text_vectors import candidate_trends, related_text_vectors
+from trendmart.plans.learning.text_classifier import classify_text_trend, fit_word_votes
+from trendmart.plans.learning.text_vectors import (
+    TEXT_VECTORS,
+    candidate_trends,
+    related_text_vectors,
+)
 from trendmart.sources.tables import read_tables
+from trendmart.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -216,9 +221,9 @@ def test_held_out_data_has_no_influence(spark, awkward_dir, tmp_path, job, colum
     assert_same_rows(changed.selectExpr(*columns), job(spark, awkward_dir).selectExpr(*columns))
 
 
-def test_related_texts_mostly_share_a_trend_that_the_model_never_saw(spark, data_dir):
+def test_related_texts_mostly_share_a_trend_that_the_model_never_saw(spark, data_dir, root):
     listed = as_sets(select(data_dir, "SELECT text, trend_id FROM listings"))
-    rows = related_text_vectors(spark, data_dir).collect()
+    rows = related_text_vectors(spark, data_dir, str(root)).collect()
     assert all(
         row.text != row.related_text and 1 <= row.related_rank <= 5 and abs(row.similarity) <= 1
         for row in rows
@@ -226,6 +231,15 @@ def test_related_texts_mostly_share_a_trend_that_the_model_never_saw(spark, data
     judged = [row for row in rows if row.text in listed and row.related_text in listed]
     assert np.mean([bool(listed[row.text] & listed[row.related_text]) for row in judged]) >= 0.6
 
+    texts, vectors = zip(*rows_of(Warehouse(root).read(TEXT_VECTORS, "current")))
+    searched = select(data_dir, "SELECT DISTINCT text FROM staged_requested WHERE text IS NOT NULL")
+    assert_same_rows(zip(texts), searched)
+    cosines = np.array(vectors) @ np.array(vectors).T
+    np.fill_diagonal(cosines, -1)
+    fifth_best = dict(zip(texts, np.sort(cosines)[:, -5]))
+    assert len(rows) == 5 * len(texts)
+    assert np.mean([row.similarity >= fifth_best[row.text] - 1e-5 for row in rows]) >= 0.9
+
 
 def test_trends_are_rediscovered_after_their_listings_are_hidden(spark, data_dir):
     hidden = [
@@ -245,3 +259,40 @@ def test_trends_are_rediscovered_after_their_listings_are_hidden(spark, data_dir
         / len(found)
     )
     assert purity >= 0.8 and found.keywords.notna().all()
+
+
+def test_as_many_topics_are_found_as_were_planted(spark):
+    # Made up for the test: 150 topics of four texts, each searched in a session of its own.
+    searches = [
+        (topic, n, f"topic{topic} thing{topic} kind{topic}x{n % 4}", datetime(2024, 10, 1, 0, n))
+        for topic in range(150)
+        for n in range(8)
+    ]
+    found = candidate_trends(
+        frame(spark, searches, "staged_requested"), frame(spark, [], "staged_contains")
+    )
+    groups = as_sets(rows_of(found.select("candidate_id", "text")))
+    planted = as_sets((topic, text) for topic, _, text, _ in searches)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, planted.values()))
+
+
+def test_every_trend_gets_an_axis_of_its_own(spark):
+    profiles = spark.range(1_100).selectExpr("id AS user_id", "map(id, 1.0D) AS profile")
+    vectors = [row.features for row in TrendAxes.fit(profiles).with_features(profiles).collect()]
+    assert sorted(tuple(vector.indices) for vector in vectors) == [(n,) for n in range(1_100)]
+
+
+def test_one_early_search_moves_the_forecast(spark):
+    def fitted(on_first_day):
+        days = [(1, date(2024, 10, 1) + timedelta(n), 20 if n else on_first_day) for n in range(78)]
+        counts = frame(spark, days, "trend_id bigint, request_day date, search_count bigint")
+        return sorted(rows_of(fit_weekly_model(counts, date(2024, 12, 18))))
+
+    steady, nudged = ([row[2] for row in fitted(count)] for count in (20, 21))
+    assert steady == pytest.approx([20] * 7) and nudged[date(2024, 10, 1).weekday()] > 20.001
+
+
+def test_even_a_rare_use_of_a_word_casts_a_vote(spark):
+    listings = [(2, "tea party"), *((1, f"tea {n}") for n in range(99))]
+    votes = fit_word_votes(frame(spark, listings, "staged_contains")).where("word = 'tea'")
+    assert_same_rows(votes.select("trend_id"), [(1,), (2,)])

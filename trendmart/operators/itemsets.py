@@ -1,79 +1,125 @@
 """Counting how many baskets hold each small set of items, without listing any basket's subsets.
 
-Spark builds the baskets and spreads them over tasks. Each task turns a batch of baskets into a 0/1
-matrix, whose product with itself counts all item pairs at once. Only these partial counts are
-shuffled. This suits items that come from a catalogue, such as trends, which also bounds the size of
-a basket.
+Sets are counted level by level: pairs only of frequent items, and triples only if all three of
+their pairs are frequent. Baskets are dealt into blocks. A task turns a block into a 0/1 matrix,
+whose product with itself counts all pairs at once, and yields those counts piece by piece. Nothing
+is broadcast: an item's frequent partners are joined to the blocks in which it occurs.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.frames import union_all
+from trendmart.operators.skew import skew_join
+from trendmart.scratch import materialize
 from trendmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_MAX_MATRIX_ROWS = 10_000
-_MAX_MATRIX_COLUMNS = 1_024
+_BLOCK_BASKETS = 4_096
+_ITEMS_AT_ONCE = 256
 
+# Sets of one size, one per row, as positions in a block's items; and how many baskets hold each.
+_Counts = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def count_itemsets(memberships: DataFrame, basket: str, item: str, max_size: int) -> DataFrame:
-    """``items, baskets`` for each occurring set of up to ``max_size`` items; that is 2 or more.
 
+def count_itemsets(
+    memberships: DataFrame,
+    basket: str,
+    item: str,
+    max_size: int,
+    min_baskets: int = 1,
+    min_percent: float = 0,
+) -> DataFrame:
+    """``items, baskets`` for each frequent set of up to ``max_size`` items; that is 2 or 3.
+
+    A set is frequent if at least ``min_baskets`` and ``min_percent`` of all baskets hold it.
     ``memberships`` has distinct rows and ``bigint`` items. ``items`` is ascending; the empty set
     counts all baskets.
     """
-    baskets = memberships.groupBy(basket).agg(F.collect_list(item).alias("items")).select("items")
-    counts = baskets.mapInArrow(
-        partial(_count_batches, max_size=max_size), "items array<bigint>, baskets bigint"
+    if max_size not in (2, 3):
+        raise ValueError("max_size must be 2 or 3")
+    members = materialize(memberships.select(basket, item).toDF("basket", "item"))
+    total = members.select("basket").distinct().count()
+    held_by = F.col("baskets")
+    is_frequent = (held_by >= min_baskets) & (held_by * 100 >= total * min_percent)
+
+    def frequent(blocks: DataFrame, count: Callable[[pa.Table], _Counts]) -> DataFrame:
+        def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _as_batches(pa.Table.from_batches(batches).sort_by("item"), count)
+
+        counts = blocks.groupBy("block").applyInArrow(count_block, "items array<bigint>, n bigint")
+        return materialize(
+            counts.groupBy("items").agg(F.sum("n").alias("baskets")).where(is_frequent)
+        )
+
+    singles = materialize(
+        members.groupBy("item").agg(F.count("*").alias("baskets")).where(is_frequent)
     )
-    return counts.groupBy("items").agg(F.sum("baskets").alias("baskets"))
-
-
-def _count_batches(batches: Iterator[pa.RecordBatch], max_size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for matrix, items in _matrices(batch.column(0)):
-            found = [
-                (np.empty((1, 0), np.int64), np.array([len(matrix)])),
-                *_count(matrix, items, max_size),
-            ]
-            sizes = np.concatenate([[0], *(np.full(len(sets), sets.shape[1]) for sets, _ in found)])
-            values = np.concatenate([sets.ravel() for sets, _ in found])
-            counts = np.concatenate([counts for _, counts in found]).astype(np.int64)
-            itemsets = pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), values)
-            yield pa.record_batch([itemsets, counts], names=["items", "baskets"])
-
-
-def _matrices(baskets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Basket-by-item matrices with their items, halving the batch until they are small."""
-    items, columns = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-    if len(baskets) > (1 if len(items) > _MAX_MATRIX_COLUMNS else _MAX_MATRIX_ROWS):
-        half = len(baskets) // 2
-        yield from _matrices(baskets[:half])
-        yield from _matrices(baskets[half:])
-        return
-    matrix = np.zeros((len(baskets), len(items)), np.float32)
-    matrix[np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy()), columns] = 1
-    yield matrix, items
-
-
-def _count(
-    matrix: np.ndarray, items: np.ndarray, max_size: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The non-empty item sets that occur, one per row, with their counts."""
-    singles = matrix.sum(axis=0)
-    (present,) = np.nonzero(singles)
-    yield items[present, None], singles[present]
-    if max_size == 2:
-        pairs = np.triu(matrix.T @ matrix, k=1)
-        yield items[np.argwhere(pairs)], pairs[pairs > 0]
-        return
-    for first in present:
-        holders = matrix[matrix[:, first] > 0, first + 1 :]
-        for sets, counts in _count(holders, items[first + 1 :], max_size - 1):
-            yield np.insert(sets, 0, items[first], axis=1), counts
+    block = F.pmod(F.xxhash64("basket"), F.lit(math.ceil(total / _BLOCK_BASKETS) or 1))
+    columns = materialize(
+        skew_join(members, singles, "item", "left_semi")
+        .groupBy(block.alias("block"), "item")
+        .agg(F.collect_list("basket").alias("holders"))
+    )
+    nothing = F.array().cast("array<bigint>").alias("items")
+    levels = [
+        members.limit(1).select(nothing, F.lit(total).cast("bigint").alias("baskets")),
+        singles.select(F.array("item").alias("items"), "baskets"),
+        frequent(columns, _pairs),
+    ]
+    if max_size == 3:
+        partners = levels[2].groupBy(F.get("items", 0).alias("item")).agg(
+            F.collect_list(F.get("items", 1)).alias("partners")
+        )
+        levels.append(frequent(columns.join(partners, "item", "left"), _triples))
+    return union_all(levels)
+
+
+def _as_batches(block: pa.Table, count: Callable[[pa.Table], _Counts]) -> Iterator[pa.RecordBatch]:
+    items = block["item"].to_numpy()
+    for sets, counts in count(block):
+        lists = pa.ListArray.from_arrays(
+            np.arange(len(sets) + 1) * sets.shape[1], items[sets.ravel()]
+        )
+        yield pa.record_batch({"items": lists, "n": counts.astype(np.int64)})
+
+
+def _matrix(block: pa.Table) -> np.ndarray:
+    """Item by basket."""
+    holders = block["holders"].combine_chunks()
+    baskets = holders.flatten().dictionary_encode()
+    matrix = np.zeros((len(block), len(baskets.dictionary)), bool)
+    matrix[pc.list_parent_indices(holders), baskets.indices] = True
+    return matrix
+
+
+def _pairs_of(matrix: np.ndarray) -> _Counts:
+    matrix = matrix.astype(np.float32)
+    for start in range(0, len(matrix), _ITEMS_AT_ONCE):
+        together = np.triu(matrix[start : start + _ITEMS_AT_ONCE] @ matrix[start:].T, k=1)
+        yield np.argwhere(together) + start, together[together > 0]
+
+
+def _pairs(block: pa.Table) -> _Counts:
+    return _pairs_of(_matrix(block))
+
+
+def _triples(block: pa.Table) -> _Counts:
+    """For each item, count the frequent pairs among its later partners, in its own baskets."""
+    matrix, lists = _matrix(block), block["partners"].combine_chunks()
+    partner = pc.index_in(lists.flatten(), block["item"])
+    is_pair = np.zeros((len(block), len(block)), bool)
+    is_pair[pc.list_parent_indices(lists).filter(partner.is_valid()), partner.drop_null()] = True
+    for first, holds in enumerate(matrix):
+        partners = np.flatnonzero(is_pair[first])
+        for pairs, counts in _pairs_of(matrix[np.ix_(partners, holds)]):
+            others = partners[pairs]
+            is_candidate = is_pair[others[:, 0], others[:, 1]]
+            yield np.insert(others[is_candidate], 0, first, axis=1), counts[is_candidate]

@@ -1,41 +1,41 @@
 """Item-to-item recommendation from a history of distinct ``user_id, trend_id`` rows.
 
 A candidate's score is the mean, over the user's trends, of the share of that trend's audience who
-also searched the candidate.
+also searched the candidate. That is a product of two matrices, users by trends and trends by
+candidates. It is computed in tiles of some users and some candidates, and only each tile's best
+leave its task.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.frames import top_per_group
 from trendmart.operators.itemsets import count_itemsets
 from trendmart.operators.ordering import number_rows
 from trendmart.operators.skew import skew_join
-from trendmart.scratch import materialize
 from trendmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Audiences are taken to be this much larger, which discounts the evidence of very small ones.
 SHRINKAGE = 10
-# Up to this many trends, all their weights fit a broadcast matrix of 8 MB.
-MAX_MATRIX_TRENDS = 1_000
+TILE_USERS, TILE_CANDIDATES = 2_048, 512
 _DECIMALS = 12
 
 
-def recommend(history: DataFrame, k: int, max_matrix_trends: int = MAX_MATRIX_TRENDS) -> DataFrame:
+def recommend(
+    history: DataFrame, k: int, tile_users: int = TILE_USERS, tile_candidates: int = TILE_CANDIDATES
+) -> DataFrame:
     """``user_id, trend_rank, trend_id, score``: the ``k`` best trends new to each user.
 
-    A small catalogue is scored by a matrix product in each task, a large one by joins, with the
-    same result.
+    The size of the tiles changes no result.
     """
-    together = materialize(count_itemsets(history, "user_id", "trend_id", 2))
+    together = count_itemsets(history, "user_id", "trend_id", 2)
     audiences = together.where(F.size("items") == 1).select(
         F.get("items", 0).alias("trend_id"), F.col("baskets").alias("users")
     )
@@ -47,10 +47,32 @@ def recommend(history: DataFrame, k: int, max_matrix_trends: int = MAX_MATRIX_TR
         F.get("items", 1 - F.col("side")).alias("candidate"),
         (F.col("baskets") / (F.col("users") + SHRINKAGE)).alias("weight"),
     )
-    trends = sorted(row.trend_id for row in audiences.head(max_matrix_trends + 1))
-    if len(trends) <= max_matrix_trends:
-        return _score_by_matrix(history, weights, np.array(trends, np.int64), k)
-    return _score_by_joins(history, weights, audiences, k)
+    n_users, n_trends = together.agg(F.max("baskets"), F.count_if(F.size("items") == 1)).first()
+    blocks, slices = (n_users or 0) // tile_users + 1, n_trends // tile_candidates + 1
+    # A trend's infinite weight against itself rules it out for those who have searched it.
+    own = audiences.select("trend_id", "trend_id", F.lit(-math.inf))
+    right = weights.union(own).groupBy(_deal("candidate", slices).alias("slice"), "trend_id").agg(
+        F.collect_list(F.struct("candidate", "weight")).alias("weights")
+    )
+    left = history.groupBy(_deal("user_id", blocks).alias("block"), "trend_id").agg(
+        F.collect_list("user_id").alias("users")
+    )
+
+    def best_of_tile(tile: pa.Table) -> pa.Table:
+        return _best_of_tile(tile, k)
+
+    evidence = left.join(right, "trend_id").groupBy("block", "slice").applyInArrow(
+        best_of_tile, "user_id bigint, trend_id bigint, weight double"
+    )
+    fillers = _first_unseen(history, audiences, ["trend_id"], k).withColumn("weight", F.lit(0.0))
+    scored = (
+        evidence.unionByName(fillers)
+        .join(history.groupBy("user_id").count(), "user_id")
+        .groupBy("user_id", "trend_id")
+        .agg(F.max(F.round(F.col("weight") / F.col("count"), _DECIMALS)).alias("score"))
+    )
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "trend_id"], k, "trend_rank")
+    return ranked.select("user_id", "trend_rank", "trend_id", "score")
 
 
 def most_popular_unseen(history: DataFrame, k: int) -> DataFrame:
@@ -74,52 +96,28 @@ def _first_unseen(history: DataFrame, trends: DataFrame, order: list[str], k: in
     return top_per_group(unseen, ["user_id"], ["place"], k, "rank").select("user_id", "trend_id")
 
 
-def _score_by_joins(history: DataFrame, weights: DataFrame, trends: DataFrame, k: int) -> DataFrame:
-    evidence = skew_join(history, weights, "trend_id").select(
-        "user_id", F.col("candidate").alias("trend_id"), "weight"
+def _deal(column: str, parts: int) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(parts))
+
+
+def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
+    """A tile has a row per trend, with its users and its weights for the tile's candidates."""
+    users = np.unique(pc.list_flatten(tile["users"]))
+    candidates = np.unique(pc.struct_field(pc.list_flatten(tile["weights"]), "candidate"))
+    totals, tile = np.zeros((len(users), len(candidates))), tile.sort_by("trend_id")
+    for holders, weights in zip(tile["users"], tile["weights"]):
+        candidate, weight = (field.to_numpy() for field in weights.values.flatten())
+        cells = np.ix_(
+            np.searchsorted(users, holders.values), np.searchsorted(candidates, candidate)
+        )
+        totals[cells] += weight
+    best = np.argsort(-totals.round(_DECIMALS), axis=1, kind="stable")[:, :k]
+    weight = np.take_along_axis(totals, best, axis=1)
+    row, place = np.nonzero(weight > 0)
+    return pa.table(
+        {
+            "user_id": users[row], "trend_id": candidates[best[row, place]], "weight": weight[
+                row, place
+            ]
+        }
     )
-    without_evidence = (
-        _first_unseen(history, trends, ["trend_id"], k)
-        .withColumn("weight", F.lit(0.0))
-    )
-    totals = (
-        evidence.unionByName(without_evidence)
-        .groupBy("user_id", "trend_id")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    candidates = totals.join(history, ["user_id", "trend_id"], "left_anti").join(
-        history.groupBy("user_id").count(), "user_id"
-    )
-    scored = candidates.withColumn("score", F.round(F.col("weight") / F.col("count"), _DECIMALS))
-    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), "trend_id"], k, "trend_rank")
-    return ranked.select("user_id", "trend_rank", "trend_id", "score")
-
-
-def _score_by_matrix(
-    history: DataFrame, weights: DataFrame, trends: np.ndarray, k: int
-) -> DataFrame:
-    known, candidate, weight = (column.to_numpy() for column in weights.toArrow().columns)
-    matrix = np.zeros((len(trends), len(trends)))
-    matrix[np.searchsorted(trends, known), np.searchsorted(trends, candidate)] = weight
-    model = history.sparkSession.sparkContext.broadcast((trends, matrix))
-    baskets = history.groupBy("user_id").agg(F.collect_list("trend_id").alias("trends"))
-    schema = "user_id bigint, trend_rank int, trend_id bigint, score double"
-    return baskets.mapInArrow(partial(_score_batches, model=model, k=k), schema)
-
-
-def _score_batches(
-    batches: Iterator[pa.RecordBatch], model: Broadcast, k: int
-) -> Iterator[pa.RecordBatch]:
-    trends, matrix = model.value
-    for batch in batches:
-        users, baskets = batch.column(0).to_numpy(), batch.column(1)
-        sizes = baskets.value_lengths().to_numpy()
-        seen = np.zeros((len(users), len(trends)), bool)
-        owner = np.repeat(np.arange(len(users)), sizes)
-        seen[owner, np.searchsorted(trends, baskets.flatten().to_numpy())] = True
-        scores = np.where(seen, -1, np.round(seen @ matrix / sizes[:, None], _DECIMALS))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        row, rank = np.nonzero(~np.take_along_axis(seen, best, axis=1))
-        column = best[row, rank]
-        columns = [users[row], (rank + 1).astype(np.int32), trends[column], scores[row, column]]
-        yield pa.record_batch(columns, names=["user_id", "trend_rank", "trend_id", "score"])

@@ -1,39 +1,35 @@
-"""Pairs of similar sets, found by MinHash and then verified exactly.
+"""All pairs of similar sets, found through their rarest items and then verified exactly.
 
 A set is the rows ``owner, item`` of one owner, and is never gathered into an array, so it may have
-any size.
+any size. See Xiao et al., "Efficient similarity joins for near-duplicate detection", WWW 2008, and
+Sandes, Teodoro and Melo, "Bitmap filter", Information Systems 88, 2020.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmart.operators.skew import HotKeys, skew_join
-from trendmart.scratch import materialize, materialize_and_measure
+from trendmart.operators.skew import skew_join
+from trendmart.scratch import materialize
 
-BANDS = 48
-MAX_BUCKET_SIZE = 50
-_BINS = 3
-_BANDS_PER_ROW = 8
+BLOCK_SIZE = 2_000
+_BITMAP_WORDS = [f"bits{number}" for number in range(4)]
+# Bounds are loosened by this much, so that floating point can never lose a pair.
+_SLACK = 1e-6
 
 
 def similar_sets(
-    members: DataFrame,
-    threshold: float,
-    min_size: int,
-    bands: int = BANDS,
-    max_bucket_size: int = MAX_BUCKET_SIZE,
+    members: DataFrame, threshold: float, min_size: int, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """``owner_a, owner_b, shared, jaccard`` for large enough sets that reach ``threshold``.
+    """``owner_a, owner_b, shared, jaccard`` for all large enough sets that reach ``threshold``.
 
-    Every reported pair is exact. With the default bands, at most about 1 in 200 pairs with a
-    Jaccard index of 0.5 is missed, and practically none from 0.6. Identical sets are handled
-    through one representative.
+    Identical sets are handled through one representative. The sets that meet through a frequent
+    item are cut into blocks of about ``block_size``, which changes no result.
     """
     members = materialize(members.toDF("owner", "item").distinct())
     owners = materialize(_with_representatives(members, min_size))
     sets = owners.where(F.col("owner") == F.col("representative")).select("owner", "size")
 
-    candidates = materialize(_candidates(members, sets, threshold, bands, max_bucket_size))
+    candidates = materialize(_candidates(members, sets, threshold, block_size))
     verified = _with_overlap(candidates, members)
     with_itself = sets.select(
         *(F.col(name).alias(f"{name}_{side}") for name in sets.columns for side in "ab")
@@ -59,79 +55,60 @@ def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
 
 
 def _candidates(
-    members: DataFrame, sets: DataFrame, threshold: float, bands: int, max_bucket_size: int
+    members: DataFrame, sets: DataFrame, threshold: float, block_size: int
 ) -> DataFrame:
-    """Pairs that share a small bucket.
+    """Pairs whose prefixes share an item, and whose sizes and bitmaps allow them to be similar.
 
-    The sets in crowded buckets are paired by their rare items instead.
+    The first set of a pair is the smaller one, for which a shorter prefix will do.
     """
-    placed = materialize(_buckets(members, bands).join(sets, "owner"))
-    shared_buckets = placed.groupBy("bucket").count().where(F.col("count") > 1)
-    placed, largest = materialize_and_measure(
-        skew_join(placed, shared_buckets, "bucket"), F.max("count")
-    )
-    is_crowded = F.col("count") > max_bucket_size
-    pairs = _meetings(placed.where(~is_crowded), "bucket", threshold)
-    if (largest or 0) > max_bucket_size:
-        crowd = skew_join(
-            members, placed.where(is_crowded).select("owner", "size").distinct(), "owner"
-        )
-        pairs = pairs.unionByName(
-            _meetings(_rarest_items(materialize(crowd), threshold), "item", threshold)
+    members = materialize(skew_join(members, sets, "owner"))
+    bitmaps = members.groupBy("owner").agg(*map(_bitmap_word, range(len(_BITMAP_WORDS))))
+    prefixes = materialize(skew_join(_prefixes(members, threshold), bitmaps, "owner", like=members))
+    blocks = F.ceil(F.col("frequency") / block_size)
+
+    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            "item",
+            F.pmod(F.xxhash64("owner"), blocks).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
+            *(F.col(name).alias(f"{name}_{own}") for name in ("owner", "size", *_BITMAP_WORDS)),
         )
-    return pairs.distinct()
 
+    smaller = prefixes.where(_is_within_prefix(2 * threshold / (1 + threshold)))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    differing = sum(F.bit_count(F.col(f"{w}_a").bitwiseXOR(F.col(f"{w}_b"))) for w in _BITMAP_WORDS)
+    return (
+        side(smaller, "a", "b")
+        .join(side(prefixes, "b", "a"), ["item", "block_a", "block_b"])
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("owner_a") < F.col("owner_b"))))
+        .where(size_a >= size_b * threshold - _SLACK)
+        .where(differing <= (size_a + size_b) * (1 - threshold) / (1 + threshold) + _SLACK)
+        .select("owner_a", "size_a", "owner_b", "size_b")
+        .distinct()
+    )
 
-def _buckets(members: DataFrame, bands: int) -> DataFrame:
-    """``owner, bucket`` for each band.
 
-    A band hashes the items into three bins and takes the minimum of each. Sets then meet through
-    three *different* items, so one item that everybody has does not bring everybody together.
-    """
-    hashed = members.select("owner", F.xxhash64("item").alias("item"))
-    large = HotKeys(hashed, "owner")
-    rows = large.scatter(hashed).repartition(*large.salted_key).withColumn(
-        "first_band", F.explode(F.lit(list(range(0, bands, _BANDS_PER_ROW))))
-    )
-    buckets = []
-    for offset in range(_BANDS_PER_ROW):
-        band = F.col("first_band") + offset
-        value = F.xxhash64("item", band)
-        minima = (
-            F.min(F.when(F.pmod(value, F.lit(_BINS)) == number, value)) for number in range(_BINS)
-        )
-        buckets.append(F.xxhash64(band, *minima))
-    sketches = rows.groupBy("owner", "first_band").agg(F.array(*buckets).alias("buckets"))
-    return sketches.select("owner", F.explode("buckets").alias("bucket"))
+def _bitmap_word(number: int) -> Column:
+    """Each item flips one bit, so two bitmaps differ in no more bits than their sets in items."""
+    bit = f"int(pmod(xxhash64(item), {64 * len(_BITMAP_WORDS)}))"
+    flip = F.expr(f"if({bit} DIV 64 = {number}, shiftleft(1L, {bit} % 64), 0L)")
+    return F.bit_xor(flip).alias(_BITMAP_WORDS[number])
 
 
-def _rarest_items(members: DataFrame, threshold: float) -> DataFrame:
-    """Enough of each set's rarest items that two sets at the threshold must share one."""
-    ranked = skew_join(
-        members, members.groupBy("item").agg(F.count(F.lit(1)).alias("frequency")), "item"
-    )
-    histogram = ranked.groupBy("owner", "size", "frequency").count()
-    rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("frequency")) - F.col("count")
-    needed = histogram.withColumn("rarer", rarer).where(
-        F.col("rarer") <= F.col("size") - F.floor(F.col("size") * threshold)
-    )
-    limits = needed.groupBy("owner").agg(F.max("frequency").alias("max_frequency"))
-    return skew_join(ranked, limits, "owner", like=members).where(
-        F.col("frequency").between(2, F.col("max_frequency"))
-    )
+def _is_within_prefix(overlap: float) -> Column:
+    """A set that shares ``overlap`` of its items shares one that has at most the rest before it."""
+    return F.col("rarer") <= F.col("size") * (1 - overlap) + _SLACK
 
 
-def _meetings(placed: DataFrame, place: str, threshold: float) -> DataFrame:
-    """Pairs in the same place whose sizes allow them to reach the threshold."""
-    first, second = (
-        placed.select(place, "owner", "size").toDF(place, f"owner_{s}", f"size_{s}") for s in "ab"
-    )
-    sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    return (
-        first.join(second, place)
-        .where((F.col("owner_a") < F.col("owner_b")) & sizes_fit)
-        .drop(place)
-    )
+def _prefixes(members: DataFrame, threshold: float) -> DataFrame:
+    """Each set's rarest shared items, with their ``frequency`` and how many items are ``rarer``."""
+    frequencies = members.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
+    ranked = materialize(skew_join(members, frequencies, "item"))
+    histogram = ranked.groupBy("owner", "size", "frequency").count()
+    rarer = F.sum("count").over(Window.partitionBy("owner").orderBy("frequency")) - F.col("count")
+    needed = histogram.withColumn("rarer", rarer).where(_is_within_prefix(threshold))
+    shared = needed.where(F.col("frequency") > 1).select("owner", "frequency", "rarer")
+    return skew_join(ranked, shared, ["owner", "frequency"])
 
 
 def _with_overlap(candidates: DataFrame, members: DataFrame) -> DataFrame:

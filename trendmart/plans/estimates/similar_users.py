@@ -12,7 +12,7 @@ def approx_similar_users(
 ) -> DataFrame:
     """Find users who search nearly the same texts, such as accounts that push a trend together.
 
-    Reported pairs and their figures are exact; a few pairs close to the threshold may be missed.
+    Candidates meet only through their rarest texts. No pair is missed, and all figures are exact.
     """
     searched = read_table(spark, data_dir, "staged_requested").where(not_null("user_id", "text"))
     pairs = similar_sets(searched.select("user_id", "text"), threshold, min_texts)

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmart.operators.searches import trend_day_counts
@@ -10,53 +10,67 @@ from trendmart.plans.learning.evaluation import report_metrics
 from trendmart.scratch import materialize, output_folder
 from trendmart.sources.tables import read_tables
 
-HISTORY_WEEKS = 6
+HALF_LIFE_DAYS = 21
 # A trend's own weekly rhythm outweighs the common one once it has this many searches per weekday.
 RHYTHM_PRIOR = 30
+# Spark's percentile takes whole weights.
+_WEIGHT_STEPS = 10**9
 
 
 def fit_weekly_model(
-    daily_counts: DataFrame, cutoff: date, weeks: int = HISTORY_WEEKS
+    daily_counts: DataFrame, cutoff: date, half_life_days: float = HALF_LIFE_DAYS
 ) -> DataFrame:
     """``trend_id, weekday, forecast``: a level times a weekday factor, fitted before ``cutoff``.
 
-    The factor blends the trend's own rhythm with that of all trends. The level is a median of the
-    recent days with the rhythm taken out, so a past burst does not lift the forecast. Days before
-    a trend's first search do not count.
+    Every day since a trend's first search counts, with a weight that halves every
+    ``half_life_days``. The factor blends the trend's own rhythm with that of all trends. The level
+    is a median of the days with the rhythm taken out, so a past burst does not lift the forecast.
     """
     history = daily_counts.where(F.col("request_day") < cutoff)
-    recent = _on_days(history, history, cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1))
-    count = F.col("search_count")
-    per_weekday = recent.groupBy("weekday").agg((F.sum(count) + 1).alias("total"))
+    last_day = cutoff - timedelta(days=1)
+    starts = history.groupBy("trend_id").agg(F.min("request_day").alias("first_day"))
+    # At least one whole week, so that every weekday gets a forecast.
+    since = F.least("first_day", F.lit(cutoff - timedelta(weeks=1)))
+    recency = F.pow(0.5, F.datediff(F.lit(last_day), "request_day") / half_life_days)
+    days = _on_days(starts, history, since, last_day).withColumn("recency", recency)
+    count = F.col("search_count") * F.col("recency")
+    # Weekdays differ in how recently they came up, so each is scaled to the same total weight.
+    on_weekday = Window.partitionBy("trend_id", "weekday")
+    exposure = F.sum("recency").over(Window.partitionBy("trend_id")) / 7
+    days = days.withColumn("evidence", count * exposure / F.sum("recency").over(on_weekday))
+    per_weekday = days.groupBy("weekday").agg((F.sum("evidence") + 1).alias("total"))
     common = per_weekday.select(
         "weekday", (F.col("total") / per_weekday.agg(F.avg("total")).scalar()).alias("common")
     )
 
-    on_weekday = F.sum(count).over(Window.partitionBy("trend_id", "weekday"))
-    on_average_weekday = F.sum(count).over(Window.partitionBy("trend_id")) / 7
-    factor = (on_weekday + RHYTHM_PRIOR * F.col("common")) / (on_average_weekday + RHYTHM_PRIOR)
-    adjusted = recent.join(F.broadcast(common), "weekday").withColumn("factor", factor)
-    starts = history.groupBy("trend_id").agg(F.min("request_day").alias("first_day"))
-    evened_out = F.when(F.col("request_day") >= F.col("first_day"), count / F.col("factor"))
+    own = F.sum("evidence").over(on_weekday)
+    average = F.sum("evidence").over(Window.partitionBy("trend_id")) / 7
+    factor = (own + RHYTHM_PRIOR * F.col("common")) / (average + RHYTHM_PRIOR)
+    adjusted = days.join(F.broadcast(common), "weekday").withColumn("factor", factor)
+    has_begun = F.col("request_day") >= F.col("first_day")
+    evened_out = F.when(has_begun, F.col("search_count") / F.col("factor"))
     # Busy weekdays say more about the level than nearly empty ones, and weigh accordingly.
-    weight = F.ceil(F.col("factor") * 1000)
+    weight = F.ceil(F.col("factor") * F.col("recency") * _WEIGHT_STEPS)
     level = F.percentile(evened_out, 0.5, weight).over(Window.partitionBy("trend_id"))
     forecast = (level * F.col("factor")).alias("forecast")
-    return adjusted.join(starts, "trend_id").select("trend_id", "weekday", forecast).distinct()
+    return adjusted.select("trend_id", "weekday", forecast).distinct()
 
 
-def backtest(daily_counts: DataFrame, cutoff: date, days: int) -> DataFrame:
+def backtest(
+    daily_counts: DataFrame, cutoff: date, days: int, half_life_days: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The forecast from ``cutoff`` on, beside what happened and last week as a baseline."""
     history = daily_counts.where(F.col("request_day") < cutoff)
-    actual = _on_days(history, daily_counts, cutoff, cutoff + timedelta(days=days - 1))
-    last_week = _on_days(history, history, cutoff - timedelta(weeks=1), cutoff - timedelta(days=1))
+    trends = history.select("trend_id").distinct()
+    actual = _on_days(trends, daily_counts, cutoff, cutoff + timedelta(days=days - 1))
+    last_week = _on_days(trends, history, cutoff - timedelta(weeks=1), cutoff - timedelta(days=1))
     baseline = last_week.select(
         "trend_id", "weekday", F.col("search_count").alias("baseline_count")
     )
     key = ["trend_id", "weekday"]
     return (
         actual.join(baseline, key)
-        .join(fit_weekly_model(daily_counts, cutoff), key)
+        .join(fit_weekly_model(daily_counts, cutoff, half_life_days), key)
         .select(
             "trend_id",
             "request_day",
@@ -73,12 +87,13 @@ def forecast_trend_volume(
     output_root: str | None = None,
     cutoff: date = date(2024, 12, 18),
     days: int = 14,
+    half_life_days: float = HALF_LIFE_DAYS,
 ) -> DataFrame:
     """Forecast each trend's daily searches from ``cutoff`` on, and compare with the outcome."""
     daily_counts = materialize(
         trend_day_counts(*read_tables(spark, data_dir, "staged_requested", "staged_contains"))
     )
-    tested = materialize(backtest(daily_counts, cutoff, days))
+    tested = materialize(backtest(daily_counts, cutoff, days, half_life_days))
     report_metrics(
         output_folder(spark, output_root),
         "forecast",
@@ -89,12 +104,10 @@ def forecast_trend_volume(
     return tested
 
 
-def _on_days(trends: DataFrame, daily_counts: DataFrame, first: date, last: date) -> DataFrame:
+def _on_days(
+    trends: DataFrame, daily_counts: DataFrame, first: date | Column, last: date
+) -> DataFrame:
     """Every trend's count and weekday on each day of a range, with 0 for days without searches."""
-    days = (
-        trends.select("trend_id")
-        .distinct()
-        .withColumn("request_day", F.explode(F.sequence(F.lit(first), F.lit(last))))
-    )
-    counted = days.join(daily_counts, days.columns, "left").fillna(0, ["search_count"])
-    return counted.withColumn("weekday", F.weekday("request_day"))
+    days = trends.withColumn("request_day", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    counted = days.join(daily_counts, ["trend_id", "request_day"], "left")
+    return counted.fillna(0, ["search_count"]).withColumn("weekday", F.weekday("request_day"))

@@ -135,7 +135,7 @@ def _fit_and_apply(
 ) -> DataFrame:
     """Fit on the training users, save the model, and score everybody with the reloaded one."""
     training = examples.where(F.col("user_group") == "train").select(
-        "profile", "label", F.lit(1.0).alias("weight")
+        "user_id", "profile", "label", F.lit(1.0).alias("weight")
     )
     axes = TrendAxes.fit(training)
     # Two nearly weightless examples at the ends of the range keep the fit defined with few or no
@@ -147,10 +147,10 @@ def _fit_and_apply(
     )
     prior = prior.withColumn("profile", F.create_map().cast("map<bigint,double>"))
     model = estimator(1 / (training.count() + 1)).fit(
-        axes.with_features(training.unionByName(prior), F.sqrt)
+        axes.with_features(training.unionByName(prior, allowMissingColumns=True), F.sqrt)
     )
 
     model.write().overwrite().save(str(folder / "model"))
-    axes.save(folder / "axes.json")
-    features = TrendAxes.load(folder / "axes.json").with_features(examples, F.sqrt)
+    axes.save(folder / "axes")
+    features = TrendAxes.load(folder / "axes").with_features(examples, F.sqrt)
     return type(model).load(str(folder / "model")).transform(features)

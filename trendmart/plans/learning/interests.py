@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from trendmart.functions.columns import constant_array, or_zero
+from trendmart.operators.ordering import number_rows
 from trendmart.operators.searches import user_trend_counts
+from trendmart.operators.skew import skew_join
+from trendmart.scratch import materialize
 from trendmart.storage import StoragePath
 
-MAX_NAMED_TRENDS = 1_000
-
 
 def interest_profiles(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """``user_id, profile``: a map from trend, ascending, to its share of their searches."""
@@ -30,43 +30,48 @@ def interest_profiles(searches: DataFrame, listings: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrendAxes:
-    """Turns profiles into vectors: an axis per widely searched trend, and one for the rest."""
+    """Turns profiles into sparse vectors. ``axes`` numbers every trend: ``trend_id, axis``."""
 
-    trends: list[int]
+    axes: DataFrame
 
     @classmethod
-    def fit(cls, profiles: DataFrame, max_trends: int = MAX_NAMED_TRENDS) -> TrendAxes:
-        audiences = (
-            profiles.select(F.explode(F.map_keys("profile")).alias("trend_id"))
-            .groupBy("trend_id")
-            .count()
-        )
-        return cls(
-            [
-                row.trend_id
-                for row in audiences.orderBy(F.desc("count"), "trend_id").head(max_trends)
-            ]
-        )
+    def fit(cls, profiles: DataFrame) -> TrendAxes:
+        trends = profiles.select(F.explode(F.map_keys("profile")).alias("trend_id")).distinct()
+        return cls(number_rows(trends, "axis", ["trend_id"], start=0)[0])
 
     @classmethod
-    def load(cls, file: StoragePath) -> TrendAxes:
-        return cls(json.loads(file.read_text()))
+    def load(cls, folder: StoragePath) -> TrendAxes:
+        return cls(folder.spark.read.parquet(str(folder)))
 
-    def save(self, file: StoragePath) -> None:
-        file.write_text(json.dumps(self.trends))
+    def save(self, folder: StoragePath) -> None:
+        self.axes.write.parquet(str(folder), "overwrite")
 
     def with_features(
         self, profiles: DataFrame, scale: Callable[[Column], Column] = lambda share: share
     ) -> DataFrame:
-        """Add the MLlib vector ``features``, with ``scale`` applied to every share."""
-        axes = constant_array(self.trends, "bigint")
-        named = F.transform(axes, lambda trend: or_zero(F.try_element_at("profile", trend)))
-        others = F.map_values(
-            F.map_filter("profile", lambda trend, _: ~F.array_contains(axes, trend))
+        """Add the MLlib vector ``features`` to rows with a ``user_id`` and a ``profile``.
+
+        ``scale`` is applied to every share. A trend that the axes were not fitted on has none.
+        """
+        shares = profiles.select("user_id", F.explode("profile").alias("trend_id", "share"))
+        entry = F.struct(
+            F.col("axis").cast("int").alias("axis"), scale(F.col("share")).alias("value")
+        )
+        entries = (
+            skew_join(shares, self.axes, "trend_id")
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        )
+        # No function builds a sparse vector, so it is written as MLlib stores one and read back.
+        vector = F.struct(
+            F.lit(0).cast("tinyint").alias("type"),
+            F.lit(max(self.axes.count(), 1)).alias("size"),
+            F.coalesce("entries.axis", F.array()).alias("indices"),
+            F.coalesce("entries.value", F.array()).alias("values"),
         )
-        shares = F.array_append(
-            named, F.aggregate(others, F.lit(0.0), lambda total, share: total + share)
+        rows = profiles.join(entries, "user_id", "left").select(
+            *profiles.columns, vector.alias("features")
         )
-        return profiles.withColumn(
-            "features", array_to_vector(F.transform(shares, lambda share: scale(share)))
+        return materialize(
+            rows, StructType([*profiles.schema, StructField("features", VectorUDT())])
         )

@@ -23,9 +23,6 @@ from trendmart.sources.warehouse import Warehouse
 # known.
 ANY_TEXT = ""
 _FAINT_VOTE = 1e-6
-# A trend with a smaller share of a word's listings gets no vote from it; the vote would be below
-# 0.001.
-_MIN_SHARE = 0.03
 # Added to a word's listings and to a text's votes, so that thin evidence gives low confidence.
 _DOUBT = 0.5
 
@@ -36,12 +33,7 @@ def fit_word_votes(listings: DataFrame) -> DataFrame:
         "trend_id", F.explode(F.array_distinct(words(normal_form("text")))).alias("word")
     )
     share = F.col("count") / (F.sum("count").over(Window.partitionBy("word")) + _DOUBT)
-    shares = (
-        used.groupBy("word", "trend_id")
-        .count()
-        .withColumn("share", share)
-        .where(F.col("share") >= _MIN_SHARE)
-    )
+    shares = used.groupBy("word", "trend_id").count().withColumn("share", share)
     largest = listings.groupBy("trend_id").count().orderBy(F.desc("count"), "trend_id").limit(1)
     default = largest.select(
         F.lit(ANY_TEXT).alias("word"), "trend_id", F.lit(_FAINT_VOTE).alias("vote")

@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from trendmart.functions.columns import or_zero
 from trendmart.operators.itemsets import count_itemsets
 from trendmart.operators.searches import distinct_rows, user_trend_counts
-from trendmart.scratch import materialize
 from trendmart.sources.tables import read_tables
 
 
-def audience_sizes(searches: DataFrame, listings: DataFrame, max_trends: int) -> DataFrame:
-    """``items, baskets``: the users who searched all of each set of up to ``max_trends``."""
-    return materialize(
-        count_itemsets(user_trend_counts(searches, listings), "user_id", "trend_id", max_trends)
-    )
+def audience_sizes(
+    searches: DataFrame,
+    listings: DataFrame,
+    max_trends: int,
+    min_users: int = 1,
+    min_percent: float = 0,
+) -> DataFrame:
+    """``items, baskets``: the users who searched all of a frequent set of up to ``max_trends``."""
+    interests = user_trend_counts(searches, listings)
+    return count_itemsets(interests, "user_id", "trend_id", max_trends, min_users, min_percent)
 
 
 def audience_overlap(searches: DataFrame, listings: DataFrame) -> DataFrame:
@@ -52,11 +56,8 @@ def association_rules(
     FP-growth is no use here: it cannot limit the length of its sets, and a few very active users
     make exponentially many of them frequent.
     """
-    audiences = audience_sizes(searches, listings, 3)
-    all_users = audiences.agg(F.max("baskets")).scalar()
-    frequent = audiences.where(
-        (F.col("baskets") >= min_users) & (F.col("baskets") * 100 >= all_users * min_percent)
-    )
+    frequent = audience_sizes(searches, listings, 3, min_users, min_percent)
+    all_users = frequent.agg(F.max("baskets")).scalar()
     rules = (
         frequent.where(F.size("items") > 1)
         .withColumn("consequent", F.explode("items"))

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trendmart.session import is_local
 from trendmart.storage import StoragePath
@@ -23,11 +24,11 @@ def output_folder(spark: SparkSession, output_root: str | None) -> StoragePath:
     return scratch_folder(spark) if output_root is None else StoragePath(spark, output_root)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a scratch table."""
+def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a scratch table, read as ``schema`` if given."""
     path = str(scratch_folder(rows.sparkSession) / "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:
