@@ -15,6 +15,7 @@ from tests.support import assert_same_rows, frame, rows_of, sql_result
 from trendmart.plans.etl.load import load_staged
 from trendmart.plans.etl.warehouse_tools import copy_to_database, table_preview, table_row_counts
 from trendmart.scratch import materialize, scratch_folder
+from trendmart.sources.database import DatabaseWarehouse
 from trendmart.sources.jdbc import SqlDatabase
 from trendmart.sources.sql_access import run_sql
 from trendmart.sources.versioned import VersionedTable
@@ -96,9 +97,27 @@ def test_the_database_returns_any_text_unchanged(spark, notes, batch_size):
 def test_a_snapshot_is_copied_to_the_database_under_its_own_names(spark, tiny_dir, root):
     warehouse, database, day = Warehouse(root), SqlDatabase(spark), date(2025, 1, 1)
     load_staged(warehouse, tiny_dir, day)
-    copy_to_database(warehouse, day, database)
+    for _ in range(2):
+        copy_to_database(warehouse, day, database)
     for table in warehouse.tables("anchor_model"):
-        assert_same_rows(database.read(database.quote(table)), warehouse.read(table, day))
+        dated = warehouse.read(table, day).withColumn("snapshot_date", F.lit(day))
+        assert_same_rows(database.read(database.quote(table)), dated)
+
+
+def test_a_delivery_replaces_only_its_own_snapshot_and_must_finish(spark, notes):
+    warehouse = DatabaseWarehouse(SqlDatabase(spark))
+    monday, tuesday = date(2024, 1, 1), date(2024, 1, 2)
+    with pytest.raises(LookupError, match=TABLE):
+        warehouse.read(TABLE, monday)
+    warehouse.replace_tables({TABLE: notes((1, "a"), (1, "a"))}, monday)
+    warehouse.replace_tables({TABLE: notes((2, "b"))}, tuesday)
+    assert_same_rows(warehouse.publish(TABLE, notes((3, None)), tuesday), [(3, None)])
+    with pytest.raises(Exception, match="disk full"):
+        failing = notes((4, "d")).withColumn("text", F.raise_error("disk full").cast("string"))
+        warehouse.replace_tables({TABLE: failing}, tuesday)
+    with pytest.raises(LookupError, match="2024-01-02"):
+        warehouse.read(TABLE, tuesday)
+    assert_same_rows(warehouse.read(TABLE, monday), [(1, "a")] * 2)
 
 
 def test_a_failed_commit_leaves_the_earlier_version_whole(root, notes):

@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.set_defaults(run=_run_sql)
 
     copy = commands.add_parser(
-        "to-database", help="Append one snapshot of the warehouse to an SQL database."
+        "to-database", help="Deliver one snapshot of the warehouse to an SQL database."
     )
     copy.add_argument("root", help="folder of the warehouse")
     copy.add_argument("url", help="JDBC URL")

@@ -40,11 +40,16 @@ def parse_time(text: Column) -> Column:
     return F.when(has_shape(text, f"{_DAY}(?:[ T]{_CLOCK})?"), text.try_cast("timestamp_ntz"))
 
 
+def is_csv_record(record: Column) -> Column:
+    """Whether a text is one RFC 4180 record with sound quoting."""
+    return has_shape(record, f"{_FIELD}(?:,{_FIELD})*+")
+
+
 def csv_fields(record: Column) -> Column:
     """The untrimmed, unquoted fields of one RFC 4180 record; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~record.rlike(r'["\r\n]'), F.split(record, ",")).when(
-        has_shape(record, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(quoted_fields, _unquote)
+        is_csv_record(record), F.transform(quoted_fields, _unquote)
     )
 
 

@@ -1,4 +1,4 @@
-"""The daily job: extract, load and aggregate, resumable stage by stage."""
+"""The daily job: extract, load and aggregate, resumable by stage and by group of chunks."""
 
 import logging
 from collections.abc import Sequence
@@ -6,8 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendmart.functions.times import midnight
 from trendmart.plans.etl.extract import export_graph
-from trendmart.plans.etl.load import load_csv_snapshot
+from trendmart.plans.etl.resumable import GROUP_BYTES, ResumableLoad
 from trendmart.plans.marts.trends import MART_TABLE, build_mart
 from trendmart.scratch import output_folder
 from trendmart.sources.csv_snapshots import CsvSnapshot
@@ -28,12 +29,14 @@ def run_daily(
     stages: Sequence[str] = STAGES,
     redo: bool = False,
     load_time: datetime | None = None,
+    group_bytes: int = GROUP_BYTES,
 ) -> list[str]:
     """Run all stages for one day, or only the given ones, and return those that had work to do.
 
     Snapshots go to ``<root>/snapshots`` and the warehouse's namespaces directly under ``root``. A
     finished stage is kept unless ``redo`` is set. Running a stage reopens the later ones, whose
-    input it changes.
+    input it changes. A load that was stopped keeps its finished groups of request chunks, which
+    have about ``group_bytes`` each.
     """
     unknown = sorted(set(stages) - set(STAGES))
     if unknown:
@@ -46,9 +49,16 @@ def run_daily(
             raise ValueError("The extract stage needs the location of the graph")
         export_graph(*read_tables(root.spark, graph_dir, "graph_nodes", "graph_edges"), snapshot)
 
+    def load() -> None:
+        stamp = load_time or midnight(snapshot_date)
+        steps = ResumableLoad(warehouse, snapshot_date, snapshot, stamp, group_bytes=group_bytes)
+        if redo:
+            steps.restart()
+        steps.run()
+
     actions = {
         "extract": extract,
-        "load": lambda: load_csv_snapshot(warehouse, snapshot, load_time),
+        "load": load,
         "aggregate": lambda: build_mart(warehouse, snapshot_date, as_of=snapshot_date),
     }
     progress = Progress(root / "progress" / snapshot_date)

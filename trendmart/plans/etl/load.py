@@ -13,7 +13,6 @@ from trendmart.operators.frames import union_all
 from trendmart.operators.screening import accepted, rejected, screen_text, screen_typed
 from trendmart.scratch import materialize, output_folder
 from trendmart.session import run_concurrently
-from trendmart.sources.csv_snapshots import CsvSnapshot
 from trendmart.sources.tables import STAGED_DAY, read_staged
 from trendmart.sources.warehouse import Warehouse
 
@@ -95,19 +94,6 @@ def load_staged(
     warehouse.replace_tables(outputs, snapshot_date)
 
 
-def load_csv_snapshot(
-    warehouse: Warehouse,
-    snapshot: CsvSnapshot,
-    load_time: datetime | None = None,
-    model: Model = MODEL,
-) -> None:
-    """Load a day's CSV files into all tables. Nothing is written unless every dataset is there."""
-    records = {name: snapshot.read(dataset) for name, dataset in model.datasets.items()}
-    screened = parse_once(warehouse.spark, records, model)
-    outputs = load_outputs(screened, model.tables, load_time or midnight(snapshot.day), model)
-    warehouse.replace_tables(outputs, snapshot.day)
-
-
 def stored_tables(
     warehouse: Warehouse, snapshot_date: date, tables: Iterable[str]
 ) -> dict[str, DataFrame]:

@@ -1,6 +1,7 @@
 """Loading from the table of raw CSV records, which holds the files of many days (buckets)."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import product
 
@@ -31,6 +32,16 @@ def missing_datasets(records: DataFrame, model: Model = MODEL) -> dict[str, list
     }
 
 
+def complete_buckets(records: DataFrame, wanted: Sequence[str] = ()) -> list[str]:
+    """Those of all or the ``wanted`` buckets that have every dataset; the others get a warning."""
+    if wanted:
+        records = records.where(F.col("bucket_name").isin(*wanted))
+    lacking = missing_datasets(records)
+    if unknown := sorted(set(wanted) - set(lacking)):
+        raise FileNotFoundError(f"Bucket {', '.join(unknown)} is missing")
+    return _without_gaps(lacking)
+
+
 def load_buckets(
     warehouse: Warehouse, records: DataFrame, load_time: datetime, model: Model = MODEL
 ) -> dict[str, list[str]]:
@@ -39,11 +50,7 @@ def load_buckets(
     Returns what each bucket lacks.
     """
     lacking = missing_datasets(records, model)
-    complete = [bucket for bucket, missing in lacking.items() if not missing]
-    for bucket, missing in lacking.items():
-        if missing:
-            log.warning("Skipping bucket %s, which lacks %s", bucket, ", ".join(missing))
-
+    complete = _without_gaps(lacking)
     loadable = records.where(F.col("bucket_name").isin(complete))
     raw = {name: read_dataset(loadable, dataset) for name, dataset in model.datasets.items()}
     outputs = load_outputs(
@@ -128,6 +135,13 @@ def read_request_chunks(
     )
 
 
+def _without_gaps(lacking: dict[str, list[str]]) -> list[str]:
+    for bucket, missing in lacking.items():
+        if missing:
+            log.warning("Skipping bucket %s, which lacks %s", bucket, ", ".join(missing))
+    return [bucket for bucket, missing in lacking.items() if not missing]
+
+
 def _typed_records(
     records: DataFrame,
     dataset: Dataset,

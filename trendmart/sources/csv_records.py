@@ -4,6 +4,8 @@ Every record is parsed on its own and looks up its file's header, so one huge fi
 many tasks as many small ones.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,24 @@ def read_dataset(records: DataFrame, dataset: Dataset, prefix: str | None = None
         F.col("csv_text").alias(RAW_RECORD),
         F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)).alias(MALFORMED),
     )
+
+
+class Bucket:
+    """One day's files in a table of raw records."""
+
+    def __init__(self, records: DataFrame, name: str):
+        self._records = records.where(F.col("bucket_name") == name)
+
+    def objects(self, datasets: Sequence[Dataset]) -> DataFrame:
+        """``dataset, object_name, bytes, revision`` of the datasets' files."""
+        name = F.col("object_name")
+        dataset = first_match({one.name: name.startswith(one.file_prefix) for one in datasets})
+        files = self._records.where(dataset.isNotNull()).groupBy(dataset.alias("dataset"), name)
+        return files.agg(
+            F.sum(F.octet_length("csv_text")).alias("bytes"),
+            F.bit_xor(F.xxhash64("record_no", "csv_text")).alias("revision"),
+        )
+
+    def read(self, dataset: Dataset, only: Column | None = None) -> DataFrame:
+        """``read_dataset`` for all files, or those whose ``object_name`` meets ``only``."""
+        return read_dataset(self._records if only is None else self._records.where(only), dataset)

@@ -22,3 +22,7 @@ class Progress:
         """Mark a finished step as needing to run again."""
         if self.is_finished(step):
             (self._folder / step).write_text("")
+
+    def reopen_all(self) -> None:
+        for step in self._folder.child_names():
+            self.reopen(step)

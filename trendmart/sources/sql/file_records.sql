@@ -15,6 +15,7 @@ records AS (
            fields[list_position(header, 'trendId')] AS trend_id,
            fields[list_position(header, 'userId')] AS user_id,
            fields[list_position(header, 'requestId')] AS request_id,
+           fields[list_position(header, 'name')] AS name,
            fields[list_position(header, 'status')] AS status,
            fields[list_position(header, 'username')] AS username,
            fields[list_position(header, 'birthdate')] AS birthdate,

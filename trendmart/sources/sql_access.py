@@ -35,7 +35,10 @@ def register_tables(warehouse: Warehouse, load: object) -> None:
     for table in tables:
         # The catalog would resolve a relative path against its own folder.
         folder = str(warehouse.location(table, load).absolute())
-        spark.catalog.createTable(table, folder, "parquet", warehouse.schema(table), _OWNER_NOTE)
+        schema = warehouse.schema(table)
+        spark.catalog.createTable(
+            table, folder, "parquet", schema, _OWNER_NOTE, recursiveFileLookup="true"
+        )
 
 
 def run_sql(

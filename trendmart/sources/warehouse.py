@@ -2,11 +2,13 @@
 
 A table is laid out as ``<root>/<namespace>/<Table>/load=<name>/``. A *load* is the unit of
 replacement: usually a snapshot day, sometimes a chunk or a micro-batch. Writing a load again
-replaces its rows and no others, which makes every job safe to rerun after a failure.
+replaces its rows and no others, which makes every job safe to rerun after a failure. A load that is
+written in several steps has a subfolder for each *part*, and is sealed after the last.
 """
 
 import json
 import re
+import threading
 from collections.abc import Iterable, Sequence
 from urllib.parse import quote, unquote
 
@@ -29,6 +31,7 @@ class Warehouse:
     def __init__(self, root: StoragePath):
         self.root = root
         self.spark = root.spark
+        self._creating = threading.Lock()
 
     def location(self, table: str, load: object = None) -> StoragePath:
         """The folder of a table, or of one of its loads."""
@@ -65,9 +68,13 @@ class Warehouse:
 
     def read(self, table: str, load: object) -> DataFrame:
         """The rows of one load. A missing or half-written load raises an error that names it."""
-        folder = self.location(table, load)
-        (folder / SUCCESS_MARKER).require(f"Load {load} of table {table}")
-        return self.spark.read.schema(self.schema(table)).parquet(str(folder))
+        (self.location(table, load) / SUCCESS_MARKER).require(f"Load {load} of table {table}")
+        return self.read_unsealed(table, load)
+
+    def read_unsealed(self, table: str, load: object) -> DataFrame:
+        """The rows of a load so far, for the job that is writing its parts."""
+        reader = self.spark.read.schema(self.schema(table)).option("recursiveFileLookup", True)
+        return reader.parquet(str(self.location(table, load)))
 
     def read_all(self, table: str) -> DataFrame:
         """The rows of every load, with the load's name in the column ``load``."""
@@ -80,13 +87,24 @@ class Warehouse:
         if not rows.isEmpty():
             self._write(rows, self.location(table, load), "append")
 
-    def replace(self, table: str, rows: DataFrame, load: object) -> None:
-        """Make ``rows`` the content of one load, also if there are none."""
-        self._write(self._conform(table, rows), self.location(table, load), "overwrite")
+    def replace(self, table: str, rows: DataFrame, load: object, part: str = "") -> None:
+        """Make ``rows`` the content of one load, or of one part of it, also if there are none."""
+        self._write(self._conform(table, rows), self.location(table, load) / part, "overwrite")
+
+    def replace_tables(self, tables: dict[str, DataFrame], load: object, part: str = "") -> None:
+        """Replace the same load or part of several tables, side by side."""
+        run_concurrently(
+            self.spark, lambda name: self.replace(name, tables[name], load, part), tables
+        )
+
+    def reopen(self, tables: Iterable[str], load: object) -> None:
+        """Empty a load of some tables. It counts as half-written until it is sealed again."""
+        folders = [self.location(table, load) for table in tables]
+        run_concurrently(self.spark, StoragePath.begin_output, filter(StoragePath.exists, folders))
 
-    def replace_tables(self, tables: dict[str, DataFrame], load: object) -> None:
-        """Replace the same load of several tables, side by side."""
-        run_concurrently(self.spark, lambda table: self.replace(table, tables[table], load), tables)
+    def seal(self, table: str, load: object) -> None:
+        """Declare that all parts of a load are written."""
+        self.location(table, load).finish_output()
 
     def publish(self, table: str, rows: DataFrame, load: object = "current") -> DataFrame:
         """Replace one load and return its stored rows."""
@@ -115,7 +133,7 @@ class Warehouse:
             if name in emptied:
                 self.replace(table, rows.drop(LOAD).limit(0), name)
             else:
-                (self.location(table, name) / SUCCESS_MARKER).write_text("")
+                self.seal(table, name)
 
     def _schema_file(self, table: str) -> StoragePath:
         return self.location(table) / "_schema.json"
@@ -123,9 +141,10 @@ class Warehouse:
     def _conform(self, table: str, rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
         """Bind columns by name to the table's own, refusing missing or unknown ones."""
         offered = rows.drop(*extra).schema
-        if not self._schema_file(table).exists():
-            self._schema_file(table).publish_text(offered.json())
-            return rows
+        with self._creating:
+            if not self._schema_file(table).exists():
+                self._schema_file(table).publish_text(offered.json())
+                return rows
         schema = self.schema(table)
         missing = sorted(set(schema.names) - set(offered.names))
         unknown = sorted(set(offered.names) - set(schema.names))

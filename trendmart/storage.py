@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 # Spark leaves this file once a write is complete. The writer option asks for it on any cluster.
 SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+MARK_SUCCESS = {_MARKER_OPTION: True}
 
 
 class StoragePath:
@@ -90,6 +91,17 @@ class StoragePath:
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 
+    def begin_output(self) -> None:
+        """Overwrite this folder of a job's output with no rows, and without a success marker."""
+        # A partitioned write of no rows leaves no file at all.
+        writer = self.spark.range(0).selectExpr("id", "id AS part").write.partitionBy("part")
+        options = {_MARKER_OPTION: False, "partitionOverwriteMode": "static"}
+        writer.options(**options).parquet(self._uri, "overwrite")
+
+    def finish_output(self) -> None:
+        """Mark this folder of a job's output as complete."""
+        (self / SUCCESS_MARKER).write_text("")
+
     def make_temporary_folder(self, prefix: str) -> StoragePath:
         """Create a uniquely named subfolder that is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
