@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.text import words
 from trendmart.operators.skew import skew_join
+from trendmart.scratch import materialize
 
 _OPENING_WORDS = 2
 
@@ -26,7 +27,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     )
 
     split = texts.withColumn("text_words", words("text"))
-    openings = split.select("text_id", F.inline(_openings(F.col("text_words"))))
+    openings = materialize(split.select("text_id", F.inline(_openings(F.col("text_words")))))
     stretches = skew_join(openings, lengths, "opening").where(F.col("length") <= F.col("room"))
     per_text = stretches.groupBy("text_id").agg(
         F.collect_list(F.struct("start", "length")).alias("stretches")
@@ -36,7 +37,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         return F.array_join(F.slice("text_words", stretch["start"], stretch["length"]), " ")
 
     phrase = F.explode(F.array_distinct(F.transform("stretches", cut_out))).alias("phrase")
-    candidates = split.join(per_text, "text_id").select(*texts.columns, phrase)
+    candidates = materialize(split.join(per_text, "text_id").select(*texts.columns, phrase))
     spelled_out = phrases.withColumn("phrase", F.array_join("words", " "))
     return skew_join(candidates, spelled_out, "phrase").drop("phrase")
 

@@ -17,6 +17,7 @@ from trendmart.operators.ordering import with_unique_ids
 from trendmart.operators.phrases import find_phrases
 from trendmart.operators.searches import distinct_rows, listed_texts, text_demand, unlisted_demand
 from trendmart.operators.skew import skew_join
+from trendmart.scratch import materialize
 from trendmart.sources.tables import STAGED_DAY, read_tables
 
 TABLES = ("staged_requested", "staged_contains")
@@ -72,7 +73,8 @@ def normal_form_matches(searches: DataFrame, listings: DataFrame) -> DataFrame:
     normal_text = normal_form("text").alias("normal_text")
     is_not_blank = F.col("text").rlike(r"\P{IsWhite_Space}")
     forms = pairs.where(is_not_blank).select("trend_id", normal_text).distinct()
-    matches = skew_join(text_demand(searches).select("*", normal_text), forms, "normal_text")
+    demand = materialize(text_demand(searches).select("*", normal_text))
+    matches = skew_join(demand, forms, "normal_text")
     return matches.join(pairs, ["text", "trend_id"], "left_anti").select(
         "text", "trend_id", "normal_text", "search_count"
     )
