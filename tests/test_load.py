@@ -8,13 +8,17 @@ import pytest
 
 import trendmart
 from tests import samples
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, data_files, rows_of, write_tables
 from tests.test_mart import TINY_MART
 from trendmart.definitions import definition
-from trendmart.model import load_model
+from trendmart.model import MODEL, load_model
 from trendmart.plans.etl import daily
 from trendmart.plans.etl.chunk_load import ChunkLoad
 from trendmart.plans.etl.load import QUARANTINE, load_anchor_model, load_staged
+from trendmart.plans.etl.resumable import ResumableLoad
+from trendmart.plans.marts.trends import MART_TABLE, build_mart
+from trendmart.plans.marts.variants import csv_resume_to_mart
+from trendmart.sources.csv_snapshots import CsvSnapshot
 from trendmart.sources.tables import read_tables
 from trendmart.sources.warehouse import Warehouse
 
@@ -22,10 +26,6 @@ DAY = date(2025, 1, 1)
 MODEL_TEXT = Path(trendmart.__file__).with_name("model.toml").read_text()
 
 
-def data_files(folder):
-    return set(Path(str(folder)).rglob("part-*"))
-
-
 def test_tables_are_typed_and_stamped_and_bad_rows_quarantined(spark, root, tmp_path):
     staged = samples.tiny()
     staged["staged_users"] += [(None, "x", None, None, "Male"), (6, "y", None, None, "male")]
@@ -144,3 +144,58 @@ def test_the_daily_job_keeps_finished_stages(spark, tiny_dir, root, monkeypatch)
 def test_a_stage_names_its_missing_input(root, stage, missing):
     with pytest.raises(FileNotFoundError, match=missing):
         daily.run_daily(root, DAY, str(root / "nowhere"), stages=[stage])
+
+
+def tiny_files():
+    """The hand-checked snapshot as CSV lines by file name, with the searches in three chunks."""
+    staged, files = samples.tiny(), {}
+    for dataset in MODEL.datasets.values():
+        chunks = 3 if dataset.name == "REQUESTED" else 1
+        for number in range(chunks):
+            rows = [dataset.header, *staged[dataset.staged_table][number::chunks]]
+            files[f"{dataset.file_prefix}{number + 1}.csv"] = list(map(samples.csv_line, rows))
+    # Made up for the tests: a record with a bad id.
+    files["REQUESTED_2.csv"].append("x,1,a,")
+    return files
+
+
+def test_a_daily_load_stopped_inside_a_chunk_resumes_and_feeds_the_mart(root):
+    warehouse, snapshot = Warehouse(root), CsvSnapshot(root / "snapshots", DAY)
+    for name, lines in tiny_files().items():
+        (snapshot.folder / name).write_text("\n".join(lines))
+    load = ResumableLoad(warehouse, DAY, snapshot, datetime(2025, 1, 1), group_bytes=1)
+    assert load.pending() == ["entities", "requests-1", "requests-2", "requests-3"]
+    load.store("requests-1")
+    finished = data_files(root / "anchor_model")
+    load.store("requests-2", max_tables=2)
+    assert_same_rows(load.finished_objects().select("object_name"), [("REQUESTED_1.csv",)])
+    with pytest.raises(FileNotFoundError):
+        build_mart(warehouse, DAY, DAY)
+
+    daily.run_daily(root, DAY, stages=["load", "aggregate"])
+    assert finished < data_files(root)
+    assert_same_rows(warehouse.read(MART_TABLE, DAY), TINY_MART)
+    assert warehouse.read_all("anchor_model.Request").count() == 13
+    assert_same_rows(warehouse.read(QUARANTINE, DAY).select("object_name"), [("REQUESTED_2.csv",)])
+
+    # A load of changed files starts again, and keeps nothing of a chunk that has been emptied.
+    (snapshot.folder / "REQUESTED_1.csv").write_text("userId,requestId,text,requestDate")
+    ResumableLoad(warehouse, DAY, snapshot, datetime(2025, 1, 1)).run()
+    assert warehouse.read("anchor_model.Request", DAY).count() == 8
+
+
+def test_a_third_run_of_the_recovery_drill_loads_nothing(spark, root, tmp_path):
+    records = [
+        ("day", name, number, line)
+        for name, lines in tiny_files().items()
+        for number, line in enumerate(lines)
+    ]
+    data_dir = write_tables(tmp_path / "in", {"csv_records": records})
+    assert_same_rows(csv_resume_to_mart(spark, data_dir, str(root)).drop("bucket_name"), TINY_MART)
+    loaded = data_files(root / "anchor_model") | data_files(root / "quarantine")
+    assert csv_resume_to_mart(spark, data_dir, str(root), ["day"]).count() == len(TINY_MART)
+    assert data_files(root / "anchor_model") | data_files(root / "quarantine") == loaded
+    rejects = Warehouse(root).read(QUARANTINE, "day").drop("dataset", "raw_record", "load_date")
+    assert_same_rows(rejects, [("day", "REQUESTED_2.csv", 5, "bad_id")])
+    with pytest.raises(FileNotFoundError, match="Bucket night"):
+        csv_resume_to_mart(spark, data_dir, str(root), ["night"])

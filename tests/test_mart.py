@@ -1,7 +1,10 @@
 """The trends mart on a snapshot that is small enough to work out by hand."""
 
 import json
-from datetime import date
+import random
+from collections import Counter
+from datetime import date, datetime, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +24,8 @@ from trendmart.model import MODEL
 from trendmart.operators import mart
 from trendmart.operators.age_summaries import aged_residents
 from trendmart.operators.anchor import decompose
+from trendmart.operators.contenders import contenders
+from trendmart.operators.skew import HotKeys
 from trendmart.plans.marts.refresh import RunningStatistics, mart_backfill
 from trendmart.plans.marts.trends import (
     MART_TABLE,
@@ -28,6 +33,7 @@ from trendmart.plans.marts.trends import (
     trend_region_stats,
     trends_mart,
 )
+from trendmart.plans.marts.variants import ROBOT_SEARCHES, ROBOTS, robot_free_mart
 from trendmart.sources.tables import read_tables
 from trendmart.sources.warehouse import Warehouse
 
@@ -196,3 +202,77 @@ def test_backfilling_one_day_leaves_the_others_alone(spark, awkward_dir, root, t
     no_searches = write_tables(tmp_path / "in", samples.awkward() | {"staged_requested": []})
     after = mart_backfill(spark, no_searches, str(root), first_day=day, last_day=day)
     assert_same_rows(after, [row for row in before if row[0] != day])
+
+
+@pytest.mark.parametrize("hot_ids", [2, 10])
+def test_many_reused_ids_never_pair_all_their_texts_with_all_their_groups(spark, hot_ids):
+    dice = random.Random(hot_ids)
+    texts = Counter((n % hot_ids, str(int(5_000 ** dice.random()))) for n in range(4_000))
+    # This text is never among the first five of an id, yet wins where all ids meet.
+    for request in range(hot_ids):
+        texts.update({(request, "everywhere"): 400, (request, None): 900})
+        texts.update({(request, f"only {request} {n}"): 401 for n in range(5)})
+    groups = {
+        (request, group): dice.choice([1, 1, 2, 9])
+        for group in range(100)
+        for request in dice.sample(range(hot_ids), dice.randint(1, hot_ids))
+    }
+    ordinary = Counter((dice.randrange(110), str(dice.randrange(50))) for _ in range(300))
+    exact = ordinary.copy()
+    for (request, group), times in groups.items():
+        exact.update({(group, t): times * n for (r, t), n in texts.items() if r == request})
+
+    def bag(counts, columns):
+        return frame(spark, [(*key, n) for key, n in counts.items()], f"{columns}, weight bigint")
+
+    def top_five(counts):
+        ranked = sorted((g, -n, text) for (g, text), n in counts.items() if text is not None)
+        return [list(entries)[:5] for _, entries in groupby(ranked, lambda entry: entry[0])]
+
+    found = rows_of(
+        contenders(
+            bag(ordinary, "g bigint, text string"),
+            bag(texts, "request_id bigint, text string"),
+            bag(groups, "request_id bigint, g bigint"),
+            ["g"],
+            5,
+        )
+    )
+    assert top_five({(group, text): n for group, text, n in found}) == top_five(exact)
+    assert len(found) < len(ordinary) + 12 * len(groups) < len(exact) / 10
+
+
+def test_ten_reused_ids_are_all_hot_and_give_the_exact_mart(spark, tmp_path):
+    staged = samples.awkward()
+    staged["staged_requested"] = [
+        (user, n % 25 if n % 25 < 10 else n, *rest)
+        for n, (user, _, *rest) in enumerate(staged["staged_requested"])
+    ]
+    data_dir = write_tables(tmp_path, staged)
+    (searches,) = read_tables(spark, data_dir, "staged_requested")
+    hot = searches.where(HotKeys(searches, "request_id", multiplies=True).is_hot)
+    assert_same_rows(hot.select("request_id").distinct(), zip(range(10)))
+    assert_matches_sql(trends_mart(spark, data_dir), data_dir, definition("trends_mart"))
+
+
+def test_robots_are_set_aside_with_all_their_searches(spark, root, tiny_dir, tmp_path):
+    def burst(user, seconds):
+        start = datetime(2024, 10, 1, 0, 3, 30)
+        return [(user, None, "?", start + timedelta(seconds=second)) for second in seconds]
+
+    staged = samples.tiny()
+    # User 3 makes 20 searches in just under a minute, user 4 in exactly one; user 1 only repeats.
+    staged["staged_requested"] += burst(3, [*range(19), 59.9]) + burst(4, [*range(19), 60])
+    staged["staged_requested"] += burst(1, [0] * 30) + [(3, 1, "a", None)]
+    rows = robot_free_mart(spark, write_tables(tmp_path / "in", staged), str(root))
+    assert_same_rows(
+        rows.select("trend", "region", "request_count"),
+        [("sport", "Москва", 8), ("food", "Москва", 3), ("food", "Казань", 1)],
+    )
+    assert_same_rows(Warehouse(root).read(ROBOTS, AS_OF), [(3, 20)])
+    assert_same_rows(
+        Warehouse(root).read(ROBOT_SEARCHES, AS_OF),
+        [row for row in staged["staged_requested"] if row[0] == 3],
+    )
+    assert_same_rows(robot_free_mart(spark, tiny_dir, str(root)), TINY_MART)
+    assert Warehouse(root).read(ROBOT_SEARCHES, AS_OF).isEmpty()
