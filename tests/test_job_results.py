@@ -3,15 +3,32 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import AT_SCALE, assert_matches_sql, sample_dir, settings, write_tables
 from trendmart.catalog import all_jobs
 from trendmart.definitions import definition, has_definition
+from trendmart.scratch import materialize
 
 JOBS = all_jobs()
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def with_checked_plan(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    return rows
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes(spark):
+    """Check the plan of everything that a job writes, scratch tables included."""
+    checked = property(lambda rows: DataFrameWriter(with_checked_plan(rows)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", checked)
+        yield
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def results(request, spark, awkward_dir, tmp_path_factory):
     """A data folder, and the selected jobs running on it side by side to save time.
@@ -27,12 +44,11 @@ def results(request, spark, awkward_dir, tmp_path_factory):
         "empty": lambda: (write_tables(tmp_path_factory.mktemp("empty"), {}), {}),
     }[request.param]()
     selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
+        item.callspec.params for item in request.session.items if item.function is test_job
     ]
 
     def run(name):
-        result = JOBS[name](spark, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return with_checked_plan(JOBS[name](spark, data_dir)).toArrow()
 
     with settings(spark, changed):
         pool = ThreadPoolExecutor(6)
@@ -50,7 +66,11 @@ def results(request, spark, awkward_dir, tmp_path_factory):
 @pytest.mark.parametrize("name", JOBS)
 def test_job(results, name):
     data_dir, running = results
-    rows, plan = running[name].result()
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+    rows = running[name].result()
     if has_definition(name):
         assert_matches_sql(rows, data_dir, definition(name))
+
+
+def test_the_plan_check_sees_a_product_behind_a_stored_result(spark):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
