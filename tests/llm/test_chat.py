@@ -25,10 +25,14 @@ FRAGMENTS = [
     *("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[ROLE]", "[TEXT]", "[/ROLE]"),
 ]
 ONE_CHAT_IN_EVERY_LAYOUT = [
-    {"messages": [{"role": "user", "content": "Hi\n\nyou"}, {"role": "assistant", "content": "Yo"}]},
+    {
+        "messages": [
+            {"role": "user", "content": "Hi\n\nyou"}, {"role": "assistant", "content": "Yo"}
+        ]
+    },
     {"conversations": [{"from": "human", "value": "Hi\n\nyou"}, {"from": "gpt", "value": "Yo"}]},
     {"instruction": "Hi", "input": "you", "output": "Yo", "source": {"name": "extra"}},
-    {"instruction": "Hi\n\nyou", "input": "", "output": "Yo"},
+    {"instruction": "Hi\n\nyou", "input": "", "output": "Yo", "text": "extra"},
     {"prompt": "Hi\n\nyou", "completion": "Yo", "layout": "extra"},
     {"prompt": "Hi\n\nyou", "response": "Yo"},
 ]
@@ -76,7 +80,7 @@ def test_any_rows_survive_the_round_trip(spark, at_scale, turns_per_part):
         for n in range(600)
     ]
     rows += [rows[0]] * 20 + [(None,) * 4, (99, None, None, None), (98, 0, "user", "<s>\\" * 10**5)]
-    extras = dict.fromkeys(["part", "n_parts", "chat", "body", "end", "formatted"], F.lit(1))
+    extras = dict.fromkeys("part n_parts chat body end formatted prompt system".split(), F.lit(1))
     formatted = format_chats(
         frame(spark, rows, TURNS).withColumns(extras), turns_per_part=turns_per_part
     )
@@ -99,9 +103,12 @@ def test_lists_within_lists(spark, tmp_path):
 
 
 def test_a_record_of_no_layout_is_reported_and_never_dropped(spark, tmp_path):
-    records = read_records(spark, tmp_path, [{"prompt": "a"}, {"prompt": "a", "output": "b"}])
-    assert_same_rows(layout_census(records), [("prompt", "prompt", 1), ("output,prompt", None, 1)])
-    with pytest.raises(SparkRuntimeException, match="output,prompt"):
+    records = read_records(
+        spark, tmp_path, [{"prompt": "a"}, {"instruction": "b"}, {"output": "c"}]
+    )
+    expected = [("prompt", "prompt", 1), ("instruction", "instruction", 1), ("output", None, 1)]
+    assert_same_rows(layout_census(records), expected)
+    with pytest.raises(SparkRuntimeException, match=r"\[output\]"):
         canonical_turns(records).collect()
 
 

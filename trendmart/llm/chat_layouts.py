@@ -2,7 +2,8 @@
 
 A record's fingerprint is a hash of the nested field paths that it fills, such as
 ``messages[].role``. It selects one of the declarative mappings below, so a table may mix layouts
-row by row. Paths that no layout knows are left out of it, which makes extra columns harmless.
+row by row. Paths that no layout knows are left out of it. If it is still unknown, the first layout
+that knows the fingerprint of just its own paths is taken, so extra columns are harmless.
 """
 
 import hashlib
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 _LIST = "[]."
+_CHOSEN = "_layout"
 _PARAGRAPH_BREAK = "\n\n"
 
 
@@ -55,9 +57,10 @@ class Messages:
 
 @dataclass(frozen=True)
 class Layout:
-    """A record fits if it fills all ``required`` paths and no path of another layout only.
+    """A mapping for the records that fill all ``required`` paths.
 
-    Its turns are those of ``sources`` in order, unless the field ``position`` numbers them.
+    A record's turns are those of ``sources`` in order. With ``position``, each record is one turn,
+    numbered by that field; a table that has all such a layout's fields is of it throughout.
     """
 
     name: str
@@ -74,12 +77,12 @@ class Layout:
     def fingerprints(self) -> list[str]:
         optional = self.paths - set(self.required)
         subsets = (some for n in range(len(optional) + 1) for some in combinations(optional, n))
-        return [fingerprint(paths) for some in subsets if (paths := self.required + some)]
+        return [fingerprint(self.required + some) for some in subsets]
 
 
 _SYSTEM = Slot("system", ("system",))
 LAYOUTS = (
-    Layout("turn_rows", (), (Messages("role", "text"),), position="turn"),
+    Layout("turn_rows", ("role", "text"), (Messages("role", "text"),), position="turn"),
     Layout(
         "messages",
         ("messages[].content",),
@@ -123,22 +126,22 @@ def fingerprint(paths: Iterable[str]) -> str:
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """``conv_id, turn, role, text`` for every turn of ``records``, which have a ``conv_id``.
 
-    Null roles and texts become empty. A record too full of nulls to tell has the layout of the
-    table's schema. If that does not settle it either, the job fails with the record's paths;
+    Null roles and texts become empty. A record too full of nulls to tell has the one layout that
+    the table's schema allows. If it allows several or none, the job fails with the record's paths;
     ``layout_census`` finds such records beforehand.
     """
     record = _Record(records.schema, layouts)
     turns = [
-        F.when(record.layout == layout.name, record.numbered_turns(layout))
+        F.when(F.col(_CHOSEN) == layout.name, record.numbered_turns(layout))
         for layout in record.layouts
     ]
     failure = F.raise_error(F.format_string("No chat layout has the fields [%s]", record.filled))
     chosen = F.coalesce(*turns, failure.cast("array<struct<turn:bigint,role:string,text:string>>"))
-    return records.select("conv_id", F.inline(chosen))
+    return records.withColumn(_CHOSEN, record.layout).select("conv_id", F.inline(chosen))
 
 
 def layout_census(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """``paths, layout, count`` for each fingerprint that occurs; ``layout`` is null if none fits."""
+    """``paths, layout, count`` for each occurring fingerprint; ``layout`` is null if none fits."""
     record = _Record(records.schema, layouts)
     return records.groupBy(record.filled.alias("paths"), record.layout.alias("layout")).count()
 
@@ -147,19 +150,25 @@ class _Record:
     """Expressions over the known paths that a schema has."""
 
     def __init__(self, schema: StructType, layouts: Sequence[Layout]):
-        self._paths = set(_leaf_paths(schema)) & {path for one in layouts for path in one.paths}
-        self.layouts = [layout for layout in layouts if set(layout.required) <= self._paths]
+        leaves = set(_leaf_paths(schema))
+        layouts = [one for one in layouts if one.position and one.paths <= leaves] or layouts
+        self._paths = leaves & {path for one in layouts for path in one.paths}
+        self.layouts = [one for one in layouts if set(one.required) <= leaves]
 
     @property
     def filled(self) -> Column:
-        return F.concat_ws(",", *(F.when(_is_filled(path), path) for path in sorted(self._paths)))
+        return _filled_paths(self._paths)
 
     @property
     def layout(self) -> Column:
-        names = {key: one.name for one in reversed(self.layouts) for key in one.fingerprints}
-        registry = F.str_to_map(F.lit(",".join(f"{key}:{name}" for key, name in names.items())))
-        of_schema = F.lit(names.get(fingerprint(self._paths)))
-        return F.coalesce(F.try_element_at(registry, F.sha2(self.filled, 256)), of_schema)
+        def match(layout: Layout, paths: set[str]) -> Column:
+            return F.when(F.sha2(_filled_paths(paths), 256).isin(layout.fingerprints), layout.name)
+
+        return F.coalesce(
+            *(match(layout, self._paths) for layout in self.layouts),
+            *(match(layout, self._paths & layout.paths) for layout in self.layouts),
+            F.lit(self.layouts[0].name if len(self.layouts) == 1 else None).cast("string"),
+        )
 
     def value(self, path: str, item: Column | None = None) -> Column:
         """The text at ``path``, in the given ``item`` of its first list; null if there is none."""
@@ -197,6 +206,10 @@ def _field(path: str, parent: Column | None) -> Column:
     return parent
 
 
+def _filled_paths(paths: Iterable[str]) -> Column:
+    return F.concat_ws(",", *(F.when(_is_filled(path), path) for path in sorted(paths)))
+
+
 def _is_filled(path: str, parent: Column | None = None) -> Column:
     head, is_list, rest = path.partition(_LIST)
     field = _field(head, parent)
