@@ -62,14 +62,14 @@ class VectorIndex:
         return cls(materialize(_spread(dealt, shards, "shard").applyInArrow(build, schema)))
 
     def search(
-        self, queries: DataFrame, k: int = 5, beam: int = 128, block_rows: int = 16_384
+        self, queries: DataFrame, k: int = 5, beam: int = 256, block_rows: int = 16_384
     ) -> DataFrame:
         """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each usable query.
 
         ``queries`` has ``vec_id, embedding``, and a row never matches its own id. The score is the
         cosine of the original vectors in double precision; ties go to the smaller id. A query gets
-        fewer rows if there are fewer. An id that occurs twice, on either side, counts once, with its
-        better score. A wider ``beam`` finds more of the true neighbours.
+        fewer rows if there are fewer. An id that occurs twice, on either side, counts once, with
+        its better score. A wider ``beam`` finds more of the true neighbours.
         """
         return self._match(queries, k, block_rows, partial(_walk, beam=max(beam, k + 1)))
 
@@ -165,7 +165,8 @@ def _lists(node: np.ndarray, values: np.ndarray) -> pa.ListArray:
 
 def _layers(neighbours: pa.ChunkedArray) -> list[np.ndarray]:
     """The last node is in the base layer alone, which tells how many slots the layers have."""
-    flat, sizes = pc.list_flatten(neighbours).to_numpy(), pc.list_value_length(neighbours).to_numpy()
+    flat = pc.list_flatten(neighbours).to_numpy()
+    sizes = pc.list_value_length(neighbours).to_numpy()
     starts, base = offsets_of(sizes)[:-1], sizes[-1]
     bounds = [0, *range(base, sizes[0] + 1, base // 2)]
     return [flat[starts[sizes >= b, None] + np.arange(a, b)] for a, b in zip(bounds, bounds[1:])]
