@@ -4,7 +4,6 @@ The forest is fitted on a bounded sample of the labelled documents, whose statis
 It is a few kilobytes and travels with the scoring tasks, so scoring is one scan without a shuffle.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +31,8 @@ def fit_quality_model(
     draw = [F.xxhash64("doc_id"), "doc_id", "quality"]
     chosen = (
         labels.select(F.col("doc_id").cast("bigint"), F.col("quality").cast("int"))
-        .where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
+        .where(F.col("quality").isin(0, 1))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .distinct()
         .orderBy(*draw)
         .limit(max_examples)
@@ -48,7 +48,9 @@ def fit_quality_model(
         .toArrow()
     )
     rows = examples["statistics"].combine_chunks().flatten().to_numpy()
-    return fit_forest(rows.reshape(len(examples) or 1, -1), examples["quality"].to_numpy(), settings)
+    return fit_forest(
+        rows.reshape(len(examples) or 1, -1), examples["quality"].to_numpy(), settings
+    )
 
 
 def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
