@@ -27,7 +27,9 @@ def plain_log_likelihood(network, units):
     for unit in units:
         if previous == END:
             state = np.zeros(network.shape.hidden)
-        x = np.split(network.from_input @ network.embedding[:, previous] + network.gate_bias.T[0], 3)
+        x = np.split(
+            network.from_input @ network.embedding[:, previous] + network.gate_bias.T[0], 3
+        )
         h = np.split(network.from_state @ state, 3)
         keep, reset = (1 / (1 + np.exp(-x[gate] - h[gate])) for gate in (0, 1))
         state = keep * state + (1 - keep) * np.tanh(x[2] + reset * h[2])

@@ -75,7 +75,9 @@ def test_recall_and_scores_on_the_sample(spark):
     data_dir = sample_dir("sf0.1")
     rows = rows_of(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
     exact = {(query, other): score for query, _, other, score in brute_force(rows, 50)}
-    found = {(q, other): score for q, _, other, score in rows_of(nearest_neighbours(spark, data_dir))}
+    found = {
+        (q, other): score for q, _, other, score in rows_of(nearest_neighbours(spark, data_dir))
+    }
     shared = exact.keys() & found.keys()
     assert len(found) == len(exact) and len(shared) >= 0.95 * len(exact)
     assert all(found[pair] == pytest.approx(exact[pair], abs=1e-14) for pair in shared)

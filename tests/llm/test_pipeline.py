@@ -53,6 +53,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_each_stage_takes_odd_rows_or_none(spark, tmp_path, rows):
     docs = write_inputs(spark, tmp_path, rows)
-    counts = [len(rows_of(stage(spark, docs, str(tmp_path)))) for _, stage in corpus_pipeline.STAGES]
+    counts = [
+        len(rows_of(stage(spark, docs, str(tmp_path)))) for _, stage in corpus_pipeline.STAGES
+    ]
     # The three blank texts are one group, and so are the two equal rows.
     assert counts == ([11, 8, 11, 11, 11] if rows else [0] * 5)

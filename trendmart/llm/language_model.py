@@ -49,7 +49,7 @@ _PARTIAL_SCORES = (
 
 @dataclass(frozen=True)
 class Training:
-    """Each of ``epochs`` passes over the corpus is cut into ``phases`` with an averaging after each.
+    """Each of ``epochs`` passes over the corpus is cut into ``phases``, which end in averaging.
 
     Gradients reach back ``window`` tokens. The rate falls linearly from ``learning_rate``.
     """

@@ -49,9 +49,8 @@ def personal_data(
     copies of a value add no confidence.
     """
     precedence = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
-    ordered = F.array_sort(
-        F.collect_list(F.struct("start", precedence, F.struct("kind", "start", "end").alias("span")))
-    )
+    span = F.struct("kind", "start", "end").alias("span")
+    ordered = F.array_sort(F.collect_list(F.struct("start", precedence, span)))
     found = _spans(docs, seeds, settings).groupBy("key").agg(ordered["span"].alias("spans"))
     return (
         keyed_texts(docs)
@@ -92,7 +91,7 @@ def redact(
         keyed_rows(docs)
         .join(edits, "key", "left")
         .withColumn("characters", F.when(is_edited, F.split(text, "")))
-        .withColumn("row", F.col("row").withField("text", F.when(is_edited, edited).otherwise(text)))
+        .withColumn("row", F.col("row").withField("text", F.coalesce(edited, text)))
         .select("row.*")
     )
 

@@ -205,7 +205,7 @@ class _SortedRuns:
         return runs[order], run_starts(classes[order])
 
     def _intervals(self, order: np.ndarray, shared: np.ndarray, depth: int) -> np.ndarray:
-        """A number per run that is equal for the suffixes of a bucket that share ``depth`` bytes."""
+        """A number per run, equal for the suffixes of a bucket that share ``depth`` bytes."""
         interval = np.empty(len(order), np.int64)
         interval[order] = np.cumsum((shared < depth) | self._opens_bucket)
         return interval

@@ -38,7 +38,7 @@ _BLOCK_BYTES = 1 << 20
 
 
 def document_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of counts, means and shares for each text. A blank text has zeros for the last two."""
+    """One row of counts, means and shares for each text. A mean or share of nothing is zero."""
     rows = []
     for block in text_blocks([pa.record_batch({"text": texts})], _BLOCK_BYTES):
         some = block["text"]
