@@ -34,7 +34,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that shares ten consecutive words, or a whole shorter item, with ``benchmark``.
+    """Drop rows that share ten consecutive words, or a whole shorter item, with ``benchmark``.
 
     Null and blank texts stay.
     """
