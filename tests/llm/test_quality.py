@@ -11,7 +11,7 @@ from tests.support import frame, rows_of, sample_dir
 from trendmart.llm.boosting import Boosting, fit_forest
 from trendmart.llm.jobs import quality_scores
 from trendmart.llm.quality import drop_low_quality, fit_quality_model, score_quality
-from trendmart.llm.statistics import document_statistics
+from trendmart.llm.text_statistics import document_statistics
 from trendmart.sources.tables import read_table
 
 # Made up for the tests: even ids are spam and odd ids are prose.

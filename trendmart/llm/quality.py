@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmart.llm.boosting import Boosting, Forest, fit_forest
 from trendmart.llm.corpus import text_or_empty, texts_of
-from trendmart.llm.statistics import document_statistics
+from trendmart.llm.text_statistics import document_statistics
 from trendmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
