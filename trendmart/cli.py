@@ -30,7 +30,17 @@ _CONVERTERS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    arguments = _parser().parse_args(argv)
+    _run(_parser().parse_args(argv))
+
+
+def run_one_of(jobs: dict[str, Job], program: str, argv: Sequence[str] | None = None) -> None:
+    """A command line of the same kind for another set of jobs."""
+    parser, commands = _bare_parser(program, "Run a job by name.")
+    _add_jobs(commands, jobs)
+    _run(parser.parse_args(argv))
+
+
+def _run(arguments: argparse.Namespace) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("trendmart").setLevel(logging.INFO)
     result = arguments.run(build_session(arguments.master), arguments)
@@ -40,10 +50,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="trendmart", description=__doc__)
+def _bare_parser(program: str, description: str) -> tuple[argparse.ArgumentParser, argparse.Action]:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit gives one")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    return parser, parser.add_subparsers(required=True, metavar="COMMAND")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser, commands = _bare_parser("trendmart", __doc__)
 
     daily = commands.add_parser(
         "daily", help="Extract, load and aggregate one day, resuming after a stop."
@@ -86,11 +100,15 @@ def _parser() -> argparse.ArgumentParser:
     )
     copy.set_defaults(run=_run_copy)
 
-    for name, job in all_jobs().items():
-        _add_job(commands.add_parser(name, help=summary(job), description=inspect.getdoc(job)), job)
+    _add_jobs(commands, all_jobs())
     return parser
 
 
+def _add_jobs(commands: argparse.Action, jobs: dict[str, Job]) -> None:
+    for name, job in jobs.items():
+        _add_job(commands.add_parser(name, help=summary(job), description=inspect.getdoc(job)), job)
+
+
 def _add_job(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer a job's optional parameters as options."""
     command.add_argument("data_dir", help="folder of the input tables")
