@@ -8,6 +8,7 @@ were given, whatever those are named. No documents in give none out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendmart.cli import run_one_of
 from trendmart.llm import decontamination, packing, pii, quality, simhash
 from trendmart.llm.corpus import in_fold
 from trendmart.llm.jobs import PACKING_TOKENIZER
@@ -80,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_root: str | None = None) -> Dat
         stage(spark, docs, sf_dir).write.parquet(str(root / name))
         docs = spark.read.parquet(str(root / name))
     return docs
+
+
+if __name__ == "__main__":
+    run_one_of({"run": run}, "corpus_pipeline")
