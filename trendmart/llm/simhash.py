@@ -14,7 +14,7 @@ missed. Tasks emit a spanning forest of the links that they find, never all pair
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +52,7 @@ _FUZZY_TABLE = 3
 _VALUE_BITS = 2 * INDEX_BITS
 _BUCKET_BITS = _VALUE_BITS + 2
 _SAMPLED_PER_PART = 64
+_FIRST_REACH = 4
 _BLOCK_BYTES = 1 << 20
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 
@@ -214,7 +215,7 @@ def _link(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.R
 
 
 def _join_keys(tiles: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and their keys of tile, further segment and fuzzy key, sorted by key."""
+    """Rows and their keys of tile, further segment and fuzzy key."""
     tile_number = np.cumsum(run_starts(tiles))
     table = (tiles & ((1 << _BUCKET_BITS) - 1)) >> _VALUE_BITS
     all_rows, all_keys = [], []
@@ -226,22 +227,35 @@ def _join_keys(tiles: np.ndarray, prints: np.ndarray) -> tuple[np.ndarray, np.nd
         scope = tile_number[rows[at]] * len(_SEGMENTS) + segment
         all_rows.append(rows[at])
         all_keys.append(scope << INDEX_BITS | fuzzy[at, slot])
-    keys = np.concatenate(all_keys)
-    order = np.argsort(keys)
-    return np.concatenate(all_rows)[order], keys[order]
+    return np.concatenate(all_rows), np.concatenate(all_keys)
 
 
 def _connect(
     nodes: np.ndarray, entries: np.ndarray, keys: np.ndarray, max_distance: int
 ) -> np.ndarray:
-    """Each node's smallest connected node, after verifying the entries that have equal keys."""
-    root, prints = np.arange(len(nodes)), nodes[entries].view(np.uint64)
-    sizes = run_lengths(run_starts(keys))
-    followers = np.repeat(sizes, sizes) - ranges(1, sizes)
-    left = np.arange(len(keys))
-    for gap in count(1):
-        left = left[followers[left] >= gap]
-        if not left.size:
-            return root
-        close = left[np.bitwise_count(prints[left] ^ prints[left + gap]) <= max_distance]
-        root = merge_trees(root, np.stack([entries[close], entries[close + gap]]))
+    """Each node's smallest connected node, after verifying the entries that have equal keys.
+
+    Entries that are already connected are not compared. Each pass groups a key's entries by tree
+    and looks further ahead, so a dense group of near copies is settled after a few short passes.
+    """
+    root, reach = np.arange(len(nodes)), _FIRST_REACH
+    while len(keys):
+        order = np.lexsort((root[entries], keys))
+        entries, keys = entries[order], keys[order]
+        prints, opens_key = nodes[entries].view(np.uint64), run_starts(keys)
+        next_tree = _run_ends(opens_key | run_starts(root[entries]))
+        strangers = _run_ends(opens_key) - next_tree
+        left = np.arange(len(keys))
+        for step in range(min(reach, strangers.max())):
+            left = left[strangers[left] > step]
+            pairs = np.stack([left, next_tree[left] + step])
+            is_close = np.bitwise_count(prints[pairs[0]] ^ prints[pairs[1]]) <= max_distance
+            root = merge_trees(root, entries[pairs[:, is_close]])
+        is_open = np.repeat(strangers[opens_key] > reach, run_lengths(opens_key))
+        entries, keys, reach = entries[is_open], keys[is_open], reach * _FIRST_REACH
+    return root
+
+
+def _run_ends(starts: np.ndarray) -> np.ndarray:
+    lengths = run_lengths(starts)
+    return np.repeat(np.cumsum(lengths), lengths)
