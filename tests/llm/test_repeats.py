@@ -69,6 +69,7 @@ def test_copies_shared_passages_and_periodic_texts(spark, at_scale, bucket_rows)
         *ODD_ROWS,
         *((n, f"{prose(n, n)}{PASSAGE[n : 700 - n]}{prose(n + 500, 90)}") for n in range(2, 40)),
         *[(40, prose(40, 150)), (None, prose(41, 150))] * 2,
+        *[(0, prose(56, 150)), (None, prose(56, 150))] * 30,
         *((n, f"{n}{prose(42, 200)[: 399 + n // 44]}{n % 2}") for n in range(42, 46)),
         (46, PASSAGE[:200]),
         (47, PASSAGE[200:500]),

@@ -127,7 +127,7 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     Periodic text gives chains of equal, overlapping runs. Only the first two are kept, in one
     bucket, and the second stands for the rest by taking the end of the chain.
     """
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    for block in text_blocks(map(_at_most_twice, batches), _BLOCK_BYTES):
         runs = pa.RecordBatch.from_struct_array(block["runs"].flatten())
         row = owners(block["runs"].value_lengths().to_numpy())
         start, end = runs["start"].to_numpy(), runs["end"].to_numpy()
@@ -151,6 +151,15 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _at_most_twice(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with one key go to the same buckets, and two of them prove all that more would."""
+    ids, contents = (part.fill_null(0).to_numpy() for part in batch["key"].flatten())
+    has_id = batch["key"].field("doc_id").is_valid().to_numpy(zero_copy_only=False)
+    order = np.lexsort((ids, contents, has_id))
+    is_new = run_starts(ids[order]) | run_starts(contents[order]) | run_starts(has_id[order])
+    return batch if is_new.all() else batch.take(order[is_new | np.roll(is_new, 1)])
+
+
 def _find(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for runs in whole_groups(batches, "bucket"):
         yield from _SortedRuns(runs, window).findings()
