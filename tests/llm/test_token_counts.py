@@ -17,7 +17,7 @@ from trendmart.sources.tables import read_table
 
 # Made up for the tests: fragments whose boundaries depend on what stands beside them.
 FRAGMENTS = [
-    *" \n\t  'al1.<|é́İΣ😀中",
+    *" \n\t  'al1.<|é́İΣ😀中,ßЁSŉ",
     *("  ", "'ll", "'re", " the", "word", "<|endoftext|>", "<|endo", "12345"),
 ]
 both_tokenizers = pytest.mark.parametrize("file", [COUNTING_TOKENIZER, PACKING_TOKENIZER])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,21 +17,24 @@ from trendmart.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _BLOCK_BYTES = 1 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 4096
+_ID_LIST = pa.list_(pa.uint32())
 # The split patterns decide a boundary from at most this many following characters, as in 'll.
 _LOOKAHEAD = 3
-_PROBE_WORDS = ("It's", " a", "  naïve", " 12.5%", " \n\ttest,", " 'll", " ")
+# The precomposed Latin and Cyrillic letters, whose normal forms do not depend on their neighbours.
+_LETTERS = [chr(code) for code in (*range(0x180), *range(0x400, 0x460)) if chr(code).isalpha()]
+_PROBE = "It's a  Naïve 12.5% \n\ttest, they'll say.\nЁж said: no!\n\n"
+_UNSUPPORTED = "The tokenizer does not encode words independently"
 
 
 def share_tokenizer(spark: SparkSession, file: str) -> Broadcast:
     """Send the executors a ``tokenizers`` JSON file, whose size its vocabulary fixes.
 
     A relative path is looked up in the folder that ``TOKENIZER_DIR`` names. The tokenizer must end
-    a token wherever a space follows a word, as byte-level and word-level BPE do.
+    a token wherever a space or punctuation follows a word, as byte-level and word-level BPE do.
     """
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), file).read_text(encoding="utf-8")
-    if not Encoder(definition).splits_at_spaces():
-        raise ValueError(f"The tokenizer in {file} does not encode words independently")
+    Encoder(definition).verify()
     return spark.sparkContext.broadcast(definition)
 
 
@@ -45,6 +49,13 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if self._tokenizer.pre_tokenizer is None:
+            raise ValueError(_UNSUPPORTED)
+        # How the tokenizer spells each letter, and a leading space, inside a pre-token.
+        framed = {letter: self._pre_tokens(f"a{letter}a") for letter in _LETTERS}
+        spelling = {letter: found[0][1:-1] for letter, found in framed.items() if len(found) == 1}
+        self._plain_letters = "".join(spelling)
+        self._spelling = str.maketrans(spelling | {" ": self._pre_tokens("a a")[-1][:-1]})
 
     @property
     def reach(self) -> int:
@@ -52,11 +63,11 @@ class Encoder:
         added = self._tokenizer.get_added_tokens_decoder().values()
         return max((len(token.content) for token in added), default=0) + _LOOKAHEAD
 
-    def splits_at_spaces(self) -> bool:
-        """Whether the tokenizer splits texts, and an awkward one encodes the same word by word."""
-        whole = self._tokenizer.encode("".join(_PROBE_WORDS), add_special_tokens=False)
-        by_word, _ = self._encode_words(pa.array(_PROBE_WORDS))
-        return self._tokenizer.pre_tokenizer is not None and whole.ids == by_word.tolist()
+    def verify(self) -> None:
+        """Raise unless an awkward text has the same ids word by word as in one piece."""
+        ((_, ids, _),) = self.encode(pa.record_batch({"text": [_PROBE]}))
+        if [ids.tolist()] != self._encode_any([_PROBE]):
+            raise ValueError(_UNSUPPORTED)
 
     def count(self, batch: pa.RecordBatch) -> np.ndarray:
         """The number of tokens of each ``text``."""
@@ -87,29 +98,58 @@ class Encoder:
         return starts[before], before, len(encoding)
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, sizes = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(sizes)
+        """All words' ids in order, and how many each has."""
+        pattern = f"^ ?[{self._plain_letters}]+$"
+        is_plain = pc.match_substring_regex(words, pattern).to_numpy(zero_copy_only=False)
+        chunks = []
+        for chosen, encode in ((~is_plain, self._encode_any), (is_plain, self._encode_plain)):
+            some = words.filter(chosen)
+            for start in range(0, len(some), _WORDS_PER_CALL):
+                part = some.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
+                chunks.append(pa.array(encode(part), _ID_LIST))
+        original_order = np.argsort(np.argsort(is_plain, kind="stable"), kind="stable")
+        ids = pa.chunked_array(chunks, _ID_LIST).combine_chunks().take(original_order)
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+    def _encode_any(self, words: list[str]) -> list[list[int]]:
+        return [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+
+    def _encode_plain(self, words: list[str]) -> list[list[int]]:
+        """A run of plain letters is one pre-token, so it can go straight to the merges."""
+        merge = self._tokenizer.model.tokenize
+        spelled = "\n".join(words).translate(self._spelling).split("\n")
+        return [[token.id for token in merge(word)] for word in spelled]
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        if self._tokenizer.normalizer is not None:
+            text = self._tokenizer.normalizer.normalize_str(text)
+        return [pre_token for pre_token, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
 
 def _distinct_words(batch: pa.RecordBatch) -> tuple[pa.Array, list[tuple]]:
     """The batch's vocabulary, and per block its rows, their words' codes and words per row."""
     blocks = list(text_blocks([batch], _BLOCK_BYTES))
-    words, counts = zip(*(_cut_before_spaces(block["text"]) for block in blocks))
+    words, counts = zip(*(_cut_into_words(block["text"]) for block in blocks))
     coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
     codes = np.split(coded.indices.to_numpy(), np.cumsum([len(some) for some in words])[:-1])
     return coded.dictionary.cast(pa.string()), list(zip(blocks, codes, counts))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut where a space follows a visible ASCII character, so no run of white space is divided."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut only where a pre-token is sure to end, so that no run of white space is divided.
+
+    That is between a visible character and a space or line break, between an ASCII letter and a
+    full stop or comma, and between a lone line break and an ASCII letter.
+    """
     data, offsets = bytes_of(texts)
+    is_visible, is_letter = data - ord("!") <= ord("~") - ord("!"), (data | 0x20) - ord("a") < 26
+    # The two-byte characters from U+00C0 on include no white space.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_break, is_pause = data == ord("\n"), (data == ord(".")) | (data == ord(","))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    is_cut[1:-1] = is_visible[:-1] & (is_break | (data == ord(" ")))[1:]
+    is_cut[1:-1] |= is_letter[:-1] & is_pause[1:]
+    is_cut[2:-1] |= is_visible[:-2] & is_break[1:-1] & is_letter[2:]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.diff(np.searchsorted(cuts, offsets))
