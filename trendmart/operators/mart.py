@@ -80,8 +80,7 @@ class TrendsMart:
 
     def with_names(self, facts: DataFrame) -> DataFrame:
         """Join a bag to every ``trend_name`` and ``region`` name of its ids."""
-        trends = tally(self._tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name"))
-        regions = tally(self._tables["Region_Name"], "region_id", F.col("name").alias("region"))
+        trends, regions = self._names()
         named = join_bags(facts, trends, HotKeys(self._tables["Contains"], "trend_id"))
         return join_bags(named, regions, HotKeys(self._tables["Lives"], "region_id"))
 
@@ -89,7 +88,7 @@ class TrendsMart:
         """Request count and youngest, mean and oldest age per trend, region and pair of names.
 
         The mean is over requests, not users. Names scale a group's count but not its ages, so they
-        are joined after aggregating.
+        are joined after aggregating, when no trend or region is hot any more.
         """
         weight, age = F.col(WEIGHT), F.col("age")
         age_total = F.sum(weight.cast("double") * age)
@@ -101,9 +100,9 @@ class TrendsMart:
             F.max(age).alias("max_age"),
         )
         measures = weight.alias("request_count"), "min_age", "avg_age", "max_age"
-        return self.with_names(groups).select(
-            "trend_id", "trend_name", *measures, "region_id", "region"
-        )
+        trends, regions = self._names()
+        named = join_bags(join_bags(groups, trends, "trend_id"), regions, "region_id")
+        return named.select("trend_id", "trend_name", *measures, "region_id", "region")
 
     def text_facts(self) -> DataFrame:
         """The text branch: a bag of ``trend_id, region_id, request_id, gender_id, text``."""
@@ -139,6 +138,12 @@ class TrendsMart:
         ).withColumnRenamed(WEIGHT, "request_count")
         return gender_documents(top_texts(counts, k, _totals_without_texts(texts, groups)))
 
+    def _names(self) -> tuple[DataFrame, DataFrame]:
+        return (
+            tally(self._tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name")),
+            tally(self._tables["Region_Name"], "region_id", F.col("name").alias("region")),
+        )
+
     def _request_texts(self) -> DataFrame:
         """The side that these meet is weighted, so tallying them only pays with a hot id."""
         texts = self._tables["Request_Text"].select("request_id", "text")
