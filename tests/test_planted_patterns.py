@@ -76,8 +76,11 @@ def test_the_forecast_repeats_the_weekly_rhythm(spark, data_dir):
 
 def test_related_texts_stay_within_a_topic(spark, data_dir):
     related = related_text_vectors(spark, data_dir).collect()
-    assert len(related) == 14 * 5
-    assert all(("tea" in row.text) == ("tea" in row.related_text) for row in related)
+    # The blank text is in no session and no topic, but it has a vector too.
+    assert len(related) == (14 + 1) * 5
+    topical = [row for row in related if row.text]
+    assert all(row.related_text for row in topical)
+    assert all(("tea" in row.text) == ("tea" in row.related_text) for row in topical)
 
 
 def test_candidate_trends_separate_the_topics(spark, data_dir):
