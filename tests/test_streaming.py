@@ -32,7 +32,7 @@ def crash_in_second_batch(monkeypatch):
         monkeypatch.setattr(owner, method, write)
 
     crash_after(VersionedTable, "commit", lambda batch, *_: batch == 1)
-    crash_after(Warehouse, "replace", lambda table, rows, load: load == "batch-1")
+    crash_after(Warehouse, "replace", lambda table, rows, load, *_: load == "batch-1")
 
 
 @pytest.mark.parametrize("name", STREAMS)
