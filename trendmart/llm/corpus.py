@@ -34,7 +34,8 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``key, row``, where ``row`` holds all columns, so that none can clash with a joined one."""
-    return docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # A key of exactly the stored type lets a window and a join on it share one shuffle.
+    return docs.select(document_key().cast(KEY_TYPE).alias("key"), F.struct("*").alias("row"))
 
 
 def in_fold(fold: int) -> Column:
