@@ -14,7 +14,7 @@ from tests.samples import AWKWARD_TEXTS
 from tests.support import assert_same_rows, frame, rows_of, sql_result
 from trendmart.plans.etl.load import load_staged
 from trendmart.plans.etl.warehouse_tools import copy_to_database, table_preview, table_row_counts
-from trendmart.scratch import materialize, scratch_folder
+from trendmart.scratch import materialize, release, scratch_folder
 from trendmart.sources.database import DatabaseWarehouse
 from trendmart.sources.jdbc import SqlDatabase
 from trendmart.sources.sql_access import run_sql
@@ -176,6 +176,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_only_a_scratch_table_itself_can_be_released(spark):
+    stored = materialize(spark.range(1, numPartitions=1))
+    file = Path(stored.inputFiles()[0].removeprefix("file:"))
+    release(spark.read.parquet(str(file.parent)))
+    assert file.exists()
+    release(stored)
+    assert not file.exists()
+
+
 def test_a_cluster_gets_no_machine_local_fallbacks():
     cluster = Mock(
         **{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None}

@@ -13,7 +13,7 @@ from trendmart.functions.columns import or_zero
 from trendmart.operators.frames import first_per_group, union_all
 from trendmart.operators.skew import HotKeys
 from trendmart.plan_facts import input_bytes
-from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure
+from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure, release
 from trendmart.session import shuffle_partitions
 
 _MIN_PARTITION_BYTES = 1 << 20
@@ -44,11 +44,14 @@ def pagerank(
     relative_score = 1 + or_zero("received")
     handed_on = F.sum(F.col("share") * relative_score).alias("received")
     base, received = 1 / node_count, edges.select("src", F.lit(0.0).alias("received")).limit(0)
+    previous = received
     try:
         for _ in range(iterations):
             scored = shares.join(hubs.replicate(received), hubs.salted_key, "left")
             step = scored.groupBy(F.col("dst").alias("src")).agg(handed_on)
             stored, total = materialize_and_measure(step, or_zero(F.sum("received")))
+            release(previous)
+            previous = stored
             old_base, base = base, (1 - base * total) / node_count
             received = stored.withColumn("received", F.col("received") * (old_base / base))
     finally:

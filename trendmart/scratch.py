@@ -5,18 +5,21 @@ executor, and gives the planner their true size.
 """
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trendmart.session import is_local
-from trendmart.storage import StoragePath
+from trendmart.storage import StoragePath, TemporaryFolder
 
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
-def scratch_folder(spark: SparkSession) -> StoragePath:
+
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new shared folder that lasts as long as the application."""
-    return StoragePath(spark, _shared_root(spark)).make_temporary_folder("trendmart")
+    return TemporaryFolder(StoragePath(spark, _shared_root(spark)), "trendmart")
 
 
 def output_folder(spark: SparkSession, output_root: str | None) -> StoragePath:
@@ -26,9 +29,17 @@ def output_folder(spark: SparkSession, output_root: str | None) -> StoragePath:
 
 def materialize(rows: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scratch table, read as ``schema`` if given."""
-    path = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(schema or rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(str(folder / "rows"))
+    stored = rows.sparkSession.read.schema(schema or rows.schema).parquet(str(folder / "rows"))
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Free the space of a scratch table that nothing will read again. Other frames are ignored."""
+    if folder := _FOLDERS.pop(stored, None):
+        folder.remove()
 
 
 def materialize_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, object]:

@@ -102,13 +102,6 @@ class StoragePath:
         """Mark this folder of a job's output as complete."""
         (self / SUCCESS_MARKER).write_text("")
 
-    def make_temporary_folder(self, prefix: str) -> StoragePath:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        self._file_system.deleteOnExit(folder._path)
-        return folder
-
     def rename(self, target: StoragePath) -> None:
         """Move this file or folder to a path that is still free."""
         if target.exists():
@@ -126,3 +119,16 @@ class StoragePath:
     @cached_property
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder(StoragePath):
+    """A new, uniquely named subfolder that is removed when the application ends, if not before."""
+
+    def __init__(self, parent: StoragePath, prefix: str):
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

@@ -13,7 +13,7 @@ from trendmart.operators.frames import top_per_group
 from trendmart.operators.searches import count_searches, with_regions, with_trends
 from trendmart.operators.sequences import SESSION_GAP_MINUTES, slot_spans, with_session_numbers
 from trendmart.plans.marts.refresh import RunningStatistics
-from trendmart.scratch import materialize, materialize_and_measure, output_folder
+from trendmart.scratch import materialize, materialize_and_measure, output_folder, release
 from trendmart.sources.tables import STAGED_DAY, read_tables
 from trendmart.sources.versioned import VersionedTable
 from trendmart.storage import StoragePath
@@ -136,6 +136,7 @@ class TopTextBoard(BatchSink):
 
         self._board.merge(batch_id, totals, update, self._board.partitions_of(added))
         self._counts.compact(condense=lambda counts: count_searches(counts, *key))
+        release(added)
 
     def read(self) -> DataFrame:
         return self._board.read()
@@ -179,14 +180,20 @@ class TrendSessions(BatchSink):
             slot_spans(with_trends(searches, self._listings), self.KEY, self._gap_minutes),
             F.struct(week_of(F.min("started_at") - gap), day_of(F.max("ended_at") + gap)),
         )
-        if first_week is None:
-            return
+        if first_week is not None:
+            self._absorb(spans.drop("slot"), batch_id, first_week, last_day)
+        release(spans)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _absorb(self, spans: DataFrame, batch_id: int, first_week: date, last_day: date) -> None:
         nearby = (
             self._table.read(week for week in self._table.partitions() if week >= str(first_week))
             .where(day_of("started_at") <= last_day)
             .join(spans.select(*self.KEY).distinct(), list(self.KEY), "left_semi")
         )
-        pieces = materialize(self._touching(nearby, spans.drop("slot")))
+        pieces = materialize(self._touching(nearby, spans))
         absorbed = pieces.where(~F.col("is_new"))
         weeks = self._table.partitions_of(absorbed)
         untouched = self._table.read(weeks).join(absorbed, [*self.KEY, "started_at"], "left_anti")
@@ -197,9 +204,7 @@ class TrendSessions(BatchSink):
         )
         self._table.commit(batch_id, untouched.unionByName(joined_up.drop("session_no")), weeks)
         self._table.compact()
-
-    def read(self) -> DataFrame:
-        return self._table.read()
+        release(pieces)
 
     def _touching(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         """The new spans and the stored sessions that they join, with ``session_no, is_new``."""

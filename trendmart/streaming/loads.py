@@ -15,7 +15,7 @@ from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
 from trendmart.operators.skew import skew_join
 from trendmart.plans.etl.chunk_load import REQUEST_TABLES
 from trendmart.plans.etl.load import anchor_table, load_outputs
-from trendmart.scratch import materialize, output_folder
+from trendmart.scratch import materialize, output_folder, release
 from trendmart.session import run_concurrently
 from trendmart.sources.tables import SCHEMAS, read_table, read_tables
 from trendmart.sources.versioned import MAX_FOLDERS, VersionedTable
@@ -85,6 +85,7 @@ class DistinctSearches(BatchSink):
             arrived.select(row_hash.alias("wanted")), row_hash == F.col("wanted"), "left_semi"
         )
         self._table.append(batch_id, arrived.select(SEARCHES.columns).subtract(stored))
+        release(arrived)
 
     def read(self) -> DataFrame:
         return self._table.read()
