@@ -41,7 +41,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     before = F.reverse(context_words(F.right("match.before", F.lit(_CONTEXT_CHARS))))
     after = context_words(F.left("match.after", F.lit(_CONTEXT_CHARS)))
     matches = (
-        texts.where(F.col("text").rlike("[0-9@]"))
+        texts.where(may_have_mentions(F.col("text")))
         .select("key", F.inline(F.array(*forms)))
         .select("key", "kind", F.posexplode("matches").alias("index", "match"))
         .where(value.isNotNull())
@@ -67,6 +67,11 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     return _without_shadowed(located).drop("index", "advance")
 
 
+def may_have_mentions(text: Column) -> Column:
+    """Every form needs a digit or an @."""
+    return text.rlike("[0-9@]")
+
+
 def context_words(text: Column) -> Column:
     """The runs of letters in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(_CONTEXT_WORD), 0)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
-from trendmart.llm.corpus import keyed_rows, keyed_texts
-from trendmart.llm.mentions import KINDS, UNKNOWN, context_words, find_mentions
+from trendmart.llm.corpus import keyed_rows, keyed_texts, text_or_empty
+from trendmart.llm.mentions import KINDS, UNKNOWN, context_words, find_mentions, may_have_mentions
 from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.plan_facts import is_broadcastable
 from trendmart.scratch import materialize, materialize_and_count
@@ -87,8 +87,10 @@ def redact(
     text, is_edited = F.col("row.text"), F.col("edits").isNotNull()
     stretches = F.transform("edits", lambda e: F.concat(kept(e["reached"], e["start"]), e["tag"]))
     edited = F.concat(F.array_join(stretches, ""), kept(F.col("last_end"), F.length(text)))
-    return (
-        keyed_rows(docs)
+    # Most texts cannot hold a mention, and so need not be shuffled for the join.
+    is_suspect = may_have_mentions(text_or_empty())
+    return docs.where(~is_suspect).union(
+        keyed_rows(docs.where(is_suspect))
         .join(edits, "key", "left")
         .withColumn("characters", F.when(is_edited, F.split(text, "")))
         .withColumn("row", F.col("row").withField("text", F.coalesce(edited, text)))
