@@ -11,6 +11,7 @@ from tests.llm.texts import ODD_ROWS, documents, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of, sample_dir
 from trendmart.llm.decontamination import BROADCAST_BYTES, contamination, drop_contaminated
 from trendmart.llm.jobs import benchmark_contamination
+from trendmart.scratch import materialize
 from trendmart.sources.tables import read_tables
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -76,8 +77,9 @@ def brute_force(docs, items):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 0])
-def test_both_joins_find_exactly_the_quoted_words(spark, at_scale, broadcast_bytes):
-    found = contamination(documents(spark, DOCS), benchmark(spark, ITEMS), 10, broadcast_bytes)
+def test_both_joins_find_exactly_the_quoted_words(spark, at_scale, sql_only, broadcast_bytes):
+    docs, items = documents(spark, DOCS), benchmark(spark, ITEMS)
+    found = materialize(contamination(docs, items, 10, broadcast_bytes))
     assert sorted(rows_of(found), key=repr) == sorted(brute_force(DOCS, ITEMS), key=repr)
 
 

@@ -11,6 +11,7 @@ from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, rows_of, sample_dir
 from trendmart.llm.jobs import personal_data_spans
 from trendmart.llm.pii import Bootstrap, personal_data, redact
+from trendmart.scratch import materialize
 from trendmart.sources.tables import read_table
 
 
@@ -94,22 +95,23 @@ def test_patterns_find_new_identifiers_and_those_find_further_patterns(spark, at
     assert discovered(spark, texts) == {*first_hand, "0113-496-0000"}
 
 
-def test_given_seeds_start_a_kind_that_no_rule_knows(spark):
+def test_given_seeds_start_a_kind_that_no_rule_knows(spark, sql_only):
     badges = [f"ZX-{n:05}" for n in range(10)]
     seeds = frame(spark, [(badge.lower(),) for badge in badges[:8]] + [(None,)], "value string")
     texts = [*(f"staff badge {badge}" for badge in badges), "order ZX-77777"]
     assert discovered(spark, texts, seeds=seeds) == set(badges)
 
 
-def test_redaction_replaces_spans_and_nothing_else(spark):
+def test_redaction_replaces_spans_and_nothing_else(spark, sql_only):
     edits = {
         "😀 a@example.org, é 10.0.0.1": "😀 [EMAIL], é [IP]",
         "+4111 1111 1117 is both. 256.1.1.1 is nothing": "[PHONE] is both. 256.1.1.1 is nothing",
         "root@10.0.0.1 or +1 202 555 0100x@example.org.": "[EMAIL] or [PHONE].",
         "to 10.0.0.1, " * 20_000: "to [IP], " * 20_000,
+        ("😀é\r\n" * 700 + "10.0.0.1") * 9: ("😀é\r\n" * 700 + "[IP]") * 9,
     }
     docs = documents(spark, [*ODD_ROWS, *enumerate(edits), *enumerate(edits)])
-    redacted = redact(docs)
+    redacted = materialize(redact(docs))
     assert redacted.dtypes == docs.dtypes
     expected = [*ODD_ROWS, *enumerate(edits.values()), *enumerate(edits.values())]
     assert_same_rows(redacted.select("doc_id", "text"), expected)

@@ -20,6 +20,8 @@ from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.plan_facts import is_broadcastable
 from trendmart.scratch import materialize, materialize_and_count
 
+_BLOCK_CHARS = 512
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -80,11 +82,14 @@ def redact(
         .toDF("key", "edits", "last_end")
     )
 
-    # Slices of an array take no longer further into the text, as substrings would.
+    # A substring walks its text from the start, so it is taken of only the blocks that hold it.
     def kept(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice("characters", start + 1, end - start), "")
+        first, last = ((place / _BLOCK_CHARS).cast("int") for place in (start, end))
+        around = F.array_join(F.slice("blocks", first + 1, last - first + 1), "")
+        return around.substr(start % _BLOCK_CHARS + 1, end - start)
 
     text, is_edited = F.col("row.text"), F.col("edits").isNotNull()
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
     stretches = F.transform("edits", lambda e: F.concat(kept(e["reached"], e["start"]), e["tag"]))
     edited = F.concat(F.array_join(stretches, ""), kept(F.col("last_end"), F.length(text)))
     # Most texts cannot hold a mention, and so need not be shuffled for the join.
@@ -92,7 +97,7 @@ def redact(
     return docs.where(~is_suspect).union(
         keyed_rows(docs.where(is_suspect))
         .join(edits, "key", "left")
-        .withColumn("characters", F.when(is_edited, F.split(text, "")))
+        .withColumn("blocks", F.when(is_edited, blocks))
         .withColumn("row", F.col("row").withField("text", F.coalesce(edited, text)))
         .select("row.*")
     )
