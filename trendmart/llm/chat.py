@@ -86,16 +86,16 @@ def format_chats(
     all kept. Null roles and texts are empty, and the rows with a null id are one conversation.
     """
     role = F.col("role")
-    opening, body, closing = template.opening(role), F.col("body"), template.closing(role)
+    body, closing = template.escape(F.col("text")), template.closing(role)
+    rendered = F.concat(template.opening(role), body, closing)
     group = ["conv_id", "part", "n_parts"]
     in_order = Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    turn_end = F.sum(F.length("rendered")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    turn_end = F.sum("length").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     span = F.struct((F.col("end") - F.length(body)).alias("start"), "end")
-    turns = F.array_sort(F.collect_list(F.struct("end", "rendered")))
+    turns = F.array_sort(F.collect_list(F.struct("end", rendered.alias("rendered"))))
     return (
         _in_parts(canonical_turns(records, layouts), turns_per_part)
-        .withColumn("body", template.escape(F.col("text")))
-        .withColumn("rendered", F.concat(opening, body, closing))
+        .withColumn("length", F.length(rendered))
         .withColumn("end", (turn_end - F.length(closing)).cast("int"))
         .groupBy(*group)
         .agg(
@@ -107,7 +107,7 @@ def format_chats(
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """The turns with ``part`` and ``n_parts``, shuffled by part.
+    """The turns with ``part`` and ``n_parts``.
 
     The turns of long conversations are numbered by a range sort, so even one is spread over tasks.
     """
@@ -132,4 +132,4 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
         parts = hot.join(parts, long_chats.select("chat"), "left_anti").unionByName(
             skew_join(numbered, firsts, "chat").withColumn("part", part).select(*parts.columns)
         )
-    return parts.drop("chat").repartition("conv_id", "part", "n_parts")
+    return parts.drop("chat")
