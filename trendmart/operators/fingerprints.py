@@ -9,16 +9,17 @@ def fingerprint(rows: DataFrame) -> int:
 
     It ignores their order but not repeats, and that of two tables together is the sum of theirs.
     """
-    return int(rows.agg(_hash_total(rows)).first()[0] or 0)
+    return int(rows.agg(hash_total(rows)).first()[0] or 0)
 
 
 def fingerprints_by(rows: DataFrame, group: Column) -> dict[str, int]:
     """The fingerprint of each of a few groups, such as a table's partitions."""
-    totals = rows.groupBy(group).agg(_hash_total(rows))
+    totals = rows.groupBy(group).agg(hash_total(rows))
     return {name: int(total) for name, total in totals.collect()}
 
 
-def _hash_total(rows: DataFrame) -> Column:
+def hash_total(rows: DataFrame) -> Column:
+    """The fingerprint as an aggregate, to take during another job; null for no rows."""
     # xxhash64 skips nulls, so without the flags a value could move to the next column unnoticed.
     flags = [F.isnull(name) for name in rows.columns]
     return F.sum(F.xxhash64(*rows.columns, *flags).cast("decimal(28,0)"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmart.model import MODEL, Dataset, Model
 from trendmart.operators.anchor import LOAD_DATE, project, resolve, stamp
-from trendmart.operators.fingerprints import fingerprint
+from trendmart.operators.fingerprints import hash_total
 from trendmart.operators.screening import accepted
 from trendmart.plans.etl.load import QUARANTINE, anchor_table, load_outputs, parse_once
 from trendmart.scratch import materialize_and_measure
@@ -127,11 +127,12 @@ class ResumableLoad:
         return F.format_string("requests-%d", group)
 
     def _make_plan(self, group_bytes: int, most_groups: int) -> dict:
-        objects, size = materialize_and_measure(
-            self._source.objects(list(self._model.datasets.values())),
-            F.sum(F.when(F.col("dataset") == CHUNKED, F.col("bytes"))),
+        objects = self._source.objects(list(self._model.datasets.values()))
+        chunk_bytes = F.sum(F.when(F.col("dataset") == CHUNKED, F.col("bytes")))
+        objects, (size, total) = materialize_and_measure(
+            objects, F.struct(chunk_bytes, hash_total(objects))
         )
-        content, file = fingerprint(objects), self._folder / "plan.json"
+        content, file = int(total or 0), self._folder / "plan.json"
         planning = Progress(self._folder)
         if planning.is_finished("planned"):
             plan = json.loads(file.read_text())
