@@ -33,7 +33,9 @@ class Template:
     def escape(self, text: Column) -> Column:
         controls = [*self.other, *(control for _, *pair in self.markers for control in pair)]
         starts = "|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)
-        return F.regexp_replace(text, rf"\\|{starts}", r"$0\\")
+        # Looking at the first character alone spares most places all the alternatives.
+        firsts = re.escape("".join(sorted({control[0] for control in controls})))
+        return F.regexp_replace(text, rf"(?=[\\{firsts}])(?:\\|{starts})", r"$0\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, r"(?s)\\(.)", "$1")
