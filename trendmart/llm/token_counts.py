@@ -22,7 +22,7 @@ from trendmart.llm.corpus import texts_of
 from trendmart.llm.tokenizing import Encoder, share_tokenizer
 from trendmart.operators.frames import union_all
 from trendmart.scratch import materialize_and_count, materialize_and_measure
-from trendmart.session import ship_with_tasks
+from trendmart.session import ship_with_tasks, shuffle_partitions
 
 ship_with_tasks(__name__)
 
@@ -65,9 +65,10 @@ def _encoded_chunks(texts: DataFrame, tokenizer: Broadcast, stride: int, overlap
     """Per chunk, its tokens and the boundaries in its two overlaps with the tokens before each."""
     cut = partial(_cut, stride=stride, overlap=overlap)
     encode = partial(_encode, tokenizer=tokenizer, stride=stride, overlap=overlap)
+    # Chunks are slow to encode for their size, so their tasks must not be coalesced by size.
     return (
         texts.mapInArrow(cut, f"{_CHUNK}, text string")
-        .repartition("row", "start")
+        .repartition(shuffle_partitions(texts.sparkSession), "row", "start")
         .mapInArrow(encode, f"{_CHUNK}, {_BOUNDARIES}")
     )
 
