@@ -41,6 +41,17 @@ def test_layers_shrink_and_link_only_their_own_nodes_once():
             assert 0 < len(linked) == len(set(linked) - {node}) and max(linked) < len(layer)
 
 
+@pytest.mark.parametrize("spread", [1.0, 1e-4])
+def test_a_beam_as_wide_as_the_graph_lists_every_node_once_nearest_first(spread):
+    vectors = 1 + spread * np.random.default_rng(0).normal(size=(300, 600))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    found = Graph.build(vectors, 32, 64).search(vectors[:20], 310)
+    assert (found[:, 300:] == EMPTY).all()
+    assert (np.sort(found[:, :300]) == np.arange(300)).all()
+    distances = np.linalg.norm(vectors[found[:, :300]] - vectors[:20, None], axis=2)
+    assert (np.diff(distances) >= -1e-5 * spread).all()
+
+
 def test_shards_and_blocks_merge_to_high_recall_despite_a_hot_vector(spark):
     matrix = np.random.default_rng(0).normal(size=(6000, 32))
     matrix[::3] = matrix[0]

@@ -20,6 +20,8 @@ WAVE = 256
 _DONE = 1
 _NO_ENTRY = np.iinfo(np.int64).max
 _NODE_MASK = (1 << 31) - 1
+_BEAM_PER_EXPANSION = 20
+_CACHED_NUMBERS = 1 << 17
 
 
 class Graph:
@@ -66,44 +68,85 @@ class Graph:
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, width: int
     ) -> np.ndarray:
-        """Best-first search: expand each beam's nearest open node until none is open."""
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, EMPTY] = True
-        beams = np.full((len(queries), width), _NO_ENTRY)
-        active, offered = np.arange(len(queries)), entries
+        """Best-first search: expand each beam's nearest open nodes until none is open.
+
+        A wide beam expands several nodes per step, and so is sorted less often.
+        """
+        # One flag per query and node. Each query's flags start with that of ``EMPTY``.
+        stride = len(layer) + 1
+        unseen = np.ones(len(queries) * stride, bool)
+        unseen[::stride] = False
+        found = np.full((len(queries), width), _NO_ENTRY)
+        active, offered, beams = np.arange(len(queries)), entries[None], found
         while len(active):
-            row, slot = np.nonzero(~seen[active[:, None], offered])
-            query, node = active[row], offered[row, slot]
-            seen[query, node] = True
-            gaps = self.vectors.take(node, axis=0)
-            gaps -= queries.take(query, axis=0)
-            distance = np.einsum("ij,ij->i", gaps, gaps).view(np.int32).astype(np.int64)
-            fresh = np.full(offered.shape, _NO_ENTRY)
-            fresh[row, slot] = distance << 32 | node << 1
-
-            merged = np.sort(np.hstack([beams[active], fresh]), axis=1)[:, :width]
-            beams[active] = merged
-            best = (merged & _DONE).argmin(axis=1)
-            is_open = beams[active, best] & _DONE == 0
-            active, best = active[is_open], best[is_open]
-            beams[active, best] |= _DONE
-            offered = layer[beams[active, best] >> 1 & _NODE_MASK]
-        return np.where(beams == _NO_ENTRY, EMPTY, beams >> 1 & _NODE_MASK)
+            offers = [beams]
+            for nodes in offered:
+                flags = nodes + (active * stride + 1)[:, None]
+                at = np.flatnonzero(unseen.take(flags))
+                unseen[flags.take(at)] = False
+                node, query = nodes.take(at), active.take(at // nodes.shape[1])
+                distance = self._distances(node, queries, query).view(np.int32).astype(np.int64)
+                offers.append(np.full(nodes.shape, _NO_ENTRY))
+                offers[-1].put(at, distance << 32 | node << 1)
+            beams = np.hstack(offers)
+            beams.sort(axis=1)
+            beams = beams[:, :width]
+
+            is_open = beams.astype(np.uint8) & _DONE == 0
+            goes_on = is_open.any(axis=1)
+            if not goes_on.all():
+                found[active[~goes_on]] = beams[~goes_on]
+                active, beams, is_open = active[goes_on], beams[goes_on], is_open[goes_on]
+            # A beam that runs out of open nodes takes its first again, which offers nothing new.
+            rows, expanded = np.arange(len(active)), []
+            for _ in range(max(width // _BEAM_PER_EXPANSION, 1)):
+                best = rows, is_open.argmax(axis=1)
+                is_open[best] = False
+                beams[best] |= _DONE
+                expanded.append(beams[best] >> 1 & _NODE_MASK)
+            offered = layer.take(np.array(expanded), axis=0)
+        return np.where(found == _NO_ENTRY, EMPTY, found >> 1 & _NODE_MASK)
+
+    def _distances(self, nodes: np.ndarray, points: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """The squared distance of each node from ``points[which]``, in cache-sized pieces.
+
+        Unlike a dot product, this still tells near copies apart in single precision.
+        """
+        distances = np.empty(len(nodes), np.float32)
+        step = max(_CACHED_NUMBERS // points.shape[1], 1)
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            gaps = self.vectors.take(nodes[some], axis=0)
+            gaps -= points.take(which[some], axis=0)
+            np.einsum("ij,ij->i", gaps, gaps, out=distances[some])
+        return distances
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Up to ``count`` neighbours per node, in diverse directions.
 
         A candidate that is closer to a chosen one than to the node only fills leftover slots.
         """
-        gaps = self.vectors[candidates] - self.vectors[nodes, None]
-        distance = np.where(candidates == EMPTY, np.inf, np.einsum("ncd,ncd->nc", gaps, gaps))
+        distance = self._distances(
+            candidates.ravel(), self.vectors, nodes.repeat(candidates.shape[1])
+        ).reshape(candidates.shape)
+        distance[candidates == EMPTY] = np.inf
         by_distance = np.arange(len(nodes))[:, None], np.argsort(distance, axis=1)
-        candidates, gaps, distance = (x[by_distance] for x in (candidates, gaps, distance))
-        hides = distance[:, :, None] < 2 * (gaps @ gaps.transpose(0, 2, 1))
-        is_hidden = candidates == EMPTY
-        for at in range(candidates.shape[1] - 1):
-            is_hidden[:, at + 1 :] |= hides[:, at, at + 1 :] & ~is_hidden[:, at, None]
-        preferred = np.argsort(is_hidden, axis=1, kind="stable")[:, :count]
+        candidates, distance = candidates[by_distance], distance[by_distance]
+
+        # Nodes come last, so that the loop over candidates works on contiguous rows.
+        width = candidates.shape[1]
+        hides = np.empty((width, width, len(nodes)), bool)
+        step = max(_CACHED_NUMBERS // (width * self.vectors.shape[1]), 1)
+        for start in range(0, len(nodes), step):
+            some = slice(start, start + step)
+            gaps = self.vectors.take(candidates[some], axis=0)
+            gaps -= self.vectors[nodes[some], None]
+            products = gaps @ gaps.transpose(0, 2, 1).copy()
+            hides[:, :, some] = (distance[some, :, None] / 2 < products).transpose(1, 2, 0)
+        is_hidden = (candidates == EMPTY).T.copy()
+        for at in range(width - 1):
+            is_hidden[at + 1 :] |= hides[at, at + 1 :] & ~is_hidden[at]
+        preferred = np.argsort(is_hidden.T, axis=1, kind="stable")[:, :count]
         return np.take_along_axis(candidates, preferred, axis=1)
 
     def _link_back(self, layer: np.ndarray, wave: np.ndarray, chosen: np.ndarray) -> None:
