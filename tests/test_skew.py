@@ -35,6 +35,12 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(skew_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
 
 
+def test_the_fields_of_a_key_may_be_nullable_on_one_side_only(spark):
+    rows = spark.range(ROWS).selectExpr("struct(7L AS id) AS key")
+    lookup = materialize(spark.range(10).selectExpr("struct(id) AS key"))
+    assert skew_join(rows, lookup, "key").count() == ROWS
+
+
 def test_even_identical_rows_are_spread(spark, skewed):
     lookup = spark.range(ROWS).selectExpr("id AS key", "-id AS value")
     assert largest_task_share(skewed.select("key").join(lookup, "key", "left")) > 0.33

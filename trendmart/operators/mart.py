@@ -22,6 +22,7 @@ from trendmart.functions.people import calendar_age, gender_name, rounded_mean
 from trendmart.operators.bags import WEIGHT, join_bags, tally
 from trendmart.operators.contenders import contenders, most_first
 from trendmart.operators.frames import smallest_row, top_per_group
+from trendmart.operators.key_counts import KeyCounts
 from trendmart.operators.skew import HotKeys
 from trendmart.scratch import materialize
 
@@ -43,12 +44,19 @@ TOP_TEXTS = 5
 
 
 class TrendsMart:
-    """The mart over one snapshot's tables, and each step on the way to it."""
+    """The mart over one snapshot's tables, and each step on the way to it.
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
-        self._tables = tables
-        self._busy_users = HotKeys(tables["Requested"], "user_id")
-        self._reused_ids = HotKeys(tables["Requested"], "request_id", multiplies=True)
+    ``key_counts`` holds, by table and column, what is known of hot keys. The rest are sampled.
+    """
+
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        key_counts: Mapping[tuple[str, str], KeyCounts] | None = None,
+    ):
+        self._tables, self._key_counts = tables, key_counts or {}
+        self._busy_users = self._hot_keys("Requested", "user_id")
+        self._reused_ids = self._hot_keys("Requested", "request_id", multiplies=True)
 
     def rows(self, as_of: date, k: int = TOP_TEXTS) -> DataFrame:
         """The mart as it is stored: in the order of the ids, but without them."""
@@ -81,8 +89,8 @@ class TrendsMart:
     def with_names(self, facts: DataFrame) -> DataFrame:
         """Join a bag to every ``trend_name`` and ``region`` name of its ids."""
         trends, regions = self._names()
-        named = join_bags(facts, trends, HotKeys(self._tables["Contains"], "trend_id"))
-        return join_bags(named, regions, HotKeys(self._tables["Lives"], "region_id"))
+        named = join_bags(facts, trends, self._hot_keys("Contains", "trend_id"))
+        return join_bags(named, regions, self._hot_keys("Lives", "region_id"))
 
     def age_statistics(self, as_of: date) -> DataFrame:
         """Request count and youngest, mean and oldest age per trend, region and pair of names.
@@ -138,6 +146,10 @@ class TrendsMart:
         ).withColumnRenamed(WEIGHT, "request_count")
         return gender_documents(top_texts(counts, k, _totals_without_texts(texts, groups)))
 
+    def _hot_keys(self, table: str, column: str, multiplies: bool = False) -> HotKeys:
+        known = self._key_counts.get((table, column))
+        return HotKeys(self._tables[table], column, multiplies, known)
+
     def _names(self) -> tuple[DataFrame, DataFrame]:
         return (
             tally(self._tables["Trend_Name"], "trend_id", F.col("name").alias("trend_name")),
@@ -165,7 +177,8 @@ class TrendsMart:
     def _request_trends(self) -> DataFrame:
         """Unless they are already weighted, repeated listings can make any request id hot."""
         ties = self._tables["Contains"]
-        hot_ids = self._reused_ids if WEIGHT in ties.columns else HotKeys(ties, "request_id")
+        is_weighted = WEIGHT in ties.columns
+        hot_ids = self._reused_ids if is_weighted else self._hot_keys("Contains", "request_id")
         return tally(hot_ids.colocate(ties), "request_id", "trend_id")
 
 

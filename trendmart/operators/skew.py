@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
+from trendmart.operators.key_counts import KeyCounts, keys_kept
 from trendmart.plan_facts import (
     broadcast_threshold,
     has_repeatable_order,
@@ -21,11 +22,6 @@ from trendmart.plan_facts import (
 )
 from trendmart.session import shuffle_partitions
 
-_MIN_SAMPLE_BYTES = 4 << 20
-_SAMPLE_BYTES_PER_PARTITION = 8 << 10
-_UNKNOWN_SIZE = 1 << 62
-_FRACTION_FOR_UNKNOWN_SIZE = 0.01
-_MULTIPLYING_KEYS = 512
 _HARMLESS_ROWS = 32
 _SALT = "_salt"
 # Floating-point sums are not among these: their last digits may differ when a task is run again.
@@ -38,11 +34,17 @@ class HotKeys:
     They are looked for once, when first needed, so one instance can serve several joins or
     iterations. Input that is small enough to broadcast fits one task however skewed it is, and
     counts as having none. But if a key ``multiplies`` its rows, it is hot in input of any size, and
-    already from a much smaller share on.
+    already from a much smaller share on. ``counts`` that are known beforehand save the search.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str], multiplies: bool = False):
-        self._rows = rows
+    def __init__(
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        multiplies: bool = False,
+        counts: KeyCounts | None = None,
+    ):
+        self._rows, self._counts = rows, counts
         self._multiplies = multiplies
         self._small_bytes = 0 if multiplies else max(broadcast_threshold(rows.sparkSession), 0)
         self._on = [on] if isinstance(on, str) else list(on)
@@ -99,9 +101,8 @@ class HotKeys:
     @property
     def _key_hash(self) -> Column:
         """Keys are cast first, because the hash depends on their type."""
-        return F.xxhash64(
-            *(F.col(name).try_cast(self._rows.schema[name].dataType) for name in self._on)
-        )
+        schema = self._rows.schema.toNullable()
+        return F.xxhash64(*(F.col(name).try_cast(schema[name].dataType) for name in self._on))
 
     @property
     def _salts(self) -> int:
@@ -124,23 +125,11 @@ class HotKeys:
         """
         if self._is_small:
             return {}
-        budget = max(_MIN_SAMPLE_BYTES, _SAMPLE_BYTES_PER_PARTITION * self._partitions)
-        fraction = (
-            min(1.0, budget / self._size)
-            if self._size < _UNKNOWN_SIZE
-            else _FRACTION_FOR_UNKNOWN_SIZE
-        )
-        sample = (
-            self._rows.select(*self._on)
-            .sample(fraction, seed=0)
-            .select(F.xxhash64(*self._on).alias("key"))
-        )
-        filling = 2 * self._partitions
-        most = max(filling, _MULTIPLYING_KEYS) if self._multiplies else filling
-        counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).head(most + 1))
-        total = counts.pop(None, 0)
-        least = min(total / filling, max(total / most, _HARMLESS_ROWS * fraction, 2))
-        return {key: count / total for key, count in counts.items() if count > least}
+        counts = self._counts or KeyCounts.sample(self._rows, self._on)
+        total, filling = counts.total, 2 * self._partitions
+        most = keys_kept(self._rows.sparkSession) if self._multiplies else filling
+        least = min(total / filling, max(total / most, _HARMLESS_ROWS, 2 * counts.step))
+        return {key: count / total for key, count in counts.frequent.items() if count > least}
 
 
 def skew_join(

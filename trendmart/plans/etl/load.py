@@ -17,6 +17,11 @@ from trendmart.sources.tables import STAGED_DAY, read_staged
 from trendmart.sources.warehouse import Warehouse
 
 QUARANTINE = "quarantine.Rejected_Records"
+# The columns in which the mart looks for hot keys.
+JOIN_KEYS = {
+    "anchor_model.Requested": ("user_id", "request_id"),
+    "anchor_model.Contains": ("request_id",),
+}
 
 
 def anchor_table(name: str) -> str:
@@ -91,7 +96,7 @@ def load_staged(
         # The datasets that this load does not read keep their quarantined rows.
         others = warehouse.read(QUARANTINE, snapshot_date).where(~F.col("dataset").isin(*screened))
         outputs[QUARANTINE] = outputs[QUARANTINE].unionByName(materialize(others))
-    warehouse.replace_tables(outputs, snapshot_date)
+    warehouse.replace_tables(outputs, snapshot_date, counted=JOIN_KEYS)
 
 
 def stored_tables(

@@ -12,7 +12,7 @@ from trendmart.model import MODEL, Dataset, Model
 from trendmart.operators.anchor import LOAD_DATE, project, resolve, stamp
 from trendmart.operators.fingerprints import hash_total
 from trendmart.operators.screening import accepted
-from trendmart.plans.etl.load import QUARANTINE, anchor_table, load_outputs, parse_once
+from trendmart.plans.etl.load import JOIN_KEYS, QUARANTINE, anchor_table, load_outputs, parse_once
 from trendmart.scratch import materialize_and_measure
 from trendmart.session import run_concurrently
 from trendmart.sources.progress import Progress
@@ -67,8 +67,9 @@ class ResumableLoad:
         self._store_all(self.pending())
         if not self._progress.is_finished(_SEALED):
             self._store_all([_TIES])
+            steps = [*self._plan["steps"], _TIES]
             for table in self._tables:
-                self._warehouse.seal(table, self._load)
+                self._warehouse.seal(table, self._load, steps if table in JOIN_KEYS else ())
             self._progress.finish(_SEALED)
 
     def restart(self) -> None:
@@ -89,8 +90,8 @@ class ResumableLoad:
 
     def store(self, step: str, max_tables: int | None = None) -> None:
         """Write one step. With ``max_tables``, stop after that many, as a crash would."""
-        outputs = self._outputs(step)
-        self._warehouse.replace_tables(dict(list(outputs.items())[:max_tables]), self._load, step)
+        outputs = dict(list(self._outputs(step).items())[:max_tables])
+        self._warehouse.replace_tables(outputs, self._load, step, JOIN_KEYS)
         if max_tables is None:
             self._progress.finish(step)
 

@@ -3,23 +3,28 @@
 A table is laid out as ``<root>/<namespace>/<Table>/load=<name>/``. A *load* is the unit of
 replacement: usually a snapshot day, sometimes a chunk or a micro-batch. Writing a load again
 replaces its rows and no others, which makes every job safe to rerun after a failure. A load that is
-written in several steps has a subfolder for each *part*, and is sealed after the last.
+written in several steps has a subfolder for each *part*, and is sealed after the last. The counts of
+a load's most frequent join keys can be stored with it, so that readers need not look for hot ones.
 """
 
 import json
+import operator
 import re
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from trendmart.operators.key_counts import KeyCounter, KeyCounts, counts_from_json, counts_to_json
 from trendmart.session import run_concurrently
 from trendmart.storage import MARK_SUCCESS, SUCCESS_MARKER, StoragePath
 
 LOAD = "load"
+_KEY_COUNTS = "_key_counts.json"
 _TABLE_NAME = re.compile(r"(\w+)\.(\w+)", re.ASCII)
 # The characters that Spark percent-encodes in the names of partition folders.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -81,30 +86,66 @@ class Warehouse:
         schema = self.schema(table).add(LOAD, StringType())
         return self.spark.read.schema(schema).parquet(str(self.location(table)))
 
+    def key_counts(self, table: str, load: object, part: str = "") -> dict[str, KeyCounts]:
+        """The counts of the columns that were counted when a load, or a part of it, was written."""
+        file = self.location(table, load) / part / _KEY_COUNTS
+        text = file.read_text() if file.exists() else ""
+        return counts_from_json(text) if text else {}
+
     def append(self, table: str, rows: DataFrame, load: object) -> None:
-        """Add rows to a load, keeping all that is there. An empty frame writes nothing."""
+        """Add rows to a load, which outdates its key counts. An empty frame writes nothing."""
         rows = self._conform(table, rows)
         if not rows.isEmpty():
+            if self.key_counts(table, load):
+                (self.location(table, load) / _KEY_COUNTS).write_text("")
             self._write(rows, self.location(table, load), "append")
 
-    def replace(self, table: str, rows: DataFrame, load: object, part: str = "") -> None:
-        """Make ``rows`` the content of one load, or of one part of it, also if there are none."""
-        self._write(self._conform(table, rows), self.location(table, load) / part, "overwrite")
+    def replace(
+        self, table: str, rows: DataFrame, load: object, part: str = "", counted: Sequence[str] = ()
+    ) -> None:
+        """Make ``rows`` the content of one load, or of one part of it, also if there are none.
 
-    def replace_tables(self, tables: dict[str, DataFrame], load: object, part: str = "") -> None:
+        The frequent keys of the ``counted`` columns are found on the way; see ``key_counts``.
+        """
+        rows, folder = self._conform(table, rows), self.location(table, load) / part
+        if not counted:
+            self._write(rows, folder, "overwrite")
+            return
+        counter = KeyCounter(rows, counted)
+        self._write(counter.rows, folder, "overwrite")
+        (folder / _KEY_COUNTS).publish_text(counts_to_json(counter.counts()))
+
+    def replace_tables(
+        self,
+        tables: dict[str, DataFrame],
+        load: object,
+        part: str = "",
+        counted: Mapping[str, Sequence[str]] | None = None,
+    ) -> None:
         """Replace the same load or part of several tables, side by side."""
-        run_concurrently(
-            self.spark, lambda name: self.replace(name, tables[name], load, part), tables
-        )
+
+        def replace(name: str) -> None:
+            self.replace(name, tables[name], load, part, (counted or {}).get(name, ()))
+
+        run_concurrently(self.spark, replace, tables)
 
     def reopen(self, tables: Iterable[str], load: object) -> None:
         """Empty a load of some tables. It counts as half-written until it is sealed again."""
         folders = [self.location(table, load) for table in tables]
         run_concurrently(self.spark, StoragePath.begin_output, filter(StoragePath.exists, folders))
 
-    def seal(self, table: str, load: object) -> None:
-        """Declare that all parts of a load are written."""
-        self.location(table, load).finish_output()
+    def seal(self, table: str, load: object, counted_parts: Iterable[str] = ()) -> None:
+        """Declare that all parts of a load are written, and add up the key counts of the parts.
+
+        Parts that the table does not have are passed over. A column needs counts in all others.
+        """
+        folder = self.location(table, load)
+        parts = [self.key_counts(table, load, p) for p in counted_parts if (folder / p).exists()]
+        if parts:
+            columns = set.intersection(*map(set, parts))
+            totals = {name: reduce(operator.add, (p[name] for p in parts)) for name in columns}
+            (folder / _KEY_COUNTS).write_text(counts_to_json(totals))
+        folder.finish_output()
 
     def publish(self, table: str, rows: DataFrame, load: object = "current") -> DataFrame:
         """Replace one load and return its stored rows."""
