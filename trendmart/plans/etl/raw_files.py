@@ -15,7 +15,13 @@ from trendmart.operators.screening import REJECT_REASON, rejected, screen_text
 from trendmart.plans.etl.load import QUARANTINE, anchor_table, load_outputs, parse_once
 from trendmart.scratch import materialize, output_folder
 from trendmart.session import run_concurrently
-from trendmart.sources.csv_records import LINEAGE, dataset_of_object, read_dataset, select_files
+from trendmart.sources.csv_records import (
+    LINEAGE,
+    dataset_of_object,
+    read_dataset,
+    read_headers,
+    select_files,
+)
 from trendmart.sources.tables import read_table
 from trendmart.sources.warehouse import LOAD, Warehouse
 
@@ -52,7 +58,11 @@ def load_buckets(
     lacking = missing_datasets(records, model)
     complete = _without_gaps(lacking)
     loadable = records.where(F.col("bucket_name").isin(complete))
-    raw = {name: read_dataset(loadable, dataset) for name, dataset in model.datasets.items()}
+    headers = materialize(read_headers(loadable))
+    raw = {
+        name: read_dataset(loadable, dataset, headers=headers)
+        for name, dataset in model.datasets.items()
+    }
     outputs = load_outputs(
         parse_once(warehouse.spark, raw, model), model.tables, load_time, model, ["bucket_name"]
     )

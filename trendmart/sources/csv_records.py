@@ -45,23 +45,33 @@ def select_files(
     return records
 
 
-def read_dataset(records: DataFrame, dataset: Dataset, prefix: str | None = None) -> DataFrame:
+def read_headers(records: DataFrame) -> DataFrame:
+    """``bucket_name, object_name, header``: the column names of every file that has them."""
+    header = csv_fields(F.col("csv_text")).alias("header")
+    return records.where(F.col("record_no") == 0).select(*FILE, header)
+
+
+def read_dataset(
+    records: DataFrame,
+    dataset: Dataset,
+    prefix: str | None = None,
+    headers: DataFrame | None = None,
+) -> DataFrame:
     """The records of all files with the dataset's prefix, as raw text with their lineage.
 
     A record is malformed if its file has no header, its quoting is broken, or its field count is
-    not the header's. Empty fields, and fields that the header lacks, are null.
+    not the header's. Empty fields, and fields that the header lacks, are null. Several datasets can
+    share the stored result of ``read_headers`` as ``headers``.
     """
-    files = records.where(
-        F.col("object_name").startswith(dataset.file_prefix if prefix is None else prefix)
-    )
-    files = files.withColumn("fields", csv_fields(F.col("csv_text")))
-    places = [F.array_position("fields", name).cast("int") - 1 for name in dataset.header]
-    headers = files.where(F.col("record_no") == 0).select(
+    is_own = F.col("object_name").startswith(dataset.file_prefix if prefix is None else prefix)
+    files = records.where(is_own).withColumn("fields", csv_fields(F.col("csv_text")))
+    places = [F.array_position("header", name).cast("int") - 1 for name in dataset.header]
+    layouts = (read_headers(records) if headers is None else headers).where(is_own).select(
         *FILE,
-        F.array_size("fields").alias("width"),
+        F.array_size("header").alias("width"),
         F.array(*places).alias("places"),
     )
-    bound = skew_join(files.where(F.col("record_no") > 0), headers, FILE, "left")
+    bound = skew_join(files.where(F.col("record_no") > 0), layouts, FILE, "left")
     return bound.select(
         *LINEAGE,
         *(
