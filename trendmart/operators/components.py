@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmart.operators.skew import skew_join
-from trendmart.scratch import materialize, materialize_and_count
+from trendmart.scratch import materialize, materialize_and_count, release
 from trendmart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,7 +50,9 @@ def components(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> Data
     while remaining or not passes:
         leaders = materialize(_choose_leaders(links, len(passes), links_per_block))
         passes.append(leaders)
-        links, remaining = materialize_and_count(_contract(links, leaders))
+        contracted, remaining = materialize_and_count(_contract(links, leaders))
+        release(links)
+        links = contracted
 
     resolved = passes.pop()
     for leaders in reversed(passes):
