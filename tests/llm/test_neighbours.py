@@ -64,6 +64,17 @@ def test_shards_and_blocks_merge_to_high_recall_despite_a_hot_vector(spark):
     assert recall(index.search(queries, beam=32, block_rows=100), exact) >= 0.95
 
 
+def test_a_reused_id_and_a_repeated_row_fill_neither_a_shard_nor_a_beam(spark):
+    matrix = np.random.default_rng(0).normal(size=(600, 8))
+    reused = [(0, (matrix[0] + noise / 1000).tolist()) for noise in matrix]
+    rows = [*enumerate(matrix.tolist()), *reused, *[(1, matrix[1].tolist())] * 600]
+    index = VectorIndex.build(vectors_of(spark, rows), shard_rows=300)
+    assert max(size for _, size in rows_of(index.nodes.groupBy("shard").count())) <= 300
+    query, expected = vectors_of(spark, rows[:1]), list(brute_force(rows[:600], 600))
+    assert_same_rows(index.search(query, beam=16), expected)
+    assert_same_rows(index.search_exactly(query), expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(5, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [0.0, 1e-300]), (3, [0.0, 1e-300])]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]

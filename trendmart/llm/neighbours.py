@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, from one HNSW graph per shard.
 
-Vectors are dealt into shards of a fixed size by a hash of their id, so that copies of one vector
-spread evenly, and one task builds each graph. Blocks of queries then meet every shard, and the best
-of the shards' results are kept. A task holds one shard and one block, whatever the table's size.
+Vectors are dealt into shards of a fixed size by a hash of the whole row, so that copies of one
+vector and uses of one id spread evenly, and one task builds each graph. Blocks of queries then meet
+every shard, and the best of the shards' results are kept. A task holds one shard and one block,
+whatever the table's size.
 """
 
 import math
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from trendmart.llm.batches import offsets_of, owners, ranges, run_lengths, run_starts
+from trendmart.functions.columns import or_zero
+from trendmart.llm.batches import offsets_of, ranges, run_lengths, run_starts
 from trendmart.llm.hnsw import EMPTY, WAVE, Graph
 from trendmart.operators.frames import top_per_group
 from trendmart.scratch import materialize
@@ -48,13 +50,12 @@ class VectorIndex:
         """
         if shard_rows < 1 or links < 2 or beam < 1:
             raise ValueError("shard_rows and beam must be positive, and links at least 2")
-        vectors = usable_vectors(vectors)
-        shards = max(math.ceil(vectors.count() / shard_rows), 1)
+        vectors, shards = _deal(usable_vectors(vectors), "shard", shard_rows)
         schema = (
             "shard int, node int, vec_ids array<bigint>, "
             f"embedding {dict(vectors.dtypes)['embedding']}, neighbours array<int>"
         )
-        dealt = vectors.withColumns({"shard": _deal(shards), "draw": F.hash("vec_id")})
+        dealt = vectors.withColumn("draw", F.hash("vec_id", "embedding"))
 
         def build(shard: pa.Table) -> pa.Table:
             return _build_shard(shard, links, beam)
@@ -78,11 +79,10 @@ class VectorIndex:
         return self._match(queries, k, block_rows, partial(_scan, count=k + 1))
 
     def _match(self, queries: DataFrame, k: int, block_rows: int, propose: Callable) -> DataFrame:
-        queries = usable_vectors(queries)
-        blocks = max(math.ceil(queries.count() / block_rows), 1)
+        queries, blocks = _deal(usable_vectors(queries), "block", block_rows)
         shards = (self.nodes.agg(F.max("shard")).first()[0] or 0) + 1
         left = self.nodes.withColumn("block", _each(blocks))
-        right = queries.withColumn("block", _deal(blocks)).withColumn("shard", _each(shards))
+        right = queries.withColumn("shard", _each(shards))
         left, right = (_spread(side, shards * blocks, "shard", "block") for side in (left, right))
 
         def match_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -111,8 +111,18 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
-def _deal(parts: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
+def _deal(vectors: DataFrame, name: str, part_rows: int) -> tuple[DataFrame, int]:
+    """Give each row the number of a part of about ``part_rows``; also return how many there are.
+
+    Equal rows would fill one part, so they are reduced to one. The ids alone tell whether there can
+    be any, which usually spares the vectors that shuffle.
+    """
+    uses = vectors.groupBy("vec_id").count()
+    n_rows, n_ids = uses.agg(or_zero(F.sum("count")), F.count("*")).first()
+    parts = max(math.ceil(n_rows / part_rows), 1)
+    distinct = vectors if n_rows == n_ids else vectors.distinct()
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(parts)).cast("int")
+    return distinct.withColumn(name, part), parts
 
 
 def _each(parts: int) -> Column:
@@ -193,32 +203,50 @@ def _scan(shard: pa.Table, vectors: np.ndarray, count: int) -> Callable:
     return propose
 
 
-def _match_tile(shard: pa.Table, block: pa.Table, k: int, proposer: Callable) -> pa.Table:
-    """Score the proposed nodes exactly, and keep each query's best ``k`` ids among them."""
+def _match_tile(nodes: pa.Table, block: pa.Table, k: int, proposer: Callable) -> pa.Table:
+    """Each query's best ``k`` ids among the nodes that are proposed for it.
+
+    If reused ids leave fewer than ``k`` among those, the query is compared with the whole shard.
+    """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(shard) and len(block):
-        shard = shard.sort_by("node")
-        vectors, members = _matrix(shard["embedding"]), pc.list_flatten(shard["vec_ids"]).to_numpy()
-        copies = pc.list_value_length(shard["vec_ids"]).to_numpy()
-        norms, first_member = np.linalg.norm(vectors, axis=1), offsets_of(copies)
-        propose = proposer(shard, vectors)
+    if len(nodes) and len(block):
+        nodes = nodes.sort_by("node")
+        shard, everyone = _Shard(nodes), np.arange(len(nodes))
+        propose = proposer(nodes, shard.vectors)
         for start in range(0, len(block), WAVE):
             wave = block.slice(start, WAVE)
-            queries = _matrix(wave["embedding"])
-            query, node = propose(queries)
-            products = (queries[query] * vectors[node]).sum(axis=1)
-            score = products / (np.linalg.norm(queries, axis=1)[query] * norms[node])
-            # Of equal vectors, only the k smallest ids other than the query's own can win.
-            contenders = np.minimum(copies[node], k + 1)
-            pair, vec_id = owners(contenders), members[ranges(first_member[node], contenders)]
-            found.append(_best(wave["vec_id"].to_numpy()[query[pair]], vec_id, score[pair], k))
+            ids, queries = wave["vec_id"].to_numpy(), _matrix(wave["embedding"])
+            matches = [shard.best(ids, queries, *propose(queries), k)]
+            for short in np.flatnonzero(np.bincount(matches[0][0], minlength=len(wave)) < k):
+                matches.append(shard.best(ids, queries, np.full_like(everyone, short), everyone, k))
+            found += [(ids[query], vec_id, score) for query, vec_id, score in matches]
     return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score"])
 
 
-def _best(query_id: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int) -> tuple:
-    order = np.lexsort((-score, vec_id, query_id))
-    order = order[run_starts(query_id[order]) | run_starts(vec_id[order])]
-    order = order[query_id[order] != vec_id[order]]
-    order = order[np.lexsort((-score[order], query_id[order]))]
-    kept = order[ranges(0, run_lengths(run_starts(query_id[order]))) < k]
-    return query_id[kept], vec_id[kept], score[kept]
+class _Shard:
+    """The vectors of a shard's nodes, and the ids that each stands for."""
+
+    def __init__(self, nodes: pa.Table):
+        self.vectors = _matrix(nodes["embedding"])
+        self._norms = np.linalg.norm(self.vectors, axis=1)
+        self._members = pc.list_flatten(nodes["vec_ids"]).to_numpy()
+        self._copies = pc.list_value_length(nodes["vec_ids"]).to_numpy()
+        self._first_member = offsets_of(self._copies)
+
+    def best(
+        self, ids: np.ndarray, queries: np.ndarray, query: np.ndarray, node: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Score the pairs ``query, node`` exactly, and keep each query's best ``k`` other ids."""
+        products = (queries[query] * self.vectors[node]).sum(axis=1)
+        score = products / (np.linalg.norm(queries, axis=1)[query] * self._norms[node])
+        # Of equal vectors, only the k smallest ids other than the query's own can win.
+        contenders = np.minimum(self._copies[node], k + 1)
+        vec_id = self._members[ranges(self._first_member[node], contenders)]
+        query, score = query.repeat(contenders), score.repeat(contenders)
+
+        order = np.lexsort((-score, vec_id, query))
+        order = order[run_starts(query[order]) | run_starts(vec_id[order])]
+        order = order[ids[query[order]] != vec_id[order]]
+        order = order[np.lexsort((-score[order], query[order]))]
+        kept = order[ranges(0, run_lengths(run_starts(query[order]))) < k]
+        return query[kept], vec_id[kept], score[kept]
