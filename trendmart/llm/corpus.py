@@ -1,10 +1,18 @@
 """How the operators see a table of documents."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmart.operators.key_counts import KeyCounts
+from trendmart.operators.skew import HotKeys
+from trendmart.plan_facts import is_broadcastable
+from trendmart.session import shuffle_partitions
+
 KEY_TYPE = "struct<doc_id:bigint,content:bigint>"
 FOLDS = 5
+_LEAST_SIGHTINGS = 8
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -38,6 +46,31 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().cast(KEY_TYPE).alias("key"), F.struct("*").alias("row"))
 
 
+class DocumentJoin:
+    """Joins findings to the documents that they were made in, even if one row is repeated often.
+
+    Such a row's key is salted. Looking for it would read every text, so the ids are sampled first:
+    a key can only be hot if its id is.
+    """
+
+    def __init__(self, docs: DataFrame):
+        self._docs, self._hot_keys = docs, HotKeys(keyed_texts(docs), "key")
+
+    def __call__(self, rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows``, one per document, to ``findings`` that have one row per ``key``."""
+        if self._has_hot_id:
+            return self._hot_keys.join(rows, findings, how)
+        return rows.join(findings, "key", how)
+
+    @cached_property
+    def _has_hot_id(self) -> bool:
+        if is_broadcastable(self._docs):
+            return False
+        ids = KeyCounts.sample(self._docs, ["doc_id"])
+        half_a_task = ids.total / shuffle_partitions(self._docs.sparkSession) / 2
+        return max(ids.frequent.values(), default=0) > max(half_a_task, _LEAST_SIGHTINGS * ids.step)
+
+
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id``, as text, leaves the remainder ``fold`` when divided by 5.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
-from trendmart.llm.corpus import keyed_rows, keyed_texts, text_or_empty
+from trendmart.llm.corpus import DocumentJoin, keyed_rows, keyed_texts, text_or_empty
 from trendmart.operators.skew import many_to_many_join, skew_join
 from trendmart.scratch import materialize, materialize_and_measure
 
@@ -56,18 +56,14 @@ def contamination(
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
     )
-    return (
-        keyed_texts(docs)
-        .select("key", F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words"))
-        .join(_runs(hits), "key", "left")
-        .join(item_ids, "key", "left")
-        .select(
-            "key.doc_id",
-            "n_words",
-            or_zero("n_hit").alias("n_hit"),
-            F.coalesce("spans", F.array()).alias("spans"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-        )
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("bigint").alias("n_words")
+    findings = _runs(hits).join(item_ids, "key", "left")
+    return DocumentJoin(docs)(keyed_texts(docs).select("key", n_words), findings, "left").select(
+        "key.doc_id",
+        "n_words",
+        or_zero("n_hit").alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
 
@@ -80,7 +76,7 @@ def drop_contaminated(
     """The rows in which ``contamination`` finds no hit, with all their columns."""
     hits = _BenchmarkIndex(benchmark, window_words, broadcast_bytes).occurrences(docs)
     contaminated = materialize(hits.select("key").distinct())
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    return DocumentJoin(docs)(keyed_rows(docs), contaminated, "left_anti").select("row.*")
 
 
 class _BenchmarkIndex:
@@ -124,7 +120,7 @@ class _BenchmarkIndex:
                 .agg(F.collect_set(F.struct(start.alias("start"), length)).alias("candidates"))
             )
             passages = materialize(
-                _with_words(texts.join(candidates, "key"))
+                _with_words(DocumentJoin(docs)(texts, candidates))
                 .select("key", "words", F.inline("candidates"))
                 .select("key", "start", "length", passage.alias("window"))
             )

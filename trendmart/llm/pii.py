@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
-from trendmart.llm.corpus import keyed_rows, keyed_texts, text_or_empty
+from trendmart.llm.corpus import DocumentJoin, keyed_rows, keyed_texts, text_or_empty
 from trendmart.llm.mentions import KINDS, UNKNOWN, context_words, find_mentions, may_have_mentions
 from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.plan_facts import is_broadcastable
@@ -54,11 +54,8 @@ def personal_data(
     span = F.struct("kind", "start", "end").alias("span")
     ordered = F.array_sort(F.collect_list(F.struct("start", precedence, span)))
     found = _spans(docs, seeds, settings).groupBy("key").agg(ordered["span"].alias("spans"))
-    return (
-        keyed_texts(docs)
-        .join(found, "key", "left")
-        .select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
-    )
+    joined = DocumentJoin(docs)(keyed_texts(docs).select("key"), found, "left")
+    return joined.select("key.doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
 def redact(
@@ -95,8 +92,7 @@ def redact(
     # Most texts cannot hold a mention, and so need not be shuffled for the join.
     is_suspect = may_have_mentions(text_or_empty())
     return docs.where(~is_suspect).union(
-        keyed_rows(docs.where(is_suspect))
-        .join(edits, "key", "left")
+        DocumentJoin(docs)(keyed_rows(docs.where(is_suspect)), edits, "left")
         .withColumn("blocks", F.when(is_edited, blocks))
         .withColumn("row", F.col("row").withField("text", F.coalesce(edited, text)))
         .select("row.*")

@@ -31,7 +31,7 @@ from trendmart.llm.batches import (
     text_blocks,
     whole_groups,
 )
-from trendmart.llm.corpus import KEY_TYPE, keyed_texts
+from trendmart.llm.corpus import KEY_TYPE, DocumentJoin, keyed_texts
 from trendmart.llm.deep_shallow import sort_suffixes
 from trendmart.scratch import materialize
 from trendmart.session import ship_with_tasks
@@ -64,9 +64,10 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_rows: int = 16_384
         raise ValueError(f"window must be at least {_SHORTEST_WINDOW} bytes")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     runs = materialize(texts.mapInArrow(partial(_runs, window=window), _RUNS))
-    # Both joins read the same shuffle of the texts.
+    # Unless a row is hot, both joins read the same shuffle of the texts.
+    join = DocumentJoin(docs)
     findings = (
-        texts.join(_wanted_runs(runs, bucket_rows), "key")
+        join(texts, _wanted_runs(runs, bucket_rows))
         .mapInArrow(_fetch, _FETCHED)
         .repartition("bucket")
         .sortWithinPartitions("bucket")
@@ -77,7 +78,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, bucket_rows: int = 16_384
         .groupBy("key")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removals"))
     )
-    return texts.join(removals, "key", "left").mapInArrow(_remove, _RESULT)
+    return join(texts, removals, "left").mapInArrow(_remove, _RESULT)
 
 
 def _wanted_runs(runs: DataFrame, bucket_rows: int) -> DataFrame:
