@@ -33,7 +33,7 @@ def hot_keys(warehouse, column):
 @pytest.mark.parametrize("rows", [0, 3_000, 1_500_000])
 def test_a_write_finds_the_hot_keys_that_a_scan_finds(spark, root, rows):
     warehouse = Warehouse(root)
-    warehouse.replace(TABLE, skewed(spark, rows), DAY, counted=["id", "key"])
+    warehouse.replace(TABLE, skewed(spark, rows), DAY, counted=["id", "key", "absent"])
     assert hot_keys(warehouse, "key") == ({7, None} if rows else set())
     assert hot_keys(warehouse, "id") == set()
     stored = warehouse.key_counts(TABLE, DAY)["key"]

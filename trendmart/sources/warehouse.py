@@ -105,9 +105,11 @@ class Warehouse:
     ) -> None:
         """Make ``rows`` the content of one load, or of one part of it, also if there are none.
 
-        The frequent keys of the ``counted`` columns are found on the way; see ``key_counts``.
+        The frequent keys of the ``counted`` columns are found on the way; see ``key_counts``. One
+        that the table lacks, say because a model renames it, is passed over.
         """
         rows, folder = self._conform(table, rows), self.location(table, load) / part
+        counted = [name for name in counted if name in rows.columns]
         if not counted:
             self._write(rows, folder, "overwrite")
             return
