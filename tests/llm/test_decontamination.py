@@ -89,6 +89,12 @@ def test_an_empty_side(spark, docs, items):
     assert sorted(rows_of(found), key=repr) == sorted(brute_force(docs, items), key=repr)
 
 
+def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
+    docs = [(code, f"short{chr(code)}item") for code in [*range(0x180), 0x2028, 0x1F600]]
+    found = contamination(documents(spark, docs), benchmark(spark, ITEMS))
+    assert sorted(rows_of(found), key=repr) == sorted(brute_force(docs, ITEMS), key=repr)
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, DOCS)
     kept = drop_contaminated(docs, benchmark(spark, ITEMS))

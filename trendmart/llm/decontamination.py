@@ -22,8 +22,10 @@ from trendmart.scratch import materialize, materialize_and_measure
 
 WINDOW_WORDS = 10
 BROADCAST_BYTES = 32 << 20
-# Digits, letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters. Java looks listed characters up in a table, whereas it would
+# test a class of ranges one range after the other.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _SHINGLE_WORDS = 2
 # What a word of a window takes in a hash table, beyond its own bytes.
