@@ -1,5 +1,7 @@
 """The command line."""
 
+import logging
+
 import pytest
 
 from tests.support import rows_of
@@ -34,3 +36,9 @@ def test_the_daily_job_fills_a_warehouse_that_sql_can_query(tiny_dir, root, caps
     )
     main(["sql", str(root), query, "--date", "2025-01-01", "--param", "trend", "food"])
     assert "|       5|" in capsys.readouterr().out
+
+
+def test_a_command_leaves_the_callers_log_level_alone(spark, tiny_dir, caplog):
+    caplog.set_level(logging.ERROR, "trendmart")
+    main(["table_row_counts", tiny_dir, "--tables", "staged_users"])
+    assert logging.getLogger("trendmart").level == logging.ERROR

@@ -42,8 +42,13 @@ def run_one_of(jobs: dict[str, Job], program: str, argv: Sequence[str] | None =
 
 def _run(arguments: argparse.Namespace) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("trendmart").setLevel(logging.INFO)
-    result = arguments.run(build_session(arguments.master), arguments)
+    log = logging.getLogger("trendmart")
+    level = log.level
+    log.setLevel(logging.INFO)
+    try:
+        result = arguments.run(build_session(arguments.master), arguments)
+    finally:
+        log.setLevel(level)
     if result is not None and arguments.save:
         result.write.parquet(arguments.save)
     elif result is not None:
