@@ -5,9 +5,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, frame
+from tests.support import assert_matches_sql, assert_same_rows, frame, shuffled_bytes
 from trendmart.catalog import all_jobs
 from trendmart.definitions import definition
+from trendmart.scratch import materialize
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.aggregates import TopTextBoard, TrendSessions
@@ -120,3 +121,28 @@ def test_user_batches_are_appended_until_their_bucket_is_condensed(spark, root):
     assert len({*rewritten(sink)}) == 1 and sink.read().count() == 100
     changed = sink.read().where("username != 'name2'").select("user_id", "username", "first_seen")
     assert_same_rows(changed, [(7, "name3", date(2024, 1, 1))])
+
+
+def numbered_searches(spark, number):
+    """Made up for the test: 30,000 searches, where those with the same ``number`` are copies."""
+    rows = spark.range(30_000).selectExpr(f"{number} AS n").selectExpr(
+        "n % 100 AS user_id",
+        "n AS request_id",
+        "sha2(string(n), 512) AS text",
+        "if(n % 2 = 0, NULL, TIMESTAMP_NTZ '2024-10-01') AS request_date",
+    )
+    return materialize(rows)
+
+
+def test_new_searches_are_shuffled_only_once(spark, root):
+    batch = numbered_searches(spark, "id")
+    once = shuffled_bytes(spark, lambda: materialize(batch.repartition("request_id")))
+    assert shuffled_bytes(spark, lambda: DistinctSearches(root).apply(batch, 0)) < 1.5 * once
+
+
+def test_sliced_days_and_a_much_copied_search_are_stored_once(spark, root, at_scale, monkeypatch):
+    monkeypatch.setattr("trendmart.streaming.loads.ROWS_PER_TASK", 3_000)
+    rows, sink = numbered_searches(spark, "if(id % 3 = 0, 7, id)"), DistinctSearches(root)
+    for batch_id, batch in enumerate([rows.where("user_id < 30"), rows.limit(0), rows]):
+        sink.apply(batch, batch_id)
+    assert_same_rows(sink.read(), rows.distinct())

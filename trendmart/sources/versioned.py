@@ -100,16 +100,19 @@ class VersionedTable:
         replacing: Iterable[str] = (),
         notes: dict | None = None,
         base: int | None = None,
+        rebalance: bool = True,
+        order: Sequence[str] = (),
     ) -> None:
         """Drop the partitions in ``replacing``, add ``rows`` and update the notes, in one step.
 
         With ``base``, do so to the rows of that version, undoing the later ones. A known batch is
-        skipped.
+        skipped. Rows that are already grouped by partition need no ``rebalance``. Each file is
+        sorted by ``order``.
         """
         if not self.has_batch(batch):
-            if self._is_partitioned:
+            if self._is_partitioned and rebalance:
                 rows = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
-            self.publish(batch, self.stage(rows), replacing, notes, base)
+            self.publish(batch, self.stage(rows, order), replacing, notes, base)
 
     def stage(
         self, rows: DataFrame, order: Sequence[str] = (), rows_per_file: int | None = None

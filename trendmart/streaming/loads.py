@@ -1,5 +1,8 @@
 """Streams that load rows: requests, distinct searches, current users and ties."""
 
+import json
+import math
+from collections import Counter
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +11,15 @@ from pyspark.sql import functions as F
 from trendmart.functions.columns import not_null
 from trendmart.functions.times import day_of, week_of
 from trendmart.model import MODEL
-from trendmart.operators.frames import union_all
+from trendmart.operators.frames import shuffle_by, union_all
 from trendmart.operators.history import SNAPSHOT
 from trendmart.operators.screening import REJECT_REASON, screen_typed
 from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
-from trendmart.operators.skew import skew_join
+from trendmart.operators.skew import ROWS_PER_TASK, HotKeys, skew_join
+from trendmart.plan_facts import broadcast_threshold
 from trendmart.plans.etl.chunk_load import REQUEST_TABLES
 from trendmart.plans.etl.load import anchor_table, load_outputs
-from trendmart.scratch import materialize, output_folder, release
+from trendmart.scratch import output_folder
 from trendmart.session import run_concurrently
 from trendmart.sources.tables import SCHEMAS, read_table, read_tables
 from trendmart.sources.versioned import MAX_FOLDERS, VersionedTable
@@ -25,6 +29,7 @@ from trendmart.streaming.runner import BatchSink, Replay, drain_with_restart, re
 
 SEARCHES, LISTINGS = MODEL.datasets["REQUESTED"], MODEL.datasets["CONTAINS"]
 LISTING_LIFE_DAYS = 14
+_HASH_BYTES = 16
 
 
 class RequestLoader(BatchSink):
@@ -70,8 +75,8 @@ def stream_request_load(
 class DistinctSearches(BatchSink):
     """Stores each distinct search once, however far apart its copies arrive.
 
-    Copies share their time, so a batch is compared only with the stored days that it touches, and
-    there only with the rows that have one of its hashes.
+    Copies share their time, so a batch is compared only with the stored days that it touches. One
+    shuffle, by slices of those days, both brings copies together and lays out the new rows' files.
     """
 
     def __init__(self, root: StoragePath):
@@ -79,17 +84,44 @@ class DistinctSearches(BatchSink):
         self._table = VersionedTable(self.folder / "table", SEARCHES.schema, day_of("request_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.where(not_null("request_id")).distinct())
-        row_hash = F.xxhash64(*SEARCHES.columns)
-        stored = self._table.read(self._table.partitions_of(arrived)).join(
-            arrived.select(row_hash.alias("wanted")), row_hash == F.col("wanted"), "left_semi"
-        )
-        self._table.append(batch_id, arrived.select(SEARCHES.columns).subtract(stored))
-        release(arrived)
+        if not self._table.has_batch(batch_id):
+            arrived = batch.where(not_null("request_id")).select(*SEARCHES.columns)
+            # Equal texts side by side compress better, in the files and in later shuffles.
+            self._table.commit(batch_id, self._unseen(arrived), rebalance=False, order=["text"])
+        self._table.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def _unseen(self, arrived: DataFrame) -> DataFrame:
+        """The distinct rows that are not stored yet."""
+        day, row_hash = self._table.partition, F.xxhash64(*SEARCHES.columns)
+        sizes = self._rows_per_day(arrived)
+        stored = self._table.read(sizes)
+        if _HASH_BYTES * sizes.total() <= broadcast_threshold(arrived.sparkSession):
+            hashes = F.broadcast(arrived.select(row_hash.alias("wanted")))
+            stored = stored.join(hashes, row_hash == F.col("wanted"), "left_semi")
+        else:
+            sizes += self._rows_per_day(stored)
+            if repeated := HotKeys(arrived, SEARCHES.columns):
+                is_hot = repeated.is_hot
+                arrived = arrived.where(~is_hot).union(arrived.where(is_hot).distinct())
+
+        slices = {name: math.ceil(rows / ROWS_PER_TASK) for name, rows in sizes.items()}
+        slices_of = F.from_json(F.lit(json.dumps(slices)), "map<string,int>")
+        both = union_all(
+            rows.withColumn("is_stored", F.lit(rows is stored)) for rows in (arrived, stored)
+        ).withColumns({"day": day, "slice": F.pmod(row_hash, slices_of[day])})
+        return (
+            shuffle_by(both, ["day", "slice"], math.ceil(sizes.total() / ROWS_PER_TASK))
+            .groupBy("day", "slice", *SEARCHES.columns)
+            .agg(F.max("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+        )
+
+    def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
+        return Counter(dict(rows.groupBy(self._table.partition).count().collect()))
+
 
 def stream_distinct_searches(
     spark: SparkSession, data_dir: str, output_root: str | None = None
