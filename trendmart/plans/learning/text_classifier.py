@@ -6,16 +6,20 @@ model is a plain table of votes, so neither training nor prediction holds the vo
 machine.
 """
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
 from trendmart.functions.text import normal_form, words
+from trendmart.operators.frames import shuffle_by
 from trendmart.operators.ordering import with_unique_ids
 from trendmart.operators.searches import distinct_rows, listed_texts, unlisted_demand
 from trendmart.operators.skew import skew_join
 from trendmart.plans.learning.evaluation import HOLDOUT_EVERY, report_metrics
-from trendmart.scratch import materialize, output_folder
+from trendmart.scratch import materialize, materialize_and_measure, output_folder
 from trendmart.sources.tables import read_tables
 from trendmart.sources.warehouse import Warehouse
 
@@ -25,6 +29,10 @@ ANY_TEXT = ""
 _FAINT_VOTE = 1e-6
 # Added to a word's listings and to a text's votes, so that thin evidence gives low confidence.
 _DOUBT = 0.5
+# So many of the busiest words and their votes are broadcast. All others are joined by a shuffle.
+BROADCAST_WORDS = 50_000
+BROADCAST_VOTES = 1_000_000
+_VOTES_PER_TASK = 2_000_000
 
 
 def fit_word_votes(listings: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def predict_trends(texts: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``predicted_trend_id`` and ``confidence``, which are null only without any votes."""
     texts = with_unique_ids(texts, "text_id")
     voters = F.array_union(words(normal_form("text")), F.array(F.lit(ANY_TEXT)))
-    cast = skew_join(texts.select("text_id", F.explode(voters).alias("word")), votes, "word")
+    cast = _cast_votes(materialize(texts.select("text_id", F.explode(voters).alias("word"))), votes)
     totals = cast.groupBy("text_id", "trend_id").agg(F.round(F.sum("vote"), 12).alias("votes"))
     winners = totals.groupBy("text_id").agg(
         F.min_by("trend_id", F.struct(-F.col("votes"), "trend_id")).alias("predicted_trend_id"),
@@ -87,3 +95,26 @@ def classify_text_trend(
         root, "text_trend", tested, test_texts=F.count(F.lit(1)), accuracy=F.avg(or_zero("right"))
     )
     return predicted
+
+
+def _cast_votes(uses: DataFrame, votes: DataFrame) -> DataFrame:
+    """``text_id, trend_id, vote`` for ``text_id, word`` rows, with each text in one partition.
+
+    A common word votes for most trends in very many texts. The votes of such words are therefore
+    looked up after the shuffle by text, and only those of the others pass through it.
+    """
+    ballot = F.collect_list(F.struct("trend_id", "vote")).alias("ballot")
+    used = votes.groupBy("word").agg(ballot).join(uses.groupBy("word").count(), "word")
+    ballots, total = materialize_and_measure(
+        used.withColumn("cast", F.col("count") * F.size("ballot")), or_zero(F.sum("cast"))
+    )
+    busiest = ballots.orderBy(F.desc("cast"), "word")
+    sizes = busiest.select(F.size("ballot")).head(BROADCAST_WORDS)
+    fitting = sum(held <= BROADCAST_VOTES for held in accumulate(size for (size,) in sizes))
+    common = materialize(busiest.limit(fitting).select("word", F.col("ballot").alias("common")))
+    rare = ballots.join(F.broadcast(common.select("word")), "word", "left_anti")
+    carried = skew_join(uses, rare.select("word", "ballot"), "word", "left")
+    gathered = shuffle_by(carried, ["text_id"], math.ceil(total / _VOTES_PER_TASK))
+    return gathered.join(F.broadcast(common), "word", "left").select(
+        "text_id", F.inline(F.coalesce("ballot", "common"))
+    )
