@@ -170,7 +170,7 @@ class TrendsMart:
         homes = tally(self._tables["Lives"], "user_id", "region_id")
         requested = self._tables["Requested"].select("user_id", "request_id")
         requesters = join_bags(requested, join_bags(users, homes, "user_id"), self._busy_users)
-        requesters = tally(self._reused_ids.colocate(requesters), "request_id", "region_id", trait)
+        requesters = self._per_request(requesters, self._reused_ids, "region_id", trait)
         return join_bags(requesters, self._request_trends, "request_id")
 
     @cached_property
@@ -179,7 +179,18 @@ class TrendsMart:
         ties = self._tables["Contains"]
         is_weighted = WEIGHT in ties.columns
         hot_ids = self._reused_ids if is_weighted else self._hot_keys("Contains", "request_id")
-        return tally(hot_ids.colocate(ties), "request_id", "trend_id")
+        return self._per_request(ties, hot_ids, "trend_id")
+
+    def _per_request(self, bag: DataFrame, hot_ids: HotKeys, *columns: str) -> DataFrame:
+        """Tally by request id and ``columns``, into the partitions that all such tallies share.
+
+        One task holds several of them at once, so the tasks grow in number with the requests. With
+        a hot id, tallying comes first and shrinks its rows before they meet.
+        """
+        shuffle = self._reused_ids.shuffle
+        if hot_ids:
+            return shuffle(tally(bag, "request_id", *columns))
+        return tally(shuffle(bag), "request_id", *columns)
 
 
 def first_names_only(statistics: DataFrame) -> DataFrame:
