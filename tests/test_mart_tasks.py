@@ -40,3 +40,9 @@ def test_the_inflation_audit_takes_more_tasks_for_more_requests(mart):
     audit = inflation(mart)
     assert tasks_by_request(audit) == {3}
     assert_same_rows(audit, [(0, 0, REQUESTS, REQUESTS, 1.0)])
+
+
+def test_all_sides_of_the_gender_totals_share_those_tasks(mart):
+    totals = mart.gender_totals()
+    assert tasks_by_request(totals) == {3}
+    assert_same_rows(totals, [(0, 0, "male", REQUESTS)])

@@ -128,7 +128,7 @@ class TrendsMart:
 
     def gender_totals(self) -> DataFrame:
         """Each gender's requests in a trend and region, over all texts."""
-        return _totals_without_texts(self._tables["Request_Text"], self._gender_groups())
+        return self._totals_without_texts(self._tables["Request_Text"], self._gender_groups())
 
     def gender_statistics(self, k: int = TOP_TEXTS) -> DataFrame:
         """Per trend and region, ``gender_stats``: JSON of each gender's total and top texts."""
@@ -144,7 +144,7 @@ class TrendsMart:
             GENDER_GROUP,
             k,
         ).withColumnRenamed(WEIGHT, "request_count")
-        return gender_documents(top_texts(counts, k, _totals_without_texts(texts, groups)))
+        return gender_documents(top_texts(counts, k, self._totals_without_texts(texts, groups)))
 
     def _hot_keys(self, table: str, column: str, multiplies: bool = False) -> HotKeys:
         known = self._key_counts.get((table, column))
@@ -192,6 +192,11 @@ class TrendsMart:
             return shuffle(tally(bag, "request_id", *columns))
         return tally(shuffle(bag), "request_id", *columns)
 
+    def _totals_without_texts(self, texts: DataFrame, groups: DataFrame) -> DataFrame:
+        """Gender totals need only the number of each request's texts."""
+        facts = join_bags(self._per_request(texts, self._reused_ids), groups, "request_id")
+        return _tally_by_gender(facts).withColumnRenamed(WEIGHT, "gender_total")
+
 
 def first_names_only(statistics: DataFrame) -> DataFrame:
     """One row per trend and region: that of its smallest pair of names, if an id has several."""
@@ -234,11 +239,5 @@ def gender_documents(ranked: DataFrame) -> DataFrame:
     return ranked.groupBy(*GROUP).agg(document.alias("gender_stats"))
 
 
-def _totals_without_texts(texts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Gender totals need only the number of each request's texts."""
-    facts = join_bags(tally(texts, "request_id"), groups, "request_id")
-    return _tally_by_gender(facts).withColumnRenamed(WEIGHT, "gender_total")
-
-
 def _tally_by_gender(bag: DataFrame, *also: str) -> DataFrame:
     return tally(bag, *GROUP, gender_name("gender_id").alias("gender"), *also)
