@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.columns import or_zero
 from trendmart.operators.frames import first_per_group, union_all
-from trendmart.operators.skew import HotKeys
+from trendmart.operators.skew import HotKeys, skew_join
 from trendmart.plan_facts import input_bytes
 from trendmart.scratch import materialize, materialize_and_count, materialize_and_measure, release
 from trendmart.session import shuffle_partitions
@@ -69,10 +69,14 @@ def spread_labels(seeds: DataFrame, edges: DataFrame) -> DataFrame:
 
     This is a breadth-first search: the neighbours of one wave can only be in that wave, the one
     before or the next, so each step looks at two waves and not at everything labelled so far.
+    Edges into seeds can change nothing, and are dropped before the first step.
     """
-    edges = materialize(edges)
-    hubs = HotKeys(edges, "src")
     waves = [materialize(seeds.withColumn("step", F.lit(0)))]
+    stored = materialize(edges)
+    settled = waves[0].select(F.col("node").alias("dst"))
+    edges = materialize(skew_join(stored, settled, "dst", "left_anti"))
+    release(stored)
+    hubs = HotKeys(edges, "src")
     for step in count(1):
         reached = hubs.join(edges, waves[-1].select(F.col("node").alias("src"), "label"))
         votes = reached.groupBy(F.col("dst").alias("node"), "label").agg(

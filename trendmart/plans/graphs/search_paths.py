@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import not_null
-from trendmart.operators.ordering import with_unique_ids
+from trendmart.operators.ordering import number_rows, with_unique_ids
 from trendmart.operators.propagation import pagerank, spread_labels
 from trendmart.operators.searches import distinct_rows
-from trendmart.operators.sequences import TRANSITION, session_links, transitions
+from trendmart.operators.sequences import TRANSITION, numbered_links, transitions
 from trendmart.operators.skew import skew_join
 from trendmart.scratch import materialize
 from trendmart.sources.tables import read_table, read_tables
@@ -36,10 +36,12 @@ def proposed_trends(searches: DataFrame, listings: DataFrame) -> DataFrame:
     A listed text starts with its smallest trend id. A text that is never reached has nulls.
     """
     listed = listings.where(not_null("trend_id", "text"))
-    seeds = listed.groupBy(F.col("text").alias("node")).agg(F.min("trend_id").alias("label"))
-    labels = spread_labels(seeds, session_links(searches)).select("node", "label", "step", "weight")
-    labelled = _path_texts(searches).join(
-        labels.toDF("text", "trend_id", "round_no", "weight"), "text", "left"
+    numbers, _ = number_rows(_path_texts(searches), "node", ["text"])
+    smallest = listed.groupBy("text").agg(F.min("trend_id").alias("label"))
+    seeds = smallest.join(numbers, "text").select("node", "label")
+    labels = spread_labels(seeds, numbered_links(searches, numbers))
+    labelled = numbers.join(labels, "node", "left").select(
+        "text", F.col("label").alias("trend_id"), F.col("step").alias("round_no"), "weight"
     )
     return labelled.where(~F.col("round_no").eqNullSafe(0))
 
