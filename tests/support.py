@@ -4,6 +4,7 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager, suppress
 from pathlib import Path
 
@@ -130,18 +131,23 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
-    """The size of the shuffle files that an action leaves in a local session."""
+    """The size of the shuffle files that an action writes in a local session."""
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
     def files() -> set[Path]:
         return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
 
-    before, total = files(), 0
-    action()
-    for file in files() - before:
-        with suppress(FileNotFoundError):
-            total += file.stat().st_size
-    return total
+    before, sizes = files(), {}
+    with ThreadPoolExecutor(1) as pool:
+        running, is_done = pool.submit(action), False
+        # Spark may remove a shuffle's files before the action ends.
+        while not is_done:
+            is_done = bool(wait([running], timeout=0.02).done)
+            for file in files() - before:
+                with suppress(FileNotFoundError):
+                    sizes[file] = file.stat().st_size
+        running.result()
+    return sum(sizes.values())
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
