@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendmart.sources.tables import SCHEMAS
 
@@ -150,6 +151,21 @@ def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(sizes.values())
 
 
+class RowMeter:
+    """Counts the rows that are read from the frames it watches, anew for every scan."""
+
+    def __init__(self, spark: SparkSession):
+        self._seen = seen = spark.sparkContext.accumulator(0)
+        self._count = F.udf(lambda: seen.add(1) or True, "boolean").asNondeterministic()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._count())
+
+    @property
+    def rows(self) -> int:
+        return self._seen.value
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

@@ -5,14 +5,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_same_rows, frame, shuffled_bytes
+from tests.support import RowMeter, assert_matches_sql, assert_same_rows, frame, shuffled_bytes
 from trendmart.catalog import all_jobs
 from trendmart.definitions import definition
 from trendmart.scratch import materialize
 from trendmart.sources.versioned import VersionedTable
 from trendmart.sources.warehouse import Warehouse
 from trendmart.streaming.aggregates import TopTextBoard, TrendSessions
-from trendmart.streaming.loads import CurrentUsers, DistinctSearches
+from trendmart.streaming.loads import CurrentUsers, DistinctSearches, StreamedTies
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
 
@@ -146,3 +146,59 @@ def test_sliced_days_and_a_much_copied_search_are_stored_once(spark, root, at_sc
     for batch_id, batch in enumerate([rows.where("user_id < 30"), rows.limit(0), rows]):
         sink.apply(batch, batch_id)
     assert_same_rows(sink.read(), rows.distinct())
+
+
+def tie_batch(spark, listings, requests):
+    return StreamedTies.both_sides(
+        frame(spark, listings, "past_contains"), frame(spark, requests, "staged_requested")
+    )
+
+
+LISTED = (7, "tea", date(2024, 10, 1))
+LAST_SEARCH = (None, 1, "tea", datetime(2024, 10, 14, 23, 59))
+
+
+def test_a_batch_of_listings_and_searches_is_read_once_for_each_side(spark, root, at_scale):
+    meter, sink = RowMeter(spark), StreamedTies(root)
+    sink.apply(meter.watch(tie_batch(spark, [LISTED], [LAST_SEARCH])), 0)
+    assert_same_rows(sink.read(), [(7, 1, LISTED[2])])
+    assert meter.rows == 2 * 2
+
+
+def test_ties_survive_nulls_repeats_far_dates_and_empty_batches(spark, root):
+    odd_listings = [(None, "tea", LISTED[2]), (8, None, LISTED[2]), (9, "tea", date.max)]
+    odd_searches = [
+        (1, None, "tea", LAST_SEARCH[3]),
+        (1, 2, None, LAST_SEARCH[3]),
+        (1, 3, "tea", None),
+        (1, 4, "tea", datetime(2024, 10, 15)),
+        (1, 5, "tea", datetime.max),
+    ]
+    batches = [
+        ([], [LAST_SEARCH] * 2),
+        ([], []),
+        ([LISTED, LISTED, *odd_listings], []),
+        ([LISTED], [*odd_searches, (1, 1, "tea", datetime(2024, 10, 1))]),
+    ]
+    sink = StreamedTies(root)
+    for batch_id, sides in enumerate(batches):
+        sink.apply(tie_batch(spark, *sides), batch_id)
+    assert_same_rows(sink.read(), [(7, 1, LISTED[2]), (9, 5, date.max)])
+
+
+def test_a_crash_between_the_two_sides_stores_each_once(spark, root, monkeypatch):
+    publish, batch = VersionedTable.publish, tie_batch(spark, [LISTED], [LAST_SEARCH])
+
+    def all_but_listings(table, *arguments):
+        if {"trend_id", "text"} <= set(table.schema.names):
+            raise ConnectionError("made-up crash")
+        publish(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(VersionedTable, "publish", all_but_listings)
+        StreamedTies(root).apply(batch, 0)
+    sink = StreamedTies(root)
+    sink.apply(batch, 0)
+    assert_same_rows(sink.read(), [(7, 1, LISTED[2])])
+    for side in ("searches", "listings"):
+        assert_same_rows(VersionedTable(sink.folder / side, "text string").read(), [("tea",)])

stream_contains_tie: read each batch twice, not eight times

Symptom: Every batch of listings and searches was read eight times, because each use of it reads both streams' files again in full.
Evidence: On 2.5 million searches and 0.6 million listings the job read 40,597,006 rows in 105 stages; three scans of each batch only looked for its days.
Fix: Write each side once, note its days during that write, and join from the written files; the sides are still published only after their ties.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 957 s, shuffle 5.90 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 11.44 -> 6.62 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 327 -> 323 MB; at 6 GB of input CPU 3888 -> 3915 s, shuffle 35.09 -> 32.61 GB, spill 0.00 -> 0.00 GB, read 69.40 -> 39.97 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1165 -> 936 s, shuffle 5.64 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 10.54 -> 6.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 361 -> 361 MB.

@@ -3,15 +3,17 @@
 import json
 import math
 from collections import Counter
+from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trendmart.functions.columns import not_null
 from trendmart.functions.times import day_of, week_of
 from trendmart.model import MODEL
-from trendmart.operators.frames import shuffle_by, union_all
+from trendmart.operators.frames import shuffle_by, union_all, values_frame
 from trendmart.operators.history import SNAPSHOT
 from trendmart.operators.screening import REJECT_REASON, screen_typed
 from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
@@ -173,12 +175,29 @@ def stream_user_upsert(
     )
 
 
+@dataclass(frozen=True)
+class _StagedRows:
+    """Rows that are written but not yet published: their folders, and their days since 1970."""
+
+    folders: dict[str, str]
+    days: list[int]
+
+    @classmethod
+    def write(cls, table: VersionedTable, rows: DataFrame, day: str) -> "_StagedRows":
+        """Stage ``rows`` in ``table``, noting the values of their column ``day`` on the way."""
+        seen = Observation()
+        grouped = rows.withColumn("partition", table.partition).hint("rebalance", "partition")
+        folders = table.stage(grouped.observe(seen, F.collect_set(F.unix_date(day)).alias("days")))
+        return cls(folders, seen.get["days"] if folders else [])
+
+
 class StreamedTies(BatchSink):
     """Ties searches to the listings in force when they were made, whichever arrives first.
 
     Both sides are kept. New searches meet all listings, and new listings meet the stored searches
     of the weeks that they cover. Its input is the union of the two streams, as made by
-    ``both_sides``.
+    ``both_sides``. Every use of such a batch reads all of both streams' files again, so each side
+    is written first and joined from its own narrow files.
     """
 
     def __init__(self, root: StoragePath, life_days: int = LISTING_LIFE_DAYS):
@@ -205,40 +224,47 @@ class StreamedTies(BatchSink):
             "request_id", "text", day_of("request_date").alias("day")
         )
         listings = distinct_rows(batch, "trend_id", "text", SNAPSHOT)
+        sides = {self._searches: (searches, "day"), self._listings: (listings, SNAPSHOT)}
+        due, spark = [side for side in sides if not side.has_batch(batch_id)], batch.sparkSession
+        staged = run_concurrently(spark, lambda side: _StagedRows.write(side, *sides[side]), due)
         # The ties are committed first: until then, the stored sides must not include this batch.
         if not self._ties.has_batch(batch_id):
-            self._ties.append(batch_id, self._new_ties(searches, listings))
-        sides = {self._searches: searches, self._listings: listings}
-        run_concurrently(batch.sparkSession, lambda side: side.append(batch_id, sides[side]), sides)
+            self._ties.append(batch_id, self._new_ties(*staged))
+        for side, rows in zip(due, staged):
+            side.publish(batch_id, rows.folders)
+        run_concurrently(spark, VersionedTable.compact, sides)
 
     def read(self) -> DataFrame:
         return self._ties.read()
 
-    def _new_ties(self, searches: DataFrame, listings: DataFrame) -> DataFrame:
-        reach = self._life_days - 1
-        days_covered = (
-            listings.select(SNAPSHOT)
-            .distinct()
-            .select(F.explode(F.sequence(SNAPSHOT, F.date_add(SNAPSHOT, reach))).alias("day"))
-        )
-        in_force = (
-            searches.select("day")
-            .distinct()
-            .select(F.explode(F.sequence(F.date_sub("day", reach), "day")).alias(SNAPSHOT))
+    def _new_ties(self, new_searches: _StagedRows, new_listings: _StagedRows) -> DataFrame:
+        ages = range(self._life_days)
+        days_covered = {day + age for day in new_listings.days for age in ages}
+        days_in_force = {day - age for day in new_searches.days for age in ages}
+        weeks = self._searches.partitions_of(self._dates(days_covered, "day"))
+        in_force = self._listings.partitions_of(self._dates(days_in_force, SNAPSHOT))
+
+        searches = self._searches.read_folders(new_searches.folders.values())
+        listings = self._listings.read_folders(new_listings.folders.values())
+        new_in_force = self._listings.read_folders(
+            folder for snapshot, folder in new_listings.folders.items() if snapshot in in_force
         )
-        snapshots = self._listings.partitions_of(in_force.unionByName(listings.select(SNAPSHOT)))
-        earlier_searches = self._searches.read(self._searches.partitions_of(days_covered))
-        all_listings = self._listings.read(snapshots).unionByName(listings).distinct()
+        all_in_force = self._listings.read(in_force).unionByName(new_in_force).distinct()
 
-        met = skew_join(searches, all_listings, "text").unionByName(
-            skew_join(earlier_searches, listings, "text")
+        met = skew_join(searches, all_in_force, "text").unionByName(
+            skew_join(self._searches.read(weeks), listings, "text")
         )
         ties = (
-            met.where(F.datediff("day", SNAPSHOT).between(0, reach))
+            met.where(F.datediff("day", SNAPSHOT).between(0, self._life_days - 1))
             .select("trend_id", "request_id", SNAPSHOT)
             .distinct()
         )
-        return ties.join(self._ties.read(snapshots), ties.columns, "left_anti")
+        known = self._ties.read(in_force.union(new_listings.folders))
+        return ties.join(known, ties.columns, "left_anti")
+
+    def _dates(self, days: Iterable[int], name: str) -> DataFrame:
+        numbers = values_frame(self.folder.spark, [(day,) for day in days], "number int")
+        return numbers.select(F.date_from_unix_date("number").alias(name))
 
 
 def stream_contains_tie(
