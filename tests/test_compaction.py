@@ -5,7 +5,8 @@ from itertools import pairwise
 import pytest
 
 from tests import samples
-from tests.support import assert_same_rows, data_files, rows_of
+from tests.support import RowMeter, assert_same_rows, data_files, rows_of, write_tables
+from trendmart.operators.fingerprints import fingerprint
 from trendmart.plans.upkeep import compaction
 from trendmart.sources.versioned import VersionedTable
 
@@ -58,3 +59,43 @@ def test_the_request_tables_keep_every_row(spark, awkward_dir):
         numbers, files = zip(*table.groupby("file_no").request_id)
         assert numbers == tuple(range(1, -(-len(table) // 300) + 1))
         assert all(first.max() <= second.min() for first, second in pairwise(files))
+
+
+def test_the_fingerprints_of_the_files_add_up_to_that_of_the_table(spark, root):
+    table = VersionedTable(root, "id bigint, text string")
+    rows = spark.range(50, numPartitions=3).selectExpr(
+        "nullif(id % 7, 0) AS id", "if(id < 9, NULL, 'tea') AS text"
+    )
+    table.commit(None, rows)
+    layout = compaction.FileLayout.of(table.read(), "id", with_fingerprint=True)
+    assert layout.files > 1 and layout.fingerprint == fingerprint(rows)
+
+
+def test_an_expected_rewrite_is_checked_against_the_old_rows_too(scattered, monkeypatch):
+    files = set(scattered.read().inputFiles())
+    monkeypatch.setattr(compaction, "_in_full_files", lambda stored, *_: stored.replace(1, 2))
+    with pytest.raises(RuntimeError, match="would change"):
+        compaction.compact(scattered, "id", expect_rewrite=True)
+    assert set(scattered.read().inputFiles()) == files
+
+
+def test_old_and_new_files_are_each_measured_in_one_scan(spark, tmp_path, root, monkeypatch):
+    searches = [(1, request, None, None) for request in (1, 7, 2, 6, 3, 5, 1, 4)]
+    data_dir = write_tables(tmp_path / "in", {"staged_requested": [*searches, (None, 9, "", None)]})
+    meter, read_folders = RowMeter(spark), VersionedTable.read_folders
+    monkeypatch.setattr(VersionedTable, "read_folders", lambda *of: meter.watch(read_folders(*of)))
+    stored_rows = 4 * len(searches)
+
+    first = compaction.compact_request_tables(spark, data_dir, str(root), rows_per_file=5)
+    # The old files are measured, sampled and sorted; the new ones are measured.
+    assert meter.rows == 4 * stored_rows
+    again = compaction.compact_request_tables(spark, data_dir, str(root), rows_per_file=5)
+    assert meter.rows == 5 * stored_rows
+
+    expected = [(request, 1 if request < 5 else 2) for _, request, _, _ in searches] * 4
+    for result in (first, again):
+        assert_same_rows(result.select("request_id", "file_no"), expected)
+
+
+def test_no_searches_give_no_rows(spark, tmp_path):
+    assert compaction.compact_request_tables(spark, write_tables(tmp_path, {})).count() == 0

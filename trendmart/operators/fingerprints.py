@@ -23,3 +23,13 @@ def hash_total(rows: DataFrame) -> Column:
     # xxhash64 skips nulls, so without the flags a value could move to the next column unnoticed.
     flags = [F.isnull(name) for name in rows.columns]
     return F.sum(F.xxhash64(*rows.columns, *flags).cast("decimal(28,0)"))
+
+
+def hash_total_per_file(rows: DataFrame) -> Column:
+    """The same number as ``hash_total``, for groups of under two billion rows, such as files.
+
+    A grouped sum of wide decimals is slow, so the hashes' two halves are summed as bigints.
+    """
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    upper, lower = F.sum(F.shiftright(row_hash, 32)), F.sum(F.pmod(row_hash, F.lit(2**32)))
+    return upper.cast("decimal(20,0)") * 2**32 + lower

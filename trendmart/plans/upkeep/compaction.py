@@ -2,7 +2,7 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendmart.functions.times import floor_div, midnight
 from trendmart.operators.anchor import decompose, stamp
-from trendmart.operators.fingerprints import fingerprint
+from trendmart.operators.fingerprints import fingerprint, hash_total_per_file
 from trendmart.operators.frames import union_all
 from trendmart.operators.ordering import number_rows
 from trendmart.plans.etl.chunk_load import REQUEST_TABLES
@@ -28,25 +28,39 @@ _CHUNK_ROWS, _LEAST_CHUNKS = 50_000, 4
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How rows lie in files. ``is_ordered`` says that no two files overlap in a column."""
+    """How rows lie in files. ``is_ordered`` says that no two files overlap in a column.
+
+    ``numbered`` and ``fingerprint`` keep what else the measuring scan found, to save another scan.
+    """
 
     files: int
     rows: int
     largest: int
     is_ordered: bool
+    numbered: DataFrame | None = field(default=None, compare=False, repr=False)
+    fingerprint: int | None = field(default=None, compare=False, repr=False)
 
     @classmethod
-    def of(cls, stored: DataFrame, order_by: str) -> "FileLayout":
-        """Measure a scan of files. Nulls are ignored in ``order_by``."""
-        files = numbered_files(stored, order_by)
+    def of(cls, stored: DataFrame, order_by: str, with_fingerprint: bool = False) -> "FileLayout":
+        """Measure a scan of files. Nulls are ignored in ``order_by``.
+
+        Only that column is read, unless the rows' fingerprint is asked for.
+        """
+        hashes = hash_total_per_file(stored) if with_fingerprint else F.lit(0)
+        files = numbered_files(stored, order_by, hashes.alias("hashes"))
         following = files.select(
             (F.col("file_no") - 1).alias("file_no"), F.col("low").alias("next")
         )
         summary = files.join(following, "file_no", "left").agg(
-            F.count("*"), F.sum("rows"), F.max("rows"), F.count_if(F.col("high") > F.col("next"))
+            F.count("*"),
+            F.sum("rows"),
+            F.max("rows"),
+            F.count_if(F.col("high") > F.col("next")),
+            F.sum("hashes"),
         )
-        count, rows, largest, overlaps = summary.first()
-        return cls(count, rows or 0, largest or 0, not overlaps)
+        count, rows, largest, overlaps, total = summary.first()
+        content = int(total or 0) if with_fingerprint else None
+        return cls(count, rows or 0, largest or 0, not overlaps, files, content)
 
     def is_compact(self, rows_per_file: int) -> bool:
         """Whether the files are ordered, none is too large, and on average they are half full."""
@@ -55,32 +69,45 @@ class FileLayout:
 
 
 def compact(
-    table: VersionedTable, order_by: str, rows_per_file: int = ROWS_PER_FILE
+    table: VersionedTable,
+    order_by: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    expect_rewrite: bool = False,
 ) -> dict[str, tuple[FileLayout, FileLayout]]:
     """Rewrite each partition that is not compact; return every one's layout before and after.
 
     The new files are published in one step, and only if they hold exactly the rows of the old ones.
     Until then readers see the old files, which are left for the retention policy.
+
+    Pass ``expect_rewrite`` after a load, so that one scan both measures and fingerprints the old
+    files. Without it, a partition that is already compact costs a scan of ``order_by`` only.
     """
     report = {}
     for partition in sorted(table.partitions()):
         stored = table.read([partition])
-        before = after = FileLayout.of(stored, order_by)
+        before = after = FileLayout.of(stored, order_by, with_fingerprint=expect_rewrite)
         if not before.is_compact(rows_per_file):
             staged = table.stage(_in_full_files(stored, order_by, rows_per_file), order=[order_by])
             written = table.read_folders(staged.values())
-            after = FileLayout.of(written, order_by)
-            if after.rows != before.rows or fingerprint(written) != fingerprint(stored):
+            after = FileLayout.of(written, order_by, with_fingerprint=True)
+            expected = before.fingerprint if expect_rewrite else fingerprint(stored)
+            if after.rows != before.rows or after.fingerprint != expected:
                 raise RuntimeError(f"Compaction would change the rows of partition {partition}")
             table.publish(None, staged, replacing=[partition])
         report[partition] = before, after
     return report
 
 
-def numbered_files(stored: DataFrame, order_by: str) -> DataFrame:
-    """``file, rows, low, high, file_no`` for a scan's files, numbered by their values."""
+def numbered_files(stored: DataFrame, order_by: str, *measures: Column) -> DataFrame:
+    """``file, rows, low, high, file_no`` for a scan's files, numbered by their values.
+
+    ``measures`` are further aggregates to take of each file.
+    """
     files = stored.groupBy(_file_of(stored)).agg(
-        F.count("*").alias("rows"), F.min(order_by).alias("low"), F.max(order_by).alias("high")
+        F.count("*").alias("rows"),
+        F.min(order_by).alias("low"),
+        F.max(order_by).alias("high"),
+        *measures,
     )
     return number_rows(materialize(files), "file_no", ["low", "high", "file"])[0]
 
@@ -106,14 +133,18 @@ def compact_request_tables(
     def compacted(name: str) -> DataFrame:
         rows = stamp(decompose(datasets, [name])[name], midnight(snapshot_date))
         table = VersionedTable(root / name, ", ".join(map(" ".join, rows.dtypes)))
-        if table.notes() != source:
+        is_new = table.notes() != source
+        if is_new:
             table.publish(
                 None, table.stage(rows, rows_per_file=chunk_rows), table.partitions(), source
             )
-        for before, after in compact(table, "request_id", rows_per_file).values():
+        layouts = list(compact(table, "request_id", rows_per_file, expect_rewrite=is_new).values())
+        for before, after in layouts:
             log.info("Table %s went from %s to %s", name, before, after)
         stored = table.read()
-        numbers = numbered_files(stored, "request_id").select("file", F.col("file_no").cast("int"))
+        # The table has one partition, whose files are numbered by now, or none if it is empty.
+        files = after.numbered if layouts else numbered_files(stored, "request_id")
+        numbers = files.select("file", F.col("file_no").cast("int"))
         labelled = stored.select("*", _file_of(stored), F.lit(name).alias("table_name"))
         return labelled.join(numbers, "file").withColumnRenamed("date", "request_date")
 
