@@ -5,7 +5,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import RowMeter, assert_matches_sql, assert_same_rows, frame, shuffled_bytes
+from tests.support import (
+    RowMeter,
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    frame,
+    shuffled_bytes,
+)
 from trendmart.catalog import all_jobs
 from trendmart.definitions import definition
 from trendmart.scratch import materialize
@@ -148,6 +155,34 @@ def test_sliced_days_and_a_much_copied_search_are_stored_once(spark, root, at_sc
     assert_same_rows(sink.read(), rows.distinct())
 
 
+def test_a_batch_is_read_twice_and_its_stored_days_once(spark, root, at_scale, monkeypatch):
+    rows = [(None, n, None, datetime(2024, 10, 1) if n % 2 else None) for n in range(200)]
+    batches, stored, read = RowMeter(spark), RowMeter(spark), VersionedTable.read
+    monkeypatch.setattr(VersionedTable, "read", lambda *of: stored.watch(read(*of)))
+    sink = DistinctSearches(root)
+    for batch_id, batch in enumerate([rows[:100], rows * 2]):
+        sink.apply(batches.watch(materialize(frame(spark, batch, "staged_requested"))), batch_id)
+    assert (batches.rows, stored.rows) == (2 * 500, 100)
+    assert_same_rows(sink.read(), rows)
+
+
+@pytest.mark.parametrize("restarts", [False, True])
+def test_stored_rows_count_towards_a_days_slices(spark, root, at_scale, monkeypatch, restarts):
+    monkeypatch.setattr("trendmart.streaming.loads.ROWS_PER_TASK", 100)
+    rows, sink = [(1, n, "tea", None) for n in range(1_000)], DistinctSearches(root)
+    sink.apply(frame(spark, rows[:900], "staged_requested"), 0)
+    earlier, sink = data_files(root), DistinctSearches(root) if restarts else sink
+    sink.apply(frame(spark, rows[900:], "staged_requested"), 1)
+    assert len(data_files(root) - earlier) > 1
+    assert_same_rows(sink.read(), rows)
+
+
+def test_a_much_copied_search_is_merged_before_the_shuffle(spark, root, at_scale):
+    batch = numbered_searches(spark, "if(id % 100 = 0, id, 8)")
+    whole = shuffled_bytes(spark, lambda: materialize(batch.repartition("request_id")))
+    assert shuffled_bytes(spark, lambda: DistinctSearches(root).apply(batch, 0)) < 0.75 * whole
+
+
 def tie_batch(spark, listings, requests):
     return StreamedTies.both_sides(
         frame(spark, listings, "past_contains"), frame(spark, requests, "staged_requested")

@@ -15,10 +15,11 @@ from trendmart.functions.times import day_of, week_of
 from trendmart.model import MODEL
 from trendmart.operators.frames import shuffle_by, union_all, values_frame
 from trendmart.operators.history import SNAPSHOT
+from trendmart.operators.key_counts import KeyCounter
 from trendmart.operators.screening import REJECT_REASON, screen_typed
 from trendmart.operators.searches import USER_ATTRIBUTES, distinct_rows
 from trendmart.operators.skew import ROWS_PER_TASK, HotKeys, skew_join
-from trendmart.plan_facts import broadcast_threshold
+from trendmart.plan_facts import broadcast_threshold, input_bytes
 from trendmart.plans.etl.chunk_load import REQUEST_TABLES
 from trendmart.plans.etl.load import anchor_table, load_outputs
 from trendmart.scratch import output_folder
@@ -79,33 +80,54 @@ class DistinctSearches(BatchSink):
 
     Copies share their time, so a batch is compared only with the stored days that it touches. One
     shuffle, by slices of those days, both brings copies together and lays out the new rows' files.
+
+    The slices are sized by row counts. A stored day is counted once, and from then on its count is
+    kept up from the rows that are written.
     """
 
     def __init__(self, root: StoragePath):
         super().__init__(root / "distinct_searches")
         self._table = VersionedTable(self.folder / "table", SEARCHES.schema, day_of("request_date"))
+        self._stored_sizes: dict[str, int] = {}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self._table.has_batch(batch_id):
             arrived = batch.where(not_null("request_id")).select(*SEARCHES.columns)
+            sizes, repeated = self._measure(arrived)
+            # With room for every day of the batch, the sketch's counts are exact.
+            added, room = Observation(), F.lit(len(sizes) + 1)
+            per_day = F.call_function("approx_top_k", F.col("day"), room, room).alias("per_day")
+            unseen = self._unseen(arrived, sizes, repeated).observe(added, per_day)
             # Equal texts side by side compress better, in the files and in later shuffles.
-            self._table.commit(batch_id, self._unseen(arrived), rebalance=False, order=["text"])
+            self._table.commit(batch_id, unseen, rebalance=False, order=["text"])
+            for day, rows in added.get["per_day"] if sizes else []:
+                if day in self._stored_sizes:
+                    self._stored_sizes[day] += rows
         self._table.compact()
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _unseen(self, arrived: DataFrame) -> DataFrame:
+    def _measure(self, arrived: DataFrame) -> tuple[Counter[str], HotKeys]:
+        """A batch's rows per day and its much-copied searches, from one scan."""
+        if input_bytes(arrived) <= broadcast_threshold(arrived.sparkSession):
+            return self._rows_per_day(arrived), HotKeys(arrived, SEARCHES.columns)
+        # A struct has the same hash as its fields, by which HotKeys knows a search.
+        copies = KeyCounter(arrived.withColumn("search", F.struct(*SEARCHES.columns)), ["search"])
+        sizes = self._rows_per_day(copies.rows)
+        counts = copies.counts()["search"] if sizes else None
+        return sizes, HotKeys(arrived, SEARCHES.columns, counts=counts)
+
+    def _unseen(self, arrived: DataFrame, sizes: Counter[str], repeated: HotKeys) -> DataFrame:
         """The distinct rows that are not stored yet."""
         day, row_hash = self._table.partition, F.xxhash64(*SEARCHES.columns)
-        sizes = self._rows_per_day(arrived)
         stored = self._table.read(sizes)
         if _HASH_BYTES * sizes.total() <= broadcast_threshold(arrived.sparkSession):
             hashes = F.broadcast(arrived.select(row_hash.alias("wanted")))
             stored = stored.join(hashes, row_hash == F.col("wanted"), "left_semi")
         else:
-            sizes += self._rows_per_day(stored)
-            if repeated := HotKeys(arrived, SEARCHES.columns):
+            sizes = sizes + self._stored_rows_per_day(set(sizes))
+            if repeated:
                 is_hot = repeated.is_hot
                 arrived = arrived.where(~is_hot).union(arrived.where(is_hot).distinct())
 
@@ -121,6 +143,12 @@ class DistinctSearches(BatchSink):
             .where(~F.col("is_stored"))
         )
 
+    def _stored_rows_per_day(self, days: set[str]) -> Counter[str]:
+        if uncounted := days - self._stored_sizes.keys():
+            counted = self._rows_per_day(self._table.read(uncounted))
+            self._stored_sizes |= {day: counted[day] for day in uncounted}
+        return Counter({day: self._stored_sizes[day] for day in days})
+
     def _rows_per_day(self, rows: DataFrame) -> Counter[str]:
         return Counter(dict(rows.groupBy(self._table.partition).count().collect()))
 
